@@ -1,12 +1,14 @@
 """The export format: every field quoted, flags as 0 or 1, and amounts like -1,234.57."""
 
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, FractionalType, IntegralType, StructField
+from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StructField
 
 LINE_END = "\r\n"
+_BETWEEN_CELLS = '","'
 
 
 def csv_header(fields: Iterable[StructField]) -> str:
@@ -16,17 +18,22 @@ def csv_header(fields: Iterable[StructField]) -> str:
 
 def csv_line(fields: Iterable[StructField]) -> Column:
     """A row's line, without a line end. Each field is formatted by its type, and null prints as ""."""
-    cells = [F.coalesce(_formatted(field), F.lit("")) for field in fields]
-    return F.concat(F.lit('"'), F.concat_ws('","', *cells), F.lit('"'))
+    # Neighbours of one type share a loop. Unrolled, a wide table gives a method too long for the JVM to compile.
+    runs = [_cells(kind, [field.name for field in run]) for kind, run in groupby(fields, lambda field: field.dataType)]
+    return F.concat(F.lit('"'), F.concat_ws(_BETWEEN_CELLS, *runs), F.lit('"'))
 
 
-def _formatted(field: StructField) -> Column:
-    value = F.col("`" + field.name.replace("`", "``") + "`")
-    if isinstance(field.dataType, BooleanType):
+def _cells(kind: DataType, names: list[str]) -> Column:
+    values = F.array(*("`" + name.replace("`", "``") + "`" for name in names))
+    return F.array_join(F.transform(values, lambda value: _formatted(value, kind)), _BETWEEN_CELLS, null_replacement="")
+
+
+def _formatted(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, BooleanType):
         return value.cast("int").cast("string")
-    if isinstance(field.dataType, IntegralType):
+    if isinstance(kind, IntegralType):
         return value.cast("string")
-    if isinstance(field.dataType, FractionalType):
+    if isinstance(kind, FractionalType):
         # On its own, format_number would take a half to the even cent instead of away from zero.
         return F.format_number(F.round(value, 2), 2)
     return F.replace(value.cast("string"), F.lit('"'), F.lit('""'))

@@ -40,7 +40,8 @@ def by_server_load(events: DataFrame, jobs: DataFrame) -> DataFrame:
 def around_upgrade(events: DataFrame, upgraded_at: datetime) -> DataFrame:
     """Per server and action: the commands and their median latency before and after, and the ratio."""
     period = F.when(F.col("queued_at") < timestamp(upgraded_at), "before").otherwise("after")
-    medians = distribution(latencies(events).withColumn("period", period), ["server_id", "action", "period"], "latency", [50])
+    commands = latencies(events).withColumn("period", period)
+    medians = distribution(commands, ["server_id", "action", "period"], "latency", [50])
 
     def during(name: str, figure: Column) -> Column:
         return F.max(F.when(F.col("period") == name, figure))
@@ -60,12 +61,13 @@ def estimated_percentiles(events: DataFrame) -> DataFrame:
     """Latency percentiles per action and day, and over all days, each within 0.1% of the true rank."""
     percents = (50, 90, 99)
     estimates = F.percentile_approx("latency", [percent / 100 for percent in percents], accuracy=1000)
+    seconds = {f"p{percent}_seconds": F.col("estimates")[index] / SECOND for index, percent in enumerate(percents)}
     return (
         latencies(events)
         .withColumn("queued_day", F.col("queued_at").cast("date"))
         .groupingSets([["action", "queued_day"], ["action"]], "action", "queued_day")
         .agg(F.count("*").alias("commands"), estimates.alias("estimates"))
-        .withColumns({f"p{percent}_seconds": F.col("estimates")[index] / SECOND for index, percent in enumerate(percents)})
+        .withColumns(seconds)
         .drop("estimates")
     )
 
@@ -73,11 +75,12 @@ def estimated_percentiles(events: DataFrame) -> DataFrame:
 def incidents(events: DataFrame, hang_seconds: int, min_commands: int) -> DataFrame:
     """The runs of consecutive hours with at least `min_commands` single commands, half or more of which hung."""
     waited = micros_between(F.col("queued_at"), F.col("finished_at"))
+    hangs = waited.isNull() | (waited > hang_seconds * SECOND)
     per_server = (
         queued_commands(events)
         .where(F.col("batch_id").isNull())
         .groupBy(floor_time(F.col("queued_at"), HOUR).alias("hour"), "server_id")
-        .agg(F.count("*").alias("commands"), F.count_if(waited.isNull() | (waited > hang_seconds * SECOND)).alias("hung"))
+        .agg(F.count("*").alias("commands"), F.count_if(hangs).alias("hung"))
     )
     per_server = materialize(per_server, "hourly-commands")
     sums = (F.sum("commands").alias("commands"), F.sum("hung").alias("hung"))

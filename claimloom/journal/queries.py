@@ -22,8 +22,9 @@ def parse_command_bodies(spark: SparkSession, data_dir: str, *, output: str | No
     store = Store.open(spark, data_dir, output)
     with store.step(store.fresh_name("parse-bodies")) as step:
         parsed = materialize(audits.parsed_bodies(store["command_event"]), "parsed-bodies")
-        malformed = parsed.where(F.col("status") == "malformed").select("command_id", F.col("malformed_body").alias("body"))
-        step.notes["malformed"] = step.rewrite(QUARANTINE, malformed).count
+        malformed = parsed.where(F.col("status") == "malformed")
+        bodies = malformed.select("command_id", F.col("malformed_body").alias("body"))
+        step.notes["malformed"] = step.rewrite(QUARANTINE, bodies).count
     return parsed.drop("malformed_body")
 
 
@@ -52,12 +53,16 @@ def latency_by_running_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.by_server_load(_events(spark, data_dir), TableFolder(spark, data_dir)["agent_job"])
 
 
-def latency_before_after_upgrade(spark: SparkSession, data_dir: str, *, upgraded_at: datetime = LAST_UPGRADE) -> DataFrame:
+def latency_before_after_upgrade(
+    spark: SparkSession, data_dir: str, *, upgraded_at: datetime = LAST_UPGRADE
+) -> DataFrame:
     """Show whether an upgrade slowed commands down: the median latency on either side, per server and action."""
     return latency.around_upgrade(_events(spark, data_dir), upgraded_at)
 
 
-def latency_incidents(spark: SparkSession, data_dir: str, *, hang_seconds: int = 60, min_commands: int = 5) -> DataFrame:
+def latency_incidents(
+    spark: SparkSession, data_dir: str, *, hang_seconds: int = 60, min_commands: int = 5
+) -> DataFrame:
     """Log the outages that users felt: stretches of hours in which half or more of their commands hung."""
     return latency.incidents(_events(spark, data_dir), hang_seconds, min_commands)
 

@@ -29,15 +29,19 @@ def estimated_postings(tables: Tables, train_before: datetime) -> DataFrame:
     lines = _billed_lines(tables)
 
     # A line has one say however often it was posted.
-    observed = postings.where(is_training).groupBy("claim_procedure_id").agg(F.avg(F.log("contract_amount")).alias("log_amount"))
-    training, measured = materialize_measured(
-        observed.join(lines, "claim_procedure_id").select(*FACTORS, (F.col("log_amount") - F.log("billed_amount")).alias("log_rate")),
-        "line-rates",
-        median=F.zeroifnull(F.percentile_approx("log_rate", 0.5)),
+    line_rates = (
+        postings.where(is_training)
+        .groupBy("claim_procedure_id")
+        .agg(F.avg(F.log("contract_amount")).alias("log_amount"))
+        .join(lines, "claim_procedure_id")
+        .select(*FACTORS, (F.col("log_amount") - F.log("billed_amount")).alias("log_rate"))
     )
+    median = F.zeroifnull(F.percentile_approx("log_rate", 0.5))
+    training, measured = materialize_measured(line_rates, "line-rates", median=median)
     effects = _polish(training, measured["median"])
 
-    scored = join_skewed(postings.where(~is_training), lines, ["claim_procedure_id"], spread_by="adjudication_result_amount_id")
+    later = postings.where(~is_training)
+    scored = join_skewed(later, lines, ["claim_procedure_id"], spread_by="adjudication_result_amount_id")
     rated = _with_fit(scored, measured["median"], effects)
     return rated.withColumn("estimate", F.col("billed_amount").cast("double") * F.exp("fit"))
 
@@ -58,7 +62,8 @@ def _polish(training: DataFrame, overall: float) -> dict[str, DataFrame]:
     effect = F.percentile_approx(F.col("log_rate") - F.col("fit"), 0.5, accuracy=1000) * lines / (lines + _PRIOR_LINES)
     for factor in FACTORS * _SWEEPS:
         others = {name: table for name, table in effects.items() if name != factor}
-        effects[factor] = materialize(_with_fit(training, overall, others).groupBy(factor).agg(effect.alias("effect")), "effects")
+        fitted = _with_fit(training, overall, others)
+        effects[factor] = materialize(fitted.groupBy(factor).agg(effect.alias("effect")), "effects")
     return effects
 
 

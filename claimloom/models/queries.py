@@ -22,8 +22,9 @@ def predict_network_mismatch(
 ) -> DataFrame:
     """Score result keys by their risk of a wrong network, from the label, the claim type and the procedure."""
     tables = TableFolder(spark, data_dir)
-    training, scored = (risk.priced_keys(tables, claims) for claims in _split(tables["claim"], run_time, train_before))
-    return risk.with_risk(training, scored, "is_wrong", risk.MISMATCH_FEATURES).select("result_key_id", "is_wrong", "risk")
+    training, later = (risk.priced_keys(tables, claims) for claims in _split(tables["claim"], run_time, train_before))
+    scored = risk.with_risk(training, later, "is_wrong", risk.MISMATCH_FEATURES)
+    return scored.select("result_key_id", "is_wrong", "risk")
 
 
 def predict_late_adjudication(

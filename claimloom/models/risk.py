@@ -53,7 +53,8 @@ def with_risk(training: DataFrame, scored: DataFrame, outcome: str, features: Se
 
 def priced_keys(tables: Tables, claims: DataFrame) -> DataFrame:
     """The result keys of the mapped `claims`, with `MISMATCH_FEATURES` and whether their network `is_wrong`."""
-    due = map_entries(tables["provider_network"]).groupBy("repriced_network").agg(F.collect_set("expected_network_id").alias("due"))
+    entries = map_entries(tables["provider_network"])
+    due = entries.groupBy("repriced_network").agg(F.collect_set("expected_network_id").alias("due"))
     claims = claims.select("claim_id", "repriced_network", _claim_type().alias("claim_type"))
     lines = join_skewed(tables["claim_line"], claims, ["claim_id"], spread_by="claim_procedure_id")
     keys = join_skewed(tables["result_key"], lines, ["claim_procedure_id"], spread_by="result_key_id")

@@ -14,7 +14,8 @@ def hourly_counts(events: DataFrame, start: datetime, stop: datetime) -> DataFra
     """Every `hour_start` from `start` until `stop`, with the `actual` number of single commands queued in it."""
     ts = F.col("ts")
     counted = (
-        events.where((F.col("delta") == QUEUED) & F.col("batch_id").isNull() & (ts >= timestamp(start)) & (ts < timestamp(stop)))
+        events.where((F.col("delta") == QUEUED) & F.col("batch_id").isNull())
+        .where((ts >= timestamp(start)) & (ts < timestamp(stop)))
         .groupBy(floor_time(ts, HOUR).alias("hour_start"))
         .agg(F.count_distinct("command_id").alias("actual"))
     )

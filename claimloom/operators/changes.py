@@ -5,10 +5,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VarcharType
+from pyspark.sql.types import StructField, StructType, VarcharType
 
 from claimloom.operators.joins import join_skewed
 from claimloom.operators.running import number_rows
+from claimloom.plans.sizing import shuffle_partitions
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -26,6 +27,13 @@ def present_in(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataF
     return join_skewed(rows, target.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
 
 
+def assign_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Column], marker: str) -> DataFrame:
+    """Apply `assignments` to the rows that meet a condition, and flag them in `marker`, which is never null."""
+    applies = condition.eqNullSafe(True)
+    updated = {column: F.when(applies, value).otherwise(F.col(column)) for column, value in assignments.items()}
+    return rows.withColumns({**updated, marker: applies})
+
+
 def update_from(
     target: DataFrame, source: DataFrame, keys: Sequence[str], assignments: Mapping[str, Column], marker: str
 ) -> DataFrame:
@@ -37,17 +45,13 @@ def update_from(
     key = F.struct(*keys).alias("_key")
     changes = source.select(key, *(column for column in source.columns if column not in keys))
     joined = join_skewed(target.select("*", key), changes.withColumn(marker, F.lit(True)), ["_key"], "left")
-    matched = F.col(marker).isNotNull()
-    updated = {column: F.when(matched, value).otherwise(F.col(column)) for column, value in assignments.items()}
-    return joined.withColumns({**updated, marker: matched}).select(*target.columns, marker)
+    return assign_where(joined, F.col(marker), assignments, marker).select(*target.columns, marker)
 
 
 def apply_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, Column]) -> DataFrame:
     """Shape rows for a table. An omitted column takes its default or null; a null that is given stays."""
     values = {**defaults, **{column: F.col(column) for column in rows.columns}}
-    null = F.lit(None)
-    kinds = {field.name: "string" if isinstance(field.dataType, VarcharType) else field.dataType.simpleString() for field in schema}
-    return rows.select([values.get(column, null).cast(kind).alias(column) for column, kind in kinds.items()])
+    return rows.select([values.get(field.name, F.lit(None)).cast(_stored(field)).alias(field.name) for field in schema])
 
 
 def highest(rows: DataFrame, *columns: str) -> tuple[int, ...]:
@@ -61,6 +65,11 @@ def assign_ids(rows: DataFrame, name: str, after: int, identity: Sequence[str])
     Rows are numbered in hashed slices, a few for each shuffle partition, so the work is even whatever the
     values are and a repeated task hands out the same ids.
     """
-    slices = 16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = 16 * shuffle_partitions(rows.sparkSession)
     numbered = number_rows(rows, name, [], identity, [F.pmod(F.xxhash64(*identity), F.lit(slices))])
     return numbered.withColumn(name, F.col(name) + after)
+
+
+def _stored(field: StructField) -> str:
+    """A column's type in a DataFrame, where text has no maximum length."""
+    return "string" if isinstance(field.dataType, VarcharType) else field.dataType.simpleString()

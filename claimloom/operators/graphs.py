@@ -76,7 +76,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, measured = materialize_measured(_simplified(edges), "components", edges=F.count("*"))
         if merges and not measured["edges"]:
             break
-        merges.append(materialize(_lowest_neighbours(edges, seed), "components"))
+        merges.append(_lowest_neighbours(edges, seed))
         for end in ("a", "b"):
             renamed = merges[-1].withColumnRenamed("node", end)
             edges = join_skewed(edges, renamed, [end]).drop(end).withColumnRenamed("component", end)

@@ -41,11 +41,13 @@ def overlaps(intervals: DataFrame, key: str, owner: str) -> DataFrame:
         .withColumn("cell", _cell(F.col("start")))
     )
 
-    start, earlier_start = F.col("start"), F.col("earlier_start")
-    starts_later = (start > earlier_start) | ((start == earlier_start) & (F.col("later_owner") > F.col("earlier_owner")))
+    start, later_owner, earlier_owner = F.col("start"), F.col("later_owner"), F.col("earlier_owner")
+    lead = start - F.col("earlier_start")
+    starts_later = (lead > 0) | ((lead == 0) & (later_owner > earlier_owner))
     return (
-        join_skewed(starts, filed, [key, "grid", "cell"], spread_by="later_owner")
-        .where(starts_later & (start < F.col("earlier_stop")) & (F.col("later_owner") != F.col("earlier_owner")))
+        # Spark's size estimate ignores the explosion into cells, and could have them all broadcast.
+        join_skewed(starts, filed.hint("merge"), [key, "grid", "cell"], spread_by="later_owner")
+        .where(starts_later & (start < F.col("earlier_stop")) & (later_owner != earlier_owner))
         .select(key, "earlier_owner", "later_owner", (F.least("stop", "earlier_stop") - start).alias("overlap_micros"))
     )
 

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.plans.lineage import materialize_measured
-from claimloom.plans.sizing import is_broadcast, is_small, rows_per_task
+from claimloom.plans.sizing import input_bytes, is_broadcast, is_small, shuffle_partitions
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows and joins unsalted.
-MAX_HOT_KEYS = 10_000
-# How many sampled rows stand for one task's worth of a key.
-_SAMPLED_PER_TASK = 100
+# A key is hot if it has more rows than one shard, and a task's fair share is this many shards.
+_SHARDS_PER_TASK = 4
+# Hot keys are looked for in a sample of about this much input, and of no less than this fraction of it.
+_SAMPLE_BYTES = 2**20
+_MIN_FRACTION = 0.001
+# Fewer sampled rows than this say nothing about a key.
+_MIN_SAMPLED_ROWS = 10
 
 
 def join_skewed(
@@ -26,8 +29,8 @@ def join_skewed(
 
     The rows of a hot key are dealt into shards, and its rows in `few` are copied to each shard. Adaptive
     execution cannot be relied on for this: it leaves a join alone when one side is already partitioned by
-    the key, as after an aggregation. `many` is read once more to find the hot keys, so it should be a
-    stored table, not the end of a long plan.
+    the key, as after an aggregation. The keys of `many` are read once more to find the hot ones, so it
+    should be a stored table, not the end of a long plan.
 
     Rows are dealt by the column `spread_by`, or else by the input split that they come from, which also
     separates identical rows. Either way a repeated task deals them as before.
@@ -41,8 +44,7 @@ def join_skewed(
     shards = F.coalesce("_shards", F.lit(1))
     ticket = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
     dealt = _with_shards(many, hot, keys).withColumn("_shard", F.pmod(ticket, shards)).drop("_shards")
-    matchable = hot.dropna()
-    copied = _with_shards(few, matchable, keys).withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    copied = _with_shards(few, hot.dropna(), keys).withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     joined = dealt.withColumn("_matched", F.lit(True)).join(copied, [*keys, "_shard"], how)
     if how == "right":
         # A hot key has partners, so a copy whose own shard is empty must not pass for an unmatched row.
@@ -51,23 +53,30 @@ def join_skewed(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys that need more than one task, with the number of `_shards` for each; None if there is none.
+    """The keys that need several `_shards`, or None if there is no such key.
 
-    The sample decides only how work is divided. It is stored so that both join sides see the same list.
+    There cannot be more of them than there are shards in all, which bounds their broadcast whatever the
+    size of the data. The sample decides only how work is divided, never which rows join. The list is
+    stored so that both sides of the join see the same one.
     """
-    budget = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_PER_TASK / budget)
-    heaviest = (
+    all_shards = _SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    fraction = max(_SAMPLE_BYTES / max(input_bytes(rows), _SAMPLE_BYTES), _MIN_FRACTION)
+    sampled, is_key = F.col("_sampled"), F.col("_is_key")
+    heaviest, measured = materialize_measured(
         rows.select(keys)
         .sample(fraction, seed=0)
-        .groupBy(keys)
-        .agg(F.ceil(F.count("*") / (fraction * budget)).alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"))
-        .limit(MAX_HOT_KEYS)
+        .groupingSets([keys, []], *keys)
+        .agg(F.count("*").alias("_sampled"), (F.grouping_id() == 0).alias("_is_key"))
+        .orderBy(sampled.desc())
+        .limit(all_shards + 1),
+        "hot-keys",
+        total=F.zeroifnull(F.max(sampled)),
+        hottest=F.zeroifnull(F.max(F.when(is_key, sampled))),
     )
-    hot, measured = materialize_measured(heaviest, "hot-keys", keys=F.count("*"))
-    return hot if measured["keys"] else None
+    per_shard = max(measured["total"] / all_shards, _MIN_SAMPLED_ROWS)
+    if measured["hottest"] <= per_shard:
+        return None
+    return heaviest.where(is_key & (sampled > per_shard)).select(*keys, F.ceil(sampled / per_shard).alias("_shards"))
 
 
 def _with_shards(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,6 +6,7 @@ Each slice is one small window, and one extra row carries into it what it needs
 Slices depend on values alone, so a task that is repeated after a lost executor gives the same numbers.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +15,19 @@ from pyspark.sql import functions as F
 from claimloom.functions.clock import epoch_micros
 from claimloom.functions.numbers import floor_div
 
+_WINDOW_BITS = 22
 
-def id_slices(column: str) -> list[Column]:
-    """Slices for a unique bigint. However the ids are spread, no window gets over 2**24 + 1 rows."""
-    return [F.shiftright(column, 40), F.shiftright(column, 16)]
+
+def id_slices(rows: DataFrame, column: str) -> list[Column]:
+    """Slices for a unique bigint, fitted to its range in `rows`.
+
+    The bits in which the ids differ are shared evenly among the levels, and wider ranges get more levels,
+    so no window holds much over 2**22 rows however the ids are spread.
+    """
+    lowest, highest = rows.agg(F.zeroifnull(F.min(column)), F.zeroifnull(F.max(column))).first()
+    bits = (highest - lowest).bit_length()
+    levels = max(2, math.ceil(bits / _WINDOW_BITS))
+    return [F.shiftright(column, bits * level // levels) for level in range(levels - 1, 0, -1)]
 
 
 def time_slices(column: str, *widths: int) -> list[Column]:

@@ -8,6 +8,7 @@ from claimloom.operators.changes import present_in
 from claimloom.operators.joins import join_skewed
 from claimloom.operators.pages import page_text, with_page
 from claimloom.plans.lineage import materialize
+from claimloom.plans.sizing import shuffle_partitions
 from claimloom.sources.exports import write_documents
 from claimloom.sources.store import Store
 from claimloom.sources.tables import Tables
@@ -50,7 +51,13 @@ def export_extracts(
     with store.step(store.fresh_name("extracts")) as step:
         lines = materialize(rows.select(row_id, "claim_ud", csv_line(fields).alias("csv_line")), "extract-lines")
         text = F.concat(F.lit(csv_header(fields) + LINE_END), page_text("csv_line", [row_id], LINE_END))
-        files = with_page(lines, "page", ["claim_ud"], row_id, rows_per_file).groupBy("claim_ud", "page").agg(text.alias("text"))
+        files = (
+            with_page(lines, "page", ["claim_ud"], row_id, rows_per_file)
+            # The cost lies in the number of files, so tasks must not be merged for holding few bytes.
+            .repartition(shuffle_partitions(store.spark), "claim_ud", "page")
+            .groupBy("claim_ud", "page")
+            .agg(text.alias("text"))
+        )
         write_documents(files, step.export_path(EXTRACTS), ["claim_ud"], LINE_END)
         missing = numbers.join(lines.select("claim_ud").distinct(), "claim_ud", "left_anti")
         step.notes["numbers_without_rows"] = step.rewrite(NUMBERS_WITHOUT_ROWS, missing).count

@@ -30,7 +30,7 @@ REASONS = {
 def overpaid_claims(tables: Tables) -> DataFrame:
     """The claims with an `overpaid_amount`, split into the kinds in `REASONS`. No cent is in two kinds."""
     paid, is_voided = F.col("net_payment"), F.col("is_negated").eqNullSafe(True)
-    excess = F.least(paid, paid - F.col("billed_amount"))
+    excess = paid - F.when(F.col("billed_amount") < 0, 0).otherwise(F.col("billed_amount"))
     balances = (
         tables["claim_line"]
         .join(line_payments(tables["result_amount"]), "claim_procedure_id")
@@ -38,7 +38,7 @@ def overpaid_claims(tables: Tables) -> DataFrame:
         .agg(
             money_total(F.when(is_voided & (paid > 0), paid)).alias("unreversed"),
             money_total(F.when(~is_voided, paid)).alias("standing"),
-            money_total(F.when(~is_voided & (paid > F.col("billed_amount")) & (paid > 0), excess)).alias("above_billed"),
+            money_total(F.when(~is_voided & (excess > 0), excess)).alias("above_billed"),
         )
     )
     balances = materialize(balances, "claim-balances")

@@ -44,7 +44,9 @@ def claim_family_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.family_totals(families(tables["batch_worklist"]), tables["claim_line"], tables["result_amount"])
 
 
-def extract_by_claim(spark: SparkSession, data_dir: str, *, output: str | None = None, folder: str | None = None) -> DataFrame:
+def extract_by_claim(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Write a CSV extract of the postings of each claim number in the uploaded lists, and return its lines."""
     store = Store.open(spark, data_dir, output)
     numbers = requested_numbers(open_uploads(spark, data_dir, "claim_list", folder))

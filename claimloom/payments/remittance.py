@@ -23,13 +23,19 @@ REGISTER = "remittance_register"
 LINES_PER_CLAIM_PAYMENT = 800
 CLAIM_PAYMENTS_PER_FILE = 500
 
-_AMOUNTS = {"paid": "net_payment", "member": "total_member_responsibility", "deductible": "deductible_amount", "copay": "copay_amount"}
+_POSTED = {
+    "paid": "net_payment",
+    "member": "total_member_responsibility",
+    "deductible": "deductible_amount",
+    "copay": "copay_amount",
+}
 
 
 def paid_services(claims: DataFrame, lines: DataFrame, amounts: DataFrame) -> DataFrame:
     """The posted lines, with their amounts in cents, of the claims on which more than 0 was paid in all."""
-    cents = {name: F.zeroifnull(column).cast("decimal(28,2)") for name, column in {"billed": "billed_amount", **_AMOUNTS}.items()}
-    services = lines.join(line_payments(amounts, tuple(_AMOUNTS.values())), "claim_procedure_id").withColumns(cents)
+    columns = {"billed": "billed_amount", **_POSTED}
+    cents = {name: F.zeroifnull(column).cast("decimal(28,2)") for name, column in columns.items()}
+    services = lines.join(line_payments(amounts, tuple(_POSTED.values())), "claim_procedure_id").withColumns(cents)
     services = materialize(services.select("claim_id", "claim_procedure_id", "procedure_code", *cents), "services")
 
     partner = F.coalesce(F.nullif(F.upper(F.trim("repriced_network")), F.lit("")), F.lit(NO_PARTNER))

@@ -45,8 +45,9 @@ def monthly_rollup(claims: DataFrame, lines: DataFrame, amounts: DataFrame) -> D
     postings = amounts.where("active").withColumns(
         {"posting_month": F.trunc(F.col("created_date").cast("date"), "month"), "postings": F.lit(1)}
     )
-    by_line = postings.groupBy("claim_procedure_id", "posting_month", "is_capitated").agg(*sums)
-    by_claim = by_line.join(lines, "claim_procedure_id", "left").groupBy("claim_id", "posting_month", "is_capitated").agg(*sums)
+    of_posting = ("posting_month", "is_capitated")
+    by_line = postings.groupBy("claim_procedure_id", *of_posting).agg(*sums)
+    by_claim = by_line.join(lines, "claim_procedure_id", "left").groupBy("claim_id", *of_posting).agg(*sums)
     levels = ("posting_month", "repriced_network", "is_capitated")
     by_label = by_claim.join(claims, "claim_id", "left").groupBy(*levels).agg(*sums)
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
@@ -59,7 +60,10 @@ def unbalanced_reversals(lines: DataFrame, amounts: DataFrame) -> DataFrame:
     flows = (
         amounts.where("active")
         .groupBy("claim_procedure_id")
-        .agg(money_total(F.when(payment > 0, payment)).alias("paid"), money_total(F.when(payment < 0, payment)).alias("reversed"))
+        .agg(
+            money_total(F.when(payment > 0, payment)).alias("paid"),
+            money_total(F.when(payment < 0, payment)).alias("reversed"),
+        )
         .withColumn("balance", F.col("paid") + F.col("reversed"))
         .where(F.col("balance") != 0)
     )

@@ -1,28 +1,33 @@
-"""How much one task may take, and whether an input is large enough for that to matter."""
+"""How large the input of a plan is, from file listings alone, and how many tasks will share the work."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-ROWS_PER_TASK = "spark.claimloom.rowsPerTask"
-SMALL_INPUT_BYTES = "spark.claimloom.smallInputBytes"
 
-
-def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows of one join key above which the key is spread over several tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle first divides its rows."""
+    return _sql_conf(spark).numShufflePartitions()
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that `rows` reads, from file listings alone. An unknown size counts as huge."""
+    """The size of everything that `rows` reads. An unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return sum(_bytes(leaves.apply(index)) for index in range(leaves.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the whole input is less than one task's worth, so that none of its keys can overload one."""
-    return input_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
+    """Whether the whole input is within Spark's broadcast threshold, so that no key of it can overload a task."""
+    return input_bytes(rows) <= _sql_conf(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def is_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check will have `rows` broadcast, so that a join with them has no shuffle."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    estimate = _bytes(rows._jdf.queryExecution().optimizedPlan())
+    return estimate <= _sql_conf(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
+def _bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _sql_conf(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()

@@ -26,9 +26,9 @@ def decimal_profile(rows: DataFrame) -> DataFrame:
     names = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
     value = F.col("value")
     figures = (
-        rows.unpivot([], names, "column_name", "value")
+        rows.select(F.posexplode(F.array(*names)).alias("index", "value"))
         .where(value.isNotNull())
-        .groupBy("column_name")
+        .groupBy("index")
         .agg(
             F.count("*").alias("filled_rows"),
             F.min(value).alias("min_value"),
@@ -37,8 +37,8 @@ def decimal_profile(rows: DataFrame) -> DataFrame:
             F.percentile_approx(value.cast("double"), 0.5, accuracy=1000).alias("median_value"),
         )
     )
-    columns = rows.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
-    return columns.join(figures, "column_name", "left").fillna(0, ["filled_rows", "distinct_values"])
+    columns = rows.sparkSession.range(1).select(F.posexplode(F.lit(names)).alias("index", "column_name"))
+    return columns.join(figures, "index", "left").drop("index").fillna(0, ["filled_rows", "distinct_values"])
 
 
 def load_preview(rows: DataFrame, count: int) -> DataFrame:

@@ -36,7 +36,8 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the repeated and the missing values of the keys that should identify rows of the claim tables."""
     tables = TableFolder(spark, data_dir)
     return union_all(
-        key_violations(tables[table], key).select(F.lit(table).alias("table_name"), "*") for table, key in UNIQUE_KEYS.items()
+        key_violations(tables[table], key).select(F.lit(table).alias("table_name"), "*")
+        for table, key in UNIQUE_KEYS.items()
     )
 
 

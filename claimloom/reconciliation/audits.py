@@ -10,8 +10,6 @@ from claimloom.operators.changes import union_all
 from claimloom.operators.joins import join_skewed
 from claimloom.operators.ordering import first_per_key, nulls_last
 from claimloom.payments.totals import line_payments
-from claimloom.plans.lineage import materialize
-from claimloom.plans.run import Run
 from claimloom.reconciliation.assignments import (
     map_entries,
     priced_lines,
@@ -165,7 +163,7 @@ def exclusion_funnel(tables: Tables, rules: LineRules) -> DataFrame:
 
 def label_findings(claims: DataFrame, networks: DataFrame) -> DataFrame:
     """Every label that a claim or the map uses, with the most serious thing that is wrong with it."""
-    used = claims.where(F.col("repriced_network").isNotNull()).groupBy("repriced_network").agg(F.count("*").alias("claims"))
+    used = claims.groupBy("repriced_network").agg(F.count("*").alias("claims")).dropna()
     entries = map_entries(networks).withColumn("own_network_id", F.col("expected_network_id"))
     mapped = (
         with_network_name(entries, networks, "own")
@@ -206,30 +204,14 @@ def override_faults(tables: Tables, rules: Rules) -> DataFrame:
     )
 
 
-def repeated_run_counts(tables: Tables, rules: LineRules, run: Run, runs: int) -> DataFrame:
-    """The rows that each of several successive reconciliations tracks, inserts and updates.
-
-    A key that the first run does not suspect is never changed, and so never suspected later. The large
-    joins therefore run once, and later runs see only the suspect keys and their overrides.
-    """
-    priced, networks = priced_lines(tables, rules), tables["provider_network"]
-    plan = Reconciliation.of_lines(priced, tables["result_override"], networks, rules).materialized().narrowed()
-    suspect_lines = materialize(plan.suspects.select(priced.columns).distinct(), "suspect-lines")
-    untouched_rows = tables["result_override"].count() - plan.overrides.count()
-
-    counts = []
-    for run_no in range(1, runs + 1):
-        repaired = materialize(plan.repaired(run), "overrides")
-        tracked = plan.findings().select(F.lit(True).alias("tracked"))
-        counts.append(
-            tracked.unionByName(repaired.select("inserted", "updated"), allowMissingColumns=True).agg(
-                F.lit(run_no).alias("run_no"),
-                *(F.count_if(step).alias(step) for step in ("tracked", "inserted", "updated")),
-                (F.count("inserted") + untouched_rows).alias("override_rows"),
-            )
-        )
-        plan = Reconciliation.of_lines(suspect_lines, repaired.drop("inserted", "updated"), networks, rules)
-    return union_all(counts)
+def repeated_run_counts(tables: Tables, rules: LineRules, runs: int) -> DataFrame:
+    """The rows that each of several successive reconciliations tracks, inserts and updates, and leaves."""
+    plans = [Reconciliation.of(tables, rules).materialized()]
+    while len(plans) < runs:
+        plans.append(plans[-1].rerun().materialized())
+    counts = union_all(plan.counts().select(F.lit(no).alias("run_no"), "*") for no, plan in enumerate(plans, start=1))
+    rows_before = tables["result_override"].agg(F.count("*")).scalar()
+    return counts.withColumn("override_rows", rows_before + F.sum("inserted").over(Window.orderBy("run_no")))
 
 
 def _sum_if(condition: Column, column: str) -> Column:

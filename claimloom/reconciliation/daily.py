@@ -11,7 +11,7 @@ from claimloom.plans.run import Run, midnight
 from claimloom.reconciliation.jobs import WORKLIST, reconcile
 from claimloom.reconciliation.rules import Rules
 from claimloom.sources.exports import write_csv
-from claimloom.sources.store import StepFailed, Store
+from claimloom.sources.store import Step, StepFailed, Store
 from claimloom.worklists.drain import drain_worklist
 from claimloom.worklists.routes import Route
 
@@ -35,6 +35,11 @@ def newest_first(report: DataFrame) -> DataFrame:
     return sort_rows(report, F.desc("created_date"), "claim_id")
 
 
+def export_report(step: Step, report: DataFrame, run: Run) -> None:
+    """Write the report as the day's CSV export, in the place of any earlier one of that day."""
+    write_csv(newest_first(report), step.export_path(report_name(run)))
+
+
 def summarize(report: DataFrame, run: Run) -> DataFrame:
     """The one row that a notification needs: the run time and the number of records in the report."""
     return report.agg(timestamp(run.at).alias("run_time"), F.count("*").alias("records"))
@@ -58,6 +63,6 @@ def run_daily_job(store: Store, rules: Rules, run: Run, route: Route) -> DataFra
     name = f"daily/{run.id}/{'report' if dispatched else 'report-before-dispatch'}"
     if name not in store.finished:
         with store.step(name) as step:
-            write_csv(newest_first(report), step.export_path(report_name(run)))
+            export_report(step, report, run)
             step.append(SUMMARY, summarize(report, run).withColumn("dispatched", F.lit(dispatched)))
     return report

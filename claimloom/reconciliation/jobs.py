@@ -30,7 +30,7 @@ def reconcile(store: Store, rules: Rules, run: Run, together: bool = False) -> d
             if "track" in group:
                 step.notes["tracked"] = step.append(WORKLIST, plan.worklist_rows(run)).count
             if "repair" in group:
-                _write_repairs(step, overrides, plan.repaired(run))
+                _write_repairs(step, overrides, plan.repaired(overrides.rows, run))
     return {count: rows for name in steps for count, rows in store.finished[name].items()}
 
 
@@ -45,7 +45,7 @@ def refresh_overrides(store: Store, name: str, claim_ids: DataFrame, run: Run) -
         overrides = store.snapshot(OVERRIDES)
         claims = store["claim"].join(claim_ids.select("claim_id").distinct(), "claim_id", "left_semi")
         plan = Reconciliation.of(store, LineRules(), claims, overrides.rows).materialized()
-        _write_repairs(step, overrides, plan.repaired(run))
+        _write_repairs(step, overrides, plan.repaired(overrides.rows, run))
 
 
 def _write_repairs(step: Step, overrides: Snapshot, repaired: DataFrame) -> None:

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.clock import timestamp
-from claimloom.operators.changes import present_in, update_from
+from claimloom.operators.changes import assign_where, present_in, update_from
 from claimloom.operators.ordering import first_per_key, nulls_last
 from claimloom.plans.lineage import materialize
 from claimloom.plans.run import Run
@@ -18,6 +18,9 @@ NETWORK_NAMES = ("base_network", "override_network", "expected_network")
 LINE_FINDING = ("result_key_id", "claim_id", "claim_ud", "repriced_network", "claim_line_sequence", *NETWORK_NAMES)
 CLAIM_FINDING = ("claim_id", "claim_ud", "repriced_network", "modified_user_name", *NETWORK_NAMES)
 
+# All that the rules need to know of a result key besides its overrides.
+_KEY_FACTS = ("result_key_id", "repriced_network", "has_excluded_code", "has_allowed_code", "base_network")
+
 
 @dataclass(frozen=True)
 class Reconciliation:
@@ -28,7 +31,6 @@ class Reconciliation:
 
     rules: Rules
     suspects: DataFrame
-    overrides: DataFrame
     networks: DataFrame
 
     @classmethod
@@ -36,14 +38,9 @@ class Reconciliation:
         cls, tables: Tables, rules: Rules, claims: DataFrame | None = None, overrides: DataFrame | None = None
     ) -> "Reconciliation":
         """Reconcile `claims` against `overrides`; by default both are the whole tables."""
-        overrides = tables["result_override"] if overrides is None else overrides
-        return cls.of_lines(priced_lines(tables, rules, claims), overrides, tables["provider_network"], rules)
-
-    @classmethod
-    def of_lines(cls, priced: DataFrame, overrides: DataFrame, networks: DataFrame, rules: Rules) -> "Reconciliation":
-        """Reconcile lines that are joined to their claims and result keys already."""
-        suspects = assignments(priced, overrides, networks).where(rules.tracks() | is_mispriced())
-        return cls(rules, suspects, overrides, networks)
+        overrides, networks = tables["result_override"] if overrides is None else overrides, tables["provider_network"]
+        candidates = assignments(priced_lines(tables, rules, claims), overrides, networks)
+        return cls(rules, candidates.where(rules.tracks() | is_mispriced()), networks)
 
     def materialized(self) -> "Reconciliation":
         """Run the large joins now, once. Everything else reads only the few suspects."""
@@ -69,9 +66,13 @@ class Reconciliation:
         )
 
     def inserts(self, run: Run) -> DataFrame:
-        """New override rows for the mispriced result keys that have none."""
+        """The new override rows of the mispriced keys that had none, flagged if they were `updated` at once.
+
+        That happens where a label calls for several networks, or for a name that its network does not bear.
+        """
         network = F.col("override_network_id")
-        return self._missing_overrides().select(
+        copies = self._inserted().withColumn("copy", F.explode(F.sequence(F.lit(1), "override_rows")))
+        rows = copies.select(
             "result_key_id",
             network.alias("provider_network_id"),
             self.rules.level_of(network).alias("network_level_id"),
@@ -81,48 +82,82 @@ class Reconciliation:
             F.lit(run.user).alias("modified_user_name"),
             timestamp(run.at).alias("modified_date"),
             F.lit(True).alias("active"),
+            "new_network_id",
         )
+        is_wrong = F.col("new_network_id").isNotNull()
+        return assign_where(rows, is_wrong, self._corrections(), marker="updated").drop("new_network_id")
 
     def updates(self) -> DataFrame:
-        """The `new_network_id` for the override rows of a `result_key_id` and `provider_network_id`.
+        """The `new_network_id` for the existing `override_rows` of a `result_key_id` and `provider_network_id`.
 
-        Where a label calls for several networks, the lowest id among those that disagree wins.
+        With `inserts`, this is the whole change, ready for a MERGE into a table format that has one.
         """
-        inserted = with_network_name(self._missing_overrides(), self.networks, "override")
-        inserted = inserted.join(map_entries(self.networks), "repriced_network")
-        existing = self.suspects.where(F.col("override_rows").isNotNull()).select(inserted.columns)
-        return (
-            existing.unionByName(inserted)
-            .where(is_mispriced() & self.rules.may_update())
-            .groupBy("result_key_id", F.col("override_network_id").alias("provider_network_id"))
-            .agg(F.min("expected_network_id").alias("new_network_id"))
+        wrong = self._existing().where(F.col("new_network_id").isNotNull())
+        network = F.col("override_network_id").alias("provider_network_id")
+        return wrong.select("result_key_id", network, "new_network_id", "override_rows")
+
+    def repaired(self, overrides: DataFrame, run: Run) -> DataFrame:
+        """The `overrides` afterwards, with the changed rows flagged as `inserted` or `updated`."""
+        keys = ["result_key_id", "provider_network_id"]
+        old = update_from(overrides, self.updates(), keys, self._corrections(), marker="updated")
+        new = self.inserts(run)
+        return old.withColumn("inserted", F.lit(False)).unionByName(new.withColumn("inserted", F.lit(True)))
+
+    def overrides_of_suspects(self, overrides: DataFrame) -> DataFrame:
+        """All rows of those result keys that may change."""
+        return present_in(overrides, self.suspects, ["result_key_id"])
+
+    def counts(self) -> DataFrame:
+        """One row with the number of rows `tracked`, `inserted` and `updated`."""
+        rows = F.col("override_rows")
+        updated = F.when(F.col("new_network_id").isNotNull(), rows).alias("updated")
+        tracked = self.suspects.where(self.rules.tracks()).select(self.rules.grain).distinct()
+        steps = (
+            tracked.select(F.lit(1).alias("tracked"))
+            .unionByName(self._inserted().select(rows.alias("inserted"), updated), allowMissingColumns=True)
+            .unionByName(self._existing().select(updated), allowMissingColumns=True)
         )
+        return steps.agg(*(F.zeroifnull(F.sum(step)).alias(step) for step in steps.columns))
 
-    def repaired(self, run: Run) -> DataFrame:
-        """The override table afterwards, with the changed rows flagged as `inserted` or `updated`."""
-        rows = self.overrides.withColumn("inserted", F.lit(False)).unionByName(
-            self.inserts(run).withColumn("inserted", F.lit(True))
+    def rerun(self) -> "Reconciliation":
+        """The reconciliation that would follow this one, good for its `counts` by result key.
+
+        What is not suspect now is not changed, and so is not suspect later. The large tables are not needed.
+        """
+        network = F.coalesce("new_network_id", "override_network_id").alias("override_network_id")
+        layers = self._existing().unionByName(self._inserted()).groupBy(*_KEY_FACTS, network)
+        candidates = self._assignments(layers.agg(F.sum("override_rows").alias("override_rows")))
+        return replace(self, suspects=candidates.where(self.rules.tracks() | is_mispriced()))
+
+    def _existing(self) -> DataFrame:
+        return self._with_new_network(self.suspects.where(F.col("override_rows").isNotNull()))
+
+    def _inserted(self) -> DataFrame:
+        lacks_override = F.col("result_key_id").isNotNull() & F.col("override_rows").isNull()
+        rows = F.count("*") if self.rules.inserts_per_map_entry else F.lit(1).cast("bigint")
+        layers = (
+            self.suspects.where(lacks_override & is_mispriced() & self.rules.may_insert())
+            # One shuffle then serves this aggregation and the next.
+            .repartition("result_key_id")
+            .groupBy(*_KEY_FACTS, F.col("expected_network_id").alias("override_network_id"))
+            .agg(rows.alias("override_rows"))
         )
-        corrections = {
+        return self._with_new_network(self._assignments(layers))
+
+    def _assignments(self, layers: DataFrame) -> DataFrame:
+        named = with_network_name(layers, self.networks, "override")
+        return named.join(map_entries(self.networks), "repriced_network")
+
+    def _with_new_network(self, candidates: DataFrame) -> DataFrame:
+        """Per key and override network, the lowest network among the entries that disagree with it, if any."""
+        correction = F.when(is_mispriced() & self.rules.may_update(), F.col("expected_network_id"))
+        layers = candidates.groupBy(*_KEY_FACTS, "override_network_id", "override_rows")
+        return layers.agg(F.min(correction).alias("new_network_id"))
+
+    def _corrections(self) -> dict[str, Column]:
+        return {
             "provider_network_id": F.col("new_network_id"),
             "network_level_id": F.coalesce(self.rules.level_of(F.col("new_network_id")), "network_level_id"),
             "network_reason_id": F.lit(self.rules.repair_reason),
             "level_reason_id": F.lit(self.rules.repair_reason),
         }
-        return update_from(rows, self.updates(), ["result_key_id", "provider_network_id"], corrections, "updated")
-
-    def narrowed(self) -> "Reconciliation":
-        """The same reconciliation over the overrides of suspect keys alone, since no others can change."""
-        keys = self.suspects.select("result_key_id")
-        return replace(self, overrides=materialize(present_in(self.overrides, keys, ["result_key_id"]), "overrides"))
-
-    def _missing_overrides(self) -> DataFrame:
-        lacks_override = F.col("result_key_id").isNotNull() & F.col("override_rows").isNull()
-        missing = self.suspects.where(lacks_override & is_mispriced() & self.rules.may_insert()).select(
-            "result_key_id",
-            "repriced_network",
-            "has_allowed_code",
-            "base_network",
-            F.col("expected_network_id").alias("override_network_id"),
-        )
-        return missing if self.rules.inserts_per_map_entry else missing.distinct()

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.plans.lineage import materialize
 from claimloom.plans.run import PERIOD_END, SERVICE_USER, Run
 from claimloom.reconciliation import audits, daily
+from claimloom.reconciliation.assignments import assignments, priced_lines
 from claimloom.reconciliation.compaction import latest_overrides
-from claimloom.reconciliation.jobs import OVERRIDES, reconcile
+from claimloom.reconciliation.jobs import OVERRIDES, WORKLIST, reconcile
 from claimloom.reconciliation.plan import CLAIM_FINDING, LINE_FINDING, Reconciliation
-from claimloom.reconciliation.rules import ClaimRules, LineRules
+from claimloom.reconciliation.rules import RULE_SETS, ClaimRules, LineRules, RuleSet, is_mispriced
 from claimloom.sources.store import Store
 from claimloom.sources.tables import TableFolder
 from claimloom.worklists.routes import NAMESPACE, Route
@@ -27,8 +28,7 @@ def detect_line_mismatches(
 
     Only live lines of open, recently modified claims without an excluded result code are checked.
     """
-    findings = Reconciliation.of(TableFolder(spark, data_dir), LineRules.as_of(run_time, cutoff)).findings()
-    return findings.select(*LINE_FINDING)
+    return _plan(spark, data_dir, "line", run_time, cutoff).findings().select(*LINE_FINDING)
 
 
 def detect_claim_mismatches(
@@ -38,8 +38,7 @@ def detect_claim_mismatches(
 
     These also report claims whose label is not mapped and lines that have no result yet.
     """
-    findings = Reconciliation.of(TableFolder(spark, data_dir), ClaimRules.as_of(run_time, cutoff)).findings()
-    return findings.select(*CLAIM_FINDING)
+    return _plan(spark, data_dir, "claim", run_time, cutoff).findings().select(*CLAIM_FINDING)
 
 
 def reconcile_by_line(
@@ -89,6 +88,85 @@ def daily_mismatch_job(
     return daily.run_daily_job(store, LineRules.as_of(run_time, cutoff), Run(run_time, user), route)
 
 
+def daily_report(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, run_time: datetime = PERIOD_END
+) -> DataFrame:
+    """Export and return the mismatches logged so far today, newest first, without reconciling again."""
+    store, run = Store.open(spark, data_dir, output), Run(run_time)
+    report = daily.todays_rows(store[WORKLIST], run)
+    with store.step(store.fresh_name("daily-report")) as step:
+        daily.export_report(step, report, run)
+    return daily.newest_first(report)
+
+
+def run_summary(spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END) -> DataFrame:
+    """Give the figures for the daily notification: the run time and how many mismatches were logged today."""
+    run = Run(run_time)
+    return daily.summarize(daily.todays_rows(TableFolder(spark, data_dir)[WORKLIST], run), run)
+
+
+def network_assignments(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, cutoff: datetime | None = None
+) -> DataFrame:
+    """Lay out the base, override and expected network of every live line of the past week's open claims.
+
+    It is what an examiner needs to see why a line was flagged or not. Nothing that is missing drops a line.
+    """
+    tables, rules = TableFolder(spark, data_dir), ClaimRules(LineRules.as_of(run_time, cutoff).cutoff)
+    rows = assignments(priced_lines(tables, rules), tables[OVERRIDES], tables["provider_network"])
+    return rows.select("claim_procedure_id", *LINE_FINDING, is_mispriced().alias("is_mispriced"))
+
+
+def track_mismatches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: RuleSet = "line",
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
+    user: str = SERVICE_USER,
+) -> DataFrame:
+    """Preview the rows that a reconciliation would add to the mismatch worklist."""
+    return _plan(spark, data_dir, rules, run_time, cutoff).worklist_rows(Run(run_time, user))
+
+
+def insert_missing_overrides(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: RuleSet = "line",
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
+    user: str = SERVICE_USER,
+) -> DataFrame:
+    """Preview the override rows that a reconciliation would add, as they would stand at its end."""
+    return _plan(spark, data_dir, rules, run_time, cutoff).inserts(Run(run_time, user)).drop("updated")
+
+
+def update_wrong_overrides(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: RuleSet = "line",
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
+) -> DataFrame:
+    """Preview which existing overrides a reconciliation would correct, and to which network."""
+    return _plan(spark, data_dir, rules, run_time, cutoff).updates()
+
+
+def count_affected(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: RuleSet = "line",
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
+) -> DataFrame:
+    """Size a reconciliation before running it: the rows that it would track, insert and update."""
+    return _plan(spark, data_dir, rules, run_time, cutoff).materialized().counts()
+
+
 def compact_overrides(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rewrite the override table with only the latest row of each result key, and say how many were dropped."""
     store = Store.open(spark, data_dir, output)
@@ -100,11 +178,15 @@ def compact_overrides(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def reconcile_repeated_runs(
-    spark: SparkSession, data_dir: str, *, runs: int = 3, run_time: datetime = PERIOD_END, cutoff: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    runs: int = 3,
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
 ) -> DataFrame:
     """Count what successive reconciliations would do. Counts that never reach 0 point at a faulty label map."""
-    rules = LineRules.as_of(run_time, cutoff)
-    return audits.repeated_run_counts(TableFolder(spark, data_dir), rules, Run(run_time), runs)
+    return audits.repeated_run_counts(TableFolder(spark, data_dir), LineRules.as_of(run_time, cutoff), runs)
 
 
 def detect_mismatches_loose_text(
@@ -157,3 +239,9 @@ def audit_network_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show who writes faulty overrides: to unknown networks, with the wrong level, or without any effect."""
     return audits.override_faults(TableFolder(spark, data_dir), LineRules())
+
+
+def _plan(
+    spark: SparkSession, data_dir: str, rules: RuleSet, run_time: datetime, cutoff: datetime | None
+) -> Reconciliation:
+    return Reconciliation.of(TableFolder(spark, data_dir), RULE_SETS[rules].as_of(run_time, cutoff))

@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from typing import ClassVar
+from typing import ClassVar, Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -120,3 +120,7 @@ class ClaimRules(Rules):
 
     def may_update(self) -> Column:
         return F.lit(True)
+
+
+RuleSet = Literal["line", "claim"]
+RULE_SETS: Mapping[RuleSet, type[Rules]] = {"line": LineRules, "claim": ClaimRules}

@@ -107,8 +107,8 @@ OVERRIDES_REPAIRED_BY_LINE = f"WITH {_scope(_LAST_WEEK)} {_WITHOUT_FLAGS} {_repa
 OVERRIDES_REPAIRED_BY_CLAIM = f"WITH {_scope(_LAST_DAY)} {_WITHOUT_FLAGS} {_repaired(False)}"
 OVERRIDES_OF_ANY_AGE_REPAIRED_BY_CLAIM = f"WITH {_scope('true')} {_WITHOUT_FLAGS} {_repaired(False)}"
 
-_AWAITS_ADJUDICATION = "c.claim_id IN (SELECT new_claim_id FROM batch_worklist WHERE batch_id NOTNULL AND to_adjudicate)"
-OVERRIDES_REFRESHED_FOR_BATCHES = f"WITH {_scope(_AWAITS_ADJUDICATION)} {_WITHOUT_FLAGS} {_repaired(True)}"
+_IS_NEXT_UP = "c.claim_id IN (SELECT new_claim_id FROM batch_worklist WHERE batch_id IS NOT NULL AND to_adjudicate)"
+OVERRIDES_REFRESHED_FOR_BATCHES = f"WITH {_scope(_IS_NEXT_UP)} {_WITHOUT_FLAGS} {_repaired(True)}"
 
 NEW_WORKLIST_ROWS = f"""
 SELECT claim_id, claim_ud, repriced_network, base_network, override_network, expected_network, true AS to_process,
@@ -121,6 +121,26 @@ SELECT * REPLACE (if(to_process, false, to_process) AS to_process)
 FROM (FROM mismatch_worklist UNION ALL {NEW_WORKLIST_ROWS})
 WHERE created_date >= TIMESTAMP '2025-10-31'"""
 
+TODAYS_MISMATCHES = "FROM mismatch_worklist WHERE created_date >= TIMESTAMP '2025-10-31'"
+TODAYS_SUMMARY = f"SELECT {_RUN_TIME} AS run_time, count(*) AS records {TODAYS_MISMATCHES}"
+
+NETWORK_ASSIGNMENTS = f"""
+WITH {_scope(_LAST_WEEK)}
+SELECT claim_procedure_id, result_key_id, claim_id, claim_ud, repriced_network, claim_line_sequence,
+    base AS base_network, override_name AS override_network, expected AS expected_network, wrong AS is_mispriced
+FROM {_combinations("(SELECT DISTINCT result_key_id, provider_network_id FROM result_override)")}"""
+
+INSERTED_OVERRIDES = f"{OVERRIDES_REPAIRED_BY_LINE} WHERE inserted"
+
+OVERRIDE_CORRECTIONS = f"""
+WITH {_scope(_LAST_WEEK)}
+SELECT result_key_id, override_id AS provider_network_id, min(network) AS new_network_id,
+    (SELECT count(*) FROM result_override o
+        WHERE o.result_key_id = c.result_key_id AND o.provider_network_id = c.override_id) AS override_rows
+FROM {_combinations()} c
+WHERE wrong AND known AND coded
+GROUP BY result_key_id, override_id"""
+
 
 def _run_counts(run_no: int) -> str:
     before = "result_override" if run_no == 1 else f"after_{run_no - 1}"
@@ -137,6 +157,10 @@ run_2 AS MATERIALIZED {_repaired(True, "after_1")}, after_2 AS ({_WITHOUT_FLAGS}
 run_3 AS MATERIALIZED {_repaired(True, "after_2")}
 {" UNION ALL ".join(_run_counts(run_no) for run_no in (1, 2, 3))}"""
 
+AFFECTED_ROWS = f"""
+WITH {_scope(_LAST_WEEK)}, run_1 AS {_repaired(True)}
+SELECT tracked, inserted, updated FROM ({_run_counts(1)})"""
+
 LATEST_OVERRIDES = """
 SELECT *, count(*) OVER (PARTITION BY result_key_id) - 1 AS dropped_rows
 FROM result_override

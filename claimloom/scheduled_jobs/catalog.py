@@ -80,9 +80,8 @@ def catalog(jobs: DataFrame, databases: Sequence[str] | None, detailed: bool, fo
     targets = F.when(has_steps, F.array_join(F.array_sort(F.array_distinct(names)), ", "))
     schedules = F.when(F.size("schedules") > 0, F.col("schedules")).otherwise(F.array(F.lit(None)))
     descriptions = F.array_distinct(F.transform(schedules, lambda schedule: describe_schedule(schedule, detailed)))
-    rows = plain_list(
-        jobs, *(_DETAIL_COLUMNS if detailed else ["category_name"]), targets.alias("target_databases"), F.inline(descriptions)
-    )
+    settings = _DETAIL_COLUMNS if detailed else ("category_name",)
+    rows = plain_list(jobs, *settings, targets.alias("target_databases"), F.inline(descriptions))
     if format_dates:
         rows = rows.withColumns({date: format_timestamp(F.col(date)) for date in ("date_created", "date_modified")})
     return rows
@@ -94,10 +93,10 @@ def describe_schedule(schedule: Column, detailed: bool) -> Column:
     One table of day names serves all recurring frequencies, so 'every 1 days' reads as 'Sunday'.
     """
     interval, subday_type = schedule["freq_interval"], schedule["freq_subday_type"]
+    days = F.coalesce(look_up(interval, DAYS), interval.cast("string"))
+    recurs = schedule["freq_type"].isin(*RECURRING_FREQUENCIES)
     details = {
-        "frequency_interval": F.when(
-            schedule["freq_type"].isin(*RECURRING_FREQUENCIES), F.coalesce(look_up(interval, DAYS), interval.cast("string"))
-        ).otherwise(NOT_APPLICABLE),
+        "frequency_interval": F.when(recurs, days).otherwise(NOT_APPLICABLE),
         "subday_type": F.coalesce(look_up(subday_type, SUBDAY_TYPES), F.lit(NOT_APPLICABLE)),
     }
     words = {
@@ -121,8 +120,8 @@ def step_list(jobs: DataFrame, databases: Sequence[str] | None, format_dates: bo
         steps = steps.where(_may_touch(F.col("database_name"), databases))
     if not format_dates:
         return steps
-    last_run = format_run_time(F.col("last_run_date"), F.col("last_run_time"))
-    return steps.withColumn("last_run_date", last_run).withColumnRenamed("last_run_date", "last_run").drop("last_run_time")
+    decoded = steps.withColumn("last_run_date", format_run_time(F.col("last_run_date"), F.col("last_run_time")))
+    return decoded.withColumnRenamed("last_run_date", "last_run").drop("last_run_time")
 
 
 def _may_touch(database: Column, databases: Sequence[str]) -> Column:

@@ -1,6 +1,6 @@
 """What the recorded runs of the jobs show: which are under way, which take office time and which collide."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.business_time import business_micros_between, in_business_hours
@@ -25,8 +25,11 @@ def finished_runs(jobs: DataFrame) -> DataFrame:
 
 def running_counts(jobs: DataFrame) -> DataFrame:
     """Per job, the number of runs that have started and not stopped."""
-    unfinished = F.filter("runs", lambda run: run["start_execution_date"].isNotNull() & run["stop_execution_date"].isNull())
-    running = F.zeroifnull(F.array_size(unfinished)).cast("bigint")
+
+    def is_under_way(run: Column) -> Column:
+        return run["start_execution_date"].isNotNull() & run["stop_execution_date"].isNull()
+
+    running = F.zeroifnull(F.array_size(F.filter("runs", is_under_way))).cast("bigint")
     counted = jobs.select("job_id", F.col("name").alias("job_name"), running.alias("running"))
     return counted.withColumn("is_running", F.col("running") > 0)
 

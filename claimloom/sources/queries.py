@@ -9,7 +9,14 @@ from claimloom.plans.run import PERIOD_END, midnight
 from claimloom.sources.database import Connection, snapshot_table
 from claimloom.sources.store import Store
 
-CLAIM_COLUMNS = ("claim_id", "claim_ud", "repriced_network", "adjudication_status_id", "modified_date", "modified_user_name")
+CLAIM_COLUMNS = (
+    "claim_id",
+    "claim_ud",
+    "repriced_network",
+    "adjudication_status_id",
+    "modified_date",
+    "modified_user_name",
+)
 
 
 def snapshot_database_table(

@@ -18,7 +18,12 @@ from claimloom.worklists.routes import ROUTES, Route, route_for
 
 
 def stream_line_mismatches(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Check every claim by the line rules when it arrives, so that none slips past a lookback window."""
     store, claims = _open(spark, data_dir, output, "claim", files_per_batch)
@@ -75,7 +80,12 @@ def stream_dispatch_once_per_day(
 
 
 def stream_queue_backlog(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Chart how many commands wait in each server's queue for each action, and when that falls to none."""
     store, events = _open(spark, data_dir, output, "command_event", files_per_batch)
@@ -111,12 +121,19 @@ def stream_command_timeouts(
 
 
 def stream_upload_intake(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Record for each uploaded claim number how often and when it was asked for, and how many claims bear it."""
     store, uploads = _open(spark, data_dir, output, "upload_file", files_per_batch)
     return intake.take_in_lists(store, uploads, every)
 
 
-def _open(spark: SparkSession, data_dir: str, output: str | None, table: str, files_per_batch: int | None) -> tuple[Store, DataFrame]:
+def _open(
+    spark: SparkSession, data_dir: str, output: str | None, table: str, files_per_batch: int | None
+) -> tuple[Store, DataFrame]:
     return Store.open(spark, data_dir, output), TableFolder(spark, data_dir).stream(table, files_per_batch)

@@ -27,17 +27,22 @@ TIMED_OUT = "timed_out_command"
 def follow_backlog(store: Store, events: DataFrame, every: str | None = None) -> DataFrame:
     """Per queue and interval with activity: the commands queued and finished, and the depth afterwards."""
     seconds = F.when(F.col("action") == "clear", CLEAR_INTERVAL_SECONDS).otherwise(INTERVAL_SECONDS)
-    rows = events.where(F.col("delta").isin(QUEUED, FINISHED)).withColumn("interval_start", floor_time(F.col("ts"), seconds * SECOND))
-    activity = _keep_totals(store, "queue_activity", rows, ("server_id", "action", "interval_start"), [], every)
+    rows = events.where(F.col("delta").isin(QUEUED, FINISHED))
+    rows = rows.withColumn("interval_start", floor_time(F.col("ts"), seconds * SECOND))
+    queue = ("server_id", "action")
+    activity = _keep_totals(store, "queue_activity", rows, (*queue, "interval_start"), [], every)
     change = F.col("queued") - F.col("finished")
-    depths = running_total(activity, "depth", change, ["server_id", "action"], ["interval_start"], time_slices("interval_start", DAY))
+    depths = running_total(activity, "depth", change, queue, ["interval_start"], time_slices("interval_start", DAY))
     return depths.withColumn("drained", F.col("depth") <= 0)
 
 
-def follow_stages(store: Store, events: DataFrame, timeout_minutes: int = TIMEOUT_MINUTES, every: str | None = None) -> DataFrame:
+def follow_stages(
+    store: Store, events: DataFrame, timeout_minutes: int = TIMEOUT_MINUTES, every: str | None = None
+) -> DataFrame:
     """Per batch and action: when it began and ended, and whether it ended too long after the batch began."""
     span = [F.min("ts").alias("started_at"), F.max("ts").alias("ended_at")]
-    stages = _keep_totals(store, "batch_stage", events.where(F.col("batch_id").isNotNull()), ("batch_id", "action"), span, every)
+    batched = events.where(F.col("batch_id").isNotNull())
+    stages = _keep_totals(store, "batch_stage", batched, ("batch_id", "action"), span, every)
     # A batch has one row per action here, so its window is tiny.
     batch_start = F.min("started_at").over(Window.partitionBy("batch_id"))
     return (
@@ -47,7 +52,9 @@ def follow_stages(store: Store, events: DataFrame, timeout_minutes: int = TIMEOU
     )
 
 
-def follow_timeouts(store: Store, events: DataFrame, timeout_minutes: int = TIMEOUT_MINUTES, every: str | None = None) -> DataFrame:
+def follow_timeouts(
+    store: Store, events: DataFrame, timeout_minutes: int = TIMEOUT_MINUTES, every: str | None = None
+) -> DataFrame:
     """Keep the table of commands that had not finished by their deadline, and return it.
 
     Time is the latest `ts` seen. An unanswered command moves from `waiting_command` to `timed_out_command`
@@ -77,12 +84,12 @@ def _keep_totals(
     store: Store, table: str, events: DataFrame, keys: tuple[str, ...], extra: list[Column], every: str | None
 ) -> DataFrame:
     """Keep the `queued` and `finished` rows of each key, copies counted once, and `extra` aggregates."""
-    counts = [F.count_if(F.col("delta") == QUEUED).alias("queued"), F.count_if(F.col("delta") == FINISHED).alias("finished")]
+    delta = F.col("delta")
     totals = (
         events.select("command_id", "delta", "ts", *keys)
         .dropDuplicates(["command_id", "delta"])
         .groupBy(*keys)
-        .agg(*extra, *counts)
+        .agg(*extra, F.count_if(delta == QUEUED).alias("queued"), F.count_if(delta == FINISHED).alias("finished"))
     )
     target = UpsertTable(store, table, keys)
     run_stream(store, table, totals, target.upsert, "update", every)

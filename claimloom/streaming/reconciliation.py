@@ -29,8 +29,9 @@ def repair_continuously(store: Store, claims: DataFrame, rules: Rules, run: Run,
     overrides = UpsertTable(store, OVERRIDES, ("result_key_id",))
 
     def repair(step: Step, batch: DataFrame) -> None:
-        plan = Reconciliation.of(store, rules, batch, overrides.read()).materialized().narrowed()
-        overrides.upsert(step, plan.repaired(run).drop("inserted", "updated"))
+        current = overrides.read()
+        plan = Reconciliation.of(store, rules, batch, current).materialized()
+        overrides.upsert(step, plan.repaired(plan.overrides_of_suspects(current), run).drop("inserted", "updated"))
 
     run_stream(store, "override_repair", claims, repair, every=every)
     overrides.merge()

@@ -44,10 +44,11 @@ def daily_inventory(claims: DataFrame) -> DataFrame:
     Claims are first reduced to one row per day, so the calendar bounds the windows over them.
     """
     received, decided = F.col("received_date"), F.col("adjudicated_date").cast("date")
+    leaves = F.when(decided.isNotNull(), F.greatest(received, decided))
     day = F.col("day")
     movements = F.array(
         F.struct(received.alias("day"), F.lit(True).alias("arrives")),
-        F.struct(F.when(decided.isNotNull(), F.greatest(received, decided)).alias("day"), F.lit(False).alias("arrives")),
+        F.struct(leaves.alias("day"), F.lit(False).alias("arrives")),
     )
     days = (
         claims.where(received.isNotNull())
@@ -66,12 +67,10 @@ def daily_inventory(claims: DataFrame) -> DataFrame:
         }
     )
     # Each active day also stands for the quiet days that follow it.
+    is_quiet = F.col("calendar_day") > day
     return (
         spans.where(day <= F.col("last_day"))
         .withColumn("calendar_day", F.explode(F.sequence(day, F.least("quiet_until", "last_day"))))
-        .select(
-            "calendar_day",
-            *(F.when(F.col("calendar_day") == day, F.col(flow)).otherwise(0).alias(flow) for flow in ("received", "adjudicated")),
-            "waiting",
-        )
+        .withColumns({flow: F.when(is_quiet, 0).otherwise(F.col(flow)) for flow in ("received", "adjudicated")})
+        .select("calendar_day", "received", "adjudicated", "waiting")
     )

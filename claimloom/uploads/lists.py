@@ -29,12 +29,13 @@ def raw_lines(uploads: Uploads) -> DataFrame:
     content = F.col("content")
     terminator = F.when(content.contains("\r\n"), "CRLF").when(content.contains("\n"), "LF").otherwise("CR")
     pieces = F.split(without_byte_order_mark(content), look_up(F.col("terminator"), _TERMINATORS))
+    line_no = F.col("index").cast("bigint") + 1
     return (
         uploads.files()
         .withColumn("terminator", terminator)
         .select("file_path", "has_header", "terminator", F.posexplode(pieces).alias("index", "piece"))
-        .where(~F.col("has_header") | (F.col("index") > 0))
-        .select("file_path", (F.col("index").cast("bigint") + 1).alias("line_no"), "terminator", F.trim("piece").alias("value"))
+        .where(~F.col("has_header") | (line_no > 1))
+        .select("file_path", line_no.alias("line_no"), "terminator", F.trim("piece").alias("value"))
         .where(F.col("value") != "")
     )
 

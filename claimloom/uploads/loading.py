@@ -18,7 +18,7 @@ from claimloom.operators.constraints import key_violations
 from claimloom.plans.lineage import materialize
 from claimloom.plans.run import Run
 from claimloom.sources.schemas import SCHEMAS
-from claimloom.sources.store import Step, Store
+from claimloom.sources.store import Step, Store, Written
 from claimloom.sources.uploads import Uploads
 from claimloom.uploads.layouts import Layout, check_lines, is_good
 
@@ -59,7 +59,9 @@ class Load:
     files: DataFrame
 
 
-def load_delimited(store: Store, uploads: Uploads, layout: Layout, target: Target, max_errors: int | None = None) -> Load:
+def load_delimited(
+    store: Store, uploads: Uploads, layout: Layout, target: Target, max_errors: int | None = None
+) -> Load:
     """Append the good lines of new files to the target. A file with over `max_errors` bad lines adds none."""
     with store.step(store.fresh_name(f"load/{target.table}")) as step:
         new = _new_uploads(step, uploads, target.table)
@@ -71,16 +73,7 @@ def load_delimited(store: Store, uploads: Uploads, layout: Layout, target: Targe
         good = checked.where(is_good())
         if max_errors is not None:
             good = present_in(good, files.rows.where(F.col("status") == "loaded"), ["file_path"])
-        schema = StructType.fromDDL(target.columns)
-        existing = step.read_exclusively(target.table, f"{target.key} bigint").select(target.key)
-        (last_id,) = highest(existing, target.key)
-        numbered = assign_ids(good.select("file_path", "line_no", "values"), target.key, last_id, ["file_path", "line_no"])
-        loaded = step.append(target.table, apply_defaults(numbered.select("*", "values.*"), schema, target.defaults))
-
-        # Only ids beyond the last one can collide, which spares a shuffle of the whole table.
-        ids = existing.where(F.col(target.key) > last_id).unionByName(loaded.rows.select(target.key))
-        if not key_violations(ids, [target.key]).isEmpty():
-            raise ValueError(f"{target.key} would no longer be unique")
+        loaded = _append_with_ids(step, good, target)
         step.notes.update(files=files.count, imported=loaded.count, rejected=rejected.count)
     return Load(loaded.rows, files.rows)
 
@@ -95,6 +88,20 @@ def load_lines(store: Store, uploads: Uploads, parse: Callable[[Uploads], DataFr
     return loaded.rows
 
 
+def _append_with_ids(step: Step, lines: DataFrame, target: Target) -> Written:
+    existing = step.read_exclusively(target.table, f"{target.key} bigint").select(target.key)
+    (last_id,) = highest(existing, target.key)
+    position = ["file_path", "line_no"]
+    rows = assign_ids(lines.select(*position, "values.*"), target.key, last_id, position)
+    loaded = step.append(target.table, apply_defaults(rows, StructType.fromDDL(target.columns), target.defaults))
+
+    # Only ids beyond the last one can collide, which spares a shuffle of the whole table.
+    ids = existing.where(F.col(target.key) > last_id).unionByName(loaded.rows.select(target.key))
+    if not key_violations(ids, [target.key]).isEmpty():
+        raise ValueError(f"{target.key} would no longer be unique")
+    return loaded
+
+
 def _new_uploads(step: Step, uploads: Uploads, table: str) -> Uploads:
     return uploads.skipping(step.read_exclusively(f"{table}_files", "file_path string"))
 

@@ -39,7 +39,7 @@ def match_members(contacts: DataFrame) -> DataFrame:
     )
     records = contacts.withColumn("person", normalized).withColumn("person_id", F.md5(F.to_json("person")))
     records = materialize(records, "contacts")
-    people = records.select("person_id", "person.*").distinct()
+    people = materialize(records.select("person_id", "person.*").distinct(), "people")
 
     named = materialize(_members_by_name(people.where(F.col("name").isNotNull())), "members")
     members = named.select("person_id", "member").unionByName(_adopted(people.where(F.col("name").isNull()), named))
@@ -52,23 +52,30 @@ def match_members(contacts: DataFrame) -> DataFrame:
 
 
 def _members_by_name(people: DataFrame) -> DataFrame:
+    signatures = materialize(_signatures(people), "signatures")
+    firsts = signatures.groupBy("signature").agg(F.min("a").alias("b"), F.count("*").alias("holders"))
+    links = join_skewed(signatures, firsts.where(F.col("holders") > 1), ["signature"], spread_by="a")
+    groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "person_id")
+    grouped = people.join(groups, "person_id", "left")
+    return grouped.select("person_id", *_DETAILS, F.coalesce("component", "person_id").alias("member"))
+
+
+def _signatures(people: DataFrame) -> DataFrame:
+    """Person `a` with each shared detail of theirs, joined to their name and, if need be, its near spellings."""
     name = F.col("name")
-    gaps = F.sequence(F.lit(0), F.when(F.length(name) >= MIN_LETTERS_FOR_A_SLIP, F.length(name)).otherwise(0))
+    details = people.select("person_id", name, F.explode(F.array("email", "address")).alias("detail")).dropna()
+    shared = (
+        details.groupBy("detail")
+        .agg(F.count("*").alias("holders"), (F.min(name) != F.max(name)).alias("names_vary"))
+        .where(F.col("holders") > 1)
+    )
+    may_slip = F.col("names_vary") & (F.length(name) >= MIN_LETTERS_FOR_A_SLIP)
     spelling = F.when(F.col("gap") == 0, name).otherwise(F.overlay(name, F.lit(""), F.col("gap"), 1))
-    signatures = (
-        people.withColumn("detail", F.explode(F.array("email", "address")))
-        .where(F.col("detail").isNotNull())
-        .withColumn("gap", F.explode(gaps))
+    return (
+        join_skewed(details, shared, ["detail"], spread_by="person_id")
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.when(may_slip, F.length(name)).otherwise(0))))
         .select(F.concat_ws(" ", spelling, "detail").alias("signature"), F.col("person_id").alias("a"))
     )
-    firsts = (
-        signatures.groupBy("signature")
-        .agg(F.min("a").alias("b"), F.max("a").alias("last"))
-        .where(F.col("b") != F.col("last"))
-    )
-    groups = connected_components(join_skewed(signatures, firsts, ["signature"], spread_by="a").select("a", "b"))
-    grouped = people.join(groups.withColumnRenamed("node", "person_id"), "person_id", "left")
-    return grouped.select("person_id", *_DETAILS, F.coalesce("component", "person_id").alias("member"))
 
 
 def _adopted(nameless: DataFrame, named: DataFrame) -> DataFrame:
@@ -79,8 +86,9 @@ def _adopted(nameless: DataFrame, named: DataFrame) -> DataFrame:
         .groupBy("pair")
         .agg(F.min("member").alias("member"), F.max("member").alias("other"))
     )
+    seekers = nameless.select("person_id", F.explode(pairs).alias("pair"))
     return (
-        join_skewed(nameless.select("person_id", F.explode(pairs).alias("pair")), owners, ["pair"], spread_by="person_id")
+        join_skewed(seekers, owners, ["pair"], spread_by="person_id")
         .groupBy("person_id")
         .agg(F.min("member").alias("member"), F.max("other").alias("other"))
         .where(F.col("member") == F.col("other"))

@@ -40,7 +40,7 @@ def import_delimited_files(
 
     Each row gets a generated id, its file, the run time and the user. An empty `quote` turns quoting off.
     """
-    uploads = open_uploads(spark, data_dir, layout, folder, has_header=has_header, delimiter=delimiter, encoding=encoding)
+    uploads = open_uploads(spark, data_dir, layout, folder, has_header, delimiter, encoding)
     fields = Layout(schema, quote)
     table = Target.audited(target, fields, Run(run_time, user))
     return load_delimited(Store.open(spark, data_dir, output), uploads, fields, table).rows
@@ -60,7 +60,7 @@ def import_with_error_limit(
     user: str = SERVICE_USER,
 ) -> DataFrame:
     """Load contact files, but none that has over `max_errors` bad lines, and return how each file fared."""
-    uploads = open_uploads(spark, data_dir, "contact", folder, has_header=has_header, delimiter=delimiter, encoding=encoding)
+    uploads = open_uploads(spark, data_dir, "contact", folder, has_header, delimiter, encoding)
     table = Target.audited("contact", CONTACTS, Run(run_time, user))
     return load_delimited(Store.open(spark, data_dir, output), uploads, CONTACTS, table, max_errors).files
 
@@ -76,7 +76,7 @@ def import_value_lists(
     encoding: str = "utf-8",
 ) -> DataFrame:
     """Load lists with one claim number per line, without blanks and headers, and return the new rows."""
-    uploads = open_uploads(spark, data_dir, "claim_list", folder, has_header=has_header, encoding=encoding)
+    uploads = open_uploads(spark, data_dir, "claim_list", folder, has_header, encoding=encoding)
     return load_lines(Store.open(spark, data_dir, output), uploads, lists.list_values, target)
 
 
@@ -91,7 +91,7 @@ def import_raw_lines(
     encoding: str = "utf-8",
 ) -> DataFrame:
     """Load files of any layout as whole lines, for when they are too irregular to split, and return the lines."""
-    uploads = open_uploads(spark, data_dir, None, folder, has_header=has_header, encoding=encoding)
+    uploads = open_uploads(spark, data_dir, None, folder, has_header, encoding=encoding)
     return load_lines(Store.open(spark, data_dir, output), uploads, lists.raw_lines, target)
 
 
@@ -111,7 +111,7 @@ def load_result_amounts(
 
     A posting must have the table's types and required values and belong to an existing claim line.
     """
-    uploads = open_uploads(spark, data_dir, "amount", folder, has_header=has_header, delimiter=delimiter, encoding=encoding)
+    uploads = open_uploads(spark, data_dir, "amount", folder, has_header, delimiter, encoding)
     table = Target.result_amounts(Run(run_time, user))
     rows = load_delimited(Store.open(spark, data_dir, output), uploads, AMOUNTS, table).rows
     filled = {table.key, *table.defaults, *AMOUNTS.schema.names}
@@ -128,12 +128,14 @@ def amount_upload_violations(
     encoding: str = "utf-8",
 ) -> DataFrame:
     """Tell the senders of amount files what to fix: one row for each line and each rule that it breaks."""
-    uploads = open_uploads(spark, data_dir, "amount", folder, has_header=has_header, delimiter=delimiter, encoding=encoding)
+    uploads = open_uploads(spark, data_dir, "amount", folder, has_header, delimiter, encoding)
     checked = check_lines(uploads, AMOUNTS, TableFolder(spark, data_dir))
     return checked.select("file_path", "line_no", F.inline("violations"))
 
 
-def profile_line_endings(spark: SparkSession, data_dir: str, *, folder: str | None = None, encoding: str = "utf-8") -> DataFrame:
+def profile_line_endings(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, encoding: str = "utf-8"
+) -> DataFrame:
     """Show why a file will not load: its length, its line breaks by kind, and how it begins."""
     return lists.line_ending_profile(open_uploads(spark, data_dir, None, folder, encoding=encoding))
 
@@ -148,6 +150,6 @@ def fuzzy_member_match(
     encoding: str = "utf-8",
 ) -> DataFrame:
     """Give every uploaded contact a member id that it shares with the other spellings of the same person."""
-    uploads = open_uploads(spark, data_dir, "contact", folder, has_header=has_header, delimiter=delimiter, encoding=encoding)
+    uploads = open_uploads(spark, data_dir, "contact", folder, has_header, delimiter, encoding)
     checked = materialize(check_lines(uploads, CONTACTS, TableFolder(spark, data_dir)).drop("line"), "checked-lines")
     return match_members(checked.where(is_good()).select("file_path", "line_no", "values.*"))

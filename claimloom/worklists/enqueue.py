@@ -32,8 +32,9 @@ def enqueue_claims(store: Store, numbers: DataFrame) -> DataFrame:
             "to_clear": F.lit(True),
             "to_adjudicate": F.lit(True),
         }
-        numbered = number_rows(new, "place", [], ["claim_id"], id_slices("claim_id"))
+        numbered = number_rows(new, "place", [], ["claim_id"], id_slices(named, "claim_id"))
         batch = step.append(WORKLIST, apply_defaults(numbered, worklist.schema, defaults))
-        unknown = step.rewrite(UNKNOWN_NUMBERS, numbers.join(named.select("claim_ud").distinct(), "claim_ud", "left_anti"))
+        known = named.select("claim_ud").distinct()
+        unknown = step.rewrite(UNKNOWN_NUMBERS, numbers.join(known, "claim_ud", "left_anti"))
         step.notes.update(enqueued=batch.count, unknown_numbers=unknown.count)
     return batch.rows

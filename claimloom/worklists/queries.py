@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from claimloom.worklists.drain import drain_worklist
 from claimloom.worklists.enqueue import enqueue_claims
 from claimloom.worklists.replacements import standing_claims
 from claimloom.worklists.routes import NAMESPACE, ROUTES, Route, route_for
-from claimloom.worklists.stages import REFRESH_OVERRIDES, BatchOptions, row_actions
+from claimloom.worklists.stages import REFRESH_OVERRIDES, STAGES, BatchOptions, row_actions, select_rows
 
 
 def drain_mismatch_worklist(
@@ -54,6 +55,20 @@ def requeue_flagged_claims(
     return store[outbox.OUTBOX].select("claim_id", "stage", "action", "destination")
 
 
+def select_batch(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    action: Literal["negate", "clear", "adjudicate"] = "adjudicate",
+    batch_id: int | None = None,
+    original_ids: bool = False,
+    limit: int | None = None,
+) -> DataFrame:
+    """Preview the worklist rows that one stage would take from one batch, or from all, and the ids it would send."""
+    options = BatchOptions((action,), batch_id, original_ids, limit)
+    return select_rows(TableFolder(spark, data_dir)[WORKLIST], STAGES[action], options).orderBy("batch_id", "work_id")
+
+
 def process_claim_batches(
     spark: SparkSession,
     data_dir: str,
@@ -124,7 +139,9 @@ def refresh_vendor_overrides(
     return _reprocess(spark, data_dir, output, run_time, options, route_for(environment, routes)).store[OVERRIDES]
 
 
-def resume_claim_batches(spark: SparkSession, data_dir: str, *, output: str, run_time: datetime = PERIOD_END) -> DataFrame:
+def resume_claim_batches(
+    spark: SparkSession, data_dir: str, *, output: str, run_time: datetime = PERIOD_END
+) -> DataFrame:
     """Finish the reprocessing run that stopped in `output`, repeating nothing, and return the worklist."""
     run = BatchRun.resume(Store.open(spark, data_dir, output), run_time)
     run.complete()

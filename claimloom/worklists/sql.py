@@ -40,6 +40,10 @@ SELECT work_id, action, original_id AS claim_id,
     {_body(_ROOT, "original_id", "if(stage = 1, '<Procedures></Procedures>', '')", "audit &amp; appeals")} AS body
 FROM {WORKLIST_ACTIONS} WHERE flag AND original_id IS NOT NULL"""
 
+ROWS_TO_ADJUDICATE = """
+SELECT batch_id, work_id, new_claim_id AS claim_id
+FROM batch_worklist WHERE to_adjudicate AND batch_id IS NOT NULL AND new_claim_id IS NOT NULL"""
+
 BATCH_COMMANDS = f"""
 SELECT batch_id, stage, row_number() OVER (PARTITION BY batch_id, stage ORDER BY work_id) AS seq, action, work_id,
     claim_id, destination

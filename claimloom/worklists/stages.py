@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.clock import timestamp
-from claimloom.operators.changes import update_from
+from claimloom.operators.changes import assign_where, update_from
 from claimloom.operators.ordering import MAX_FIRST_ROWS, first_per_key
 from claimloom.operators.running import id_slices, number_rows
 from claimloom.worklists.routes import Route
@@ -83,7 +83,7 @@ def select_rows(worklist: DataFrame, stage: Stage, options: BatchOptions) -> Dat
     if _is_short(options):
         rows = first_per_key(rows, ["batch_id"], ["work_id"], options.limit)
     elif options.limit is not None:
-        places = number_rows(rows, "place", ["batch_id"], ["work_id"], id_slices("work_id"))
+        places = number_rows(rows, "place", ["batch_id"], ["work_id"], id_slices(worklist, "work_id"))
         rows = places.where(F.col("place") <= options.limit).drop("place")
     return rows.where(F.col("claim_id").isNotNull())
 
@@ -94,7 +94,7 @@ def stage_commands(worklist: DataFrame, stage: Stage, options: BatchOptions, rou
         batches = worklist.where(options.in_scope()).select("batch_id").distinct()
         commands = batches.withColumns({"seq": F.lit(1), "claim_id": F.lit(None).cast("bigint")})
     else:
-        slices = [] if _is_short(options) else id_slices("work_id")
+        slices = [] if _is_short(options) else id_slices(worklist, "work_id")
         commands = number_rows(select_rows(worklist, stage, options), "seq", ["batch_id"], ["work_id"], slices)
     return commands.withColumns(
         {
@@ -118,14 +118,8 @@ def acknowledge(worklist: DataFrame, stage: Stage, options: BatchOptions, at: da
     else:
         sent = select_rows(worklist, stage, options).select("batch_id", F.col("claim_id").alias(claim)).distinct()
         marked = update_from(worklist, sent, ["batch_id", claim], {}, marker="sent")
-    done = F.coalesce(F.col("sent") & F.col(guard), F.lit(False))
-    return marked.withColumns(
-        {
-            stage.flag: F.when(done, False).otherwise(F.col(stage.flag)),
-            stage.time: F.when(done, timestamp(at)).otherwise(F.col(stage.time)),
-            "acknowledged": done,
-        }
-    ).drop("sent")
+    done = {stage.flag: F.lit(False), stage.time: timestamp(at)}
+    return assign_where(marked, F.col("sent") & F.col(guard), done, marker="acknowledged").drop("sent")
 
 
 def row_actions(worklist: DataFrame, original_ids: bool = False) -> DataFrame:

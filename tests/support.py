@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimloom.plans.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from claimloom.sources.schemas import SCHEMAS
 
-# Makes small tables take the paths meant for large ones: nothing is broadcast, and many keys count as hot.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SMALL_INPUT_BYTES: "0", ROWS_PER_TASK: "3"}
+# Makes small tables take the paths meant for large ones: joins are shuffled, and hot keys are spread.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "BLOB": "binary"}
 
