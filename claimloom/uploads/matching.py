@@ -39,7 +39,8 @@ def match_members(contacts: DataFrame) -> DataFrame:
     )
     records = contacts.withColumn("person", normalized).withColumn("person_id", F.md5(F.to_json("person")))
     records = materialize(records, "contacts")
-    people = materialize(records.select("person_id", "person.*").distinct(), "people")
+    reachable = records.select("person_id", "person.*").dropna(how="all", subset=_DETAILS)
+    people = materialize(reachable.distinct(), "people")
 
     named = materialize(_members_by_name(people.where(F.col("name").isNotNull())), "members")
     members = named.select("person_id", "member").unionByName(_adopted(people.where(F.col("name").isNull()), named))

@@ -6,6 +6,8 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
+from xml.etree import ElementTree
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimloom.sources.schemas import SCHEMAS
+from claimloom.sources.store import Step, Store
 
 # Makes small tables take the paths meant for large ones: joins are shuffled, and hot keys are spread.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -91,6 +94,35 @@ def part_files(folder: str) -> list[Path]:
     return sorted(Path(folder.removeprefix("file:")).rglob("part-*"))
 
 
+def parse_body(body: str) -> tuple[str | None, int | None, str | None]:
+    """The root, id and user of a command body by Python's own parser; all None if it is not well-formed."""
+    try:
+        root = ElementTree.fromstring(body)
+    except ElementTree.ParseError:
+        return None, None, None
+    internal_id, user = (root.findtext(f"{{*}}{name}", "").strip() for name in ("InternalId", "Username"))
+    is_id = internal_id.isascii() and internal_id.isdigit() and len(internal_id) <= 18
+    return root.tag.rpartition("}")[2], int(internal_id) if is_id else None, user or None
+
+
+@contextmanager
+def failing_step(ending: str, published: bool = False) -> Iterator[None]:
+    """Make the steps whose name has this ending fail after all their writes, or just after being published."""
+    real_step = Store.step
+
+    @contextmanager
+    def step(store: Store, name: str) -> Iterator[Step]:
+        with real_step(store, name) as running:
+            yield running
+            if name.endswith(ending) and not published:
+                raise OSError("stopped by the test")
+        if name.endswith(ending):
+            raise OSError("stopped by the test")
+
+    with mock.patch.object(Store, "step", step):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
