@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.clock import MINUTE
 from claimloom.functions.xml import with_parsed_body
 from claimloom.journal.commands import QUEUED, queued_commands
 from claimloom.operators.joins import join_skewed
-from claimloom.operators.running import time_slices, with_previous
+from claimloom.operators.running import with_previous
 from claimloom.worklists.stages import row_actions
 
 
@@ -32,14 +31,7 @@ def repeats(events: DataFrame) -> DataFrame:
         .where((F.col("action") != "adjudicate_all") & F.col("claim_id").isNotNull())
         .select("command_id", "claim_id", "action", "queued_at", "finished_at")
     )
-    compared = with_previous(
-        commands,
-        "previous",
-        ["finished_at"],
-        keys=["claim_id", "action"],
-        order=["queued_at", "command_id"],
-        slices=time_slices("queued_at", 10 * MINUTE),
-    )
+    compared = with_previous(commands, "previous", keys=["claim_id", "action"], order=["queued_at", "command_id"])
     finished = F.col("previous.finished_at")
     return compared.where(F.col("previous").isNotNull() & (finished.isNull() | (finished > F.col("queued_at")))).select(
         "command_id", "claim_id", "action", "queued_at", F.col("previous.command_id").alias("previous_command_id")

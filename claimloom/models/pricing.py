@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.clock import timestamp
 from claimloom.operators.joins import join_skewed
+from claimloom.payments.totals import per_line
 from claimloom.plans.lineage import materialize, materialize_measured
 from claimloom.sources.tables import Tables
 
@@ -29,13 +30,9 @@ def estimated_postings(tables: Tables, train_before: datetime) -> DataFrame:
     lines = _billed_lines(tables)
 
     # A line has one say however often it was posted.
-    line_rates = (
-        postings.where(is_training)
-        .groupBy("claim_procedure_id")
-        .agg(F.avg(F.log("contract_amount")).alias("log_amount"))
-        .join(lines, "claim_procedure_id")
-        .select(*FACTORS, (F.col("log_amount") - F.log("billed_amount")).alias("log_rate"))
-    )
+    amounts = per_line(postings.where(is_training), F.avg(F.log("contract_amount")).alias("log_amount"))
+    log_rate = F.col("log_amount") - F.log("billed_amount")
+    line_rates = amounts.join(lines, "claim_procedure_id").select(*FACTORS, log_rate.alias("log_rate"))
     median = F.zeroifnull(F.percentile_approx("log_rate", 0.5))
     training, measured = materialize_measured(line_rates, "line-rates", median=median)
     effects = _polish(training, measured["median"])

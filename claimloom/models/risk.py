@@ -42,7 +42,7 @@ def with_risk(training: DataFrame, scored: DataFrame, outcome: str, features: Se
     categories = {f"{name}_category": F.coalesce(F.col(name).cast("string"), F.lit("<none>")) for name in features}
     hasher = FeatureHasher(inputCols=list(categories), outputCol="features", numFeatures=_HASHED_FEATURES)
     learner = LogisticRegression(
-        weightCol="weight", regParam=1 / (_PRIOR_SPREAD**2 * seen["rows"]), standardization=False, tol=1e-5
+        weightCol="weight", regParam=1 / (_PRIOR_SPREAD**2 * seen["rows"]), standardization=False, maxIter=25
     )
     # A freshly fitted model holds on to its session, which cannot be sent to executors. A saved one does not.
     path = f"{scratch_folder(training.sparkSession, 'risk')}/model"

@@ -28,17 +28,20 @@ def with_forecast(hours: DataFrame, forecast_from: datetime) -> DataFrame:
     """The `hourly_counts` from `forecast_from` on, each with a `forecast` that uses only the hours before.
 
     The level is the median day of that weekday, so a past outage or rush does not carry over. Weekdays and
-    weekends have profiles of their own. The windows hold one row per hour of the calendar.
+    weekends have profiles of their own, and days before the journal begins are not taken for quiet ones.
+    The windows hold one row per hour of the calendar.
     """
     hour, day = F.col("hour_start"), F.col("hour_start").cast("date")
     is_past = hour < timestamp(forecast_from)
-    known = F.when(is_past, F.col("actual"))
+    first_active_day = F.min(F.when(is_past & (F.col("actual") > 0), day)).over(Window.partitionBy(is_weekday(day)))
+    known = F.col("known")
     share = F.try_divide(
         F.sum(known).over(Window.partitionBy(is_weekday(day), F.hour(hour))),
         F.sum(known).over(Window.partitionBy(is_weekday(day))),
     )
     return (
-        hours.withColumn("share", share)
+        hours.withColumn("known", F.when(is_past & (day >= first_active_day), F.col("actual")))
+        .withColumn("share", share)
         .withColumn("day_total", F.sum(known).over(Window.partitionBy(is_weekday(day), day)))
         .withColumn("level", F.median("day_total").over(Window.partitionBy(is_weekday(day), F.weekday(day))))
         .where(~is_past)

@@ -50,8 +50,11 @@ def update_from(
 
 def apply_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, Column]) -> DataFrame:
     """Shape rows for a table. An omitted column takes its default or null; a null that is given stays."""
-    values = {**defaults, **{column: F.col(column) for column in rows.columns}}
-    return rows.select([values.get(field.name, F.lit(None)).cast(_stored(field)).alias(field.name) for field in schema])
+    filled = rows.withColumns({column: value for column, value in defaults.items() if column not in rows.columns})
+    values = {column: f"`{column}`" for column in filled.columns}
+    return filled.selectExpr(
+        *(f"CAST({values.get(field.name, 'NULL')} AS {_stored(field)}) AS `{field.name}`" for field in schema)
+    )
 
 
 def highest(rows: DataFrame, *columns: str) -> tuple[int, ...]:

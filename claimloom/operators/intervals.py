@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.clock import MINUTE, epoch_micros
+from claimloom.functions.clock import epoch_micros
 from claimloom.operators.joins import join_skewed
-from claimloom.operators.running import running_total, time_slices
+from claimloom.operators.running import in_even_slices, running_total
+from claimloom.plans.lineage import materialize_measured
 
 # The finest grid has cells of 2**26 microseconds, about a minute. Each further grid is 16 times coarser.
 _FINEST_GRID_BITS = 26
@@ -24,8 +25,10 @@ def overlaps(intervals: DataFrame, key: str, owner: str) -> DataFrame:
         key, owner, epoch_micros(F.col("start")).alias("start"), epoch_micros(F.col("stop")).alias("stop")
     )
     steps = F.floor((F.log2(F.col("stop") - F.col("start")) - _FINEST_GRID_BITS) / _GRID_STEP_BITS)
-    graded = spans.withColumn("grid", (F.greatest(steps, F.lit(0)) * _GRID_STEP_BITS + _FINEST_GRID_BITS).cast("int"))
-    filed = graded.select(
+    grid = (F.greatest(steps, F.lit(0)) * _GRID_STEP_BITS + _FINEST_GRID_BITS).cast("int")
+    # Ten grids cover all lengths that a timestamp allows, which bounds the set.
+    spans, in_use = materialize_measured(spans.withColumn("grid", grid), "intervals", grids=F.collect_set("grid"))
+    filed = spans.select(
         key,
         "grid",
         F.explode(F.sequence(_cell(F.col("start")), _cell(F.col("stop") - 1))).alias("cell"),
@@ -33,11 +36,9 @@ def overlaps(intervals: DataFrame, key: str, owner: str) -> DataFrame:
         F.col("start").alias("earlier_start"),
         F.col("stop").alias("earlier_stop"),
     )
-    # Ten grids cover all lengths that a timestamp allows, which bounds the set.
-    grids_in_use = graded.groupBy(key).agg(F.collect_set("grid").alias("grids"))
     starts = (
-        join_skewed(spans, grids_in_use, [key], spread_by=owner)
-        .select(key, F.col(owner).alias("later_owner"), "start", "stop", F.explode("grids").alias("grid"))
+        spans.withColumnRenamed(owner, "later_owner")
+        .withColumn("grid", F.explode(F.lit(list(in_use["grids"])).cast("array<int>")))
         .withColumn("cell", _cell(F.col("start")))
     )
 
@@ -63,9 +64,9 @@ def with_open_intervals(points: DataFrame, name: str, moment: str, intervals: Da
     )
     changes = intervals.where(F.col(key).isNotNull()).select(key, F.inline(ends), F.lit(False).alias("_is_point"))
     time_line = points.withColumn("_is_point", F.lit(True)).unionByName(changes, allowMissingColumns=True)
-    counted = running_total(
-        time_line, name, F.col("_change"), [key], [moment, "_is_point"], time_slices(moment, 10 * MINUTE)
-    )
+    order = [moment, "_is_point"]
+    sliced = in_even_slices(time_line, [key, *order])
+    counted = running_total(sliced, name, F.col("_change"), [key], order, [F.col("slice")])
     return counted.where("_is_point").select(*points.columns, name)
 
 

@@ -52,6 +52,21 @@ def join_skewed(
     return joined.drop("_shard", "_shards", "_matched")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in the stored table `wanted`, and perhaps others, found without a shuffle.
+
+    The range of the wanted keys reaches the scan, which skips files outside it. If Spark finds the keys
+    small enough to broadcast, the other rows within the range are dropped too.
+    """
+    if is_small(rows):
+        return rows
+    keys = wanted.select(key)
+    # The bounds travel as text, since a zone-less time would come back from Python with a zone.
+    bounds = keys.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    in_range = rows.where(F.col(key).between(*(F.lit(bound).cast(keys.schema[key].dataType) for bound in bounds)))
+    return in_range.join(keys, key, "left_semi").select(rows.columns) if is_broadcast(keys) else in_range
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys that need several `_shards`, or None if there is no such key.
 

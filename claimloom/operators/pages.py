@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from claimloom.operators.joins import join_skewed
 
 
-def with_page(rows: DataFrame, name: str, keys: Sequence[str], row_id: str, rows_per_page: int) -> DataFrame:
-    """Deal each key's rows onto pages 1, 2, ... of about `rows_per_page` rows. Keys must not be null.
+def with_page(
+    rows: DataFrame, name: str, keys: Sequence[str], row_id: str, page_size: int, weight: str | None = None
+) -> DataFrame:
+    """Deal each key's rows onto pages 1, 2, ... of about `page_size` rows, or that much `weight`.
 
-    `rows` is read more than once, so it should be a stored table.
+    Keys must not be null. `rows` is read more than once, so it should be a stored table.
     """
-    pages = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_page).alias("_pages"))
+    pages = rows.groupBy(*keys).agg(F.ceil((F.sum(weight) if weight else F.count("*")) / page_size).alias("_pages"))
     page = F.pmod(F.xxhash64(F.lit(name), row_id), "_pages") + 1
     return join_skewed(rows, pages, keys, spread_by=row_id).withColumn(name, page).drop("_pages")
 

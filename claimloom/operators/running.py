@@ -1,9 +1,9 @@
 """Running totals, row numbers and previous rows, without a window over a whole group.
 
 A window puts all rows of a key through one task. These operators cut the order into *slices*, given as
-expressions from coarse to fine that never decrease along the order, such as the day and then the minute.
+expressions from coarse to fine that never decrease along the order, such as the month and then the day.
 Each slice is one small window, and one extra row carries into it what it needs from the slices before.
-Slices depend on values alone, so a task that is repeated after a lost executor gives the same numbers.
+Slices are stored or follow from values, so a task repeated after a lost executor gives the same numbers.
 """
 
 import math
@@ -12,8 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.clock import epoch_micros
-from claimloom.functions.numbers import floor_div
+from claimloom.plans.lineage import materialize
 
 _WINDOW_BITS = 22
 
@@ -30,9 +29,13 @@ def id_slices(rows: DataFrame, column: str) -> list[Column]:
     return [F.shiftright(column, bits * level // levels) for level in range(levels - 1, 0, -1)]
 
 
-def time_slices(column: str, *widths: int) -> list[Column]:
-    """Slices of a timestamp, with their widths in microseconds from coarse to fine."""
-    return [floor_div(epoch_micros(F.col(column)), width) for width in widths]
+def in_even_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Store the rows with a `slice` number that cuts `order` into pieces of equal size, even through ties.
+
+    This costs a sort, and is for orders whose values may crowd into any one stretch, such as event times.
+    """
+    ranged = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
+    return materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 
 
 def running_total(
@@ -50,17 +53,14 @@ def number_rows(
     return running_total(rows, name, F.lit(1).cast("bigint"), keys, order, slices)
 
 
-def with_previous(
-    rows: DataFrame,
-    name: str,
-    columns: Sequence[str],
-    keys: Sequence[str],
-    order: Sequence[str],
-    slices: Sequence[Column],
-) -> DataFrame:
-    """Add a struct with the `order` and `columns` of the row directly before; null on a key's first row."""
-    scanned = _scan(rows.withColumn("_value", F.struct(*order, *columns)), F.max, keys, order, slices)
-    return scanned.drop("_value").withColumnRenamed("_before", name)
+def with_previous(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the row directly before each one as a struct, which is null on the first row of a key."""
+    # All keys are scanned as one sequence, so only one row per slice is carried, not one per key.
+    sequence = [*keys, *order]
+    row = F.struct(*sequence, *(column for column in rows.columns if column not in sequence))
+    scanned = _scan(in_even_slices(rows, sequence).withColumn("_value", row), F.max, [], sequence, [F.col("slice")])
+    same_key = F.struct(*(F.col("_before")[key].alias(key) for key in keys)) == F.struct(*keys)
+    return scanned.select(*rows.columns, F.when(same_key, F.col("_before")).alias(name))
 
 
 def _scan(

@@ -20,9 +20,14 @@ ROWS_PER_FILE = 50_000
 
 
 def benefit_rows(tables: Tables, numbers: DataFrame) -> DataFrame:
-    """Every posting, active or not, on the claims whose `claim_ud` is in `numbers`."""
-    claims = present_in(tables["claim"].select("claim_id", "claim_ud"), numbers, ["claim_ud"])
+    """Every posting, active or not, on the claims whose `claim_ud` is in `numbers`.
+
+    The claims and their lines are stored so that Spark sees how few they are. For a short list of numbers,
+    the large tables are then only scanned.
+    """
+    claims = materialize(present_in(tables["claim"].select("claim_id", "claim_ud"), numbers, ["claim_ud"]), "claims")
     lines = join_skewed(tables["claim_line"], claims, ["claim_id"], spread_by="claim_procedure_id")
+    lines = materialize(lines, "lines")
     return join_skewed(tables["result_amount"], lines, ["claim_procedure_id"], spread_by=POSTING_ID).select(
         POSTING_ID,
         "claim_ud",

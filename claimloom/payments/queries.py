@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.clock import timestamp
-from claimloom.functions.csv_format import csv_line
+from claimloom.functions.csv_format import csv_header, csv_line
 from claimloom.payments import extracts, overpayments, remittance, totals
+from claimloom.plans.lineage import materialize
 from claimloom.plans.run import PERIOD_END, Run
-from claimloom.sources.exports import write_formatted_csv
+from claimloom.sources.exports import write_csv_lines
 from claimloom.sources.store import Store
 from claimloom.sources.tables import TableFolder
 from claimloom.sources.uploads import open_uploads
@@ -62,11 +63,12 @@ def export_formatted_amounts(
 ) -> DataFrame:
     """Export whatever columns the amount table has, bar the `excluded`, as formatted CSV, and return the lines."""
     amounts = TableFolder(spark, data_dir).as_stored("result_amount")
-    exported = amounts.drop(*excluded)
+    fields = amounts.drop(*excluded).schema
     store = Store.open(spark, data_dir, output)
     with store.step(store.fresh_name("export-amounts")) as step:
-        write_formatted_csv(exported, step.export_path(AMOUNT_EXPORT))
-    return amounts.select(extracts.POSTING_ID, csv_line(exported.schema).alias("csv_line"))
+        lines = materialize(amounts.select(extracts.POSTING_ID, csv_line(fields).alias("csv_line")), "amount-lines")
+        write_csv_lines(lines, csv_header(fields), step.export_path(AMOUNT_EXPORT))
+    return lines
 
 
 def export_remittance_files(

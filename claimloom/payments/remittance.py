@@ -21,7 +21,7 @@ NO_PARTNER = "DIRECT"
 REGISTER = "remittance_register"
 # Pages are filled by hash, so this leaves room below the 999 service lines that a claim payment may have.
 LINES_PER_CLAIM_PAYMENT = 800
-CLAIM_PAYMENTS_PER_FILE = 500
+LINES_PER_FILE = 20_000
 
 _POSTED = {
     "paid": "net_payment",
@@ -49,7 +49,7 @@ def remittance_files(
     run: Run,
     payer: str,
     lines_per_claim: int = LINES_PER_CLAIM_PAYMENT,
-    claims_per_file: int = CLAIM_PAYMENTS_PER_FILE,
+    lines_per_file: int = LINES_PER_FILE,
 ) -> DataFrame:
     """One row per file, with its control totals and `text`.
 
@@ -58,7 +58,7 @@ def remittance_files(
     """
     payments = materialize(_claim_payments(services, lines_per_claim), "claim-payments")
     files = (
-        with_page(payments, "file_no", ["partner"], "first_line", claims_per_file)
+        with_page(payments, "file_no", ["partner"], "first_line", lines_per_file, weight="service_lines")
         .groupBy("partner", "file_no")
         .agg(
             F.count("*").alias("claim_payments"),

@@ -4,7 +4,7 @@ Postings are summed per line before they meet the lines, and per claim before th
 join is then close to one-to-one, however many postings a line or lines a claim may have.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import money_total, money_totals
@@ -12,10 +12,18 @@ from claimloom.functions.numbers import money_total, money_totals
 POSTED_AMOUNTS = ("contract_amount", "total_member_responsibility", "net_payment")
 
 
+def per_line(postings: DataFrame, *aggregates: Column, also_by: tuple[str, ...] = ()) -> DataFrame:
+    """Aggregates of postings per claim line, to be joined to the lines where they already lie.
+
+    Spark takes a few of the amount table's columns for a sliver of its size, though the others are nearly
+    all null, and without the hint would broadcast millions of rows.
+    """
+    return postings.groupBy("claim_procedure_id", *also_by).agg(*aggregates).hint("merge")
+
+
 def line_payments(amounts: DataFrame, columns: tuple[str, ...] = POSTED_AMOUNTS) -> DataFrame:
     """Per claim line: the number of its active `postings`, reversals included, and their sums."""
-    active = amounts.where("active")
-    return active.groupBy("claim_procedure_id").agg(F.count("*").alias("postings"), *money_totals(*columns))
+    return per_line(amounts.where("active"), F.count("*").alias("postings"), *money_totals(*columns))
 
 
 def claim_payments(lines: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -46,7 +54,7 @@ def monthly_rollup(claims: DataFrame, lines: DataFrame, amounts: DataFrame) -> D
         {"posting_month": F.trunc(F.col("created_date").cast("date"), "month"), "postings": F.lit(1)}
     )
     of_posting = ("posting_month", "is_capitated")
-    by_line = postings.groupBy("claim_procedure_id", *of_posting).agg(*sums)
+    by_line = per_line(postings, *sums, also_by=of_posting)
     by_claim = by_line.join(lines, "claim_procedure_id", "left").groupBy("claim_id", *of_posting).agg(*sums)
     levels = ("posting_month", "repriced_network", "is_capitated")
     by_label = by_claim.join(claims, "claim_id", "left").groupBy(*levels).agg(*sums)
@@ -57,17 +65,14 @@ def monthly_rollup(claims: DataFrame, lines: DataFrame, amounts: DataFrame) -> D
 def unbalanced_reversals(lines: DataFrame, amounts: DataFrame) -> DataFrame:
     """The negated lines with what was `paid` on them, what was `reversed`, and a `balance` other than 0."""
     payment = F.col("net_payment")
-    flows = (
-        amounts.where("active")
-        .groupBy("claim_procedure_id")
-        .agg(
-            money_total(F.when(payment > 0, payment)).alias("paid"),
-            money_total(F.when(payment < 0, payment)).alias("reversed"),
-        )
-        .withColumn("balance", F.col("paid") + F.col("reversed"))
-        .where(F.col("balance") != 0)
+    flows = per_line(
+        amounts.where("active"),
+        money_total(F.when(payment > 0, payment)).alias("paid"),
+        money_total(F.when(payment < 0, payment)).alias("reversed"),
+        money_total(payment).alias("balance"),
     )
-    return lines.where("is_negated").select("claim_procedure_id", "claim_id").join(flows, "claim_procedure_id")
+    negated = lines.where("is_negated").select("claim_procedure_id", "claim_id")
+    return negated.join(flows, "claim_procedure_id").where(F.col("balance") != 0)
 
 
 def family_totals(families: DataFrame, lines: DataFrame, amounts: DataFrame) -> DataFrame:

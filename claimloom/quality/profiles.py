@@ -43,5 +43,8 @@ def decimal_profile(rows: DataFrame) -> DataFrame:
 
 def load_preview(rows: DataFrame, count: int) -> DataFrame:
     """The `count` rows with the highest first column, which are the newest, beside the table's `total_rows`."""
-    total = rows.agg(F.count("*")).scalar()
-    return rows.orderBy(F.desc(rows.columns[0])).limit(count).withColumn("total_rows", total)
+    key = F.col(rows.columns[0])
+    # Finding the threshold in the key column alone lets the scan of all columns skip nearly every file.
+    (threshold,) = rows.select(key).orderBy(key.desc()).limit(count).agg(F.min(key)).first()
+    newest = rows.where((key >= threshold) | key.isNull()).orderBy(key.desc()).limit(count)
+    return newest.withColumn("total_rows", rows.agg(F.count("*")).scalar())

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.clock import timestamp
-from claimloom.operators.joins import join_skewed
+from claimloom.operators.joins import join_skewed, narrowed_to
+from claimloom.plans.lineage import materialize
+from claimloom.plans.sizing import is_small
 from claimloom.reconciliation.rules import Rules
 from claimloom.sources.tables import Tables
 
@@ -54,9 +56,33 @@ def open_claims(claims: DataFrame, rules: Rules) -> DataFrame:
     return claims.where(~F.col("adjudication_status_id").isin(*rules.excluded_statuses))
 
 
-def priced_lines(tables: Tables, rules: Rules, claims: DataFrame | None = None) -> DataFrame:
+def tables_of_claims(tables: Tables, claims: DataFrame, overrides: DataFrame) -> dict[str, DataFrame]:
+    """The tables to reconcile some claims with.
+
+    For a handful of claims among huge tables, such as a micro-batch, the tables are first cut down to the
+    rows of those claims, so that they are scanned but never shuffled.
+    """
+    lines, keys, codes = tables["claim_line"], tables["result_key"], tables["claim_result_code"]
+    if not is_small(lines):
+        claims = materialize(claims, "claims")
+        if is_small(claims):
+            codes = narrowed_to(codes, claims, "claim_id")
+            lines = materialize(narrowed_to(lines, claims, "claim_id"), "lines")
+            keys = materialize(narrowed_to(keys, lines, "claim_procedure_id"), "keys")
+            overrides = materialize(narrowed_to(overrides, keys, "result_key_id"), "overrides")
+    return {
+        "claim": claims,
+        "claim_result_code": codes,
+        "claim_line": lines,
+        "result_key": keys,
+        "result_override": overrides,
+        "provider_network": tables["provider_network"],
+    }
+
+
+def priced_lines(tables: Tables, rules: Rules) -> DataFrame:
     """One row per result key of the live lines of open claims, with the claim's columns and code flags."""
-    claims = open_claims(tables["claim"] if claims is None else claims, rules)
+    claims = open_claims(tables["claim"], rules)
     claims = claims.select("claim_id", "claim_ud", "repriced_network", "modified_user_name")
     claims = with_code_flags(claims, tables["claim_result_code"], rules)
 
@@ -69,23 +95,26 @@ def priced_lines(tables: Tables, rules: Rules, claims: DataFrame | None = None)
     return join_skewed(keys, lines, ["claim_procedure_id"], how, spread_by="result_key_id")
 
 
-def with_layers(priced: DataFrame, overrides: DataFrame, networks: DataFrame) -> DataFrame:
-    """Add the base name, and one row per network that a key's overrides name.
+def layered_lines(tables: Tables, rules: Rules) -> DataFrame:
+    """The `priced_lines` with their base name, and one row per network that a key's overrides name.
 
     `override_rows` counts those override rows, and is null for a key without any. Counting them before the
     join keeps a key with countless overrides from filling a task.
     """
-    counted = overrides.groupBy("result_key_id", F.col("provider_network_id").alias("override_network_id")).agg(
-        F.count("*").alias("override_rows")
+    overrides = (
+        tables["result_override"]
+        .groupBy("result_key_id", "provider_network_id")
+        .count()
+        .toDF("overridden_key_id", "override_network_id", "override_rows")
     )
-    # Lines without a result would all meet in the task for the null key, so they are scattered instead.
-    is_scattered = F.col("result_key_id").isNull()
-    same_key = (F.coalesce("result_key_id", "claim_procedure_id") == F.col("overridden_key_id")) & ~is_scattered
-    layered = priced.join(counted.withColumnRenamed("result_key_id", "overridden_key_id"), same_key, "left")
-    layered = with_network_name(layered.drop("overridden_key_id"), networks, "base")
-    return with_network_name(layered, networks, "override")
+    # Lines without a result would all meet in the task for the null key, so they go by their own id instead.
+    key_or_line = F.coalesce("result_key_id", "claim_procedure_id")
+    same_key = (key_or_line == F.col("overridden_key_id")) & F.col("result_key_id").isNotNull()
+    layered = priced_lines(tables, rules).join(overrides, same_key, "left").drop("overridden_key_id")
+    networks = tables["provider_network"]
+    return with_network_name(with_network_name(layered, networks, "base"), networks, "override")
 
 
-def assignments(priced: DataFrame, overrides: DataFrame, networks: DataFrame) -> DataFrame:
-    """Every assignment of the priced lines. The expected columns are null for an unmapped claim."""
-    return with_layers(priced, overrides, networks).join(map_entries(networks), "repriced_network", "left")
+def assignments(tables: Tables, rules: Rules) -> DataFrame:
+    """Every assignment of the lines that the rules look at. The expected columns are null if unmapped."""
+    return layered_lines(tables, rules).join(map_entries(tables["provider_network"]), "repriced_network", "left")

@@ -10,13 +10,7 @@ from claimloom.operators.changes import union_all
 from claimloom.operators.joins import join_skewed
 from claimloom.operators.ordering import first_per_key, nulls_last
 from claimloom.payments.totals import line_payments
-from claimloom.reconciliation.assignments import (
-    map_entries,
-    priced_lines,
-    with_code_flags,
-    with_layers,
-    with_network_name,
-)
+from claimloom.reconciliation.assignments import layered_lines, map_entries, with_code_flags, with_network_name
 from claimloom.reconciliation.plan import Reconciliation
 from claimloom.reconciliation.rules import ClaimRules, LineRules, Rules, effective_network, is_mispriced
 from claimloom.sources.tables import Tables
@@ -24,12 +18,10 @@ from claimloom.sources.tables import Tables
 
 def findings_under_loose_text(tables: Tables, rules: LineRules) -> DataFrame:
     """The result keys that mismatch when text is compared exactly, loosely, or both ways."""
-    networks = tables["provider_network"]
-    layered = with_layers(priced_lines(tables, rules), tables["result_override"], networks)
-    layered = layered.where(~F.col("has_excluded_code") & effective_network().isNotNull())
+    layered = layered_lines(tables, rules).where(~F.col("has_excluded_code") & effective_network().isNotNull())
 
     # Labels that are exactly equal are loosely equal too, so one join serves both comparisons.
-    entries = map_entries(networks).withColumnRenamed("repriced_network", "label")
+    entries = map_entries(tables["provider_network"]).withColumnRenamed("repriced_network", "label")
     compared = layered.join(entries, loosened(F.col("repriced_network")) == loosened(F.col("label")))
     expected = F.col("expected_network")
     exact = (F.col("repriced_network") == F.col("label")) & differs(effective_network(), expected)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimloom.plans.run import Run
+from claimloom.reconciliation.assignments import tables_of_claims
 from claimloom.reconciliation.plan import Reconciliation
 from claimloom.reconciliation.rules import LineRules, Rules
 from claimloom.sources.store import Snapshot, Step, Store
@@ -26,7 +27,7 @@ def reconcile(store: Store, rules: Rules, run: Run, together: bool = False) -> d
         if name in store.finished:
             continue
         with store.step(name) as step:
-            plan = plan or Reconciliation.of(store, rules, overrides=overrides.rows).materialized()
+            plan = plan or Reconciliation.of(store, rules).materialized()
             if "track" in group:
                 step.notes["tracked"] = step.append(WORKLIST, plan.worklist_rows(run)).count
             if "repair" in group:
@@ -44,7 +45,7 @@ def refresh_overrides(store: Store, name: str, claim_ids: DataFrame, run: Run) -
     with store.step(name) as step:
         overrides = store.snapshot(OVERRIDES)
         claims = store["claim"].join(claim_ids.select("claim_id").distinct(), "claim_id", "left_semi")
-        plan = Reconciliation.of(store, LineRules(), claims, overrides.rows).materialized()
+        plan = Reconciliation.of(tables_of_claims(store, claims, overrides.rows), LineRules()).materialized()
         _write_repairs(step, overrides, plan.repaired(overrides.rows, run))
 
 

@@ -10,7 +10,7 @@ from claimloom.operators.changes import assign_where, present_in, update_from
 from claimloom.operators.ordering import first_per_key, nulls_last
 from claimloom.plans.lineage import materialize
 from claimloom.plans.run import Run
-from claimloom.reconciliation.assignments import assignments, map_entries, priced_lines, with_network_name
+from claimloom.reconciliation.assignments import assignments, map_entries, with_network_name
 from claimloom.reconciliation.rules import Rules, is_mispriced
 from claimloom.sources.tables import Tables
 
@@ -34,13 +34,10 @@ class Reconciliation:
     networks: DataFrame
 
     @classmethod
-    def of(
-        cls, tables: Tables, rules: Rules, claims: DataFrame | None = None, overrides: DataFrame | None = None
-    ) -> "Reconciliation":
-        """Reconcile `claims` against `overrides`; by default both are the whole tables."""
-        overrides, networks = tables["result_override"] if overrides is None else overrides, tables["provider_network"]
-        candidates = assignments(priced_lines(tables, rules, claims), overrides, networks)
-        return cls(rules, candidates.where(rules.tracks() | is_mispriced()), networks)
+    def of(cls, tables: Tables, rules: Rules) -> "Reconciliation":
+        """Reconcile the claims in `tables`."""
+        suspects = assignments(tables, rules).where(rules.tracks() | is_mispriced())
+        return cls(rules, suspects, tables["provider_network"])
 
     def materialized(self) -> "Reconciliation":
         """Run the large joins now, once. Everything else reads only the few suspects."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.plans.lineage import materialize
 from claimloom.plans.run import PERIOD_END, SERVICE_USER, Run
 from claimloom.reconciliation import audits, daily
-from claimloom.reconciliation.assignments import assignments, priced_lines
+from claimloom.reconciliation.assignments import assignments
 from claimloom.reconciliation.compaction import latest_overrides
 from claimloom.reconciliation.jobs import OVERRIDES, WORKLIST, reconcile
 from claimloom.reconciliation.plan import CLAIM_FINDING, LINE_FINDING, Reconciliation
@@ -112,8 +112,7 @@ def network_assignments(
 
     It is what an examiner needs to see why a line was flagged or not. Nothing that is missing drops a line.
     """
-    tables, rules = TableFolder(spark, data_dir), ClaimRules(LineRules.as_of(run_time, cutoff).cutoff)
-    rows = assignments(priced_lines(tables, rules), tables[OVERRIDES], tables["provider_network"])
+    rows = assignments(TableFolder(spark, data_dir), ClaimRules(LineRules.as_of(run_time, cutoff).cutoff))
     return rows.select("claim_procedure_id", *LINE_FINDING, is_mispriced().alias("is_mispriced"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.functions.csv_format import LINE_END, csv_header, csv_line
+from claimloom.functions.csv_format import LINE_END
 from claimloom.functions.text import matches
 
 # RFC 4180 quoting. Spark's defaults would trim values and escape quotes with a backslash.
@@ -29,16 +29,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**_CSV_OPTIONS, multiLine=True, lineSep="\n").schema(schema).csv(path)
 
 
-def write_formatted_csv(rows: DataFrame, path: str) -> None:
-    """Write rows in the export format, with CRLF line ends and a header in every file, without a shuffle.
+def write_csv_lines(lines: DataFrame, header: str, path: str) -> None:
+    """Write each row's finished `csv_line` with a CRLF, and the header atop every file, without a shuffle.
 
     Spark's CSV writer is not used because with CRLF it also rewrites the line feeds inside values.
     """
     # The low 33 bits count the rows of a partition, and each partition becomes one file.
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
-    header = F.when(opens_file, csv_header(rows.schema) + LINE_END).otherwise("")
-    lines = rows.select(F.concat(header, csv_line(rows.schema)).alias("line"))
-    lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
+    text = F.concat(F.when(opens_file, header + LINE_END).otherwise(""), "csv_line")
+    lines.select(text.alias("text")).write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
 
 
 def write_documents(documents: DataFrame, path: str, folders: Sequence[str], line_end: str = "\n") -> None:

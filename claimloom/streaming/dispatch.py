@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.text import look_up
 from claimloom.plans.lineage import materialize
 from claimloom.sources.store import Step, Store
+from claimloom.streaming.arrivals import first_arrivals
 from claimloom.streaming.runner import run_stream
 from claimloom.worklists import outbox
 from claimloom.worklists.routes import Route
@@ -43,6 +44,6 @@ def dispatch_mismatches_daily(store: Store, worklist: DataFrame, route: Route, e
         outbox.send(step, batch.where(has_day).withColumn("action", F.lit("clear")), route)
         step.notes["undated"] = step.append(UNDATED, batch.where(~has_day).select(worklist.columns)).count
 
-    rows = dated.dropDuplicates().unionByName(undated, allowMissingColumns=True)
-    run_stream(store, "daily_dispatch", rows, dispatch, every=every)
+    rows = first_arrivals(dated).unionByName(undated, allowMissingColumns=True)
+    run_stream(store, "daily_dispatch", rows, dispatch, "update", every)
     return store[outbox.OUTBOX]

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.operators.joins import narrowed_to
+from claimloom.plans.lineage import materialize
 from claimloom.sources.store import Step, Store
 from claimloom.sources.uploads import UploadTable
 from claimloom.streaming.runner import run_stream
@@ -24,25 +26,14 @@ def take_in_lists(store: Store, uploads: DataFrame, every: str | None = None) ->
             F.min("uploaded_at").alias("first_uploaded_at"),
             F.max("uploaded_at").alias("last_uploaded_at"),
         )
-        if REQUESTS in store:
-            asked = _added_to(asked, requests.read())
-        claims = store["claim"].groupBy("claim_ud").agg(F.count("*").alias("claims"))
-        requests.upsert(step, asked.join(claims, "claim_ud", "left").fillna({"claims": 0}))
+        asked = materialize(asked, "requests")
+        claims = narrowed_to(store["claim"], asked, "claim_ud").groupBy("claim_ud").agg(F.count("*").alias("claims"))
+        increments = asked.join(claims, "claim_ud", "left").fillna({"claims": 0})
+        requests.accumulate(
+            step, increments, files=F.sum, mentions=F.sum, first_uploaded_at=F.min, last_uploaded_at=F.max, claims=F.max
+        )
 
     lists = uploads.where(F.col("layout") == "claim_list").dropDuplicates(["file_path"])
     run_stream(store, REQUESTS, lists, take_in, every=every)
     requests.merge()
     return store[REQUESTS]
-
-
-def _added_to(new: DataFrame, stored: DataFrame) -> DataFrame:
-    return (
-        new.alias("new")
-        .join(stored.alias("old"), "claim_ud", "left")
-        .select(
-            "claim_ud",
-            *((F.col(f"new.{count}") + F.zeroifnull(f"old.{count}")).alias(count) for count in ("files", "mentions")),
-            F.least("new.first_uploaded_at", "old.first_uploaded_at").alias("first_uploaded_at"),
-            F.greatest("new.last_uploaded_at", "old.last_uploaded_at").alias("last_uploaded_at"),
-        )
-    )

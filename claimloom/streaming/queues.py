@@ -7,11 +7,12 @@ keep counts per key up to date, and the rest is derived from those when it is re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.clock import DAY, MINUTE, SECOND, duration, floor_time, seconds_between
+from claimloom.functions.clock import MINUTE, SECOND, duration, floor_time, seconds_between
 from claimloom.journal.commands import FINISHED, QUEUED, command_states
-from claimloom.operators.running import running_total, time_slices
+from claimloom.operators.running import running_total
 from claimloom.plans.lineage import materialize_measured
 from claimloom.sources.store import Step, Store
+from claimloom.streaming.arrivals import first_arrivals
 from claimloom.streaming.runner import run_stream
 from claimloom.streaming.upserts import UpsertTable
 
@@ -30,19 +31,18 @@ def follow_backlog(store: Store, events: DataFrame, every: str | None = None) ->
     rows = events.where(F.col("delta").isin(QUEUED, FINISHED))
     rows = rows.withColumn("interval_start", floor_time(F.col("ts"), seconds * SECOND))
     queue = ("server_id", "action")
-    activity = _keep_totals(store, "queue_activity", rows, (*queue, "interval_start"), [], every)
-    change = F.col("queued") - F.col("finished")
-    depths = running_total(activity, "depth", change, queue, ["interval_start"], time_slices("interval_start", DAY))
-    return depths.withColumn("drained", F.col("depth") <= 0)
+    activity = _keep_totals(store, "queue_activity", rows, (*queue, "interval_start"), every)
+    change, day = F.col("queued") - F.col("finished"), F.col("interval_start").cast("date")
+    depths = running_total(activity, "depth", change, queue, ["interval_start"], [day])
+    return depths.drop("started_at", "ended_at").withColumn("drained", F.col("depth") <= 0)
 
 
 def follow_stages(
     store: Store, events: DataFrame, timeout_minutes: int = TIMEOUT_MINUTES, every: str | None = None
 ) -> DataFrame:
     """Per batch and action: when it began and ended, and whether it ended too long after the batch began."""
-    span = [F.min("ts").alias("started_at"), F.max("ts").alias("ended_at")]
     batched = events.where(F.col("batch_id").isNotNull())
-    stages = _keep_totals(store, "batch_stage", batched, ("batch_id", "action"), span, every)
+    stages = _keep_totals(store, "batch_stage", batched, ("batch_id", "action"), every)
     # A batch has one row per action here, so its window is tiny.
     batch_start = F.min("started_at").over(Window.partitionBy("batch_id"))
     return (
@@ -80,20 +80,21 @@ def follow_timeouts(
     return store[TIMED_OUT]
 
 
-def _keep_totals(
-    store: Store, table: str, events: DataFrame, keys: tuple[str, ...], extra: list[Column], every: str | None
-) -> DataFrame:
-    """Keep the `queued` and `finished` rows of each key, copies counted once, and `extra` aggregates."""
-    delta = F.col("delta")
-    totals = (
-        events.select("command_id", "delta", "ts", *keys)
-        .dropDuplicates(["command_id", "delta"])
-        .groupBy(*keys)
-        .agg(*extra, F.count_if(delta == QUEUED).alias("queued"), F.count_if(delta == FINISHED).alias("finished"))
-    )
-    target = UpsertTable(store, table, keys)
-    run_stream(store, table, totals, target.upsert, "update", every)
-    target.merge()
+def _keep_totals(store: Store, table: str, events: DataFrame, keys: tuple[str, ...], every: str | None) -> DataFrame:
+    """Keep per key when its journal rows began and ended, and how many say `queued` and how many `finished`."""
+    totals = UpsertTable(store, table, keys)
+
+    def add(step: Step, new: DataFrame) -> None:
+        increments = new.groupBy(*keys).agg(
+            F.min("ts").alias("started_at"),
+            F.max("ts").alias("ended_at"),
+            F.count_if(F.col("delta") == QUEUED).alias("queued"),
+            F.count_if(F.col("delta") == FINISHED).alias("finished"),
+        )
+        totals.accumulate(step, increments, started_at=F.min, ended_at=F.max, queued=F.sum, finished=F.sum)
+
+    run_stream(store, table, first_arrivals(events.select("command_id", "delta", "ts", *keys)), add, "update", every)
+    totals.merge()
     return store[table]
 
 

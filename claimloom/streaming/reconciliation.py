@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from claimloom.plans.run import Run
+from claimloom.reconciliation.assignments import tables_of_claims
 from claimloom.reconciliation.jobs import OVERRIDES
 from claimloom.reconciliation.plan import LINE_FINDING, Reconciliation
 from claimloom.reconciliation.rules import LineRules, Rules
@@ -17,7 +18,7 @@ def detect_continuously(store: Store, claims: DataFrame, rules: LineRules, every
     """Append the mispriced result keys of the arriving claims to a table, and return that table."""
 
     def detect(step: Step, batch: DataFrame) -> None:
-        findings = Reconciliation.of(store, rules, claims=batch).findings()
+        findings = Reconciliation.of(tables_of_claims(store, batch, store[OVERRIDES]), rules).findings()
         step.notes["found"] = step.append(FINDINGS, findings.select(*LINE_FINDING)).count
 
     run_stream(store, FINDINGS, claims, detect, every=every)
@@ -29,9 +30,10 @@ def repair_continuously(store: Store, claims: DataFrame, rules: Rules, run: Run,
     overrides = UpsertTable(store, OVERRIDES, ("result_key_id",))
 
     def repair(step: Step, batch: DataFrame) -> None:
-        current = overrides.read()
-        plan = Reconciliation.of(store, rules, batch, current).materialized()
-        overrides.upsert(step, plan.repaired(plan.overrides_of_suspects(current), run).drop("inserted", "updated"))
+        tables = tables_of_claims(store, batch, overrides.read())
+        plan = Reconciliation.of(tables, rules).materialized()
+        repaired = plan.repaired(plan.overrides_of_suspects(tables[OVERRIDES]), run)
+        overrides.upsert(step, repaired.drop("inserted", "updated"))
 
     run_stream(store, "override_repair", claims, repair, every=every)
     overrides.merge()

@@ -10,7 +10,12 @@ from claimloom.sources.store import Step, Store
 from claimloom.sources.tables import empty_table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires must not live on the heap, be uploaded whole after each batch, or be counted.
+_STATE_SETTINGS = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def run_stream(
@@ -49,12 +54,12 @@ def run_stream(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires must not live on the heap. A provider that the session names is respected."""
-    if spark.conf.get(STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    """Lend the session those state settings that it has not made itself. A stream copies them when it starts."""
+    lent = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    for key, value in lent.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE)
+        for key in lent:
+            spark.conf.unset(key)

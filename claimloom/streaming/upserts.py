@@ -1,11 +1,14 @@
 """Upserts into a stored table that do not rewrite it for every micro-batch."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.changes import absent_from, present_in
+from claimloom.operators.joins import narrowed_to
+from claimloom.plans.lineage import materialize
 from claimloom.sources.store import Step, Store
 
 
@@ -42,6 +45,18 @@ class UpsertTable:
         versioned = rows.withColumn("version", F.lit(len(self.store.finished)))
         step.notes["upserted"] = step.append(self._changes, versioned).count
 
+    def accumulate(self, step: Step, rows: DataFrame, **combine: Callable[[str], Column]) -> None:
+        """Fold one row per key into the stored one, with an aggregate for each column that is not a key.
+
+        The stored rows are looked up by the last key column, which must not be null.
+        """
+        if self.table in self.store:
+            rows, key = materialize(rows, "increments"), F.struct(*self.keys)
+            stored = narrowed_to(self.read(), rows, self.keys[-1]).withColumn("_key", key)
+            both = stored.join(rows.select(key.alias("_key")), "_key", "left_semi").drop("_key").unionByName(rows)
+            rows = both.groupBy(*self.keys).agg(*(fold(column).alias(column) for column, fold in combine.items()))
+        self.upsert(step, rows)
+
     def merge(self) -> None:
         """Fold the pending upserts into the table, where any reader of the store sees them."""
         if self._changes in self.store:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import look_up, occurrences, without_byte_order_mark
+from claimloom.plans.lineage import materialize
 from claimloom.sources.uploads import Uploads
 
 _TERMINATORS = {"CRLF": "\r\n", "LF": "\n", "CR": "\r"}
@@ -18,7 +19,8 @@ def list_values(uploads: Uploads, *file_columns: str) -> DataFrame:
 
 def requested_numbers(uploads: Uploads) -> DataFrame:
     """Each `claim_ud` that some list asks for, once. A header is kept, in case it is really a number."""
-    return uploads.lines().select(F.trim("line").alias("claim_ud")).where(F.col("claim_ud") != "").distinct()
+    numbers = uploads.lines().select(F.trim("line").alias("claim_ud")).where(F.col("claim_ud") != "")
+    return materialize(numbers.distinct(), "numbers")
 
 
 def raw_lines(uploads: Uploads) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.clock import timestamp
-from claimloom.operators.changes import apply_defaults, assign_ids, highest, present_in
+from claimloom.operators.changes import absent_from, apply_defaults, assign_ids, highest
 from claimloom.operators.constraints import key_violations
-from claimloom.plans.lineage import materialize
+from claimloom.plans.lineage import materialize_measured
 from claimloom.plans.run import Run
 from claimloom.sources.schemas import SCHEMAS
 from claimloom.sources.store import Step, Store, Written
@@ -66,15 +66,19 @@ def load_delimited(
     with store.step(store.fresh_name(f"load/{target.table}")) as step:
         new = _new_uploads(step, uploads, target.table)
         checked = check_lines(new, layout, store)
-        checked = materialize(checked.withColumn("line", F.when(~is_good(), F.col("line"))), "checked-lines")
+        checked = checked.withColumn("line", F.when(~is_good(), F.col("line")))
+        checked, read = materialize_measured(checked, "checked-lines", lines=F.count("*"))
         files = step.append(f"{target.table}_files", _file_outcomes(new, checked, max_errors))
         rejected = step.append(f"{target.table}_rejected", checked.where(~is_good()).drop("values"))
 
-        good = checked.where(is_good())
+        good, withheld = checked.where(is_good()), 0
         if max_errors is not None:
-            good = present_in(good, files.rows.where(F.col("status") == "loaded"), ["file_path"])
+            failed = files.rows.where(F.col("status") == "failed")
+            good, (withheld,) = absent_from(good, failed, ["file_path"]), failed.agg(F.sum("good_lines")).first()
         loaded = _append_with_ids(step, good, target)
-        step.notes.update(files=files.count, imported=loaded.count, rejected=rejected.count)
+        if loaded.count + rejected.count + (withheld or 0) != read["lines"]:
+            raise ValueError(f"not all of the {read['lines']} lines read are accounted for")
+        step.notes.update(files=files.count, lines=read["lines"], imported=loaded.count, rejected=rejected.count)
     return Load(loaded.rows, files.rows)
 
 

@@ -18,30 +18,31 @@ def drain_worklist(store: Store, table: str, run: Run, route: Route, adjudicate:
     """Send a clear command, and optionally an adjudicate command, for each pending row of `table`.
 
     Any table with `claim_id` and `to_process` will do. A drain first notes which parts of the table it
-    covers, so rows that arrive later stay pending. A drain that stopped half-way is completed before a new
-    one begins, which would otherwise send the same rows again.
+    covers: not those that earlier drains left without pending rows, and none that arrive later. A drain
+    that stopped half-way is completed before a new one begins, which would otherwise send its rows again.
     """
     prefix = f"drain/{table}/"
-    for name in [name for name, notes in store.finished.items() if name.startswith(prefix) and "parts" in notes]:
-        _complete(store, name, table, route)
+    earlier = [name for name, notes in store.finished.items() if name.startswith(prefix) and "covers" in notes]
+    settled = {_complete(store, name, table, route) for name in earlier}
 
     name = prefix + run.id
-    if name not in store.finished:
-        covered = store.snapshot(table)
+    covered = [part for part in store.snapshot(table).parts if part not in settled]
+    if covered and name not in earlier:
         with store.step(name) as step:
-            step.notes.update(parts=covered.parts, actions=["clear", "adjudicate"] if adjudicate else ["clear"])
+            step.notes.update(covers=covered, actions=["clear", "adjudicate"] if adjudicate else ["clear"])
         _complete(store, name, table, route)
 
 
-def _complete(store: Store, name: str, table: str, route: Route) -> None:
-    if f"{name}/reset" in store.finished:
-        return
-    covered = store.snapshot(table, store.finished[name]["parts"])
-    pending = covered.rows.where("to_process")
-    for stage, action in enumerate(store.finished[name]["actions"], start=1):
-        if f"{name}/{action}" not in store.finished:
-            with store.step(f"{name}/{action}") as step:
-                commands = pending.select("claim_id", F.lit(stage).alias("stage"), F.lit(action).alias("action"))
-                outbox.send(step, commands, route)
-    with store.step(f"{name}/reset") as step:
-        step.replace(covered, reset_flags(covered.rows))
+def _complete(store: Store, name: str, table: str, route: Route) -> str:
+    """Do what is left of a drain, and return the part that holds its rows afterwards."""
+    reset = f"{name}/reset"
+    if reset not in store.finished:
+        covered = store.snapshot(table, store.finished[name]["covers"])
+        pending = covered.rows.where("to_process").select("claim_id")
+        for stage, action in enumerate(store.finished[name]["actions"], start=1):
+            if f"{name}/{action}" not in store.finished:
+                with store.step(f"{name}/{action}") as step:
+                    outbox.send(step, pending.withColumns({"stage": F.lit(stage), "action": F.lit(action)}), route)
+        with store.step(reset) as step:
+            step.notes["part"] = step.replace(covered, reset_flags(covered.rows)).part
+    return store.finished[reset]["part"]

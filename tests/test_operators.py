@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.operators import changes, constraints, graphs, intervals, ordering, pages, running
-from claimloom.operators.joins import join_skewed
+from claimloom.operators.joins import join_skewed, narrowed_to
 from claimloom.operators.percentiles import distribution
 from tests import support
 from tests.support import frame, rows_of
@@ -44,6 +44,13 @@ def test_a_skewed_join_spreads_a_key_that_holds_half_the_rows(spark, as_if_large
         assert largest_task_share(join_skewed(many, few, ["key"], "left", "id")) < 0.15
 
 
+def test_narrowing_keeps_every_wanted_row_and_none_outside_their_range(spark, as_if_large):
+    hours = [(datetime(2025, 3, 9, hour),) for hour in range(10)]
+    rows, wanted = frame(spark, "at timestamp_ntz", hours), frame(spark, "at timestamp_ntz", [hours[2], hours[5]])
+    assert rows_of(narrowed_to(rows, wanted, "at")) == hours[2:6]
+    assert narrowed_to(rows, wanted.limit(0), "at").isEmpty()
+
+
 @settings(max_examples=8, deadline=None, derandomize=True)
 @given(ids=strategies.lists(BIGINTS | strategies.integers(-40, 40), unique=True, max_size=60))
 def test_row_numbers_follow_the_ids_however_they_are_spread(spark, ids):
@@ -59,22 +66,24 @@ def test_running_totals_and_previous_rows_cross_slices(spark):
     rows = frame(spark, "key string, at bigint, amount bigint", data)
     slices = [F.floor(F.col("at") / 200), F.floor(F.col("at") / 20)]
     totalled = running.running_total(rows, "total", F.col("amount"), ["key"], ["at"], slices)
-    result = running.with_previous(totalled, "previous", ["amount"], ["key"], ["at"], slices[1:])
+    with support.settings(spark, UNMERGED_TASKS):
+        result = running.with_previous(totalled, "previous", ["key"], ["at"])
 
     totals, latest, expected = Counter(), {}, []
     for key, at, amount in data:
         totals[key] += amount or 0
         expected.append((at, totals[key], latest.get(key)))
-        latest[key] = (at, amount)
+        latest[key] = (key, at, amount, totals[key])
     assert rows_of(result, "at", "total", "previous") == expected
 
 
-def test_numbering_one_group_uses_many_tasks(spark):
+def test_scanning_one_group_uses_many_tasks(spark):
     rows = spark.range(20_000).withColumn("key", F.lit(1))
     with support.settings(spark, UNMERGED_TASKS):
         numbered = running.number_rows(rows, "place", ["key"], ["id"], running.id_slices(rows, "id"))
         assert largest_task_share(numbered) < 0.15
         assert largest_task_share(changes.assign_ids(rows, "new_id", 0, ["id"])) < 0.15
+        assert largest_task_share(running.with_previous(rows, "previous", ["key"], ["id"])) < 0.3
 
 
 def test_sorting_equal_keys_uses_many_tasks(spark):
@@ -157,7 +166,8 @@ def test_an_interval_is_open_at_its_start_but_not_at_its_stop(spark):
     spans = random_intervals()
     points = [(key, moment) for _, _, *ends in spans[1::5] for moment in ends for key in (1, 3, None)]
     rows = frame(spark, "key int, at timestamp_ntz", points)
-    counted = intervals.with_open_intervals(rows, "open", "at", frame(spark, INTERVALS, spans), "key")
+    with support.settings(spark, UNMERGED_TASKS):
+        counted = intervals.with_open_intervals(rows, "open", "at", frame(spark, INTERVALS, spans), "key")
     expected = [(key, at, sum(k == key and start <= at < stop for k, _, start, stop in spans)) for key, at in points]
     assert Counter(map(tuple, counted.collect())) == Counter(expected)
 

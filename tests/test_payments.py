@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.payments import extracts, overpayments, queries, remittance
 from claimloom.plans.run import Run
-from claimloom.sources.exports import write_formatted_csv
+from claimloom.sources.exports import write_csv_lines
 from claimloom.sources.store import Store
 from claimloom.sources.tables import TableFolder
 from tests.support import add_file, duckdb_over, frame, part_files, rows_of, write_tables
@@ -48,10 +48,11 @@ def test_a_huge_claim_is_extracted_whole_in_several_files(spark, tmp_path):
 
 
 def test_every_file_of_a_formatted_export_has_one_header(spark, tmp_path):
-    write_formatted_csv(spark.range(4, numPartitions=2).withColumn("text", F.lit("x\ny")), str(tmp_path / "out"))
+    lines = spark.range(4, numPartitions=2).withColumn("csv_line", F.concat("id", F.lit(',"x\ny"')))
+    write_csv_lines(lines, "id,text", str(tmp_path / "out"))
     assert [file.read_bytes() for file in part_files(str(tmp_path))] == [
-        b'"id","text"\r\n"0","x\ny"\r\n"1","x\ny"\r\n',
-        b'"id","text"\r\n"2","x\ny"\r\n"3","x\ny"\r\n',
+        b'id,text\r\n0,"x\ny"\r\n1,"x\ny"\r\n',
+        b'id,text\r\n2,"x\ny"\r\n3,"x\ny"\r\n',
     ]
 
 
@@ -105,7 +106,7 @@ def test_remittance_files_balance_and_hold_every_paid_line_once(spark, sample_ta
 def test_long_claims_and_large_partners_are_split_without_loss(spark, rough_tables, as_if_large):
     tables = TableFolder(spark, rough_tables)
     services = remittance.paid_services(tables["claim"], tables["claim_line"], tables["result_amount"])
-    files = remittance.remittance_files(services, RUN, "A*B~", lines_per_claim=20, claims_per_file=10).collect()
+    files = remittance.remittance_files(services, RUN, "A*B~", lines_per_claim=20, lines_per_file=100).collect()
     assert max(Counter(file.partner for file in files).values()) > 3
     found = [service for file in files for service in read_remittance(file.text)]
     assert sorted(found) == sorted(duckdb_over(rough_tables).sql(PAID_LINES).fetchall())

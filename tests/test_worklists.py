@@ -39,6 +39,11 @@ def test_a_stopped_drain_neither_loses_nor_doubles_a_command(spark, tmp_path):
     assert rows_of(store["flags"]) == [(1, False, "a")] * 2 + [(2, False, "b"), (3, None, "c"), (4, True, "d")]
     assert {Path(file).parent.name for file in store[OUTBOX].inputFiles()} == {"action=clear", "action=adjudicate"}
 
+    settled = store.parts("flags")[-1]
+    drain_worklist(store, "flags", Run(LATER), Route())
+    assert rows_of(store[OUTBOX].where("claim_id = 4"), "action") == [("clear",)] and store[OUTBOX].count() == 5
+    assert settled in store.parts("flags") and store["flags"].where("to_process").isEmpty()
+
 
 def test_a_new_drain_first_completes_a_stopped_one(spark, tmp_path):
     add_file(tmp_path, "flag_worklist", [(1, True, "a")], FLAGS)
