@@ -8,8 +8,8 @@ from claimloom.operators.joins import join_skewed
 from claimloom.operators.running import in_even_slices, running_total
 from claimloom.plans.lineage import materialize_measured
 
-# The finest grid has cells of 2**26 microseconds, about a minute. Each further grid is 16 times coarser.
-_FINEST_GRID_BITS = 26
+# The finest grid has cells of 2**28 microseconds, some four minutes. Each further grid is 16 times coarser.
+_FINEST_GRID_BITS = 28
 _GRID_STEP_BITS = 4
 
 

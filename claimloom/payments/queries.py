@@ -46,11 +46,23 @@ def claim_family_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_by_claim(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    folder: str | None = None,
+    claim_numbers: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Write a CSV extract of the postings of each claim number in the uploaded lists, and return its lines."""
+    """Write a CSV extract of the postings of each wanted claim number, and return the lines.
+
+    The numbers are `claim_numbers`, or else those in the uploaded lists or in the lists in `folder`.
+    """
     store = Store.open(spark, data_dir, output)
-    numbers = requested_numbers(open_uploads(spark, data_dir, "claim_list", folder))
+    if claim_numbers:
+        numbers = spark.createDataFrame([(number,) for number in set(claim_numbers)], "claim_ud string")
+    else:
+        numbers = requested_numbers(open_uploads(spark, data_dir, "claim_list", folder))
+    numbers = materialize(numbers, "numbers")
     return extracts.export_extracts(store, extracts.benefit_rows(store, numbers), numbers)
 
 

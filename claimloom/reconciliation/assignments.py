@@ -115,6 +115,13 @@ def layered_lines(tables: Tables, rules: Rules) -> DataFrame:
     return with_network_name(with_network_name(layered, networks, "base"), networks, "override")
 
 
+def with_entries(rows: DataFrame, networks: DataFrame, rules: Rules) -> DataFrame:
+    """One row per map entry of each row's label. `mapped_label` and the expected columns are null if none."""
+    entries = map_entries(networks).withColumnRenamed("repriced_network", "mapped_label")
+    same_label = rules.comparable(F.col("repriced_network")) == rules.comparable(F.col("mapped_label"))
+    return rows.join(entries, same_label, "left")
+
+
 def assignments(tables: Tables, rules: Rules) -> DataFrame:
-    """Every assignment of the lines that the rules look at. The expected columns are null if unmapped."""
-    return layered_lines(tables, rules).join(map_entries(tables["provider_network"]), "repriced_network", "left")
+    """Every assignment of the lines that the rules look at."""
+    return with_entries(layered_lines(tables, rules), tables["provider_network"], rules)

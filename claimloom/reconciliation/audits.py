@@ -1,33 +1,32 @@
 """Reports on reconciliation itself: what it sees, what it misses, what that costs and why it recurs."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.clock import timestamp
 from claimloom.functions.numbers import money_totals
-from claimloom.functions.text import differs, loosened
+from claimloom.functions.text import differs
 from claimloom.operators.changes import union_all
 from claimloom.operators.joins import join_skewed
 from claimloom.operators.ordering import first_per_key, nulls_last
 from claimloom.payments.totals import line_payments
-from claimloom.reconciliation.assignments import layered_lines, map_entries, with_code_flags, with_network_name
+from claimloom.reconciliation.assignments import assignments, map_entries, with_code_flags, with_network_name
 from claimloom.reconciliation.plan import Reconciliation
-from claimloom.reconciliation.rules import ClaimRules, LineRules, Rules, effective_network, is_mispriced
+from claimloom.reconciliation.rules import ClaimRules, LineRules, Rules, effective_network
 from claimloom.sources.tables import Tables
 
 
 def findings_under_loose_text(tables: Tables, rules: LineRules) -> DataFrame:
     """The result keys that mismatch when text is compared exactly, loosely, or both ways."""
-    layered = layered_lines(tables, rules).where(~F.col("has_excluded_code") & effective_network().isNotNull())
-
+    exact_rules, loose_rules = replace(rules, loose_text=False), replace(rules, loose_text=True)
     # Labels that are exactly equal are loosely equal too, so one join serves both comparisons.
-    entries = map_entries(tables["provider_network"]).withColumnRenamed("repriced_network", "label")
-    compared = layered.join(entries, loosened(F.col("repriced_network")) == loosened(F.col("label")))
-    expected = F.col("expected_network")
-    exact = (F.col("repriced_network") == F.col("label")) & differs(effective_network(), expected)
-    loose = differs(loosened(effective_network()), loosened(expected))
+    exact = (F.col("repriced_network") == F.col("mapped_label")) & exact_rules.tracks()
+    loose = loose_rules.tracks()
     return (
-        compared.where(exact | loose)
+        assignments(tables, loose_rules)
+        .where(exact | loose)
         .groupBy("result_key_id", "claim_id")
         .agg(F.bool_or(exact).alias("exact_mismatch"), F.bool_or(loose).alias("loose_mismatch"))
     )
@@ -112,7 +111,7 @@ def tracking_and_repair_gaps(tables: Tables, rules: LineRules) -> DataFrame:
     return (
         Reconciliation.of(tables, rules)
         .suspects.groupBy("result_key_id", "claim_id")
-        .agg(F.bool_or(rules.tracks()).alias("tracked"), F.bool_or(is_mispriced() & may_repair).alias("repaired"))
+        .agg(F.bool_or(rules.tracks()).alias("tracked"), F.bool_or(rules.is_mispriced() & may_repair).alias("repaired"))
         .where(F.col("tracked") != F.col("repaired"))
     )
 

@@ -10,8 +10,8 @@ from claimloom.operators.changes import assign_where, present_in, update_from
 from claimloom.operators.ordering import first_per_key, nulls_last
 from claimloom.plans.lineage import materialize
 from claimloom.plans.run import Run
-from claimloom.reconciliation.assignments import assignments, map_entries, with_network_name
-from claimloom.reconciliation.rules import Rules, is_mispriced
+from claimloom.reconciliation.assignments import assignments, with_entries, with_network_name
+from claimloom.reconciliation.rules import Rules
 from claimloom.sources.tables import Tables
 
 NETWORK_NAMES = ("base_network", "override_network", "expected_network")
@@ -36,7 +36,7 @@ class Reconciliation:
     @classmethod
     def of(cls, tables: Tables, rules: Rules) -> "Reconciliation":
         """Reconcile the claims in `tables`."""
-        suspects = assignments(tables, rules).where(rules.tracks() | is_mispriced())
+        suspects = assignments(tables, rules).where(rules.tracks() | rules.is_mispriced())
         return cls(rules, suspects, tables["provider_network"])
 
     def materialized(self) -> "Reconciliation":
@@ -124,7 +124,7 @@ class Reconciliation:
         network = F.coalesce("new_network_id", "override_network_id").alias("override_network_id")
         layers = self._existing().unionByName(self._inserted()).groupBy(*_KEY_FACTS, network)
         candidates = self._assignments(layers.agg(F.sum("override_rows").alias("override_rows")))
-        return replace(self, suspects=candidates.where(self.rules.tracks() | is_mispriced()))
+        return replace(self, suspects=candidates.where(self.rules.tracks() | self.rules.is_mispriced()))
 
     def _existing(self) -> DataFrame:
         return self._with_new_network(self.suspects.where(F.col("override_rows").isNotNull()))
@@ -133,7 +133,7 @@ class Reconciliation:
         lacks_override = F.col("result_key_id").isNotNull() & F.col("override_rows").isNull()
         rows = F.count("*") if self.rules.inserts_per_map_entry else F.lit(1).cast("bigint")
         layers = (
-            self.suspects.where(lacks_override & is_mispriced() & self.rules.may_insert())
+            self.suspects.where(lacks_override & self.rules.is_mispriced() & self.rules.may_insert())
             # One shuffle then serves this aggregation and the next.
             .repartition("result_key_id")
             .groupBy(*_KEY_FACTS, F.col("expected_network_id").alias("override_network_id"))
@@ -142,12 +142,11 @@ class Reconciliation:
         return self._with_new_network(self._assignments(layers))
 
     def _assignments(self, layers: DataFrame) -> DataFrame:
-        named = with_network_name(layers, self.networks, "override")
-        return named.join(map_entries(self.networks), "repriced_network")
+        return with_entries(with_network_name(layers, self.networks, "override"), self.networks, self.rules)
 
     def _with_new_network(self, candidates: DataFrame) -> DataFrame:
         """Per key and override network, the lowest network among the entries that disagree with it, if any."""
-        correction = F.when(is_mispriced() & self.rules.may_update(), F.col("expected_network_id"))
+        correction = F.when(self.rules.is_mispriced() & self.rules.may_update(), F.col("expected_network_id"))
         layers = candidates.groupBy(*_KEY_FACTS, "override_network_id", "override_rows")
         return layers.agg(F.min(correction).alias("new_network_id"))
 

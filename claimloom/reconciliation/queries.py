@@ -1,7 +1,8 @@
 """Entry points for network reconciliation, over a folder of tables.
 
 `cutoff` is the earliest modification time of the claims to look at. By default the line rules look back to
-the midnight a week before `run_time`, and the claim rules 24 hours.
+the midnight a week before `run_time`, and the claim rules 24 hours. With `loose_text`, labels and names are
+compared without regard to case and trailing spaces.
 """
 
 from datetime import datetime
@@ -15,30 +16,40 @@ from claimloom.reconciliation.assignments import assignments
 from claimloom.reconciliation.compaction import latest_overrides
 from claimloom.reconciliation.jobs import OVERRIDES, WORKLIST, reconcile
 from claimloom.reconciliation.plan import CLAIM_FINDING, LINE_FINDING, Reconciliation
-from claimloom.reconciliation.rules import RULE_SETS, ClaimRules, LineRules, RuleSet, is_mispriced
+from claimloom.reconciliation.rules import RULE_SETS, ClaimRules, LineRules, RuleSet
 from claimloom.sources.store import Store
 from claimloom.sources.tables import TableFolder
 from claimloom.worklists.routes import NAMESPACE, Route
 
 
 def detect_line_mismatches(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, cutoff: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
+    loose_text: bool = False,
 ) -> DataFrame:
     """Find the result keys that are paid under another network than their claim's label calls for.
 
     Only live lines of open, recently modified claims without an excluded result code are checked.
     """
-    return _plan(spark, data_dir, "line", run_time, cutoff).findings().select(*LINE_FINDING)
+    return _plan(spark, data_dir, "line", run_time, cutoff, loose_text).findings().select(*LINE_FINDING)
 
 
 def detect_claim_mismatches(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, cutoff: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
+    loose_text: bool = False,
 ) -> DataFrame:
     """Find the claims with a wrong base or override network, by the earlier rules.
 
     These also report claims whose label is not mapped and lines that have no result yet.
     """
-    return _plan(spark, data_dir, "claim", run_time, cutoff).findings().select(*CLAIM_FINDING)
+    return _plan(spark, data_dir, "claim", run_time, cutoff, loose_text).findings().select(*CLAIM_FINDING)
 
 
 def reconcile_by_line(
@@ -48,11 +59,12 @@ def reconcile_by_line(
     output: str | None = None,
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
+    loose_text: bool = False,
     user: str = SERVICE_USER,
 ) -> DataFrame:
     """Log each mispriced result key, add missing overrides, correct wrong ones, and return the overrides."""
     store = Store.open(spark, data_dir, output)
-    reconcile(store, LineRules.as_of(run_time, cutoff), Run(run_time, user))
+    reconcile(store, LineRules.as_of(run_time, cutoff, loose_text), Run(run_time, user))
     return store[OVERRIDES]
 
 
@@ -63,11 +75,12 @@ def reconcile_by_claim(
     output: str | None = None,
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
+    loose_text: bool = False,
     user: str = SERVICE_USER,
 ) -> DataFrame:
     """Reconcile by the earlier rules, publishing worklist and overrides at once, and return the overrides."""
     store = Store.open(spark, data_dir, output)
-    reconcile(store, ClaimRules.as_of(run_time, cutoff), Run(run_time, user), together=True)
+    reconcile(store, ClaimRules.as_of(run_time, cutoff, loose_text), Run(run_time, user), together=True)
     return store[OVERRIDES]
 
 
@@ -78,6 +91,7 @@ def daily_mismatch_job(
     output: str | None = None,
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
+    loose_text: bool = False,
     user: str = SERVICE_USER,
     destination: str = "primary",
     namespace: str = NAMESPACE,
@@ -85,7 +99,7 @@ def daily_mismatch_job(
     """Reconcile by line, send a clear command for each pending finding, and export and return today's report."""
     store = Store.open(spark, data_dir, output)
     route = Route(user, destination, namespace=namespace)
-    return daily.run_daily_job(store, LineRules.as_of(run_time, cutoff), Run(run_time, user), route)
+    return daily.run_daily_job(store, LineRules.as_of(run_time, cutoff, loose_text), Run(run_time, user), route)
 
 
 def daily_report(
@@ -112,8 +126,9 @@ def network_assignments(
 
     It is what an examiner needs to see why a line was flagged or not. Nothing that is missing drops a line.
     """
-    rows = assignments(TableFolder(spark, data_dir), ClaimRules(LineRules.as_of(run_time, cutoff).cutoff))
-    return rows.select("claim_procedure_id", *LINE_FINDING, is_mispriced().alias("is_mispriced"))
+    rules = ClaimRules(cutoff or LineRules.usual_cutoff(run_time))
+    rows = assignments(TableFolder(spark, data_dir), rules)
+    return rows.select("claim_procedure_id", *LINE_FINDING, rules.is_mispriced().alias("is_mispriced"))
 
 
 def track_mismatches(
@@ -123,10 +138,11 @@ def track_mismatches(
     rules: RuleSet = "line",
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
+    loose_text: bool = False,
     user: str = SERVICE_USER,
 ) -> DataFrame:
     """Preview the rows that a reconciliation would add to the mismatch worklist."""
-    return _plan(spark, data_dir, rules, run_time, cutoff).worklist_rows(Run(run_time, user))
+    return _plan(spark, data_dir, rules, run_time, cutoff, loose_text).worklist_rows(Run(run_time, user))
 
 
 def insert_missing_overrides(
@@ -136,10 +152,11 @@ def insert_missing_overrides(
     rules: RuleSet = "line",
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
+    loose_text: bool = False,
     user: str = SERVICE_USER,
 ) -> DataFrame:
     """Preview the override rows that a reconciliation would add, as they would stand at its end."""
-    return _plan(spark, data_dir, rules, run_time, cutoff).inserts(Run(run_time, user)).drop("updated")
+    return _plan(spark, data_dir, rules, run_time, cutoff, loose_text).inserts(Run(run_time, user)).drop("updated")
 
 
 def update_wrong_overrides(
@@ -149,9 +166,10 @@ def update_wrong_overrides(
     rules: RuleSet = "line",
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
+    loose_text: bool = False,
 ) -> DataFrame:
     """Preview which existing overrides a reconciliation would correct, and to which network."""
-    return _plan(spark, data_dir, rules, run_time, cutoff).updates()
+    return _plan(spark, data_dir, rules, run_time, cutoff, loose_text).updates()
 
 
 def count_affected(
@@ -161,9 +179,10 @@ def count_affected(
     rules: RuleSet = "line",
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
+    loose_text: bool = False,
 ) -> DataFrame:
     """Size a reconciliation before running it: the rows that it would track, insert and update."""
-    return _plan(spark, data_dir, rules, run_time, cutoff).materialized().counts()
+    return _plan(spark, data_dir, rules, run_time, cutoff, loose_text).materialized().counts()
 
 
 def compact_overrides(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -241,6 +260,6 @@ def audit_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plan(
-    spark: SparkSession, data_dir: str, rules: RuleSet, run_time: datetime, cutoff: datetime | None
+    spark: SparkSession, data_dir: str, rules: RuleSet, run_time: datetime, cutoff: datetime | None, loose_text: bool
 ) -> Reconciliation:
-    return Reconciliation.of(TableFolder(spark, data_dir), RULE_SETS[rules].as_of(run_time, cutoff))
+    return Reconciliation.of(TableFolder(spark, data_dir), RULE_SETS[rules].as_of(run_time, cutoff, loose_text))

@@ -8,12 +8,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from typing import ClassVar, Literal
+from typing import ClassVar, Literal, Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimloom.functions.text import differs, look_up
+from claimloom.functions.text import differs, look_up, loosened
 from claimloom.plans.run import midnight
 
 
@@ -22,16 +22,13 @@ def effective_network() -> Column:
     return F.coalesce("override_network", "base_network")
 
 
-def is_mispriced() -> Column:
-    """Whether the claim's label is mapped and calls for another name than the effective one."""
-    return F.col("expected_network_id").isNotNull() & differs(effective_network(), F.col("expected_network"))
-
-
 @dataclass(frozen=True)
 class Rules(ABC):
     """Which claims are reconciled and what a repair writes. Without a `cutoff`, claims of any age count."""
 
     cutoff: datetime | None = None
+    # Compare labels and names as a case-insensitive database does, instead of exactly.
+    loose_text: bool = False
     # Closed, and missing information.
     excluded_statuses: tuple[int, ...] = (4, 15)
     # Result codes of claims whose network is left as it is on purpose.
@@ -49,9 +46,14 @@ class Rules(ABC):
     logs_claim_editor: ClassVar[bool]
 
     @classmethod
+    def as_of(cls, run_time: datetime, cutoff: datetime | None = None, loose_text: bool = False) -> Self:
+        """The rules for a run, with their usual cutoff unless another is given."""
+        return cls(cutoff or cls.usual_cutoff(run_time), loose_text)
+
+    @staticmethod
     @abstractmethod
-    def as_of(cls, run_time: datetime, cutoff: datetime | None = None) -> "Rules":
-        """The rules for a run, with their usual lookback unless a cutoff is given."""
+    def usual_cutoff(run_time: datetime) -> datetime:
+        """How far back a run looks."""
 
     @abstractmethod
     def tracks(self) -> Column:
@@ -65,6 +67,18 @@ class Rules(ABC):
     def may_update(self) -> Column:
         """Whether a mispriced override is corrected."""
 
+    def comparable(self, text: Column) -> Column:
+        """A label or name in the form in which it is compared."""
+        return loosened(text) if self.loose_text else text
+
+    def is_unexpected(self, name: Column) -> Column:
+        """Whether a name is another than the expected one. A missing name counts as empty."""
+        return differs(self.comparable(name), self.comparable(F.col("expected_network")))
+
+    def is_mispriced(self) -> Column:
+        """Whether the claim's label is mapped and calls for another name than the effective one."""
+        return F.col("expected_network_id").isNotNull() & self.is_unexpected(effective_network())
+
     def level_of(self, network_id: Column) -> Column:
         """A network's benefit level; null if it has none."""
         return look_up(network_id, self.network_levels)
@@ -79,12 +93,12 @@ class LineRules(Rules):
     inserts_per_map_entry = False
     logs_claim_editor = False
 
-    @classmethod
-    def as_of(cls, run_time: datetime, cutoff: datetime | None = None) -> "LineRules":
-        return cls(cutoff or midnight(run_time, days_before=7))
+    @staticmethod
+    def usual_cutoff(run_time: datetime) -> datetime:
+        return midnight(run_time, days_before=7)
 
     def tracks(self) -> Column:
-        return ~F.col("has_excluded_code") & is_mispriced() & effective_network().isNotNull()
+        return ~F.col("has_excluded_code") & self.is_mispriced() & effective_network().isNotNull()
 
     def may_insert(self) -> Column:
         return ~F.col("has_excluded_code")
@@ -102,15 +116,13 @@ class ClaimRules(Rules):
     inserts_per_map_entry = True
     logs_claim_editor = True
 
-    @classmethod
-    def as_of(cls, run_time: datetime, cutoff: datetime | None = None) -> "ClaimRules":
-        return cls(cutoff or run_time - timedelta(days=1))
+    @staticmethod
+    def usual_cutoff(run_time: datetime) -> datetime:
+        return run_time - timedelta(days=1)
 
     def tracks(self) -> Column:
-        expected, override = F.col("expected_network"), F.col("override_network")
-        some_layer_differs = differs(F.col("base_network"), expected) | (
-            override.isNotNull() & differs(override, expected)
-        )
+        base, override = F.col("base_network"), F.col("override_network")
+        some_layer_differs = self.is_unexpected(base) | (override.isNotNull() & self.is_unexpected(override))
         override_id = F.col("override_network_id")
         not_yet_repaired = override_id.isNull() | (override_id != F.col("expected_network_id"))
         return F.col("has_allowed_code") & some_layer_differs & not_yet_repaired

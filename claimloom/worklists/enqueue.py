@@ -19,7 +19,7 @@ def enqueue_claims(store: Store, numbers: DataFrame) -> DataFrame:
     numbers that match no claim become the table `unknown_claim_number`.
     """
     with store.step(store.fresh_name("enqueue")) as step:
-        worklist = step.read_exclusively(WORKLIST)
+        worklist, numbers = step.read_exclusively(WORKLIST), materialize(numbers, "numbers")
         named = materialize(present_in(store["claim"].select("claim_id", "claim_ud"), numbers, ["claim_ud"]), "named")
         waiting = worklist.where(F.col("to_clear") | F.col("to_adjudicate"))
         new = absent_from(named.select("claim_id"), waiting, ["claim_id"])

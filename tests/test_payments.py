@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.payments import extracts, overpayments, queries, remittance
+from claimloom.payments.sql import BENEFIT_EXTRACT_LINES
 from claimloom.plans.run import Run
 from claimloom.sources.exports import write_csv_lines
 from claimloom.sources.store import Store
 from claimloom.sources.tables import TableFolder
-from tests.support import add_file, duckdb_over, frame, part_files, rows_of, write_tables
+from tests.support import add_file, assert_matches_sql, duckdb_over, frame, part_files, rows_of, write_tables
 
 RUN = Run()
 
@@ -38,6 +39,15 @@ def test_extracts_byte_for_byte_and_replaced_by_a_rerun(spark, tmp_path):
     assert rows_of(store[extracts.NUMBERS_WITHOUT_ROWS]) == [("A",), ("none",)]
 
 
+def test_extracts_for_named_claims(spark, small_tables, tmp_path):
+    ((number,),) = duckdb_over(small_tables).sql(f"SELECT max(claim_ud) FROM ({BENEFIT_EXTRACT_LINES})").fetchall()
+    lines = queries.extract_by_claim(spark, small_tables, output=str(tmp_path), claim_numbers=(number, number, "?"))
+    assert_matches_sql(lines, small_tables, f"{BENEFIT_EXTRACT_LINES} AND claim_ud = '{number}'")
+    (file,) = part_files(Store.open(spark, small_tables, str(tmp_path)).export_path(extracts.EXTRACTS))
+    assert number in str(file)
+    assert file.read_bytes().decode().split("\r\n")[1:-1] == [line for *_, line in rows_of(lines)]
+
+
 def test_a_huge_claim_is_extracted_whole_in_several_files(spark, tmp_path):
     rows = spark.range(100).withColumns({"claim_ud": F.lit("A"), "units": F.col("id")})
     store = Store(spark, str(tmp_path), {})

@@ -121,6 +121,24 @@ def test_the_values_that_a_repair_writes(outcome):
     assert tuple(finding)[2:] == ("A", "Net 8", "Net 9", "Net 8", True, "svc", RUN.at, RUN.at, editor)
 
 
+def test_detection_with_loose_text(spark, small_tables):
+    found = queries.detect_line_mismatches(spark, small_tables, loose_text=True).select("result_key_id")
+    loose = f"SELECT result_key_id FROM ({sql.EXACT_AND_LOOSE_MISMATCHES}) WHERE loose_mismatch"
+    assert_matches_sql(found, small_tables, loose)
+
+
+def test_loose_text_matches_labels_and_forgives_names(spark, case_tables):
+    networks = [(8, "Net 8", [("A", "NET 8 ")]), (9, "Net 9", [])]
+    tables = {**case_tables, "provider_network": frame(spark, "provider_network", networks)}
+
+    def cases_with_inserts(loose_text):
+        inserts = Reconciliation.of(tables, LineRules(CUTOFF, loose_text)).inserts(RUN).collect()
+        return {list(CASES)[row.result_key_id // 10] for row in inserts}
+
+    exact, loose = cases_with_inserts(False), cases_with_inserts(True)
+    assert (exact - loose, loose - exact) == ({"right base"}, {"unmapped"})
+
+
 def test_simulated_reruns_count_what_real_reruns_do(spark, case_tables, tmp_path):
     store, rules = Store(spark, str(tmp_path), case_tables), LineRules(CUTOFF)
     first = Reconciliation.of(case_tables, rules).materialized()

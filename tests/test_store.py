@@ -48,6 +48,15 @@ def test_the_second_of_two_competing_replacements_is_refused(spark, open_store):
     assert rows_of(slow["numbers"]) == [(3,)]
 
 
+def test_superseded_folders_are_listed_but_left_alone(spark, open_store):
+    store, folders = open_store(), []
+    for number in range(3):
+        with store.step(str(number)) as step:
+            folders.append(f"{store.root}/numbers/{step.rewrite('numbers', spark.range(1)).part}")
+    assert open_store().superseded_folders() == folders[:2]
+    assert all(Path(folder).is_dir() for folder in folders)
+
+
 def test_an_exclusive_read_refuses_a_competing_append(spark, open_store):
     with pytest.raises(StepFailed, match="changed numbers"), open_store().step("slow") as step:
         step.append("numbers", step.read_exclusively("numbers"))
