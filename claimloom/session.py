@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting an overloaded join partition is worth an extra shuffle behind it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job or micro-batch generates more classes than the default cache of 100 holds, and a stream runs in a
+    # cloned session. Either would have the same code compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression dominates planning on the wide amount table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

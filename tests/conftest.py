@@ -39,6 +39,7 @@ def spark():
         "claimloom tests",
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.sql.ui.retainedExecutions": "10",
