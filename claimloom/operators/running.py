@@ -9,7 +9,7 @@ Slices are stored or follow from values, so a task repeated after a lost executo
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimloom.plans.lineage import materialize
@@ -91,5 +91,5 @@ def _scan(
     )
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]):
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

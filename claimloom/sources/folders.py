@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -11,10 +12,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` as an absolute, percent-encoded URI, the way Spark reports the files that it reads."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` from the root of its file system."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def uri_path(uri: Column) -> Column:
+    """The absolute path in a URI by which Spark names a file."""
+    encoded = F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -27,8 +34,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see whole or not at all. An existing file is never replaced."""
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that readers see whole or not at all. Returns False if the path is taken."""
     file_system, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
@@ -36,8 +43,11 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    if not file_system.exists(location) and file_system.rename(draft, location):
+        return True
+    if not file_system.exists(location):
+        raise OSError(f"Could not create {path}.")
+    return False
 
 
 class TemporaryFolder:

@@ -1,7 +1,9 @@
 """The input tables, looked up by name."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql.types import StructType
 from claimloom.sources import folders
 from claimloom.sources.schemas import SCHEMAS
 
+# Stands for the whole of a table that is not read from files.
+NO_FILES = "no files"
+
 
 class Tables(Protocol):
     """Anything that gives a DataFrame for a table name: a `TableFolder`, a `Store` or a plain dict."""
@@ -52,6 +57,18 @@ class TableFolder:
         return f"{self.root}/{table}.parquet"
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The paths of the files that a table was listed with."""
+    return sorted(unquote(urlsplit(uri).path) for uri in rows.inputFiles()) or [NO_FILES]
+
+
+def only_files(rows: DataFrame, files: Sequence[str]) -> DataFrame:
+    """The rows that come from some of the `files_of` a table. The other files are not opened."""
+    if set(files) == set(files_of(rows)):
+        return rows
+    return rows.where(folders.uri_path(F.col("_metadata.file_path")).isin(*files))
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimiser knows to be empty, so joins against it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -74,9 +74,10 @@ def load_delimited(
         good, withheld = checked.where(is_good()), 0
         if max_errors is not None:
             failed = files.rows.where(F.col("status") == "failed")
-            good, (withheld,) = absent_from(good, failed, ["file_path"]), failed.agg(F.sum("good_lines")).first()
+            good = absent_from(good, failed, ["file_path"])
+            withheld = failed.agg(F.zeroifnull(F.sum("good_lines"))).first()[0]
         loaded = _append_with_ids(step, good, target)
-        if loaded.count + rejected.count + (withheld or 0) != read["lines"]:
+        if loaded.count + rejected.count + withheld != read["lines"]:
             raise ValueError(f"not all of the {read['lines']} lines read are accounted for")
         step.notes.update(files=files.count, lines=read["lines"], imported=loaded.count, rejected=rejected.count)
     return Load(loaded.rows, files.rows)

@@ -11,7 +11,7 @@ from claimloom.reconciliation import daily, queries, sql
 from claimloom.reconciliation.jobs import OVERRIDES, WORKLIST, reconcile
 from claimloom.reconciliation.plan import Reconciliation
 from claimloom.reconciliation.rules import RULE_SETS, ClaimRules, LineRules
-from claimloom.sources.store import INPUT_PART, StepFailed, Store
+from claimloom.sources.store import StepFailed, Store
 from claimloom.worklists.outbox import OUTBOX
 from tests.support import assert_matches_sql, duckdb_over, failing_step, frame, part_files, rows_of
 
@@ -150,7 +150,7 @@ def test_a_restart_after_a_failed_repair_tracks_nothing_twice(spark, small_table
     store, rules = Store.open(spark, small_tables, str(tmp_path)), LineRules(CUTOFF)
     with failing_step("/repair"), pytest.raises(StepFailed, match="repair"):
         reconcile(store, rules, RUN)
-    assert store.parts(OVERRIDES) == (INPUT_PART,)
+    assert_matches_sql(store[OVERRIDES], small_tables, "FROM result_override")
 
     counts = reconcile(store, rules, RUN)
     assert reconcile(store, rules, RUN) == counts
@@ -163,7 +163,8 @@ def test_the_claim_rules_publish_both_tables_or_neither(spark, small_tables, tmp
     with failing_step("repair"), pytest.raises(StepFailed):
         queries.reconcile_by_claim(spark, small_tables, output=str(tmp_path))
     store = Store.open(spark, small_tables, str(tmp_path))
-    assert store.parts(WORKLIST) == store.parts(OVERRIDES) == (INPUT_PART,)
+    for table in (WORKLIST, OVERRIDES):
+        assert_matches_sql(store[table], small_tables, f"FROM {table}")
 
     counts = reconcile(store, ClaimRules.as_of(RUN.at), RUN, together=True)
     assert counts["tracked"] == len(duckdb_over(small_tables).sql(sql.CLAIM_MISMATCHES).fetchall()) > 0

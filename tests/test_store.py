@@ -8,7 +8,7 @@ import pytest
 from claimloom.plans.lineage import materialize, scratch_folder, scratch_scope
 from claimloom.sources.store import StepFailed, Store
 from claimloom.streaming.upserts import UpsertTable
-from tests.support import frame, rows_of
+from tests.support import add_file, frame, rows_of
 
 
 @pytest.fixture
@@ -64,6 +64,23 @@ def test_an_exclusive_read_refuses_a_competing_append(spark, open_store):
             competitor.append("numbers", spark.range(1))
 
 
+def test_an_append_with_other_columns_is_refused(spark, open_store):
+    with open_store().step("first") as step:
+        step.append("others", spark.range(1))
+    with pytest.raises(StepFailed, match="others holds"), open_store().step("second") as step:
+        step.append("others", spark.range(1).toDF("renamed"))
+
+
+def test_an_input_that_was_exported_afresh_is_refused_instead_of_doubled(spark, tmp_path):
+    for export in ("monday", "tuesday"):
+        add_file(tmp_path / export, "result_key", [(1, 1, 1)])
+    store = Store.open(spark, str(tmp_path / "monday"), str(tmp_path / "output"))
+    with store.step("rewrite") as step:
+        step.rewrite("result_key", store["result_key"])
+    with pytest.raises(RuntimeError, match="new output folder"):
+        Store.open(spark, str(tmp_path / "tuesday"), store.root).snapshot("result_key")
+
+
 def test_a_step_cannot_be_published_twice(open_store):
     with open_store().step("once"):
         pass

@@ -54,6 +54,24 @@ def test_a_new_drain_first_completes_a_stopped_one(spark, tmp_path):
     assert rows_of(commands) == [(1, 1, "clear", "host"), (1, 2, "adjudicate", "host")]
 
 
+def test_an_input_file_that_arrives_during_or_after_a_drain_is_left_for_the_next(spark, tmp_path):
+    data, output = tmp_path / "in put+100%", str(tmp_path / "output")
+
+    def cleared_by(run_time):
+        commands = queries.requeue_flagged_claims(spark, str(data), output=output, run_time=run_time)
+        return rows_of(commands.where("action = 'clear'"), "claim_id")
+
+    add_file(data, "flag_worklist", [(1, True, "a")], FLAGS)
+    with failing_step("/reset"), pytest.raises(StepFailed):
+        cleared_by(NOW)
+    add_file(data, "flag_worklist", [(2, True, "b")], FLAGS)
+    assert cleared_by(NOW) == [(1,)]
+    add_file(data, "flag_worklist", [(3, True, "c")], FLAGS)
+    worklist = Store.open(spark, str(data), output)["flag_worklist"]
+    assert rows_of(worklist) == [(1, False, "a"), (2, True, "b"), (3, True, "c")]
+    assert cleared_by(LATER) == [(1,), (2,), (3,)]
+
+
 def test_a_limit_selects_few_rows_but_acknowledges_every_row_of_their_claims(spark):
     rows = [(1, 1, 5, None), (2, 1, 5, 50), (3, 1, 6, 60), (4, 1, 7, 50), (5, 2, 5, 50), (6, None, 5, 50)]
     worklist = frame(spark, "batch_worklist", [(*row, False, False, True) for row in rows])
