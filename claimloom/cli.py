@@ -34,6 +34,20 @@ PACKAGES = (
     "models",
 )
 
+# What the options that many jobs share are for. A job's own options are explained in its description.
+_SHARED_OPTIONS = {
+    "output": "the folder that keeps the changed tables and exports; without it, this is a trial run",
+    "run_time": "the time to run as of, by default now; give the same again to restart a run",
+    "cutoff": "the earliest modification time to look at, by default the job's usual lookback",
+    "loose_text": "ignore case and trailing spaces in labels and network names",
+    "folder": "read the files in this folder instead of the upload_file table",
+    "routes": "the user and queue hosts of each environment",
+    "batch_id": "take only this batch",
+    "files_per_batch": "the most files to take in one micro-batch",
+    "every": "keep running, with a micro-batch at this interval, such as '1 minute'",
+    "train_before": "train on what came before this day, by default the first of the month",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
@@ -70,6 +84,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("claimloom").setLevel(logging.INFO)
     if "run_time" in options:
         log.info("Running %s with --run-time %s", name, options["run_time"].isoformat())
+    if options.get("output", "") is None:
+        log.warning("This is a trial run: without --output, nothing that it writes is kept.")
 
     result = jobs()[name](build_session(f"claimloom {name}"), data_dir, **options)
     if save:
@@ -79,13 +95,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    if parameter.name == "run_time":
-        default = {"default": datetime.now().replace(microsecond=0), "help": "default: now; repeat it to restart"}
-    elif parameter.default is parameter.empty:
-        default = {"required": True}
-    else:
-        default = {"default": parameter.default, "help": None if parameter.default is None else "default: %(default)s"}
-    return default | _conversion(parameter.annotation)
+    option = _conversion(parameter.annotation)
+    if parameter.default is parameter.empty:
+        return {**option, "required": True}
+    default = datetime.now().replace(microsecond=0) if parameter.name == "run_time" else parameter.default
+    shown = ",".join(default) if isinstance(default, tuple) else default
+    fallback = None if shown in (None, "") else f"default: {shown}"
+    return {**option, "default": default, "help": _SHARED_OPTIONS.get(parameter.name, fallback)}
 
 
 def _conversion(kind) -> dict:
@@ -100,7 +116,7 @@ def _conversion(kind) -> dict:
     if get_origin(kind) is tuple:
         return {"type": lambda text: tuple(filter(None, text.split(","))), "metavar": "A,B,..."}
     if get_origin(kind) is Mapping:
-        return {"type": lambda path: _read_mapping(path, get_args(kind)[1]), "metavar": "JSON_FILE", "help": None}
+        return {"type": lambda path: _read_mapping(path, get_args(kind)[1]), "metavar": "JSON_FILE"}
     return {"type": kind}
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import join_skewed
+from claimloom.operators.joins import join_lookup, join_skewed
 from claimloom.plans.lineage import materialize_measured, scratch_folder
 from claimloom.reconciliation.assignments import map_entries
 from claimloom.sources.tables import Tables
@@ -58,7 +58,7 @@ def priced_keys(tables: Tables, claims: DataFrame) -> DataFrame:
     claims = claims.select("claim_id", "repriced_network", _claim_type().alias("claim_type"))
     lines = join_skewed(tables["claim_line"], claims, ["claim_id"], spread_by="claim_procedure_id")
     keys = join_skewed(tables["result_key"], lines, ["claim_procedure_id"], spread_by="result_key_id")
-    return keys.join(due, "repriced_network").withColumns(
+    return join_lookup(keys, due, "repriced_network", "inner").withColumns(
         {
             "procedure_family": F.substring("procedure_code", 1, 2),
             "is_wrong": ~F.coalesce(F.array_contains("due", F.col("provider_network_id")), F.lit(False)),

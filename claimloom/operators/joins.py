@@ -16,6 +16,7 @@ _SAMPLE_BYTES = 2**20
 _MIN_FRACTION = 0.001
 # Fewer sampled rows than this say nothing about a key.
 _MIN_SAMPLED_ROWS = 10
+_LOOKUP_BYTES = 4 * 2**20
 
 
 def join_skewed(
@@ -52,6 +53,15 @@ def join_skewed(
     return joined.drop("_shard", "_shards", "_matched")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: Literal["inner", "left"], max_bytes: int = _LOOKUP_BYTES
+) -> DataFrame:
+    """Join a table of few keys, most of which are bound to be hot: by broadcast if its files are small enough."""
+    if input_bytes(lookup) <= max_bytes:
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_skewed(rows, lookup, [key], how)
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is in the stored table `wanted`, and perhaps others, found without a shuffle.
 

@@ -4,15 +4,14 @@ An *assignment* puts three names side by side for one result key: the **base** n
 priced under, the network of one of its **overrides**, and the one **expected** by one map entry of the
 claim's repricing label.
 
-The network table does not grow with the claims. Its joins carry no hint: Spark checks its size against
-the broadcast threshold itself. They come last, so that ids are shuffled instead of names.
+The network table does not grow with the claims, and is broadcast after a check of its size. Its joins come
+last, so that ids are shuffled instead of names.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.clock import timestamp
-from claimloom.operators.joins import join_skewed, narrowed_to
+from claimloom.operators.joins import join_lookup, join_skewed, narrowed_to
 from claimloom.plans.lineage import materialize
 from claimloom.plans.sizing import is_small
 from claimloom.reconciliation.rules import Rules
@@ -37,7 +36,7 @@ def with_network_name(rows: DataFrame, networks: DataFrame, layer: str) -> DataF
         F.col("provider_network_nm").alias(f"{layer}_network"),
         F.lit(True).alias(known),
     )
-    return rows.join(names, f"{layer}_network_id", "left").withColumn(known, F.col(known).isNotNull())
+    return join_lookup(rows, names, f"{layer}_network_id", "left").withColumn(known, F.col(known).isNotNull())
 
 
 def with_code_flags(claims: DataFrame, codes: DataFrame, rules: Rules) -> DataFrame:
@@ -49,13 +48,6 @@ def with_code_flags(claims: DataFrame, codes: DataFrame, rules: Rules) -> DataFr
     return claims
 
 
-def open_claims(claims: DataFrame, rules: Rules) -> DataFrame:
-    """The claims that were modified since the cutoff and have a status that allows repairs."""
-    if rules.cutoff is not None:
-        claims = claims.where(F.col("modified_date") >= timestamp(rules.cutoff))
-    return claims.where(~F.col("adjudication_status_id").isin(*rules.excluded_statuses))
-
-
 def tables_of_claims(tables: Tables, claims: DataFrame, overrides: DataFrame) -> dict[str, DataFrame]:
     """The tables to reconcile some claims with.
 
@@ -82,7 +74,7 @@ def tables_of_claims(tables: Tables, claims: DataFrame, overrides: DataFrame) ->
 
 def priced_lines(tables: Tables, rules: Rules) -> DataFrame:
     """One row per result key of the live lines of open claims, with the claim's columns and code flags."""
-    claims = open_claims(tables["claim"], rules)
+    claims = tables["claim"].where(rules.is_recent() & rules.is_open())
     claims = claims.select("claim_id", "claim_ud", "repriced_network", "modified_user_name")
     claims = with_code_flags(claims, tables["claim_result_code"], rules)
 
@@ -118,8 +110,9 @@ def layered_lines(tables: Tables, rules: Rules) -> DataFrame:
 def with_entries(rows: DataFrame, networks: DataFrame, rules: Rules) -> DataFrame:
     """One row per map entry of each row's label. `mapped_label` and the expected columns are null if none."""
     entries = map_entries(networks).withColumnRenamed("repriced_network", "mapped_label")
-    same_label = rules.comparable(F.col("repriced_network")) == rules.comparable(F.col("mapped_label"))
-    return rows.join(entries, same_label, "left")
+    entries = entries.withColumn("_label", rules.comparable(F.col("mapped_label")))
+    labelled = rows.withColumn("_label", rules.comparable(F.col("repriced_network")))
+    return join_lookup(labelled, entries, "_label", "left").drop("_label")
 
 
 def assignments(tables: Tables, rules: Rules) -> DataFrame:

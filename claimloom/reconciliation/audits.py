@@ -5,11 +5,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.clock import timestamp
 from claimloom.functions.numbers import money_totals
 from claimloom.functions.text import differs
 from claimloom.operators.changes import union_all
-from claimloom.operators.joins import join_skewed
+from claimloom.operators.joins import join_lookup, join_skewed
 from claimloom.operators.ordering import first_per_key, nulls_last
 from claimloom.payments.totals import line_payments
 from claimloom.reconciliation.assignments import assignments, map_entries, with_code_flags, with_network_name
@@ -119,18 +118,14 @@ def tracking_and_repair_gaps(tables: Tables, rules: LineRules) -> DataFrame:
 def exclusion_funnel(tables: Tables, rules: LineRules) -> DataFrame:
     """All claim lines, counted by the first rule that keeps them from being checked."""
     labels = map_entries(tables["provider_network"]).select("repriced_network").distinct()
-    is_recent = F.lit(True) if rules.cutoff is None else F.col("modified_date") >= timestamp(rules.cutoff)
-    claims = (
-        with_code_flags(tables["claim"], tables["claim_result_code"], rules)
-        .join(labels.withColumn("is_mapped", F.lit(True)), "repriced_network", "left")
-        .select(
-            "claim_id",
-            F.lit(True).alias("has_claim"),
-            is_recent.alias("is_recent"),
-            (~F.col("adjudication_status_id").isin(*rules.excluded_statuses)).alias("is_open"),
-            "has_excluded_code",
-            "is_mapped",
-        )
+    claims = with_code_flags(tables["claim"], tables["claim_result_code"], rules)
+    claims = join_lookup(claims, labels.withColumn("is_mapped", F.lit(True)), "repriced_network", "left").select(
+        "claim_id",
+        F.lit(True).alias("has_claim"),
+        rules.is_recent().alias("is_recent"),
+        rules.is_open().alias("is_open"),
+        "has_excluded_code",
+        "is_mapped",
     )
     results = tables["result_key"].select("claim_procedure_id").distinct().withColumn("has_result", F.lit(True))
     lines = join_skewed(tables["claim_line"], claims, ["claim_id"], "left", spread_by="claim_procedure_id")

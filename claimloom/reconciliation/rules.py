@@ -13,6 +13,7 @@ from typing import ClassVar, Literal, Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimloom.functions.clock import timestamp
 from claimloom.functions.text import differs, look_up, loosened
 from claimloom.plans.run import midnight
 
@@ -67,6 +68,14 @@ class Rules(ABC):
     def may_update(self) -> Column:
         """Whether a mispriced override is corrected."""
 
+    def is_recent(self) -> Column:
+        """Whether a claim was modified since the cutoff."""
+        return F.lit(True) if self.cutoff is None else F.col("modified_date") >= timestamp(self.cutoff)
+
+    def is_open(self) -> Column:
+        """Whether a claim's status allows repairs. A missing status does not."""
+        return ~F.col("adjudication_status_id").isin(*self.excluded_statuses)
+
     def comparable(self, text: Column) -> Column:
         """A label or name in the form in which it is compared."""
         return loosened(text) if self.loose_text else text

@@ -83,7 +83,7 @@ def process_claim_batches(
     limit: int | None = None,
     guard_on_own_flag: bool = False,
 ) -> DataFrame:
-    """Take one batch, or all, through the chosen stages, and return the commands in the order of delivery.
+    """Take one batch, or all, through the chosen stages, and return the commands, numbered for delivery.
 
     By default the original claims are negated, and their replacements are cleared and adjudicated.
     """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.operators import changes, constraints, graphs, intervals, ordering, pages, running
-from claimloom.operators.joins import join_skewed, narrowed_to
+from claimloom.operators.joins import join_lookup, join_skewed, narrowed_to
 from claimloom.operators.percentiles import distribution
 from tests import support
 from tests.support import frame, rows_of
@@ -44,6 +44,13 @@ def test_a_skewed_join_spreads_a_key_that_holds_half_the_rows(spark, as_if_large
         assert largest_task_share(join_skewed(many, few, ["key"], "left", "id")) < 0.15
 
 
+@pytest.mark.parametrize("max_bytes, join", [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, as_if_large, capsys, max_bytes, join):
+    joined = join_lookup(spark.range(9), spark.range(5, 20), "id", "inner", max_bytes)
+    joined.explain()
+    assert join in capsys.readouterr().out and rows_of(joined) == [(5,), (6,), (7,), (8,)]
+
+
 def test_narrowing_keeps_every_wanted_row_and_none_outside_their_range(spark, as_if_large):
     hours = [(datetime(2025, 3, 9, hour),) for hour in range(10)]
     rows, wanted = frame(spark, "at timestamp_ntz", hours), frame(spark, "at timestamp_ntz", [hours[2], hours[5]])
