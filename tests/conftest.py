@@ -1,35 +1,10 @@
 """The Spark session and the folders of tables that the tests share."""
 
-import random
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from claimloom.session import build_session
-from claimloom.sources.schemas import SCHEMAS
-from tests.support import AS_IF_LARGE, add_file, sample_dir, settings, write_tables
-
-# Besides its first column, the columns of a table that always have a value.
-REQUIRED = {
-    "result_amount": "claim_procedure_id plan_iteration_index active created_user_name created_date "
-    "modified_user_name modified_date",
-    "command_event": "action ts delta",
-    "agent_job": "name enabled date_created date_modified originating_server_id",
-    "upload_file": "layout has_header uploaded_at content",
-}
-REPEATABLE = ("claim_result_code", "result_override", "mismatch_worklist", "command_event")
-HOT_COLUMNS = {
-    "claim": ["claim_ud"],
-    "claim_line": ["claim_id"],
-    "result_key": ["claim_procedure_id"],
-    "result_override": ["result_key_id"],
-    "result_amount": ["claim_procedure_id"],
-    "mismatch_worklist": ["claim_id"],
-    "batch_worklist": ["batch_id", "new_claim_id"],
-    "command_event": ["server_id", "body"],
-    "agent_job": ["name"],
-}
+from tests.made_tables import random_edge_cases, roughened_copy
+from tests.support import AS_IF_LARGE, sample_dir, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -72,32 +47,10 @@ def empty_tables(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def rough_tables(small_tables, tmp_path_factory):
-    """The small tables in two files each, shuffled, with extra nulls, repeated rows and very hot keys."""
-    folder, chance = tmp_path_factory.mktemp("rough"), random.Random(7)
-    for table in SCHEMAS:
-        source = pq.read_table(f"{small_tables}/{table}.parquet")
-        rows = source.to_pylist()
-        if table == "command_event":
-            rows = list({(row["command_id"], row["delta"]): row for row in rows}.values())
-        hot = {column: rows[0][column] for column in HOT_COLUMNS.get(table, [])}
-        optional = [name for name in source.column_names[1:] if name not in REQUIRED.get(table, "").split()]
-        for row in rows[1:]:
-            row.update(hot if chance.random() < 1 / 3 else {})
-            row.update({column: _with_nulls(row[column], chance) for column in optional})
-        if table in REPEATABLE:
-            rows += chance.choices(rows, k=len(rows) // 5)
-        chance.shuffle(rows)
-        for half in (rows[::2], rows[1::2]):
-            add_file(folder, table, pa.Table.from_pylist(half, source.schema))
-    return str(folder)
-
-
-def _with_nulls(value, chance):
-    if chance.random() < 0.04:
-        return None
-    if isinstance(value, list):
-        return [_with_nulls(element, chance) for element in value]
-    if isinstance(value, dict):
-        return {name: _with_nulls(field, chance) for name, field in value.items()}
-    return value
+def rough_tables(spark, small_tables, tmp_path_factory):
+    return roughened_copy(small_tables, tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture(scope="session")
+def edge_case_tables(spark, tmp_path_factory):
+    return random_edge_cases(tmp_path_factory.mktemp("edges"))

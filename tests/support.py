@@ -139,7 +139,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of some DDL, or of a table's declared schema."""
+    return to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+
+
 def _arrow_table(schema: str, rows: list) -> pa.Table:
-    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    fields = arrow_schema(schema)
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
     return pa.Table.from_pylist(records, fields)
