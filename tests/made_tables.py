@@ -44,15 +44,17 @@ FILE_PIECES = ["\n", "\r", "\r\n", "\n", "a", " ", "\t", ",", "|", '"', '""', "\
 FILE_PIECES += ["\na,,\N{GRINNING FACE},", '\n"a|b"|""||', "\n7,1.5,,-0,2,,1,u", "\n007|||||0|0|"]
 FILE_PIECES += ["\N{GRINNING FACE}" * 127]
 CHOICES = {
+    "repriced_network": ["", "a", "A", "a ", "É", "é"],
+    "claim_ud": ["a", "aa", '"', "\t", "A", ""],
     "provider_network_id": range(7, 17),
     "adjudication_status_id": [1, 1, 1, 2, 4, 15],
-    "result_code_id": [100, 100, 100, 4520, 1470, 1838, 1634],
+    "result_code_id": [*range(100, 109), 4520, 1470, 1838, 1634],
     "batch_id": [None, None, 0, 1, 2],
     "server_id": [1, 2, 3],
     "originating_server_id": [1, 2],
     "command_id": range(400),
     "delta": [1, 1, 1, -1, -1, -1, 0],
-    "action": ["negate", "clear", "adjudicate", "adjudicate_all", "other"],
+    "action": ["negate", *["clear", "adjudicate"] * 3, "adjudicate_all", "other"],
     "body": [f"<InternalId>{claim}</InternalId>" for claim in [*range(8), "", "x", "007", "1" * 19]],
     "layout": ["claim_list", "contact", "amount", "other"],
     "field_delimiter": ["", ",", "|"],
@@ -76,7 +78,7 @@ def roughened_copy(source_dir: str, folder: Path) -> str:
 def random_edge_cases(folder: Path, seed: int = 11) -> str:
     """Tables drawn from so few and such awkward values that ties, clashes and boundary cases abound."""
     chance = random.Random(seed)
-    sizes = {"provider_network": 9, "command_event": 900, "result_override": 90, "result_amount": 300}
+    sizes = {"provider_network": 9, "command_event": 900, "result_key": 250, "result_amount": 300}
     for table in SCHEMAS:
         schema = arrow_schema(table)
         rows = [{field.name: _draw(field, chance) for field in schema} for _ in range(sizes.get(table, 120))]
