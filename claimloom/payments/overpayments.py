@@ -1,6 +1,6 @@
 """Finding overpaid claims, and asking for the money back once."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from claimloom.plans.lineage import materialize
 from claimloom.plans.run import Run
 from claimloom.sources.store import Store
 from claimloom.sources.tables import Tables
-from claimloom.worklists.replacements import successors
+from claimloom.worklists.replacements import standing_claims
 
 REQUESTS = "overpayment_request"
 CENTS = "decimal(30,2)"
@@ -28,25 +28,18 @@ REASONS = {
 
 
 def overpaid_claims(tables: Tables) -> DataFrame:
-    """The claims with an `overpaid_amount`, split into the kinds in `REASONS`. No cent is in two kinds."""
-    paid, is_voided = F.col("net_payment"), F.col("is_negated").eqNullSafe(True)
-    excess = paid - F.when(F.col("billed_amount") < 0, 0).otherwise(F.col("billed_amount"))
-    balances = (
-        tables["claim_line"]
-        .join(line_payments(tables["result_amount"]), "claim_procedure_id")
-        .groupBy("claim_id")
-        .agg(
-            money_total(F.when(is_voided & (paid > 0), paid)).alias("unreversed"),
-            money_total(F.when(~is_voided, paid)).alias("standing"),
-            money_total(F.when(~is_voided & (excess > 0), excess)).alias("above_billed"),
-        )
-    )
-    balances = materialize(balances, "claim-balances")
+    """The claims with an `overpaid_amount`, split into the kinds in `REASONS`. No cent is in two kinds.
 
+    A replaced claim is a duplicate only if the claim at the end of its chain is paid, so one payment always
+    stays. Claims that replace each other in a loop have no such end, and are left to an examiner.
+    """
+    balances = materialize(_claim_balances(tables["claim_line"], tables["result_amount"]), "claim-balances")
     is_paid = F.col("standing") > 0
-    paid_claims = balances.where(is_paid).select(F.col("claim_id").alias("successor_id"))
-    replaced = join_skewed(successors(tables["batch_worklist"]), paid_claims, ["successor_id"], spread_by="claim_id")
-    is_duplicate = is_paid & F.col("successor_id").isNotNull()
+    paid_claims = balances.where(is_paid).select(F.col("claim_id").alias("replaced_by"))
+    chains = standing_claims(tables["batch_worklist"]).select("claim_id", F.col("final_claim_id").alias("replaced_by"))
+    replaced = join_skewed(chains, paid_claims, ["replaced_by"], spread_by="claim_id")
+
+    is_duplicate = is_paid & F.col("replaced_by").isNotNull()
     kinds = {
         "unreversed_amount": F.col("unreversed"),
         "duplicate_amount": F.when(is_duplicate, F.col("standing")).otherwise(0),
@@ -54,11 +47,7 @@ def overpaid_claims(tables: Tables) -> DataFrame:
     }
     overpaid = (
         balances.join(replaced, "claim_id", "left")
-        .select(
-            "claim_id",
-            F.when(is_duplicate, F.col("successor_id")).alias("replaced_by"),
-            *(amount.cast(CENTS).alias(kind) for kind, amount in kinds.items()),
-        )
+        .select("claim_id", "replaced_by", *(amount.cast(CENTS).alias(kind) for kind, amount in kinds.items()))
         .withColumn("overpaid_amount", sum(F.col(kind) for kind in kinds).cast(CENTS))
         .where(F.col("overpaid_amount") > 0)
     )
@@ -76,26 +65,43 @@ def send_letters(store: Store, run: Run, minimum: Decimal) -> DataFrame:
     if name not in store.finished:
         with store.step(name) as step:
             earlier = step.read_exclusively(REQUESTS, f"claim_id bigint, amount_due {CENTS}")
-            asked = earlier.groupBy("claim_id").agg(F.sum("amount_due").alias("asked"))
-            due = (
-                overpaid_claims(store)
-                .join(asked, "claim_id", "left")
-                .withColumn("amount_due", (F.col("overpaid_amount") - F.zeroifnull("asked")).cast(CENTS))
-                .where((F.col("amount_due") > 0) & (F.col("amount_due") >= minimum))
-                .drop("asked")
-                .select(
-                    F.format_string(f"OP-{today:%Y%m%d}-%d", "claim_id").alias("letter_id"),
-                    F.lit(today).alias("letter_date"),
-                    "*",
-                    F.lit(today + timedelta(days=DAYS_TO_REPAY)).alias("due_date"),
-                )
-            )
-            requests = step.append(REQUESTS, due)
+            requests = step.append(REQUESTS, _new_requests(overpaid_claims(store), earlier, today, minimum))
             _letters(requests.rows).write.json(step.export_path(f"overpayment_letters_{today:%Y%m%d}"))
             step.notes["letters"] = requests.count
     return store[REQUESTS].where(F.col("letter_date") == F.lit(today))
 
 
+def _claim_balances(lines: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Per claim: what is left on its voided lines, what stands on the others, and how much of that was not billed."""
+    paid, is_voided = F.col("net_payment"), F.col("is_negated").eqNullSafe(True)
+    excess = paid - F.when(F.col("billed_amount") < 0, 0).otherwise(F.col("billed_amount"))
+    return (
+        lines.join(line_payments(amounts), "claim_procedure_id")
+        .groupBy("claim_id")
+        .agg(
+            money_total(F.when(is_voided & (paid > 0), paid)).alias("unreversed"),
+            money_total(F.when(~is_voided, paid)).alias("standing"),
+            money_total(F.when(~is_voided & (excess > 0), excess)).alias("above_billed"),
+        )
+    )
+
+
+def _new_requests(overpaid: DataFrame, earlier: DataFrame, today: date, minimum: Decimal) -> DataFrame:
+    asked = earlier.groupBy("claim_id").agg(F.sum("amount_due").alias("asked"))
+    return (
+        overpaid.join(asked, "claim_id", "left")
+        .withColumn("amount_due", (F.col("overpaid_amount") - F.zeroifnull("asked")).cast(CENTS))
+        .where((F.col("amount_due") > 0) & (F.col("amount_due") >= minimum))
+        .select(
+            F.format_string(f"OP-{today:%Y%m%d}-%d", "claim_id").alias("letter_id"),
+            F.lit(today).alias("letter_date"),
+            *overpaid.columns,
+            "amount_due",
+            F.lit(today + timedelta(days=DAYS_TO_REPAY)).alias("due_date"),
+        )
+    )
+
+
 def _letters(requests: DataFrame) -> DataFrame:
     reasons = [
         F.when(F.col(kind) > 0, F.struct(F.col(kind).alias("amount"), F.lit(explanation).alias("explanation")))

@@ -130,14 +130,15 @@ def posting(line, paid, active=True):
 def overpaid_tables(spark, tmp_path):
     # Line n belongs to claim n, and is given as (negated, billed).
     lines = {1: (True, 100), 2: (False, 50), 3: (False, 90), 4: (None, 40)}
-    lines |= {5: (True, 9), 6: (False, 9), 7: (False, None)}
+    lines |= {5: (True, 9), 6: (False, 9), 7: (False, None), 8: (False, 9), 9: (False, 9)}
     payments = [(1, 80), (1, -70), (2, 60), (3, 65), (4, "45.5"), (5, 9), (5, -9), (6, 9), (7, 0), (7, 500, False)]
+    payments += [(8, 9), (9, 9)]
     return write_tables(
         tmp_path / "data",
         claim=[(claim, f"N{claim}") for claim in lines],
         claim_line=[(n, n, 1, negated, "X", billed and Decimal(billed)) for n, (negated, billed) in lines.items()],
         result_amount=[posting(*payment) for payment in payments],
-        batch_worklist=[(1, 1, 2, 3), (2, 1, 6, 7)],
+        batch_worklist=[(1, 1, 2, 77), (2, 1, 77, 3), (3, 1, 6, 7), (4, 1, 8, 9), (5, 1, 9, 8)],
     )
 
 
