@@ -6,7 +6,7 @@ most the pass that is under way.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.changes import union_all
@@ -97,7 +97,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(column: str):
+    def rank(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     lower_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))

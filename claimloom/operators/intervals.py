@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.clock import epoch_micros
+from claimloom.functions.text import look_up
 from claimloom.operators.joins import join_skewed
 from claimloom.operators.running import in_even_slices, running_total
 from claimloom.plans.lineage import materialize_measured
 
-# The finest grid has cells of 2**28 microseconds, some four minutes. Each further grid is 16 times coarser.
-_FINEST_GRID_BITS = 28
+# Each grid has cells 2**4 times as wide as the one before.
 _GRID_STEP_BITS = 4
 
 
@@ -21,13 +21,7 @@ def overlaps(intervals: DataFrame, key: str, owner: str) -> DataFrame:
     suits its length, and each start looks into its own cell on every grid in use. The work follows the
     number of overlaps, and an interval of years is filed in no more cells than one of an hour.
     """
-    spans = intervals.select(
-        key, owner, epoch_micros(F.col("start")).alias("start"), epoch_micros(F.col("stop")).alias("stop")
-    )
-    steps = F.floor((F.log2(F.col("stop") - F.col("start")) - _FINEST_GRID_BITS) / _GRID_STEP_BITS)
-    grid = (F.greatest(steps, F.lit(0)) * _GRID_STEP_BITS + _FINEST_GRID_BITS).cast("int")
-    # Ten grids cover all lengths that a timestamp allows, which bounds the set.
-    spans, in_use = materialize_measured(spans.withColumn("grid", grid), "intervals", grids=F.collect_set("grid"))
+    spans, grids = _graded(intervals.select(key, owner, "start", "stop"))
     filed = spans.select(
         key,
         "grid",
@@ -38,7 +32,7 @@ def overlaps(intervals: DataFrame, key: str, owner: str) -> DataFrame:
     )
     starts = (
         spans.withColumnRenamed(owner, "later_owner")
-        .withColumn("grid", F.explode(F.lit(list(in_use["grids"])).cast("array<int>")))
+        .withColumn("grid", F.explode(F.lit(grids).cast("array<int>")))
         .withColumn("cell", _cell(F.col("start")))
     )
 
@@ -70,5 +64,23 @@ def with_open_intervals(points: DataFrame, name: str, moment: str, intervals: Da
     return counted.where("_is_point").select(*points.columns, name)
 
 
+def _graded(intervals: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The intervals in microseconds, each with its `grid` of cells 2**grid wide, and the grids in use.
+
+    The finest grid suits the shortest quarter of the intervals. Lengths are counted in bits, so the set of
+    them has fewer than 64 members.
+    """
+    spans = intervals.withColumns({end: epoch_micros(F.col(end)) for end in ("start", "stop")})
+    spans, lengths = materialize_measured(
+        spans.withColumn("bits", F.ceil(F.log2(F.col("stop") - F.col("start")))),
+        "intervals",
+        short=F.percentile_approx("bits", 0.25, accuracy=100),
+        all=F.collect_set("bits"),
+    )
+    finest = lengths["short"]
+    grids = {bits: finest + max(bits - 1 - finest, 0) // _GRID_STEP_BITS * _GRID_STEP_BITS for bits in lengths["all"]}
+    return spans.withColumn("grid", look_up(F.col("bits"), grids).cast("int")), sorted(set(grids.values()))
+
+
 def _cell(micros: Column) -> Column:
     return F.call_function("shiftright", micros, F.col("grid"))

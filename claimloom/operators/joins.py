@@ -16,6 +16,7 @@ _SAMPLE_BYTES = 2**20
 _MIN_FRACTION = 0.001
 # Fewer sampled rows than this say nothing about a key.
 _MIN_SAMPLED_ROWS = 10
+# A lookup table is broadcast if the files that it is made from are no larger than this.
 _LOOKUP_BYTES = 4 * 2**20
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import look_up
@@ -63,7 +63,7 @@ def estimated_claim_counts(worklist: DataFrame) -> DataFrame:
     )
     calendar = Window.orderBy(F.unix_date("logged_day"))
 
-    def claims_since(first_day: int):
+    def claims_since(first_day: int) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(calendar.rangeBetween(first_day, 0)))
 
     return days.select(
