@@ -17,6 +17,12 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_DOCUMENT_OPTIONS = {
+    "maxRecordsPerFile": 1,
+    # On a mounted file system, Hadoop would otherwise put a hidden checksum file beside every document.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -43,7 +49,7 @@ def write_csv_lines(lines: DataFrame, header: str, path: str) -> None:
 def write_documents(documents: DataFrame, path: str, folders: Sequence[str], line_end: str = "\n") -> None:
     """Write each row's `text` as a file of its own, in a folder named after its `folders` columns."""
     named = documents.select(*(_folder_name(F.col(column).cast("string")).alias(column) for column in folders), "text")
-    named.write.partitionBy(*folders).option("maxRecordsPerFile", 1).text(path, lineSep=line_end)
+    named.write.partitionBy(*folders).options(**_DOCUMENT_OPTIONS).text(path, lineSep=line_end)
 
 
 def _folder_name(value: Column) -> Column:
