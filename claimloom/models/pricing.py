@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.clock import timestamp
-from claimloom.operators.joins import join_skewed
+from claimloom.operators.joins import join_lookup, join_skewed
 from claimloom.payments.totals import per_line
 from claimloom.plans.lineage import materialize, materialize_measured
 from claimloom.sources.tables import Tables
@@ -67,6 +67,6 @@ def _polish(training: DataFrame, overall: float) -> dict[str, DataFrame]:
 def _with_fit(rows: DataFrame, overall: float, effects: dict[str, DataFrame]) -> DataFrame:
     rows = rows.withColumn("fit", F.lit(overall))
     for factor, table in effects.items():
-        joined = join_skewed(rows, table, [factor], "left")
+        joined = join_lookup(rows, table, factor, "left")
         rows = joined.withColumn("fit", F.col("fit") + F.zeroifnull("effect")).drop("effect")
     return rows

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from claimloom.plans.lineage import materialize
 from claimloom.plans.run import Run
 from claimloom.reconciliation.assignments import tables_of_claims
 from claimloom.reconciliation.jobs import OVERRIDES
@@ -32,8 +33,8 @@ def repair_continuously(store: Store, claims: DataFrame, rules: Rules, run: Run,
     def repair(step: Step, batch: DataFrame) -> None:
         tables = tables_of_claims(store, batch, overrides.read())
         plan = Reconciliation.of(tables, rules).materialized()
-        repaired = plan.repaired(plan.overrides_of_suspects(tables[OVERRIDES]), run)
-        overrides.upsert(step, repaired.drop("inserted", "updated"))
+        at_stake = materialize(plan.overrides_of_suspects(tables[OVERRIDES]), "overrides")
+        overrides.upsert(step, plan.repaired(at_stake, run).drop("inserted", "updated"))
 
     run_stream(store, "override_repair", claims, repair, every=every)
     overrides.merge()
