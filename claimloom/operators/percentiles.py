@@ -25,30 +25,11 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, percents: Seq
         .agg(F.count("*").alias("_copies"))
         .withColumn("_band", band)
     )
-
-    group = Window.partitionBy(*keys)
-    bands = (
-        values.groupBy(*keys, "_band")
-        .agg(
-            F.sum(copies).alias("_rows"),
-            F.sum(number.cast("decimal(19,0)") * copies).alias("_sum"),
-            F.max(number).alias("_max"),
-        )
-        .withColumns(
-            {
-                "_below": F.sum("_rows").over(group.orderBy("_band")) - F.col("_rows"),
-                "count": F.sum("_rows").over(group),
-                "_sum": F.sum("_sum").over(group),
-                "_max": F.max("_max").over(group),
-            }
-        )
-    )
-    holds_rank = [(_rank(percent) - F.col("_below")).between(1, F.col("_rows")) for percent in percents]
-    wanted = bands.where(F.array_contains(F.array(*holds_rank), True))
+    bands = _bands_holding(values, keys, percents)
 
     # As a struct, keys that are null still match.
     cell = F.struct(*keys, "_band").alias("_cell")
-    candidates = values.select(cell, "_value", "_copies").join(wanted.select(cell, "*"), "_cell")
+    candidates = values.select(cell, "_value", "_copies").join(bands.select(cell, "*"), "_cell")
     last_rank = F.col("_below") + F.sum(copies).over(Window.partitionBy("_cell").orderBy("_value"))
     return (
         candidates.withColumn("_last_rank", last_rank)
@@ -61,5 +42,23 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, percents: Seq
     )
 
 
+def _bands_holding(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """The bands in which a wanted rank lies, with the rows `_below` them and their group's totals."""
+    group = Window.partitionBy(*keys)
+    histogram = values.groupBy(*keys, "_band").agg(
+        F.sum("_copies").alias("_rows"),
+        F.sum(F.col("_value").cast("decimal(19,0)") * F.col("_copies")).alias("_sum"),
+        F.max("_value").alias("_max"),
+    )
+    totals = {
+        "_below": F.sum("_rows").over(group.orderBy("_band")) - F.col("_rows"),
+        "count": F.sum("_rows").over(group),
+        "_sum": F.sum("_sum").over(group),
+        "_max": F.max("_max").over(group),
+    }
+    holds_rank = [(_rank(percent) - F.col("_below")).between(1, F.col("_rows")) for percent in percents]
+    return histogram.withColumns(totals).where(F.array_contains(F.array(*holds_rank), True))
+
+
 def _rank(percent: int) -> Column:
     return F.greatest(floor_div(F.col("count") * percent + 99, 100), F.lit(1))

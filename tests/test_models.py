@@ -117,3 +117,20 @@ def test_the_forecast_week_does_not_affect_its_forecast(spark, small_tables):
     flooded = hours.withColumn("actual", F.expr("if(hour_start >= TIMESTAMP_NTZ '2025-10-24', 999, actual)"))
     usual, after_flood = (rows_of(volume.with_forecast(rows, start).drop("actual")) for rows in (hours, flooded))
     assert usual == after_flood
+
+
+def test_a_young_journal_and_one_rush_day_do_not_bend_the_forecast(spark):
+    start = datetime(2025, 10, 24)
+
+    def usual(hour):
+        return 6 if hour.weekday() < 5 and hour.hour in (8, 9) else 0
+
+    def actual(hour):
+        if hour < start - timedelta(weeks=3):
+            return 0
+        return usual(hour) * (50 if hour.date() == date(2025, 10, 14) else 1)
+
+    calendar = [start + timedelta(hours=offset) for offset in range(-12 * 168, 168)]
+    hours = frame(spark, "hour_start timestamp_ntz, actual bigint", [(hour, actual(hour)) for hour in calendar])
+    forecast = rows_of(volume.with_forecast(hours, start), "hour_start", "forecast")
+    assert forecast == [(hour, usual(hour)) for hour in calendar[-168:]]
