@@ -45,7 +45,7 @@ def summarize(report: DataFrame, run: Run) -> DataFrame:
     return report.agg(timestamp(run.at).alias("run_time"), F.count("*").alias("records"))
 
 
-def run_daily_job(store: Store, rules: Rules, run: Run, route: Route) -> DataFrame:
+def run_daily_job(store: Store, rules: Rules, run: Run, route: Route, adjudicate: bool = False) -> DataFrame:
     """Do whichever of the day's steps are not done yet, and return the report.
 
     A failure to reconcile ends the job. A failure to dispatch only warns: the rows stay pending for the
@@ -54,7 +54,7 @@ def run_daily_job(store: Store, rules: Rules, run: Run, route: Route) -> DataFra
     reconcile(store, rules, run)
     dispatched = True
     try:
-        drain_worklist(store, WORKLIST, run, route)
+        drain_worklist(store, WORKLIST, run, route, adjudicate)
     except StepFailed as failure:
         dispatched = False
         log.warning("The pending rows were not dispatched. %s", failure)

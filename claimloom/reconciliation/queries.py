@@ -95,11 +95,15 @@ def daily_mismatch_job(
     user: str = SERVICE_USER,
     destination: str = "primary",
     namespace: str = NAMESPACE,
+    adjudicate: bool = False,
 ) -> DataFrame:
-    """Reconcile by line, send a clear command for each pending finding, and export and return today's report."""
+    """Reconcile by line, send a clear command for each pending finding, and export and return today's report.
+
+    With `adjudicate`, each cleared claim is also sent for adjudication.
+    """
     store = Store.open(spark, data_dir, output)
-    route = Route(user, destination, namespace=namespace)
-    return daily.run_daily_job(store, LineRules.as_of(run_time, cutoff, loose_text), Run(run_time, user), route)
+    rules, route = LineRules.as_of(run_time, cutoff, loose_text), Route(user, destination, namespace=namespace)
+    return daily.run_daily_job(store, rules, Run(run_time, user), route, adjudicate)
 
 
 def daily_report(

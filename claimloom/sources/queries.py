@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans.run import PERIOD_END, midnight
-from claimloom.sources.database import Connection, snapshot_table
+from claimloom.sources.database import ALL_ROWS, Connection, modified_since, snapshot_table
 from claimloom.sources.store import Store
 
 CLAIM_COLUMNS = (
@@ -29,14 +29,18 @@ def snapshot_database_table(
     table: str = "claim",
     columns: tuple[str, ...] = CLAIM_COLUMNS,
     modified_column: str = "modified_date",
+    target: str | None = None,
     output: str | None = None,
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
 ) -> DataFrame:
     """Copy `columns` of the rows of a JDBC table that changed since `cutoff` to Parquet, and return the copy.
 
-    The read is divided by the first column. By default the cutoff is the midnight a week before `run_time`.
+    The read is divided by the first column. By default the cutoff is the midnight a week before `run_time`,
+    and the copy is called `<table>_snapshot`. With an empty `modified_column`, all rows are copied.
     """
     connection = Connection(url, options or {}, max_readers)
     since = cutoff or midnight(run_time, days_before=7)
-    return snapshot_table(Store.open(spark, data_dir, output), connection, table, columns, since, modified_column)
+    condition = modified_since(modified_column, since) if modified_column else ALL_ROWS
+    store = Store.open(spark, data_dir, output)
+    return snapshot_table(store, connection, table, columns, target or f"{table}_snapshot", condition)

@@ -31,10 +31,14 @@ def drain_mismatch_worklist(
     user: str = SERVICE_USER,
     destination: str = "primary",
     namespace: str = NAMESPACE,
+    adjudicate: bool = False,
 ) -> DataFrame:
-    """Send a clear command for every pending mismatch, mark those rows done, and return the outbox."""
-    store = Store.open(spark, data_dir, output)
-    drain_worklist(store, "mismatch_worklist", Run(run_time), Route(user, destination, namespace=namespace))
+    """Send a clear command for every pending mismatch, mark those rows done, and return the outbox.
+
+    With `adjudicate`, each claim is also sent for adjudication instead of waiting for the next regular run.
+    """
+    store, route = Store.open(spark, data_dir, output), Route(user, destination, namespace=namespace)
+    drain_worklist(store, "mismatch_worklist", Run(run_time), route, adjudicate)
     return store[outbox.OUTBOX].select("claim_id", "action", "destination", "body")
 
 

@@ -201,6 +201,19 @@ def test_the_daily_job_survives_a_failed_dispatch_and_repeats_nothing(spark, sma
     assert rows_of(store[daily.SUMMARY]) == [(RUN.at, report.count(), False), (RUN.at, len(records), True)]
 
 
+def test_the_next_day_builds_on_the_last_and_may_adjudicate_too(spark, small_tables, tmp_path):
+    store, tomorrow = Store.open(spark, small_tables, str(tmp_path)), Run(RUN.at + timedelta(days=1))
+    queries.daily_mismatch_job(spark, small_tables, output=store.root)
+    options = {"output": store.root, "run_time": tomorrow.at, "cutoff": CUTOFF, "adjudicate": True}
+    report = queries.daily_mismatch_job(spark, small_tables, **options).collect()
+
+    second_run = f"SELECT tracked FROM ({sql.REPEATED_RUN_COUNTS}) WHERE run_no = 2"
+    ((still_wrong,),) = duckdb_over(small_tables).sql(second_run).fetchall()
+    assert sum(row.created_date == tomorrow.at for row in report) == still_wrong > 0
+    sent = store[OUTBOX].where(f"contains(dispatch, '{tomorrow.id}')").groupBy("action").count()
+    assert rows_of(sent) == [("adjudicate", still_wrong), ("clear", still_wrong)]
+
+
 def test_compacting_twice_drops_nothing_more(spark, rough_tables, tmp_path):
     first, second = (queries.compact_overrides(spark, rough_tables, output=str(tmp_path)) for _ in range(2))
     assert first.where("dropped_rows > 0").count() > 0 == second.where("dropped_rows > 0").count()
