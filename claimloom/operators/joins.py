@@ -54,8 +54,20 @@ def join_skewed(
     return joined.drop("_shard", "_shards", "_matched")
 
 
+def with_shard_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the number of shards into which each row's key must be dealt before grouping by it; 1 unless it is hot."""
+    hot = None if is_small(rows) else _hot_keys(rows, list(keys))
+    if hot is None:
+        return rows.withColumn(name, F.lit(1).cast("bigint"))
+    return _with_shards(rows, hot, list(keys)).withColumn(name, F.coalesce("_shards", F.lit(1))).drop("_shards")
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: Literal["inner", "left"], max_bytes: int = _LOOKUP_BYTES
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: Literal["inner", "left", "left_semi", "left_anti"],
+    max_bytes: int = _LOOKUP_BYTES,
 ) -> DataFrame:
     """Join a table of few keys, most of which are bound to be hot: by broadcast if its files are small enough."""
     if input_bytes(lookup) <= max_bytes:

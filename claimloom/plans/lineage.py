@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,6 +22,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def application_folder(spark: SparkSession, label: str) -> str:
+    """A scratch folder that stays until the application ends, even if it is made within a `scratch_scope`."""
+    return TemporaryFolder(spark, _shared_root(spark), f"claimloom-{label}").path
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that the block makes as soon as it ends, as a long-lived stream must."""
@@ -59,5 +65,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimloom-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

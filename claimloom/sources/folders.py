@@ -18,6 +18,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """`path` as a URI that names the same place on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def uri_path(uri: Column) -> Column:
     """The absolute path in a URI by which Spark names a file."""
     encoded = F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", "")
@@ -34,13 +40,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+def publish(spark: SparkSession, path: str, content: bytes) -> bool:
     """Create a small file that readers see whole or not at all. Returns False if the path is taken."""
     file_system, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.exists(location) and file_system.rename(draft, location):

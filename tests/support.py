@@ -33,10 +33,8 @@ def sample_dir(name: str) -> str:
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in a folder."""
     database = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            database.sql(f"CREATE VIEW {table} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
     return database
 
 
