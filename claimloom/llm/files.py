@@ -1,0 +1,44 @@
+"""Binary files that tasks write and read themselves, on any file system that Arrow can open by URI."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import SparkSession
+
+from claimloom.sources import folders
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """The URI of a folder for tasks to write to. A path that is taken is refused, so nothing is ever overwritten."""
+    if folders.exists(spark, path):
+        raise FileExistsError(f"{path} exists already.")
+    return folders.uri(spark, path)
+
+
+def part_name(extension: str) -> str:
+    """The name of the running task's file. Names sort in the order of the partitions."""
+    return f"part-{TaskContext.get().partitionId():08d}.{extension}"
+
+
+@contextmanager
+def publishing(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole or not at all.
+
+    A task that is lost leaves a draft that readers ignore, and its repetition publishes under the same name.
+    """
+    file_system, path = FileSystem.from_uri(folder)
+    file_system.create_dir(path)
+    draft = f"{path}/_{uuid.uuid4().hex}.draft"
+    with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+        yield stream
+    file_system.move(draft, f"{path}/{name}")
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    file_system, path = FileSystem.from_uri(uri)
+    return file_system.open_input_file(path)
