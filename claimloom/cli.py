@@ -36,7 +36,7 @@ PACKAGES = (
 
 # What the options that many jobs share are for. A job's own options are explained in its description.
 _SHARED_OPTIONS = {
-    "output": "the folder that keeps the changed tables and exports; without it, this is a trial run",
+    "output": "the folder with the changed tables and exports; without it, the input is read as given",
     "run_time": "the time to run as of, by default now; give the same again to restart a run",
     "cutoff": "the earliest modification time to look at, by default the job's usual lookback",
     "loose_text": "ignore case and trailing spaces in labels and network names",
@@ -85,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "run_time" in options:
         log.info("Running %s with --run-time %s", name, options["run_time"].isoformat())
     if options.get("output", "") is None:
-        log.warning("This is a trial run: without --output, nothing that it writes is kept.")
+        log.warning("Without --output, the changes of earlier jobs are not seen, and nothing written is kept.")
 
     result = jobs()[name](build_session(f"claimloom {name}"), data_dir, **options)
     if save:

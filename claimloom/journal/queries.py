@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.journal import audits, latency
 from claimloom.plans.lineage import materialize
-from claimloom.sources.store import Store
-from claimloom.sources.tables import TableFolder
+from claimloom.sources.store import Store, current_tables
 
 QUARANTINE = "malformed_command"
 LAST_UPGRADE = datetime(2025, 9, 15)
@@ -28,49 +27,51 @@ def parse_command_bodies(spark: SparkSession, data_dir: str, *, output: str | No
     return parsed.drop("malformed_body")
 
 
-def repeated_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_commands(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Find wasted work: commands queued while the one before for the same claim and action had not finished."""
-    return audits.repeats(_events(spark, data_dir))
+    return audits.repeats(_events(spark, data_dir, output))
 
 
-def acknowledged_without_command(spark: SparkSession, data_dir: str) -> DataFrame:
+def acknowledged_without_command(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Find actions that the batch worklist shows as done, though their command was never queued or finished."""
-    return audits.unbacked_acknowledgements(TableFolder(spark, data_dir)["batch_worklist"], _events(spark, data_dir))
+    tables = current_tables(spark, data_dir, output)
+    return audits.unbacked_acknowledgements(tables["batch_worklist"], tables["command_event"])
 
 
-def stage_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_order_violations(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Find claims whose batch did not wait for clearing to finish before it asked for adjudication."""
-    return audits.premature_adjudications(_events(spark, data_dir))
+    return audits.premature_adjudications(_events(spark, data_dir, output))
 
 
-def latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_by_hour(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Give the mean, median, 95th percentile and worst latency by hour of the day, for batch and single commands."""
-    return latency.by_hour_of_day(_events(spark, data_dir))
+    return latency.by_hour_of_day(_events(spark, data_dir, output))
 
 
-def latency_by_running_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_by_running_jobs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Show whether scheduled jobs slow commands down: latency by the number of runs active on the server."""
-    return latency.by_server_load(_events(spark, data_dir), TableFolder(spark, data_dir)["agent_job"])
+    tables = current_tables(spark, data_dir, output)
+    return latency.by_server_load(tables["command_event"], tables["agent_job"])
 
 
 def latency_before_after_upgrade(
-    spark: SparkSession, data_dir: str, *, upgraded_at: datetime = LAST_UPGRADE
+    spark: SparkSession, data_dir: str, *, output: str | None = None, upgraded_at: datetime = LAST_UPGRADE
 ) -> DataFrame:
     """Show whether an upgrade slowed commands down: the median latency on either side, per server and action."""
-    return latency.around_upgrade(_events(spark, data_dir), upgraded_at)
+    return latency.around_upgrade(_events(spark, data_dir, output), upgraded_at)
 
 
 def latency_incidents(
-    spark: SparkSession, data_dir: str, *, hang_seconds: int = 60, min_commands: int = 5
+    spark: SparkSession, data_dir: str, *, output: str | None = None, hang_seconds: int = 60, min_commands: int = 5
 ) -> DataFrame:
     """Log the outages that users felt: stretches of hours in which half or more of their commands hung."""
-    return latency.incidents(_events(spark, data_dir), hang_seconds, min_commands)
+    return latency.incidents(_events(spark, data_dir, output), hang_seconds, min_commands)
 
 
-def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_latency_percentiles(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Estimate the 50th, 90th and 99th latency percentile of each action, day by day and overall."""
-    return latency.estimated_percentiles(_events(spark, data_dir))
+    return latency.estimated_percentiles(_events(spark, data_dir, output))
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir)["command_event"]
+def _events(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    return current_tables(spark, data_dir, output)["command_event"]

@@ -11,27 +11,37 @@ from pyspark.sql import functions as F
 
 from claimloom.models import pricing, risk, volume
 from claimloom.plans.run import PERIOD_END, midnight
-from claimloom.sources.tables import TableFolder
+from claimloom.sources.store import current_tables
 
 # A claim received in the last so many days may still be decided in time, so its outcome is left open.
 DAYS_TO_KNOW_OUTCOME = 15
 
 
 def predict_network_mismatch(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, train_before: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = PERIOD_END,
+    train_before: date | None = None,
 ) -> DataFrame:
     """Score result keys by their risk of a wrong network, from the label, the claim type and the procedure."""
-    tables = TableFolder(spark, data_dir)
+    tables = current_tables(spark, data_dir, output)
     training, later = (risk.priced_keys(tables, claims) for claims in _split(tables["claim"], run_time, train_before))
     scored = risk.with_risk(training, later, "is_wrong", risk.MISMATCH_FEATURES)
     return scored.select("result_key_id", "is_wrong", "risk")
 
 
 def predict_late_adjudication(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, train_before: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = PERIOD_END,
+    train_before: date | None = None,
 ) -> DataFrame:
     """Score claims by their risk of missing the turnaround target, from what is known when they arrive."""
-    tables, today = TableFolder(spark, data_dir), run_time.date()
+    tables, today = current_tables(spark, data_dir, output), run_time.date()
     claims = risk.claims_at_receipt(tables["claim"], tables["claim_line"], today)
     scored = risk.with_risk(*_split(claims, run_time, train_before), "is_late", risk.LATENESS_FEATURES)
     is_known = F.col("received_date") <= F.lit(today - timedelta(days=DAYS_TO_KNOW_OUTCOME))
@@ -39,11 +49,16 @@ def predict_late_adjudication(
 
 
 def estimate_contract_amount(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, train_before: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = PERIOD_END,
+    train_before: date | None = None,
 ) -> DataFrame:
     """Estimate what each posting should have allowed. A `ratio` far from 1 marks a posting to look into."""
     boundary = datetime.combine(_boundary(run_time, train_before), time.min)
-    return pricing.estimated_postings(TableFolder(spark, data_dir), boundary).select(
+    return pricing.estimated_postings(current_tables(spark, data_dir, output), boundary).select(
         "adjudication_result_amount_id",
         "contract_amount",
         "estimate",
@@ -55,6 +70,7 @@ def forecast_command_volume(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     run_time: datetime = PERIOD_END,
     first_day: date | None = None,
     days: int = 7,
@@ -62,7 +78,7 @@ def forecast_command_volume(
 ) -> DataFrame:
     """Forecast the single commands of each hour from `first_day` on, by default over the last seven whole days."""
     start = datetime.combine(first_day, time.min) if first_day else midnight(run_time, days_before=days)
-    events = TableFolder(spark, data_dir)["command_event"]
+    events = current_tables(spark, data_dir, output)["command_event"]
     hours = volume.hourly_counts(events, start - timedelta(weeks=history_weeks), start + timedelta(days=days))
     return volume.with_forecast(hours, start)
 

@@ -12,8 +12,7 @@ from claimloom.payments import extracts, overpayments, remittance, totals
 from claimloom.plans.lineage import materialize
 from claimloom.plans.run import PERIOD_END, Run
 from claimloom.sources.exports import write_csv_lines
-from claimloom.sources.store import Store
-from claimloom.sources.tables import TableFolder
+from claimloom.sources.store import Store, current_tables
 from claimloom.sources.uploads import open_uploads
 from claimloom.uploads.lists import requested_numbers
 from claimloom.worklists.replacements import families
@@ -21,27 +20,27 @@ from claimloom.worklists.replacements import families
 AMOUNT_EXPORT = "result_amount_export"
 
 
-def claim_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_payment_totals(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Give every claim the totals of its benefit statement: billed, allowed, owed by the member, and paid."""
-    tables = TableFolder(spark, data_dir)
+    tables = current_tables(spark, data_dir, output)
     return totals.statement_totals(tables["claim"], tables["claim_line"], tables["result_amount"])
 
 
-def payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_rollup(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Total the active postings by month, repricing label and capitation, with subtotals and a grand total."""
-    tables = TableFolder(spark, data_dir)
+    tables = current_tables(spark, data_dir, output)
     return totals.monthly_rollup(tables["claim"], tables["claim_line"], tables["result_amount"])
 
 
-def unbalanced_negated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def unbalanced_negated_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """List the voided lines on which the reversals took back more or less than had been paid."""
-    tables = TableFolder(spark, data_dir)
+    tables = current_tables(spark, data_dir, output)
     return totals.unbalanced_reversals(tables["claim_line"], tables["result_amount"])
 
 
-def claim_family_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_family_payments(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Total the payments of claims that replace one another. Over one paid claim in a family is a warning."""
-    tables = TableFolder(spark, data_dir)
+    tables = current_tables(spark, data_dir, output)
     return totals.family_totals(families(tables["batch_worklist"]), tables["claim_line"], tables["result_amount"])
 
 
@@ -74,11 +73,11 @@ def export_formatted_amounts(
     excluded: tuple[str, ...] = ("created_date", "modified_date"),
 ) -> DataFrame:
     """Export whatever columns the amount table has, bar the `excluded`, as formatted CSV, and return the lines."""
-    amounts = TableFolder(spark, data_dir).as_stored("result_amount")
+    store = Store.open(spark, data_dir, output, as_stored=True)
+    amounts = store["result_amount"]
     fields = amounts.drop(*excluded).schema
-    store = Store.open(spark, data_dir, output)
+    lines = amounts.select(extracts.POSTING_ID, csv_line(fields).alias("csv_line"))
     with store.step(store.fresh_name("export-amounts")) as step:
-        lines = materialize(amounts.select(extracts.POSTING_ID, csv_line(fields).alias("csv_line")), "amount-lines")
         write_csv_lines(lines, csv_header(fields), step.export_path(AMOUNT_EXPORT))
     return lines
 

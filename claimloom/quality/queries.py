@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.changes import union_all
 from claimloom.operators.constraints import key_violations, orphans
 from claimloom.quality import profiles
-from claimloom.sources.tables import TableFolder
+from claimloom.sources.store import current_tables
 
 # The columns that should identify a row of each table.
 UNIQUE_KEYS = {
@@ -32,18 +32,18 @@ FOREIGN_KEYS = {
 }
 
 
-def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_keys(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Report the repeated and the missing values of the keys that should identify rows of the claim tables."""
-    tables = TableFolder(spark, data_dir)
+    tables = current_tables(spark, data_dir, output)
     return union_all(
         key_violations(tables[table], key).select(F.lit(table).alias("table_name"), "*")
         for table, key in UNIQUE_KEYS.items()
     )
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Report the ids in the claim tables and worklists whose claim, line, result key or network does not exist."""
-    tables = TableFolder(spark, data_dir)
+    tables = current_tables(spark, data_dir, output)
 
     def read(qualified_column: str) -> DataFrame:
         table, column = qualified_column.split(".")
@@ -54,16 +54,22 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def count_column_nulls(spark: SparkSession, data_dir: str, *, table: str = "result_amount") -> DataFrame:
+def count_column_nulls(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, table: str = "result_amount"
+) -> DataFrame:
     """Show how well each column of a table is filled, whatever columns its files have."""
-    return profiles.null_counts(TableFolder(spark, data_dir).as_stored(table))
+    return profiles.null_counts(current_tables(spark, data_dir, output, as_stored=True)[table])
 
 
-def approx_amount_profile(spark: SparkSession, data_dir: str, *, table: str = "result_amount") -> DataFrame:
+def approx_amount_profile(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, table: str = "result_amount"
+) -> DataFrame:
     """Sketch every decimal column of a table: how many values, in what range, how varied, and their median."""
-    return profiles.decimal_profile(TableFolder(spark, data_dir).as_stored(table))
+    return profiles.decimal_profile(current_tables(spark, data_dir, output, as_stored=True)[table])
 
 
-def verify_load(spark: SparkSession, data_dir: str, *, table: str = "result_amount", rows: int = 10) -> DataFrame:
+def verify_load(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, table: str = "result_amount", rows: int = 10
+) -> DataFrame:
     """Check a table by eye after a load: its newest `rows` by generated id, and its total row count."""
-    return profiles.load_preview(TableFolder(spark, data_dir)[table], rows)
+    return profiles.load_preview(current_tables(spark, data_dir, output)[table], rows)

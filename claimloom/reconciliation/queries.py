@@ -17,8 +17,7 @@ from claimloom.reconciliation.compaction import latest_overrides
 from claimloom.reconciliation.jobs import OVERRIDES, WORKLIST, reconcile
 from claimloom.reconciliation.plan import CLAIM_FINDING, LINE_FINDING, Reconciliation
 from claimloom.reconciliation.rules import RULE_SETS, ClaimRules, LineRules, RuleSet
-from claimloom.sources.store import Store
-from claimloom.sources.tables import TableFolder
+from claimloom.sources.store import Store, current_tables
 from claimloom.worklists.routes import NAMESPACE, Route
 
 
@@ -26,6 +25,7 @@ def detect_line_mismatches(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
     loose_text: bool = False,
@@ -34,13 +34,14 @@ def detect_line_mismatches(
 
     Only live lines of open, recently modified claims without an excluded result code are checked.
     """
-    return _plan(spark, data_dir, "line", run_time, cutoff, loose_text).findings().select(*LINE_FINDING)
+    return _plan(spark, data_dir, output, "line", run_time, cutoff, loose_text).findings().select(*LINE_FINDING)
 
 
 def detect_claim_mismatches(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
     loose_text: bool = False,
@@ -49,7 +50,7 @@ def detect_claim_mismatches(
 
     These also report claims whose label is not mapped and lines that have no result yet.
     """
-    return _plan(spark, data_dir, "claim", run_time, cutoff, loose_text).findings().select(*CLAIM_FINDING)
+    return _plan(spark, data_dir, output, "claim", run_time, cutoff, loose_text).findings().select(*CLAIM_FINDING)
 
 
 def reconcile_by_line(
@@ -117,21 +118,28 @@ def daily_report(
     return daily.newest_first(report)
 
 
-def run_summary(spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END) -> DataFrame:
+def run_summary(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, run_time: datetime = PERIOD_END
+) -> DataFrame:
     """Give the figures for the daily notification: the run time and how many mismatches were logged today."""
     run = Run(run_time)
-    return daily.summarize(daily.todays_rows(TableFolder(spark, data_dir)[WORKLIST], run), run)
+    return daily.summarize(daily.todays_rows(current_tables(spark, data_dir, output)[WORKLIST], run), run)
 
 
 def network_assignments(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, cutoff: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
 ) -> DataFrame:
     """Lay out the base, override and expected network of every live line of the past week's open claims.
 
     It is what an examiner needs to see why a line was flagged or not. Nothing that is missing drops a line.
     """
     rules = ClaimRules(cutoff or LineRules.usual_cutoff(run_time))
-    rows = assignments(TableFolder(spark, data_dir), rules)
+    rows = assignments(current_tables(spark, data_dir, output), rules)
     return rows.select("claim_procedure_id", *LINE_FINDING, rules.is_mispriced().alias("is_mispriced"))
 
 
@@ -139,6 +147,7 @@ def track_mismatches(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     rules: RuleSet = "line",
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
@@ -146,13 +155,14 @@ def track_mismatches(
     user: str = SERVICE_USER,
 ) -> DataFrame:
     """Preview the rows that a reconciliation would add to the mismatch worklist."""
-    return _plan(spark, data_dir, rules, run_time, cutoff, loose_text).worklist_rows(Run(run_time, user))
+    return _plan(spark, data_dir, output, rules, run_time, cutoff, loose_text).worklist_rows(Run(run_time, user))
 
 
 def insert_missing_overrides(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     rules: RuleSet = "line",
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
@@ -160,33 +170,36 @@ def insert_missing_overrides(
     user: str = SERVICE_USER,
 ) -> DataFrame:
     """Preview the override rows that a reconciliation would add, as they would stand at its end."""
-    return _plan(spark, data_dir, rules, run_time, cutoff, loose_text).inserts(Run(run_time, user)).drop("updated")
+    plan = _plan(spark, data_dir, output, rules, run_time, cutoff, loose_text)
+    return plan.inserts(Run(run_time, user)).drop("updated")
 
 
 def update_wrong_overrides(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     rules: RuleSet = "line",
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
     loose_text: bool = False,
 ) -> DataFrame:
     """Preview which existing overrides a reconciliation would correct, and to which network."""
-    return _plan(spark, data_dir, rules, run_time, cutoff, loose_text).updates()
+    return _plan(spark, data_dir, output, rules, run_time, cutoff, loose_text).updates()
 
 
 def count_affected(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     rules: RuleSet = "line",
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
     loose_text: bool = False,
 ) -> DataFrame:
     """Size a reconciliation before running it: the rows that it would track, insert and update."""
-    return _plan(spark, data_dir, rules, run_time, cutoff, loose_text).materialized().counts()
+    return _plan(spark, data_dir, output, rules, run_time, cutoff, loose_text).materialized().counts()
 
 
 def compact_overrides(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -203,67 +216,101 @@ def reconcile_repeated_runs(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     runs: int = 3,
     run_time: datetime = PERIOD_END,
     cutoff: datetime | None = None,
 ) -> DataFrame:
     """Count what successive reconciliations would do. Counts that never reach 0 point at a faulty label map."""
-    return audits.repeated_run_counts(TableFolder(spark, data_dir), LineRules.as_of(run_time, cutoff), runs)
+    return audits.repeated_run_counts(current_tables(spark, data_dir, output), LineRules.as_of(run_time, cutoff), runs)
 
 
 def detect_mismatches_loose_text(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, cutoff: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
 ) -> DataFrame:
     """Show how the findings depend on collation: with exact text, and ignoring case and trailing spaces."""
-    return audits.findings_under_loose_text(TableFolder(spark, data_dir), LineRules.as_of(run_time, cutoff))
+    return audits.findings_under_loose_text(current_tables(spark, data_dir, output), LineRules.as_of(run_time, cutoff))
 
 
-def mismatch_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def mismatch_rate_by_day(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Follow, per label and day of receipt, how often the first pricing picked the wrong network."""
-    return audits.daily_mismatch_rates(TableFolder(spark, data_dir))
+    return audits.daily_mismatch_rates(current_tables(spark, data_dir, output))
 
 
 def mismatch_payment_exposure(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, cutoff: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
 ) -> DataFrame:
     """Total what was allowed and paid on mispriced lines, by the network due and the network used."""
-    return audits.payment_exposure(TableFolder(spark, data_dir), LineRules.as_of(run_time, cutoff))
+    return audits.payment_exposure(current_tables(spark, data_dir, output), LineRules.as_of(run_time, cutoff))
 
 
 def compare_rule_versions(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, cutoff: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
 ) -> DataFrame:
     """Tell for each claim whether the claim rules, the line rules or both find it, over the same period."""
     line_rules = LineRules.as_of(run_time, cutoff)
-    return audits.findings_by_rule_set(TableFolder(spark, data_dir), ClaimRules(line_rules.cutoff), line_rules)
+    tables = current_tables(spark, data_dir, output)
+    return audits.findings_by_rule_set(tables, ClaimRules(line_rules.cutoff), line_rules)
 
 
 def tracking_repair_gaps(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, cutoff: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
 ) -> DataFrame:
     """List the result keys on which logging and repair disagree, so that one happens without the other."""
-    return audits.tracking_and_repair_gaps(TableFolder(spark, data_dir), LineRules.as_of(run_time, cutoff))
+    return audits.tracking_and_repair_gaps(current_tables(spark, data_dir, output), LineRules.as_of(run_time, cutoff))
 
 
 def line_exclusion_funnel(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, cutoff: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = PERIOD_END,
+    cutoff: datetime | None = None,
 ) -> DataFrame:
     """Explain why lines are not checked: count them by the first condition of detection that they fail."""
-    return audits.exclusion_funnel(TableFolder(spark, data_dir), LineRules.as_of(run_time, cutoff))
+    return audits.exclusion_funnel(current_tables(spark, data_dir, output), LineRules.as_of(run_time, cutoff))
 
 
-def audit_network_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_network_map(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Grade each repricing label as unmapped, ambiguous, misnamed, repeated, unused or in order."""
-    tables = TableFolder(spark, data_dir)
+    tables = current_tables(spark, data_dir, output)
     return audits.label_findings(tables["claim"], tables["provider_network"])
 
 
-def audit_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_overrides(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Show who writes faulty overrides: to unknown networks, with the wrong level, or without any effect."""
-    return audits.override_faults(TableFolder(spark, data_dir), LineRules())
+    return audits.override_faults(current_tables(spark, data_dir, output), LineRules())
 
 
 def _plan(
-    spark: SparkSession, data_dir: str, rules: RuleSet, run_time: datetime, cutoff: datetime | None, loose_text: bool
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    rules: RuleSet,
+    run_time: datetime,
+    cutoff: datetime | None,
+    loose_text: bool,
 ) -> Reconciliation:
-    return Reconciliation.of(TableFolder(spark, data_dir), RULE_SETS[rules].as_of(run_time, cutoff, loose_text))
+    tables = current_tables(spark, data_dir, output)
+    return Reconciliation.of(tables, RULE_SETS[rules].as_of(run_time, cutoff, loose_text))

@@ -11,8 +11,7 @@ from claimloom.scheduled_jobs import runs
 from claimloom.scheduled_jobs.catalog import catalog, plain_list, step_list
 from claimloom.scheduled_jobs.starts import planned_starts
 from claimloom.sources.exports import read_csv, write_csv
-from claimloom.sources.store import Store
-from claimloom.sources.tables import TableFolder
+from claimloom.sources.store import Store, current_tables
 
 TARGET_DATABASES = ("claims", "intake", "tools")
 
@@ -37,12 +36,13 @@ def job_catalog(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     databases: tuple[str, ...] = TARGET_DATABASES,
     show_all: bool = False,
     format_dates: bool = True,
 ) -> DataFrame:
     """List the jobs that may touch `databases`, with their schedules in words, most recently changed first."""
-    rows = catalog(_jobs(spark, data_dir), None if show_all else databases, detailed=False, format_dates=format_dates)
+    rows = catalog(_jobs(spark, data_dir, output), None if show_all else databases, detailed=False, format_dates=format_dates)
     return sort_rows(rows, F.desc("date_modified"), "job_name")
 
 
@@ -50,12 +50,13 @@ def job_catalog_detailed(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     databases: tuple[str, ...] = TARGET_DATABASES,
     show_all: bool = True,
     format_dates: bool = False,
 ) -> DataFrame:
     """List the jobs by name with all their settings, including owner, notifications and schedule intervals."""
-    rows = catalog(_jobs(spark, data_dir), None if show_all else databases, detailed=True, format_dates=format_dates)
+    rows = catalog(_jobs(spark, data_dir, output), None if show_all else databases, detailed=True, format_dates=format_dates)
     return sort_rows(rows, "job_name")
 
 
@@ -63,37 +64,43 @@ def job_step_report(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     databases: tuple[str, ...] = TARGET_DATABASES,
     show_all: bool = False,
     format_dates: bool = True,
 ) -> DataFrame:
     """List the steps that may touch `databases`, job by job, with their commands and when they last ran."""
-    rows = step_list(_jobs(spark, data_dir), None if show_all else databases, format_dates)
+    rows = step_list(_jobs(spark, data_dir, output), None if show_all else databases, format_dates)
     return sort_rows(rows, "job_name", "step_id")
 
 
-def count_running_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_running_jobs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Say of each job whether it is running, and how many of its runs have not stopped."""
-    return runs.running_counts(_jobs(spark, data_dir))
+    return runs.running_counts(_jobs(spark, data_dir, output))
 
 
-def job_runs_in_business_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_runs_in_business_hours(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Show which jobs compete with users: their running time between 07:00 and 17:00 on weekdays."""
-    return runs.business_hour_load(_jobs(spark, data_dir))
+    return runs.business_hour_load(_jobs(spark, data_dir, output))
 
 
-def overlapping_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_job_runs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Show which jobs compete with each other, by running at the same time on the same server."""
-    return runs.colliding_jobs(_jobs(spark, data_dir))
+    return runs.colliding_jobs(_jobs(spark, data_dir, output))
 
 
 def schedule_calendar(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END, month: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = PERIOD_END,
+    month: date | None = None,
 ) -> DataFrame:
     """Count the job starts planned per server and hour in `month`, by default the one after the run time."""
     next_month = run_time.date().replace(day=1) + timedelta(days=31)
-    return planned_starts(_jobs(spark, data_dir), month or next_month)
+    return planned_starts(_jobs(spark, data_dir, output), month or next_month)
 
 
-def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir)["agent_job"]
+def _jobs(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    return current_tables(spark, data_dir, output)["agent_job"]

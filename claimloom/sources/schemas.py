@@ -83,4 +83,11 @@ SCHEMAS = {
     "upload_file": """
         file_path string, layout string, field_delimiter string, has_header boolean,
         uploaded_at timestamp_ntz, content string""",
+    "claim_payee": "claim_id bigint, provider_id bigint, partner_id bigint",
+    "provider": """
+        provider_id bigint, provider_name string, provider_number string, tax_id string, street string,
+        city string, state string, postal_code string""",
+    "payment_partner": """
+        partner_id bigint, partner_name string, interchange_id string, street string, city string, state string,
+        postal_code string""",
 }

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,8 @@ from claimloom.sources.schemas import SCHEMAS
 
 # Stands for the whole of a table that is not read from files.
 NO_FILES = "no files"
+# A file stream would otherwise pass over a late file that is dated more than a week before the newest one.
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 class Tables(Protocol):
@@ -26,32 +28,31 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder that holds each table as `<table>.parquet`, either one file or a folder of files."""
+    """A folder that holds each table as `<table>.parquet`, either one file or a folder of files.
+
+    With `as_stored`, tables have whatever columns their files have today, instead of the declared ones.
+    """
 
     spark: SparkSession
     root: str
+    as_stored: bool = False
 
     def __getitem__(self, table: str) -> DataFrame:
         """Read a table. A declared schema spares the job that would infer one from the files."""
-        if table not in SCHEMAS:
-            return self.as_stored(table)
+        if self.as_stored or table not in SCHEMAS:
+            return self.spark.read.parquet(self._path(table))
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
     def __contains__(self, table: str) -> bool:
         return folders.exists(self.spark, self._path(table))
 
-    def as_stored(self, table: str) -> DataFrame:
-        """Read a table with whatever columns its files have today."""
-        return self.spark.read.parquet(self._path(table))
-
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive, under its declared schema."""
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source refuses the path of a single file, but takes a pattern that matches one. It would
-        # also pass over a late file that is dated more than a week before the newest one.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.root}/{{{table}.parquet}}")
+        # The file source refuses the path of a single file, but takes a pattern that matches one.
+        return reader.options(**ANY_AGE).parquet(f"{self.root}/{{{table}.parquet}}")
 
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
@@ -66,7 +67,12 @@ def only_files(rows: DataFrame, files: Sequence[str]) -> DataFrame:
     """The rows that come from some of the `files_of` a table. The other files are not opened."""
     if set(files) == set(files_of(rows)):
         return rows
-    return rows.where(folders.uri_path(F.col("_metadata.file_path")).isin(*files))
+    return rows.where(file_of_row().isin(*files))
+
+
+def file_of_row() -> Column:
+    """Which of the `files_of` a table a row was read from."""
+    return folders.uri_path(F.col("_metadata.file_path"))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -5,15 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans.run import PERIOD_END
-from claimloom.sources.tables import TableFolder
+from claimloom.sources.store import current_tables
 from claimloom.turnaround import measures
 
 
-def turnaround_service_level(spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END) -> DataFrame:
+def turnaround_service_level(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, run_time: datetime = PERIOD_END
+) -> DataFrame:
     """Hold each week's claims of each label against the target of 90% decided in ten business days."""
-    return measures.weekly_service_level(TableFolder(spark, data_dir)["claim"], run_time.date())
+    return measures.weekly_service_level(current_tables(spark, data_dir, output)["claim"], run_time.date())
 
 
-def open_claim_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_claim_inventory(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Track the backlog of claims: what came in, what was decided and what was left at the end of each day."""
-    return measures.daily_inventory(TableFolder(spark, data_dir)["claim"])
+    return measures.daily_inventory(current_tables(spark, data_dir, output)["claim"])

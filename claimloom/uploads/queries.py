@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.plans.lineage import materialize
 from claimloom.plans.run import PERIOD_END, SERVICE_USER, Run
-from claimloom.sources.store import Store
-from claimloom.sources.tables import TableFolder
+from claimloom.sources.store import Store, current_tables
 from claimloom.sources.uploads import open_uploads
 from claimloom.uploads import lists
 from claimloom.uploads.layouts import AMOUNTS, CONTACTS, Layout, check_lines, is_good
@@ -122,6 +121,7 @@ def amount_upload_violations(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     folder: str | None = None,
     has_header: bool = True,
     delimiter: str = ",",
@@ -129,12 +129,12 @@ def amount_upload_violations(
 ) -> DataFrame:
     """Tell the senders of amount files what to fix: one row for each line and each rule that it breaks."""
     uploads = open_uploads(spark, data_dir, "amount", folder, has_header, delimiter, encoding)
-    checked = check_lines(uploads, AMOUNTS, TableFolder(spark, data_dir))
+    checked = check_lines(uploads, AMOUNTS, current_tables(spark, data_dir, output))
     return checked.select("file_path", "line_no", F.inline("violations"))
 
 
 def profile_line_endings(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, encoding: str = "utf-8"
+    spark: SparkSession, data_dir: str, *, output: str | None = None, folder: str | None = None, encoding: str = "utf-8"
 ) -> DataFrame:
     """Show why a file will not load: its length, its line breaks by kind, and how it begins."""
     return lists.line_ending_profile(open_uploads(spark, data_dir, None, folder, encoding=encoding))
@@ -144,6 +144,7 @@ def fuzzy_member_match(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     folder: str | None = None,
     has_header: bool = True,
     delimiter: str = ",",
@@ -151,5 +152,6 @@ def fuzzy_member_match(
 ) -> DataFrame:
     """Give every uploaded contact a member id that it shares with the other spellings of the same person."""
     uploads = open_uploads(spark, data_dir, "contact", folder, has_header, delimiter, encoding)
-    checked = materialize(check_lines(uploads, CONTACTS, TableFolder(spark, data_dir)).drop("line"), "checked-lines")
+    tables = current_tables(spark, data_dir, output)
+    checked = materialize(check_lines(uploads, CONTACTS, tables).drop("line"), "checked-lines")
     return match_members(checked.where(is_good()).select("file_path", "line_no", "values.*"))

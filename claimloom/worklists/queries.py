@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.plans.run import PERIOD_END, SERVICE_USER, Run
 from claimloom.reconciliation.jobs import OVERRIDES
-from claimloom.sources.store import Store
-from claimloom.sources.tables import TableFolder
+from claimloom.sources.store import Store, current_tables
 from claimloom.sources.uploads import open_uploads
 from claimloom.uploads.lists import requested_numbers
 from claimloom.worklists import outbox, reports
@@ -63,6 +62,7 @@ def select_batch(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     action: Literal["negate", "clear", "adjudicate"] = "adjudicate",
     batch_id: int | None = None,
     original_ids: bool = False,
@@ -70,7 +70,8 @@ def select_batch(
 ) -> DataFrame:
     """Preview the worklist rows that one stage would take from one batch, or from all, and the ids it would send."""
     options = BatchOptions((action,), batch_id, original_ids, limit)
-    return select_rows(TableFolder(spark, data_dir)[WORKLIST], STAGES[action], options).orderBy("batch_id", "work_id")
+    tables = current_tables(spark, data_dir, output)
+    return select_rows(tables[WORKLIST], STAGES[action], options).orderBy("batch_id", "work_id")
 
 
 def process_claim_batches(
@@ -161,39 +162,48 @@ def enqueue_uploaded_claims(
 
 
 def build_command_bodies(
-    spark: SparkSession, data_dir: str, *, user: str = "audit & appeals", namespace: str = NAMESPACE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    user: str = "audit & appeals",
+    namespace: str = NAMESPACE,
 ) -> DataFrame:
     """Show the XML that every pending action would send for its original claim, without sending anything."""
-    actions = row_actions(TableFolder(spark, data_dir)[WORKLIST], original_ids=True)
+    actions = row_actions(current_tables(spark, data_dir, output)[WORKLIST], original_ids=True)
     pending = actions.where(F.col("is_pending") & F.col("claim_id").isNotNull())
     body = outbox.body_for(Route(user, namespace=namespace))
     return pending.select("work_id", "action", "claim_id", body.alias("body"))
 
 
-def batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_progress(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Report how far each batch has got with each action, and which of its pending rows are stuck."""
-    return reports.progress_by_batch(TableFolder(spark, data_dir)[WORKLIST])
+    return reports.progress_by_batch(current_tables(spark, data_dir, output)[WORKLIST])
 
 
-def resolve_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_replacement_chains(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Trace every replaced claim, through any number of replacements, to the one that is in force."""
-    return standing_claims(TableFolder(spark, data_dir)[WORKLIST])
+    return standing_claims(current_tables(spark, data_dir, output)[WORKLIST])
 
 
-def recurring_mismatch_streaks(spark: SparkSession, data_dir: str, *, min_days: int = 2) -> DataFrame:
+def recurring_mismatch_streaks(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, min_days: int = 2
+) -> DataFrame:
     """List the stretches in which a claim was logged every day, a sign that its repair has no effect."""
-    return reports.streaks(TableFolder(spark, data_dir)["mismatch_worklist"], min_days)
+    return reports.streaks(current_tables(spark, data_dir, output)["mismatch_worklist"], min_days)
 
 
-def pending_worklist_aging(spark: SparkSession, data_dir: str, *, run_time: datetime = PERIOD_END) -> DataFrame:
+def pending_worklist_aging(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, run_time: datetime = PERIOD_END
+) -> DataFrame:
     """Show how long each claim's mismatches have been pending, and whether the claim is still open."""
-    tables = TableFolder(spark, data_dir)
+    tables = current_tables(spark, data_dir, output)
     return reports.pending_by_claim(tables["mismatch_worklist"], tables["claim"], run_time.date())
 
 
-def approx_tracked_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_tracked_claims(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Estimate the number of different claims with mismatches by day, by trailing week and in total."""
-    return reports.estimated_claim_counts(TableFolder(spark, data_dir)["mismatch_worklist"])
+    return reports.estimated_claim_counts(current_tables(spark, data_dir, output)["mismatch_worklist"])
 
 
 def _reprocess(
