@@ -144,8 +144,8 @@ class PassageIndex:
         folded[bounds[1:, None] - np.arange(1, gap + 1)] = 0
         codes, is_kept = _normalize(folded)
 
-        bands = [self._dense_bands(codes, start, start + _SEARCH_CHARS) for start in range(0, len(codes), _SEARCH_CHARS)]
-        bands = np.concatenate(bands, axis=1)
+        stretches = range(0, len(codes), _SEARCH_CHARS)
+        bands = np.hstack([self._dense_bands(codes, start, start + _SEARCH_CHARS) for start in stretches])
         parts = np.array_split(bands, 1 + bands.shape[1] // _BANDS_PER_ALIGNMENT, axis=1)
         passage, start, end, edits = np.concatenate([self._align(codes, *part) for part in parts], axis=1)
 
@@ -169,7 +169,7 @@ class PassageIndex:
         return grams.view(np.int64)
 
     def _dense_bands(self, codes: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """The passages and first diagonals of the bands that meet the bound, for occurrences that begin in a stretch."""
+        """The passage and first diagonal to align for each band that meets the bound within a stretch of text."""
         slots = self._slots(codes[start : stop + self._reach])
         places = np.flatnonzero(self._is_used.take(slots))
         first = self._slot_bounds.take(slots[places])
@@ -188,7 +188,8 @@ class PassageIndex:
         counts[:-1] += counts[1:] * (np.diff(bins) == 1)
         is_dense = counts >= self._needed.take(bins // n_bins)
         passage, first_bin = np.divmod(bins[is_dense], n_bins)
-        return np.stack([passage, start + first_bin * self._bin_width - self._reach])
+        # The alignment may stray into the bin before the first that holds an intact q-gram.
+        return np.stack([passage, start + (first_bin - 1) * self._bin_width - self._reach])
 
     def _align(self, codes: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         """Rows of passage, start, end and edits for the bands whose best alignment is within the budget.
@@ -196,7 +197,7 @@ class PassageIndex:
         All bands advance together, a character of their passage at a time, and drop out once over budget. A cell
         holds its edits times the band's width, plus the diagonal on which its alignment began.
         """
-        width = 2 * self._bin_width
+        width = 3 * self._bin_width
         across = np.arange(width, dtype=np.int32)[:, None]
         cells, found = np.tile(across, len(passage)), [np.empty((4, 0), np.int64)]
         for row in range(self._lengths[passage].max(initial=0)):
