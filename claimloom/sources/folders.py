@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can use."""
 
+import re
 import uuid
 
 from pyspark.sql import Column, SparkSession
@@ -12,6 +13,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def create(spark: SparkSession, path: str) -> None:
+    """Make a folder where nothing lies yet."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The relative paths of the files and folders that Spark's readers pass over: those named `_*` or `.*`."""
+    root = absolute(spark, folder).rstrip("/")
+    pattern, found = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.rstrip("/")), []
+    while True:
+        file_system, hidden = _resolve(spark, f"{pattern}/[_.]*")
+        found += [status.getPath().toUri().getPath()[len(root) + 1 :] for status in file_system.globStatus(hidden)]
+        pattern += "/*"
+        if not len(file_system.globStatus(_resolve(spark, f"{pattern}/*")[1])):
+            return found
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """`path` from the root of its file system."""
     file_system, location = _resolve(spark, path)
@@ -62,9 +83,7 @@ class TemporaryFolder:
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self._file_system, self._location = _resolve(spark, self.path)
-        if self._file_system.exists(self._location):
-            raise FileExistsError(self.path)
-        self._file_system.mkdirs(self._location)
+        create(spark, self.path)
         self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:

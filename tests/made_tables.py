@@ -30,6 +30,7 @@ HOT_COLUMNS = {
     "batch_worklist": ["batch_id", "new_claim_id"],
     "command_event": ["server_id", "body"],
     "agent_job": ["name"],
+    "claim_payee": ["provider_id"],
 }
 
 TEXTS = ["", " ", "a", "A", "a ", "É", 'q"\\', "x\r\ny", "N/A", "claims", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
@@ -55,7 +56,11 @@ CHOICES = {
     "command_id": range(400),
     "delta": [1, 1, 1, -1, -1, -1, 0],
     "action": ["negate", *["clear", "adjudicate"] * 3, "adjudicate_all", "other"],
-    "body": [f"<InternalId>{claim}</InternalId>" for claim in [*range(8), "", "x", "007", "1" * 19]],
+    "body": [
+        f"<InternalId>{claim}</InternalId><Username>{user}</Username>"
+        for claim in [*range(8), "", "x", "007", "1" * 19]
+        for user in ("", "a", "A", "a&amp;b", "a&b", "<\n")
+    ],
     "layout": ["claim_list", "contact", "amount", "other"],
     "field_delimiter": ["", ",", "|"],
     "enabled": [0, 1, 1, 1, 2],

@@ -21,6 +21,8 @@ from claimloom.sources.store import Step, Store
 
 # Makes small tables take the paths meant for large ones: joins are shuffled, and hot keys are spread.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Keeps small shuffles in as many tasks as large ones would have.
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "BLOB": "binary"}
 
@@ -77,7 +79,10 @@ def add_file(data_dir: Path, table: str, rows: list | pa.Table, schema: str | No
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else _arrow_table(schema or table, rows)
-    pq.write_table(content, folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    name = f"{len(list(folder.iterdir())):04d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(content, folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def write_tables(data_dir: Path, **tables: list) -> str:
@@ -92,6 +97,11 @@ def part_files(folder: str) -> list[Path]:
     return sorted(Path(folder.removeprefix("file:")).rglob("part-*"))
 
 
+def joined_parts(folder: str) -> bytes:
+    """The content of the `part_files`, one after the other."""
+    return b"".join(file.read_bytes() for file in part_files(folder))
+
+
 def parse_body(body: str) -> tuple[str | None, int | None, str | None]:
     """The root, id and user of a command body by Python's own parser; all None if it is not well-formed."""
     try:
