@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import money_total, money_totals
+from claimloom.operators.joins import narrowed_to
+from claimloom.plans.lineage import materialize
 
 POSTED_AMOUNTS = ("contract_amount", "total_member_responsibility", "net_payment")
 
@@ -21,6 +23,11 @@ def per_line(postings: DataFrame, *aggregates: Column, also_by: tuple[str, ...]
     return postings.groupBy("claim_procedure_id", *also_by).agg(*aggregates).hint("merge")
 
 
+def postings_on(amounts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The postings on the stored `lines`, and perhaps others. For a few lines, this spares summing all the rest."""
+    return narrowed_to(amounts, lines, "claim_procedure_id")
+
+
 def line_payments(amounts: DataFrame, columns: tuple[str, ...] = POSTED_AMOUNTS) -> DataFrame:
     """Per claim line: the number of its active `postings`, reversals included, and their sums."""
     return per_line(amounts.where("active"), F.count("*").alias("postings"), *money_totals(*columns))
@@ -65,13 +72,13 @@ def monthly_rollup(claims: DataFrame, lines: DataFrame, amounts: DataFrame) -> D
 def unbalanced_reversals(lines: DataFrame, amounts: DataFrame) -> DataFrame:
     """The negated lines with what was `paid` on them, what was `reversed`, and a `balance` other than 0."""
     payment = F.col("net_payment")
+    negated = materialize(lines.where("is_negated").select("claim_procedure_id", "claim_id"), "negated")
     flows = per_line(
-        amounts.where("active"),
+        postings_on(amounts, negated).where("active"),
         money_total(F.when(payment > 0, payment)).alias("paid"),
         money_total(F.when(payment < 0, payment)).alias("reversed"),
         money_total(payment).alias("balance"),
     )
-    negated = lines.where("is_negated").select("claim_procedure_id", "claim_id")
     return negated.join(flows, "claim_procedure_id").where(F.col("balance") != 0)
 
 

@@ -15,7 +15,11 @@ from claimloom.operators.joins import join_lookup, join_skewed, narrowed_to
 from claimloom.plans.lineage import materialize
 from claimloom.plans.sizing import is_small
 from claimloom.reconciliation.rules import Rules
-from claimloom.sources.tables import Tables
+from claimloom.sources.schemas import SCHEMAS
+from claimloom.sources.tables import Tables, empty_table
+
+_CODES = "claim_result_code"
+_LINE_COLUMNS = ["claim_procedure_id", "claim_id", "claim_line_sequence", "is_negated"]
 
 
 def map_entries(networks: DataFrame) -> DataFrame:
@@ -48,23 +52,24 @@ def with_code_flags(claims: DataFrame, codes: DataFrame, rules: Rules) -> DataFr
     return claims
 
 
-def tables_of_claims(tables: Tables, claims: DataFrame, overrides: DataFrame) -> dict[str, DataFrame]:
-    """The tables to reconcile some claims with.
+def tables_of_claims(tables: Tables, claims: DataFrame, overrides: DataFrame, rules: Rules) -> dict[str, DataFrame]:
+    """The tables to reconcile those of `claims` with that the rules look at.
 
-    For a handful of claims among huge tables, such as a micro-batch, the tables are first cut down to the
-    rows of those claims, so that they are scanned but never shuffled.
+    Among huge tables, these are few: a micro-batch, or the claims of the last days. So the tables are first cut
+    down to the range of their ids, and if they are few enough to broadcast, to their own rows. The cost then
+    follows the claims, not the history.
     """
-    lines, keys, codes = tables["claim_line"], tables["result_key"], tables["claim_result_code"]
+    lines, keys = tables["claim_line"], tables["result_key"]
+    codes = tables[_CODES] if rules.reads_codes else empty_table(claims.sparkSession, SCHEMAS[_CODES])
     if not is_small(lines):
-        claims = materialize(claims, "claims")
-        if is_small(claims):
-            codes = narrowed_to(codes, claims, "claim_id")
-            lines = materialize(narrowed_to(lines, claims, "claim_id"), "lines")
-            keys = materialize(narrowed_to(keys, lines, "claim_procedure_id"), "keys")
-            overrides = materialize(narrowed_to(overrides, keys, "result_key_id"), "overrides")
+        claims = materialize(claims.where(rules.is_recent() & rules.is_open()), "claims")
+        codes = narrowed_to(codes, claims, "claim_id")
+        lines = materialize(narrowed_to(lines.select(_LINE_COLUMNS), claims, "claim_id"), "lines")
+        keys = materialize(narrowed_to(keys, lines, "claim_procedure_id"), "keys")
+        overrides = narrowed_to(overrides, keys, "result_key_id")
     return {
         "claim": claims,
-        "claim_result_code": codes,
+        _CODES: codes,
         "claim_line": lines,
         "result_key": keys,
         "result_override": overrides,
@@ -76,7 +81,7 @@ def priced_lines(tables: Tables, rules: Rules) -> DataFrame:
     """One row per result key of the live lines of open claims, with the claim's columns and code flags."""
     claims = tables["claim"].where(rules.is_recent() & rules.is_open())
     claims = claims.select("claim_id", "claim_ud", "repriced_network", "modified_user_name")
-    claims = with_code_flags(claims, tables["claim_result_code"], rules)
+    claims = with_code_flags(claims, tables[_CODES], rules)
 
     lines = tables["claim_line"].where(~F.col("is_negated"))
     lines = lines.select("claim_procedure_id", "claim_id", "claim_line_sequence")

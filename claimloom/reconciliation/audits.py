@@ -10,7 +10,8 @@ from claimloom.functions.text import differs
 from claimloom.operators.changes import union_all
 from claimloom.operators.joins import join_lookup, join_skewed
 from claimloom.operators.ordering import first_per_key, nulls_last
-from claimloom.payments.totals import line_payments
+from claimloom.payments.totals import line_payments, postings_on
+from claimloom.plans.lineage import materialize
 from claimloom.reconciliation.assignments import assignments, map_entries, with_code_flags, with_network_name
 from claimloom.reconciliation.plan import Reconciliation
 from claimloom.reconciliation.rules import ClaimRules, LineRules, Rules, effective_network
@@ -72,9 +73,11 @@ def payment_exposure(tables: Tables, rules: LineRules) -> DataFrame:
         ["claim_procedure_id"],
         nulls_last("result_key_id", "expected_network_id", "expected_network", "effective_network"),
     )
+    networks = ("expected_network", "effective_network")
+    lines = materialize(lines.select("claim_procedure_id", "claim_id", *networks), "lines")
     return (
-        lines.join(line_payments(tables["result_amount"]), "claim_procedure_id", "left")
-        .groupBy("expected_network", "effective_network")
+        lines.join(line_payments(postings_on(tables["result_amount"], lines)), "claim_procedure_id", "left")
+        .groupBy(*networks)
         .agg(
             F.count("*").alias("lines"),
             F.count_distinct("claim_id").alias("claims"),

@@ -11,6 +11,7 @@ from claimloom.plans.run import Run, midnight
 from claimloom.reconciliation.jobs import WORKLIST, reconcile
 from claimloom.reconciliation.rules import Rules
 from claimloom.sources.exports import write_csv
+from claimloom.sources.restarts import run_or_finish
 from claimloom.sources.store import Step, StepFailed, Store
 from claimloom.worklists.drain import drain_worklist
 from claimloom.worklists.routes import Route
@@ -48,21 +49,29 @@ def summarize(report: DataFrame, run: Run) -> DataFrame:
 def run_daily_job(store: Store, rules: Rules, run: Run, route: Route, adjudicate: bool = False) -> DataFrame:
     """Do whichever of the day's steps are not done yet, and return the report.
 
-    A failure to reconcile ends the job. A failure to dispatch only warns: the rows stay pending for the
-    next drain, and the report shows them so.
+    A failure to reconcile ends the job. A failure to dispatch only warns: the rows stay pending, and the report
+    shows them so. Either way, the next start on the same day finishes this run instead of beginning another.
     """
-    reconcile(store, rules, run)
-    dispatched = True
+
+    def work(due: Run, settings: dict) -> bool:
+        reconcile(store, rules.with_settings(settings), due)
+        dispatched = _dispatch(store, due, route, adjudicate)
+        name = f"daily/{due.id}/{'report' if dispatched else 'report-before-dispatch'}"
+        if name not in store.finished:
+            with store.step(name) as step:
+                report = todays_rows(store[WORKLIST], due)
+                export_report(step, report, due)
+                step.append(SUMMARY, summarize(report, due).withColumn("dispatched", F.lit(dispatched)))
+        return dispatched
+
+    done = run_or_finish(store, "daily", run, rules.settings, work)
+    return todays_rows(store[WORKLIST], done)
+
+
+def _dispatch(store: Store, run: Run, route: Route, adjudicate: bool) -> bool:
     try:
         drain_worklist(store, WORKLIST, run, route, adjudicate)
     except StepFailed as failure:
-        dispatched = False
         log.warning("The pending rows were not dispatched. %s", failure)
-
-    report = todays_rows(store[WORKLIST], run)
-    name = f"daily/{run.id}/{'report' if dispatched else 'report-before-dispatch'}"
-    if name not in store.finished:
-        with store.step(name) as step:
-            export_report(step, report, run)
-            step.append(SUMMARY, summarize(report, run).withColumn("dispatched", F.lit(dispatched)))
-    return report
+        return False
+    return True

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from claimloom.operators.changes import present_in
 from claimloom.plans.run import Run
 from claimloom.reconciliation.assignments import tables_of_claims
 from claimloom.reconciliation.plan import Reconciliation
-from claimloom.reconciliation.rules import LineRules, Rules
+from claimloom.reconciliation.rules import RepairRules, Rules
+from claimloom.sources.restarts import run_or_finish
 from claimloom.sources.store import Snapshot, Step, Store
 
 WORKLIST = "mismatch_worklist"
@@ -17,40 +19,55 @@ def reconcile(store: Store, rules: Rules, run: Run, together: bool = False) -> d
     """Log the findings and repair the overrides. Returns the rows `tracked`, `inserted` and `updated`.
 
     Normally tracking is published on its own, so that findings reach the worklist even if the repair
-    fails. With `together`, both become visible in one step, or neither does.
+    fails. With `together`, both become visible in one step, or neither does. A run that stopped earlier
+    in the day is finished instead of starting another.
     """
-    actions = [("track", "repair")] if together else [("track",), ("repair",)]
-    steps = {f"reconcile/{rules.name}/{run.id}/{'-and-'.join(group)}": group for group in actions}
-    overrides = store.snapshot(OVERRIDES)
-    plan = None
-    for name, group in steps.items():
-        if name in store.finished:
-            continue
-        with store.step(name) as step:
-            plan = plan or Reconciliation.of(store, rules).materialized()
-            if "track" in group:
-                step.notes["tracked"] = step.append(WORKLIST, plan.worklist_rows(run)).count
-            if "repair" in group:
-                _write_repairs(step, overrides, plan.repaired(overrides.rows, run))
-    return {count: rows for name in steps for count, rows in store.finished[name].items()}
+    job, actions = f"reconcile/{rules.name}", [("track", "repair")] if together else [("track",), ("repair",)]
+
+    def steps_of(due: Run) -> dict[str, tuple[str, ...]]:
+        return {f"{job}/{due.id}/{'-and-'.join(group)}": group for group in actions}
+
+    def work(due: Run, settings: dict) -> bool:
+        overrides, its_rules, plan = store.snapshot(OVERRIDES), rules.with_settings(settings), None
+        for name, group in steps_of(due).items():
+            if name in store.finished:
+                continue
+            with store.step(name) as step:
+                plan = plan or _plan(store, store["claim"], overrides, its_rules)
+                if "track" in group:
+                    step.notes["tracked"] = step.append(WORKLIST, plan.worklist_rows(due)).count
+                if "repair" in group:
+                    _write_repairs(step, overrides, plan, due)
+        return True
+
+    done = run_or_finish(store, job, run, rules.settings, work)
+    return {count: rows for name in steps_of(done) for count, rows in store.finished[name].items()}
+
+
+def repair_claims(step: Step, claims: DataFrame, run: Run) -> None:
+    """Repair the overrides of some claims, whatever their age and result codes, without logging any finding."""
+    overrides = step.store.snapshot(OVERRIDES)
+    _write_repairs(step, overrides, _plan(step.store, claims, overrides, RepairRules()), run)
 
 
 def refresh_overrides(store: Store, name: str, claim_ids: DataFrame, run: Run) -> None:
-    """Repair the overrides of some claims, however long ago they changed, in a step called `name`.
+    """Repair the overrides of claims that are about to be adjudicated, in a step called `name`."""
+    if name not in store.finished:
+        with store.step(name) as step:
+            claims = store["claim"].join(claim_ids.select("claim_id").distinct(), "claim_id", "left_semi")
+            repair_claims(step, claims, run)
 
-    Nothing is logged in the worklist: these claims are about to be adjudicated anyway.
-    """
-    if name in store.finished:
-        return
-    with store.step(name) as step:
-        overrides = store.snapshot(OVERRIDES)
-        claims = store["claim"].join(claim_ids.select("claim_id").distinct(), "claim_id", "left_semi")
-        plan = Reconciliation.of(tables_of_claims(store, claims, overrides.rows), LineRules()).materialized()
-        _write_repairs(step, overrides, plan.repaired(overrides.rows, run))
+
+def _plan(store: Store, claims: DataFrame, overrides: Snapshot, rules: Rules) -> Reconciliation:
+    return Reconciliation.of(tables_of_claims(store, claims, overrides.rows, rules), rules).materialized()
 
 
-def _write_repairs(step: Step, overrides: Snapshot, repaired: DataFrame) -> None:
+def _write_repairs(step: Step, overrides: Snapshot, plan: Reconciliation, run: Run) -> None:
+    """Add the new overrides, and rewrite only the files that hold a suspect key."""
+    step.rely_on(overrides)
+    touched = step.store.files_holding(overrides, lambda rows: present_in(rows, plan.suspects, ["result_key_id"]))
     counts = Observation()
+    repaired = plan.repaired(touched.rows, run)
     counted = repaired.observe(counts, F.count_if("inserted").alias("inserted"), F.count_if("updated").alias("updated"))
-    step.replace(overrides, counted.drop("inserted", "updated"))
+    step.replace(touched, counted.drop("inserted", "updated"))
     step.notes.update(counts.get)

@@ -1,12 +1,12 @@
-"""The two sets of reconciliation rules.
+"""The sets of reconciliation rules.
 
-Both judge *assignments* (see `assignments.py`). Within a set, tracking, inserting and updating select
+All judge *assignments* (see `assignments.py`). Within a set, tracking, inserting and updating select
 different rows on purpose; `tracking_repair_gaps` shows where they part.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from typing import ClassVar, Literal, Self
 
@@ -45,12 +45,23 @@ class Rules(ABC):
     tracks_lines_without_result: ClassVar[bool]
     inserts_per_map_entry: ClassVar[bool]
     logs_claim_editor: ClassVar[bool]
+    reads_codes: ClassVar[bool] = True
 
     @classmethod
     def as_of(cls, run_time: datetime, cutoff: datetime | None = None, loose_text: bool = False) -> Self:
         """The rules for a run, with their usual cutoff unless another is given."""
         return cls(cutoff or cls.usual_cutoff(run_time), loose_text)
 
+    @property
+    def settings(self) -> dict:
+        """What varies from run to run, in a form that a step can note."""
+        return {"cutoff": self.cutoff and self.cutoff.isoformat(), "loose_text": self.loose_text}
+
+    def with_settings(self, settings: dict) -> Self:
+        """These rules as an earlier run noted them."""
+        cutoff = settings["cutoff"] and datetime.fromisoformat(settings["cutoff"])
+        return replace(self, cutoff=cutoff, loose_text=settings["loose_text"])
+
     @staticmethod
     @abstractmethod
     def usual_cutoff(run_time: datetime) -> datetime:
@@ -143,5 +154,16 @@ class ClaimRules(Rules):
         return F.lit(True)
 
 
+class RepairRules(ClaimRules):
+    """The repairs of the claim rules alone. Nothing is logged, so result codes need not be read."""
+
+    name = "repair"
+    tracks_lines_without_result = False
+    reads_codes = False
+
+    def tracks(self) -> Column:
+        return F.lit(False)
+
+
 RuleSet = Literal["line", "claim"]
 RULE_SETS: Mapping[RuleSet, type[Rules]] = {"line": LineRules, "claim": ClaimRules}

@@ -106,9 +106,10 @@ _WITHOUT_FLAGS = "SELECT * EXCLUDE (inserted, updated) FROM"
 OVERRIDES_REPAIRED_BY_LINE = f"WITH {_scope(_LAST_WEEK)} {_WITHOUT_FLAGS} {_repaired(True)}"
 OVERRIDES_REPAIRED_BY_CLAIM = f"WITH {_scope(_LAST_DAY)} {_WITHOUT_FLAGS} {_repaired(False)}"
 OVERRIDES_OF_ANY_AGE_REPAIRED_BY_CLAIM = f"WITH {_scope('true')} {_WITHOUT_FLAGS} {_repaired(False)}"
+LINE_MISMATCHES_AFTER_REPAIR = f"WITH {_scope(_LAST_WEEK)} {_line_findings(_repaired(True))}"
 
 _IS_NEXT_UP = "c.claim_id IN (SELECT new_claim_id FROM batch_worklist WHERE batch_id IS NOT NULL AND to_adjudicate)"
-OVERRIDES_REFRESHED_FOR_BATCHES = f"WITH {_scope(_IS_NEXT_UP)} {_WITHOUT_FLAGS} {_repaired(True)}"
+OVERRIDES_REFRESHED_FOR_BATCHES = f"WITH {_scope(_IS_NEXT_UP)} {_WITHOUT_FLAGS} {_repaired(False)}"
 
 NEW_WORKLIST_ROWS = f"""
 SELECT claim_id, claim_ud, repriced_network, base_network, override_network, expected_network, true AS to_process,

@@ -1,19 +1,47 @@
-"""Counting a row of a stream once, however often and however late it is delivered."""
+"""What counts as new in a stream whose rows may be delivered again, late, or after a job has changed them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.plans.lineage import materialize_measured
+from claimloom.sources.store import Store
+from claimloom.sources.tables import file_of_row
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each different row, in the micro-batch in which it first arrives. The stream must run in update mode.
 
-    On a stream, `dropDuplicates` sends every copy of a row to the same task. An aggregation collapses the
-    copies before the shuffle. Batches are told apart by their trigger time, which Spark repeats on a replay.
+def latest_versions(stream: DataFrame, key: str, version: str) -> DataFrame:
+    """Each row that is the latest of its key so far, in the micro-batch in which it first arrives.
+
+    A null `version` is the oldest, and ties go by the other columns. The stream must run in update mode. Batches
+    are told apart by their trigger time, which Spark repeats on a replay.
     """
+    arrival = F.unix_micros(F.current_timestamp())
+    others = [column for column in stream.columns if column not in (key, version)]
     return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        stream.withColumn("_earliness", -arrival)
+        .groupBy(key)
+        .agg(F.max(F.struct(version, *others, "_earliness")).alias("_latest"), F.min("_earliness").alias("_now"))
+        .where(F.col("_latest._earliness") == F.col("_now"))
+        .select(key, "_latest.*")
+        .select(stream.columns)
+    )
+
+
+def with_stored_additions(store: Store, table: str, inputs: DataFrame) -> DataFrame:
+    """The stream of a table's input rows, with a signal for each part that a job adds. See `still_current`."""
+    additions = store.stream_additions(table).toDF("_added")
+    return inputs.withColumn("_file", file_of_row()).unionByName(additions, allowMissingColumns=True)
+
+
+def still_current(store: Store, table: str, batch: DataFrame) -> DataFrame | None:
+    """The rows that a micro-batch of `with_stored_additions` brings, as far as no job has replaced them since.
+
+    Rows that were replaced arrive with the part that replaced them. If the batch brings nothing, this is None.
+    """
+    batch, arrived = materialize_measured(
+        batch, "arrivals", files=F.collect_set("_file"), added=F.collect_set("_added")
     )
+    if not arrived["files"] and not arrived["added"]:
+        return None
+    files, added = (store.remains_of(table, arrived[kind]) for kind in ("files", "added"))
+    rows = batch.where(F.col("_file").isin(files)).drop("_file", "_added")
+    return rows.unionByName(store.snapshot(table, added).rows) if added else rows

@@ -1,14 +1,23 @@
-"""Dispatch of worklist rows as they arrive. The stream remembers what it has sent, so no flag is reset."""
+"""Dispatch of worklist rows as they arrive, in the input or from another job.
+
+A stream finds in the outbox what it has sent before, so it needs no state of its own and resets no flag. It passes
+over rows that another job has marked done.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import look_up
+from claimloom.operators.joins import narrowed_to
 from claimloom.plans.lineage import materialize
+from claimloom.reconciliation import jobs as reconciliation
 from claimloom.sources.store import Step, Store
-from claimloom.streaming.arrivals import first_arrivals
-from claimloom.streaming.runner import run_stream
-from claimloom.worklists import outbox
+from claimloom.streaming.arrivals import still_current, with_stored_additions
+from claimloom.streaming.runner import run_stream, step_prefix
+from claimloom.worklists import batches, outbox
 from claimloom.worklists.routes import Route
 from claimloom.worklists.stages import CLAIM_STAGES, row_actions
 
@@ -16,34 +25,54 @@ UNDATED = "undated_mismatch"
 
 
 def dispatch_batch_rows(store: Store, worklist: DataFrame, route: Route, every: str | None = None) -> DataFrame:
-    """Send each pending action of each arriving batch row once, and return the outbox."""
-    destinations = {stage.action: route.destination(stage.bulk) for stage in CLAIM_STAGES}
-    commands = (
-        row_actions(worklist)
-        .where(F.col("is_pending") & F.col("claim_id").isNotNull())
-        .select("work_id", "action", "stage", "batch_id", "claim_id")
-        .dropDuplicates(["work_id", "action"])
-        .withColumn("destination", look_up(F.col("action"), destinations))
-    )
-    run_stream(store, "dispatch", commands, lambda step, batch: outbox.send(step, batch, route), every=every)
-    return store[outbox.OUTBOX]
+    """Send each pending action of each arriving batch row once, and return the commands of this stream."""
+    name, destinations = "dispatch", {stage.action: route.destination(stage.bulk) for stage in CLAIM_STAGES}
+
+    def dispatch(step: Step, rows: DataFrame) -> None:
+        commands = (
+            row_actions(rows)
+            .where(F.col("is_pending") & F.col("claim_id").isNotNull())
+            .select("work_id", "action", "stage", "batch_id", "claim_id")
+            .withColumn("destination", look_up(F.col("action"), destinations))
+        )
+        outbox.send(step, _unsent(store, name, commands, ["work_id", "action"]), route)
+
+    return _follow(store, name, batches.WORKLIST, worklist, dispatch, every)
 
 
 def dispatch_mismatches_daily(store: Store, worklist: DataFrame, route: Route, every: str | None = None) -> DataFrame:
-    """Send one clear command per claim and day with pending mismatches, and return the outbox.
+    """Send one clear command per claim and day with pending mismatches, and return the commands of this stream.
 
     A pending row without a date belongs to no day. It is set aside in the table `undated_mismatch`.
     """
-    pending = worklist.where("to_process")
-    has_day = F.col("logged_day").isNotNull()
-    dated = pending.select("claim_id", F.col("created_date").cast("date").alias("logged_day")).where(has_day)
-    undated = pending.where(F.col("created_date").isNull())
-
-    def dispatch(step: Step, batch: DataFrame) -> None:
-        batch = materialize(batch, "mismatches")
-        outbox.send(step, batch.where(has_day).withColumn("action", F.lit("clear")), route)
-        step.notes["undated"] = step.append(UNDATED, batch.where(~has_day).select(worklist.columns)).count
-
-    rows = first_arrivals(dated).unionByName(undated, allowMissingColumns=True)
-    run_stream(store, "daily_dispatch", rows, dispatch, "update", every)
-    return store[outbox.OUTBOX]
+    name, day = "daily_dispatch", F.col("created_date").cast("date")
+
+    def dispatch(step: Step, rows: DataFrame) -> None:
+        pending = rows.where("to_process")
+        commands = pending.select("claim_id", day.alias("logged_day"), F.lit("clear").alias("action"))
+        commands = commands.where(F.col("logged_day").isNotNull())
+        outbox.send(step, _unsent(store, name, commands, ["logged_day", "claim_id"]), route)
+        step.notes["undated"] = step.append(UNDATED, pending.where(day.isNull())).count
+
+    return _follow(store, name, reconciliation.WORKLIST, worklist, dispatch, every)
+
+
+def _follow(
+    store: Store, name: str, table: str, inputs: DataFrame, apply: Callable[[Step, DataFrame], None], every: str | None
+) -> DataFrame:
+    rows = with_stored_additions(store, table, inputs)
+    run_stream(store, name, rows, apply, every=every, prepare=partial(still_current, store, table))
+    return _sent(store, name)
+
+
+def _sent(store: Store, name: str) -> DataFrame:
+    return store[outbox.OUTBOX].where(F.col("dispatch").startswith(step_prefix(name)))
+
+
+def _unsent(store: Store, name: str, commands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One command for each key that the stream has not sent yet."""
+    commands = commands.dropDuplicates(keys)
+    if outbox.OUTBOX not in store:
+        return commands
+    commands = materialize(commands, "commands")
+    return commands.join(narrowed_to(_sent(store, name), commands, keys[0]), keys, "left_anti")

@@ -8,7 +8,7 @@ from claimloom.plans.lineage import materialize
 from claimloom.sources.store import Step, Store
 from claimloom.sources.uploads import UploadTable
 from claimloom.streaming.runner import run_stream
-from claimloom.streaming.upserts import UpsertTable
+from claimloom.streaming.upserts import accumulate
 from claimloom.uploads.lists import list_values
 
 REQUESTS = "claim_request"
@@ -16,7 +16,6 @@ REQUESTS = "claim_request"
 
 def take_in_lists(store: Store, uploads: DataFrame, every: str | None = None) -> DataFrame:
     """Keep one record per requested claim number, and return that table. A file delivered again counts once."""
-    requests = UpsertTable(store, REQUESTS, ("claim_ud",))
 
     def take_in(step: Step, files: DataFrame) -> None:
         mentions = list_values(UploadTable(files), "uploaded_at")
@@ -29,11 +28,9 @@ def take_in_lists(store: Store, uploads: DataFrame, every: str | None = None) ->
         asked = materialize(asked, "requests")
         claims = narrowed_to(store["claim"], asked, "claim_ud").groupBy("claim_ud").agg(F.count("*").alias("claims"))
         increments = asked.join(claims, "claim_ud", "left").fillna({"claims": 0})
-        requests.accumulate(
-            step, increments, files=F.sum, mentions=F.sum, first_uploaded_at=F.min, last_uploaded_at=F.max, claims=F.max
-        )
+        times = {"first_uploaded_at": F.min, "last_uploaded_at": F.max}
+        accumulate(step, REQUESTS, increments, ["claim_ud"], files=F.sum, mentions=F.sum, claims=F.max, **times)
 
     lists = uploads.where(F.col("layout") == "claim_list").dropDuplicates(["file_path"])
     run_stream(store, REQUESTS, lists, take_in, every=every)
-    requests.merge()
     return store[REQUESTS]

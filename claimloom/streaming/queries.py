@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans.run import PERIOD_END, SERVICE_USER, Run
-from claimloom.reconciliation.rules import ClaimRules, LineRules
+from claimloom.reconciliation.rules import LineRules
 from claimloom.sources.store import Store
 from claimloom.sources.tables import TableFolder
 from claimloom.streaming import dispatch, intake, queues, reconciliation
@@ -42,7 +42,7 @@ def stream_override_repair(
 ) -> DataFrame:
     """Repair the overrides of every claim by the claim rules when it arrives."""
     store, claims = _open(spark, data_dir, output, "claim", files_per_batch)
-    return reconciliation.repair_continuously(store, claims, ClaimRules(), Run(run_time, user), every)
+    return reconciliation.repair_continuously(store, claims, Run(run_time, user), every)
 
 
 def stream_dispatch(
@@ -106,6 +106,18 @@ def stream_stage_durations(
     return queues.follow_stages(store, events, timeout_minutes, every)
 
 
+def current_queue_backlog(spark: SparkSession, data_dir: str, *, output: str) -> DataFrame:
+    """Show what `stream_queue_backlog` has found so far, while it keeps running."""
+    return queues.backlog(Store.open(spark, data_dir, output))
+
+
+def current_stage_durations(
+    spark: SparkSession, data_dir: str, *, output: str, timeout_minutes: int = queues.TIMEOUT_MINUTES
+) -> DataFrame:
+    """Show what `stream_stage_durations` has found so far, while it keeps running."""
+    return queues.stage_durations(Store.open(spark, data_dir, output), timeout_minutes)
+
+
 def stream_command_timeouts(
     spark: SparkSession,
     data_dir: str,

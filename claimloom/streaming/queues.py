@@ -12,37 +12,50 @@ from claimloom.journal.commands import FINISHED, QUEUED, command_states
 from claimloom.operators.running import running_total
 from claimloom.plans.lineage import materialize_measured
 from claimloom.sources.store import Step, Store
-from claimloom.streaming.arrivals import first_arrivals
 from claimloom.streaming.runner import run_stream
-from claimloom.streaming.upserts import UpsertTable
+from claimloom.streaming.upserts import accumulate
+from claimloom.worklists.stages import TIMEOUT_MINUTES
 
-TIMEOUT_MINUTES = 120
 # How finely the depth of a queue is followed. Clearing is slow, so its queues are looked at less often.
 INTERVAL_SECONDS = 5
 CLEAR_INTERVAL_SECONDS = 60
 
+ACTIVITY = "queue_activity"
+STAGE_TOTALS = "batch_stage"
 WAITING = "waiting_command"
 TIMED_OUT = "timed_out_command"
 
+_QUEUE = ("server_id", "action")
+
 
 def follow_backlog(store: Store, events: DataFrame, every: str | None = None) -> DataFrame:
-    """Per queue and interval with activity: the commands queued and finished, and the depth afterwards."""
+    """Keep the counts behind `backlog` up to date, and return it."""
     seconds = F.when(F.col("action") == "clear", CLEAR_INTERVAL_SECONDS).otherwise(INTERVAL_SECONDS)
     rows = events.where(F.col("delta").isin(QUEUED, FINISHED))
     rows = rows.withColumn("interval_start", floor_time(F.col("ts"), seconds * SECOND))
-    queue = ("server_id", "action")
-    activity = _keep_totals(store, "queue_activity", rows, (*queue, "interval_start"), every)
+    _keep_totals(store, ACTIVITY, rows, ("interval_start", *_QUEUE), every)
+    return backlog(store)
+
+
+def backlog(store: Store) -> DataFrame:
+    """Per queue and interval with activity so far: the commands queued and finished, and the depth afterwards."""
+    activity = store[ACTIVITY].select(*_QUEUE, "interval_start", "queued", "finished")
     change, day = F.col("queued") - F.col("finished"), F.col("interval_start").cast("date")
-    depths = running_total(activity, "depth", change, queue, ["interval_start"], [day])
-    return depths.drop("started_at", "ended_at").withColumn("drained", F.col("depth") <= 0)
+    depths = running_total(activity, "depth", change, _QUEUE, ["interval_start"], [day])
+    return depths.withColumn("drained", F.col("depth") <= 0)
 
 
 def follow_stages(
     store: Store, events: DataFrame, timeout_minutes: int = TIMEOUT_MINUTES, every: str | None = None
 ) -> DataFrame:
-    """Per batch and action: when it began and ended, and whether it ended too long after the batch began."""
-    batched = events.where(F.col("batch_id").isNotNull())
-    stages = _keep_totals(store, "batch_stage", batched, ("batch_id", "action"), every)
+    """Keep the counts behind `stage_durations` up to date, and return them."""
+    _keep_totals(store, STAGE_TOTALS, events.where(F.col("batch_id").isNotNull()), ("batch_id", "action"), every)
+    return stage_durations(store, timeout_minutes)
+
+
+def stage_durations(store: Store, timeout_minutes: int = TIMEOUT_MINUTES) -> DataFrame:
+    """Per batch and action so far: when it began and ended, and whether it ended too long after the batch began."""
+    stages = store[STAGE_TOTALS]
     # A batch has one row per action here, so its window is tiny.
     batch_start = F.min("started_at").over(Window.partitionBy("batch_id"))
     return (
@@ -80,9 +93,8 @@ def follow_timeouts(
     return store[TIMED_OUT]
 
 
-def _keep_totals(store: Store, table: str, events: DataFrame, keys: tuple[str, ...], every: str | None) -> DataFrame:
+def _keep_totals(store: Store, table: str, events: DataFrame, keys: tuple[str, ...], every: str | None) -> None:
     """Keep per key when its journal rows began and ended, and how many say `queued` and how many `finished`."""
-    totals = UpsertTable(store, table, keys)
 
     def add(step: Step, new: DataFrame) -> None:
         increments = new.groupBy(*keys).agg(
@@ -91,11 +103,11 @@ def _keep_totals(store: Store, table: str, events: DataFrame, keys: tuple[str, .
             F.count_if(F.col("delta") == QUEUED).alias("queued"),
             F.count_if(F.col("delta") == FINISHED).alias("finished"),
         )
-        totals.accumulate(step, increments, started_at=F.min, ended_at=F.max, queued=F.sum, finished=F.sum)
+        accumulate(step, table, increments, keys, started_at=F.min, ended_at=F.max, queued=F.sum, finished=F.sum)
 
-    run_stream(store, table, first_arrivals(events.select("command_id", "delta", "ts", *keys)), add, "update", every)
-    totals.merge()
-    return store[table]
+    # The stream remembers no more of a row than what identifies it.
+    first_arrivals = events.select("command_id", "delta", "ts", *keys).dropDuplicates(["command_id", "delta"])
+    run_stream(store, table, first_arrivals, add, every=every)
 
 
 def _advance_clock(step: Step, batch_time: str | None) -> Column:

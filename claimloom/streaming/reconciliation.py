@@ -1,41 +1,50 @@
-"""Reconciliation of claims as they change. Each micro-batch goes through the same plan as the daily job."""
+"""Reconciliation of claims as they change. Each micro-batch goes through the same plan as the daily job.
+
+Only the latest version of a claim counts. One that is delivered again, or after a later one, changes nothing.
+"""
 
 from pyspark.sql import DataFrame
 
+from claimloom.operators.changes import absent_from, present_in
 from claimloom.plans.lineage import materialize
 from claimloom.plans.run import Run
 from claimloom.reconciliation.assignments import tables_of_claims
-from claimloom.reconciliation.jobs import OVERRIDES
+from claimloom.reconciliation.jobs import OVERRIDES, repair_claims
 from claimloom.reconciliation.plan import LINE_FINDING, Reconciliation
-from claimloom.reconciliation.rules import LineRules, Rules
+from claimloom.reconciliation.rules import LineRules
 from claimloom.sources.store import Step, Store
+from claimloom.streaming.arrivals import latest_versions
 from claimloom.streaming.runner import run_stream
-from claimloom.streaming.upserts import UpsertTable
 
 FINDINGS = "line_mismatch"
 
 
 def detect_continuously(store: Store, claims: DataFrame, rules: LineRules, every: str | None = None) -> DataFrame:
-    """Append the mispriced result keys of the arriving claims to a table, and return that table."""
+    """Keep a table of mispriced result keys, and return it. A changed claim's findings replace its earlier ones."""
 
     def detect(step: Step, batch: DataFrame) -> None:
-        findings = Reconciliation.of(tables_of_claims(store, batch, store[OVERRIDES]), rules).findings()
-        step.notes["found"] = step.append(FINDINGS, findings.select(*LINE_FINDING)).count
-
-    run_stream(store, FINDINGS, claims, detect, every=every)
+        batch = materialize(batch, "claims")
+        plan = Reconciliation.of(tables_of_claims(store, batch, store[OVERRIDES], rules), rules)
+        findings = plan.findings().select(*LINE_FINDING)
+        if FINDINGS in store:
+            stale = store.files_holding(store.snapshot(FINDINGS), lambda rows: present_in(rows, batch, ["claim_id"]))
+            step.replace(stale, absent_from(stale.rows, batch, ["claim_id"]).unionByName(findings))
+        else:
+            step.append(FINDINGS, findings)
+
+    run_stream(store, FINDINGS, _changes(claims), detect, "update", every)
     return store[FINDINGS]
 
 
-def repair_continuously(store: Store, claims: DataFrame, rules: Rules, run: Run, every: str | None = None) -> DataFrame:
+def repair_continuously(store: Store, claims: DataFrame, run: Run, every: str | None = None) -> DataFrame:
     """Merge the repairs for the arriving claims into the override table, and return that table."""
-    overrides = UpsertTable(store, OVERRIDES, ("result_key_id",))
 
     def repair(step: Step, batch: DataFrame) -> None:
-        tables = tables_of_claims(store, batch, overrides.read())
-        plan = Reconciliation.of(tables, rules).materialized()
-        at_stake = materialize(plan.overrides_of_suspects(tables[OVERRIDES]), "overrides")
-        overrides.upsert(step, plan.repaired(at_stake, run).drop("inserted", "updated"))
+        repair_claims(step, materialize(batch, "claims"), run)
 
-    run_stream(store, "override_repair", claims, repair, every=every)
-    overrides.merge()
+    run_stream(store, "override_repair", _changes(claims), repair, "update", every)
     return store[OVERRIDES]
+
+
+def _changes(claims: DataFrame) -> DataFrame:
+    return latest_versions(claims, "claim_id", "modified_date")

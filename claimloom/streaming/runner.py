@@ -25,22 +25,26 @@ def run_stream(
     apply: Callable[[Step, DataFrame], None],
     output_mode: str = "append",
     every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame | None] = lambda batch: batch,
 ) -> None:
     """Hand each micro-batch of `rows` to `apply`, inside a step of the store.
 
     The stream takes what has arrived and returns; with `every`, such as '1 minute', it keeps running. Its
     checkpoint lies in the store, so the next call resumes. A micro-batch that Spark replays after a stop
-    finds its step finished and changes nothing.
+    finds its step finished and changes nothing. Each batch first goes through `prepare`, and gets no step if
+    that gives None.
     """
-    prefix = f"stream/{name}/"
+    prefix = step_prefix(name)
 
-    def on_batch(batch: DataFrame, number: int | str) -> None:
+    def on_batch(batch: DataFrame, number: int) -> None:
         if f"{prefix}{number}" in store.finished:
             # The stream's own state is only committed if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(), store.step(f"{prefix}{number}") as step:
-            apply(step, batch)
+        with scratch_scope():
+            if (prepared := prepare(batch)) is not None:
+                with store.step(f"{prefix}{number}") as step:
+                    apply(step, prepared)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -49,7 +53,14 @@ def run_stream(
     query.awaitTermination()
     if not any(step.startswith(prefix) for step in store.finished):
         # Nothing has arrived yet, but readers should find the stream's tables.
-        on_batch(empty_table(store.spark, rows.schema), "empty")
+        columns = [column for column in rows.columns if not column.startswith("_")]
+        with scratch_scope(), store.step(f"{prefix}empty") as step:
+            apply(step, empty_table(store.spark, rows.select(columns).schema))
+
+
+def step_prefix(name: str) -> str:
+    """How the names of a stream's steps begin."""
+    return f"stream/{name}/"
 
 
 @contextmanager

@@ -1,72 +1,35 @@
-"""Upserts into a stored table that do not rewrite it for every micro-batch."""
+"""Totals per key that each micro-batch adds to. It rewrites only the files that hold one of its keys."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.changes import absent_from, present_in
 from claimloom.operators.joins import narrowed_to
 from claimloom.plans.lineage import materialize
-from claimloom.sources.store import Step, Store
+from claimloom.sources.store import Step
 
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """A table in which the rows of a key are replaced as a whole. Null keys equal each other.
+def accumulate(
+    step: Step, table: str, increments: DataFrame, keys: Sequence[str], **combine: Callable[[str], Column]
+) -> None:
+    """Fold one row per key into the stored one, with an aggregate for each column that is not a key.
 
-    Upserts collect in `<table>_changes` and are merged into the table after `max_pending` of them, and
-    when the stream ends. A micro-batch thus writes in proportion to its own size.
+    Files are cut by ranges of the first key, which must not be null, so that a micro-batch about one stretch of it
+    leaves the others alone. Nulls in the other keys equal each other.
     """
-
-    store: Store
-    table: str
-    keys: tuple[str, ...]
-    max_pending: int = 16
-
-    def read(self) -> DataFrame:
-        """The table with all upserts applied."""
-        if self._changes not in self.store:
-            return self.store[self.table]
-        key = F.struct(*self.keys)
-        stored, changes = (self.store[name].withColumn("_key", key) for name in (self.table, self._changes))
-        newest = changes.groupBy("_key").agg(F.max("version").alias("version"))
-        current = present_in(changes, newest, ["_key", "version"]).drop("version")
-        return absent_from(stored, changes, ["_key"]).unionByName(current).drop("_key")
-
-    def upsert(self, step: Step, rows: DataFrame) -> None:
-        """Make `rows` the only rows of their keys."""
-        if self.table not in self.store:
-            step.notes["upserted"] = step.append(self.table, rows).count
-            return
-        if len(self.store.parts(self._changes)) >= self.max_pending:
-            self._merge(step)
-        versioned = rows.withColumn("version", F.lit(len(self.store.finished)))
-        step.notes["upserted"] = step.append(self._changes, versioned).count
-
-    def accumulate(self, step: Step, rows: DataFrame, **combine: Callable[[str], Column]) -> None:
-        """Fold one row per key into the stored one, with an aggregate for each column that is not a key.
-
-        The stored rows are looked up by the last key column, which must not be null.
-        """
-        if self.table in self.store:
-            rows, key = materialize(rows, "increments"), F.struct(*self.keys)
-            stored = narrowed_to(self.read(), rows, self.keys[-1]).withColumn("_key", key)
-            both = stored.join(rows.select(key.alias("_key")), "_key", "left_semi").drop("_key").unionByName(rows)
-            rows = both.groupBy(*self.keys).agg(*(fold(column).alias(column) for column, fold in combine.items()))
-        self.upsert(step, rows)
-
-    def merge(self) -> None:
-        """Fold the pending upserts into the table, where any reader of the store sees them."""
-        if self._changes in self.store:
-            with self.store.step(self.store.fresh_name(f"merge/{self.table}")) as step:
-                self._merge(step)
-
-    def _merge(self, step: Step) -> None:
-        step.rewrite(self.table, self.read())
-        step.retire(self._changes)
-
-    @property
-    def _changes(self) -> str:
-        return f"{self.table}_changes"
+    increments = materialize(increments, "increments")
+    if table not in step.store:
+        step.notes["written"] = step.append(table, increments.repartitionByRange(*keys)).count
+        return
+
+    def with_same_key(stored: DataFrame) -> DataFrame:
+        candidates = narrowed_to(stored, increments, keys[0]).withColumn("_key", F.struct(*keys))
+        return candidates.join(increments.select(F.struct(*keys).alias("_key")), "_key", "left_semi")
+
+    totals = step.store.snapshot(table)
+    step.rely_on(totals)
+    touched = step.store.files_holding(totals, with_same_key)
+    both = touched.rows.unionByName(increments).repartitionByRange(*keys)
+    folded = both.groupBy(*keys).agg(*(fold(column).alias(column) for column, fold in combine.items()))
+    step.notes["written"] = step.replace(touched, folded.select(increments.columns)).count

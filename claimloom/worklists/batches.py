@@ -4,8 +4,9 @@ import logging
 import time
 from dataclasses import asdict
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.changes import union_all
@@ -24,6 +25,7 @@ from claimloom.worklists.stages import (
     acknowledge,
     select_rows,
     stage_commands,
+    work_slices,
 )
 
 log = logging.getLogger(__name__)
@@ -88,15 +90,23 @@ class BatchRun:
         if self._step(stage, "send") not in self.store.finished:
             with self.store.step(self._step(stage, "send")) as step:
                 worklist = self.store.snapshot(WORKLIST)
-                outbox.send(step, stage_commands(worklist.rows, stage, self.options, self.route), self.route)
+                commands = stage_commands(worklist.rows, stage, self.options, self.route, self._slices)
+                outbox.send(step, commands, self.route)
                 step.notes["parts"] = worklist.parts
 
     def acknowledge(self, stage: Stage) -> None:
-        """Mark what a stage has sent. Rows that were added after it read the worklist stay pending."""
+        """Mark what a stage has sent, rewriting only the files that this changes.
+
+        Rows that were added after the stage read the worklist stay pending.
+        """
+
+        def changed(rows: DataFrame) -> DataFrame:
+            return self._after(stage, rows.where(self.options.in_scope())).where("acknowledged")
+
         if self._step(stage, "acknowledge") not in self.store.finished:
             with self.store.step(self._step(stage, "acknowledge")) as step:
-                worklist = self._worklist_before(stage)
-                step.replace(worklist, acknowledge(worklist.rows, stage, self.options, self.at).drop("acknowledged"))
+                touched = self.store.files_holding(self._worklist_before(stage), changed)
+                step.replace(touched, self._after(stage, touched.rows).drop("acknowledged"))
 
     def commands(self) -> DataFrame:
         """The outbox rows of this run."""
@@ -119,7 +129,7 @@ class BatchRun:
 
     def _outcomes(self, stage: Stage) -> DataFrame:
         rows = self._worklist_before(stage).rows.where(self.options.in_scope())
-        return acknowledge(rows, stage, self.options, self.at).select(
+        return self._after(stage, rows).select(
             "batch_id",
             F.lit(stage.action).alias("action"),
             F.lit(self.route.destination(stage.bulk)).alias("destination"),
@@ -127,8 +137,16 @@ class BatchRun:
             F.col(stage.flag).alias("still_pending"),
         )
 
+    @cached_property
+    def _slices(self) -> list[Column]:
+        return work_slices(self.store[WORKLIST], self.options)
+
+    def _after(self, stage: Stage, rows: DataFrame) -> DataFrame:
+        sent = select_rows(self._worklist_before(stage).rows, stage, self.options, self._slices)
+        return acknowledge(rows, sent, stage, self.options, self.at)
+
     def _refresh_overrides(self) -> None:
-        next_up = select_rows(self.store[WORKLIST], ADJUDICATE, self.options)
+        next_up = select_rows(self.store[WORKLIST], ADJUDICATE, self.options, self._slices)
         refresh_overrides(self.store, f"{self.name}/{REFRESH_OVERRIDES}", next_up, Run(self.at, self.route.user))
 
     def _worklist_before(self, stage: Stage) -> Snapshot:

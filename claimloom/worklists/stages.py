@@ -37,6 +37,8 @@ CLAIM_STAGES = (NEGATE, CLEAR, ADJUDICATE)
 STAGES = {stage.action: stage for stage in (*CLAIM_STAGES, ADJUDICATE_ALL)}
 REFRESH_OVERRIDES = "refresh_overrides"
 RUN_ORDER = ("negate", "clear", REFRESH_OVERRIDES, "adjudicate", "adjudicate_all")
+# How long a batch may take from its first command.
+TIMEOUT_MINUTES = 120
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,14 @@ def id_column(stage: Stage, original_ids: bool = False) -> str:
     return "claim_id" if original_ids or stage == NEGATE else "new_claim_id"
 
 
-def select_rows(worklist: DataFrame, stage: Stage, options: BatchOptions) -> DataFrame:
+def work_slices(worklist: DataFrame, options: BatchOptions) -> list[Column]:
+    """The slices of `work_id` in which a run numbers its rows. A short limit needs none."""
+    return [] if _is_short(options) else id_slices(worklist.where(options.in_scope()), "work_id")
+
+
+def select_rows(
+    worklist: DataFrame, stage: Stage, options: BatchOptions, slices: list[Column] | None = None
+) -> DataFrame:
     """The `batch_id`, `work_id` and `claim_id` to send of the rows that a stage takes.
 
     A row without an id to send uses up a place within the limit, but is left out.
@@ -83,19 +92,20 @@ def select_rows(worklist: DataFrame, stage: Stage, options: BatchOptions) -> Dat
     if _is_short(options):
         rows = first_per_key(rows, ["batch_id"], ["work_id"], options.limit)
     elif options.limit is not None:
-        places = number_rows(rows, "place", ["batch_id"], ["work_id"], id_slices(worklist, "work_id"))
+        places = number_rows(rows, "place", ["batch_id"], ["work_id"], slices or work_slices(worklist, options))
         rows = places.where(F.col("place") <= options.limit).drop("place")
     return rows.where(F.col("claim_id").isNotNull())
 
 
-def stage_commands(worklist: DataFrame, stage: Stage, options: BatchOptions, route: Route) -> DataFrame:
+def stage_commands(
+    worklist: DataFrame, stage: Stage, options: BatchOptions, route: Route, slices: list[Column]
+) -> DataFrame:
     """A stage's commands, numbered in `seq` from 1 within each batch, in worklist order."""
     if stage == ADJUDICATE_ALL:
         batches = worklist.where(options.in_scope()).select("batch_id").distinct()
         commands = batches.withColumns({"seq": F.lit(1), "claim_id": F.lit(None).cast("bigint")})
     else:
-        slices = [] if _is_short(options) else id_slices(worklist, "work_id")
-        commands = number_rows(select_rows(worklist, stage, options), "seq", ["batch_id"], ["work_id"], slices)
+        commands = number_rows(select_rows(worklist, stage, options, slices), "seq", ["batch_id"], ["work_id"], slices)
     return commands.withColumns(
         {
             "stage": F.lit(stage.number),
@@ -105,8 +115,8 @@ def stage_commands(worklist: DataFrame, stage: Stage, options: BatchOptions, rou
     )
 
 
-def acknowledge(worklist: DataFrame, stage: Stage, options: BatchOptions, at: datetime) -> DataFrame:
-    """The worklist after a stage, with its changed rows flagged in `acknowledged`.
+def acknowledge(rows: DataFrame, sent: DataFrame, stage: Stage, options: BatchOptions, at: datetime) -> DataFrame:
+    """Some worklist rows after a stage has sent its `select_rows`, with the changed ones flagged in `acknowledged`.
 
     A claim is acknowledged on all guarded rows of its batch, even on those beyond the limit.
     """
@@ -114,12 +124,12 @@ def acknowledge(worklist: DataFrame, stage: Stage, options: BatchOptions, at: da
     guard = stage.flag if options.guard_on_own_flag else stage.guard
     if guard == stage.flag and options.limit is None:
         # Every guarded row was sent itself, so there is nothing to look up.
-        marked = worklist.withColumn("sent", options.in_scope() & F.col(claim).isNotNull())
+        marked = rows.withColumn("sent", F.col(claim).isNotNull())
     else:
-        sent = select_rows(worklist, stage, options).select("batch_id", F.col("claim_id").alias(claim)).distinct()
-        marked = update_from(worklist, sent, ["batch_id", claim], {}, marker="sent")
+        claims = sent.select("batch_id", F.col("claim_id").alias(claim)).distinct()
+        marked = update_from(rows, claims, ["batch_id", claim], {}, marker="sent")
     done = {stage.flag: F.lit(False), stage.time: timestamp(at)}
-    return assign_where(marked, F.col("sent") & F.col(guard), done, marker="acknowledged").drop("sent")
+    return assign_where(marked, options.in_scope() & F.col("sent") & F.col(guard), done, "acknowledged").drop("sent")
 
 
 def row_actions(worklist: DataFrame, original_ids: bool = False) -> DataFrame:

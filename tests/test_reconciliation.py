@@ -1,6 +1,7 @@
 """Hand-worked cases for both sets of rules, and the steps of the reconciliation jobs."""
 
 import csv
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -19,6 +20,7 @@ RUN = Run()
 CUTOFF = datetime(2025, 10, 24)
 MAP = {8: ["A", "TWICE", "TWICE"], 9: [], 10: ["SHARED"], 11: ["SHARED"], 13: ["NO LEVEL"]}
 OLD_LEVEL = 7
+PENDING_CLAIMS = f"SELECT claim_id FROM (FROM mismatch_worklist UNION ALL {sql.NEW_WORKLIST_ROWS}) WHERE to_process"
 
 
 @dataclass(frozen=True)
@@ -191,8 +193,7 @@ def test_the_daily_job_survives_a_failed_dispatch_and_repeats_nothing(spark, sma
     for _ in range(2):
         report = queries.daily_mismatch_job(spark, small_tables, output=store.root)
     assert_matches_sql(report, small_tables, sql.REPORT_AFTER_DAILY_JOB)
-    pending = f"SELECT claim_id FROM (FROM mismatch_worklist UNION ALL {sql.NEW_WORKLIST_ROWS}) WHERE to_process"
-    assert_matches_sql(store[OUTBOX].select("claim_id"), small_tables, pending)
+    assert_matches_sql(store[OUTBOX].select("claim_id"), small_tables, PENDING_CLAIMS)
 
     records = exported_report(store)
     order = [(record["created_date"], -int(record["claim_id"])) for record in records]
@@ -201,6 +202,25 @@ def test_the_daily_job_survives_a_failed_dispatch_and_repeats_nothing(spark, sma
     assert rows_of(store[daily.SUMMARY]) == [(RUN.at, report.count(), False), (RUN.at, len(records), True)]
 
 
+@pytest.mark.parametrize("stopped_at", ["/repair", "/reset", "/report"])
+def test_a_restart_minutes_later_leaves_what_one_clean_run_does(spark, small_tables, tmp_path, stopped_at):
+    store = Store.open(spark, small_tables, str(tmp_path))
+    with failing_step(stopped_at), suppress(StepFailed):
+        queries.daily_mismatch_job(spark, small_tables, output=store.root)
+    report = queries.daily_mismatch_job(spark, small_tables, output=store.root, run_time=RUN.at + timedelta(minutes=5))
+    assert_matches_sql(report, small_tables, sql.REPORT_AFTER_DAILY_JOB)
+    assert_matches_sql(store[OVERRIDES], small_tables, sql.OVERRIDES_REPAIRED_BY_LINE)
+    assert_matches_sql(store[OUTBOX].select("claim_id"), small_tables, PENDING_CLAIMS)
+
+
+def test_a_run_that_stopped_yesterday_is_finished_before_todays(spark, small_tables, tmp_path):
+    store, tomorrow = Store.open(spark, small_tables, str(tmp_path)), Run(RUN.at + timedelta(days=1))
+    with failing_step("/repair"), pytest.raises(StepFailed):
+        reconcile(store, LineRules(CUTOFF), RUN)
+    assert reconcile(store, LineRules(datetime.max), tomorrow) == {"tracked": 0, "inserted": 0, "updated": 0}
+    assert_matches_sql(store[OVERRIDES], small_tables, sql.OVERRIDES_REPAIRED_BY_LINE)
+
+
 def test_the_next_day_builds_on_the_last_and_may_adjudicate_too(spark, small_tables, tmp_path):
     store, tomorrow = Store.open(spark, small_tables, str(tmp_path)), Run(RUN.at + timedelta(days=1))
     queries.daily_mismatch_job(spark, small_tables, output=store.root)

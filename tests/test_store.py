@@ -4,11 +4,12 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimloom.plans.lineage import materialize, scratch_folder, scratch_scope
 from claimloom.sources.store import StepFailed, Store
-from claimloom.streaming.upserts import UpsertTable
-from tests.support import add_file, frame, rows_of
+from claimloom.streaming.upserts import accumulate
+from tests.support import NO_COALESCING, add_file, frame, rows_of, settings
 
 
 @pytest.fixture
@@ -88,17 +89,48 @@ def test_a_step_cannot_be_published_twice(open_store):
         pass
 
 
-def test_upserts_replace_all_rows_of_a_key_across_merges(spark, tmp_path):
-    schema = "key string, value int"
-    store = Store(spark, str(tmp_path), {"table": frame(spark, schema, [("a", 0), ("a", 0), ("b", 0), (None, 0)])})
-    table = UpsertTable(store, "table", ("key",), max_pending=2)
-    for number, rows in enumerate([[("a", 1), ("c", 1)], [("a", 2), ("a", 2), (None, 2)], [("c", 3)]]):
-        with store.step(str(number)) as step:
-            table.upsert(step, frame(spark, schema, rows))
-    expected = [("a", 2), ("a", 2), ("b", 0), ("c", 3), (None, 2)]
-    assert rows_of(table.read()) == expected and len(store.parts("table_changes")) == 1
-    table.merge()
-    assert rows_of(store["table"]) == expected and "table_changes" not in store
+def test_a_change_replaces_only_the_files_that_hold_its_rows(spark, tmp_path):
+    for keys in ([1, 2], [3], [4]):
+        add_file(tmp_path, "result_key", [(key, 0, 0) for key in keys])
+    store = Store.open(spark, str(tmp_path), str(tmp_path / "output"))
+    with store.step("more") as step:
+        more = frame(spark, "result_key", [(5, 0, 0), (6, 0, 0)])
+        step.append("result_key", more.repartitionByRange(2, "result_key_id"))
+
+    def drop(condition):
+        with store.step(condition) as step:
+            touched = store.files_holding(store.snapshot("result_key"), lambda rows: rows.where(condition))
+            step.replace(touched, touched.rows.where(f"NOT ({condition})"))
+        return len(touched.parts)
+
+    assert (drop("result_key_id = 9"), drop("result_key_id IN (1, 5)")) == (0, 2)
+    reopened = Store.open(spark, str(tmp_path), store.root)
+    assert rows_of(reopened["result_key"], "result_key_id") == [(2,), (3,), (4,), (6,)]
+    assert reopened.superseded_folders() == []
+    assert drop("result_key_id = 6") == 1 == len(reopened.superseded_folders())
+
+
+def test_a_folder_cannot_be_replaced_once_another_run_has_replaced_one_of_its_files(spark, open_store):
+    slow, fast = open_store(), open_store()
+    with fast.step("fill") as step:
+        step.append("others", spark.range(4, numPartitions=2))
+    stale = slow.snapshot("others")
+    with fast.step("fast") as step:
+        step.replace(fast.files_holding(stale, lambda rows: rows.where("id = 0")), spark.range(9, 10))
+    with pytest.raises(StepFailed, match="rewritten others"), slow.step("slow") as step:
+        step.replace(stale, stale.rows)
+    assert rows_of(slow["others"]) == [(2,), (3,), (9,)]
+
+
+def test_totals_are_visible_after_each_step_and_leave_other_files_alone(spark, open_store):
+    store, schema, files = open_store(), "day int, kind string, n bigint", []
+    for rows in ([(day, None, 1) for day in range(40)], [(39, None, 2), (39, "a", 5), (40, None, 7)]):
+        with settings(spark, NO_COALESCING), store.step(store.fresh_name("add")) as step:
+            accumulate(step, "totals", frame(spark, schema, rows), ["day", "kind"], n=F.sum)
+        files.append(set(open_store()["totals"].inputFiles()))
+    latest = open_store()["totals"].where("day > 37")
+    assert rows_of(latest) == [(38, None, 1), (39, "a", 5), (39, None, 3), (40, None, 7)]
+    assert len(files[0] - files[1]) == 1 < len(files[0])
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):

@@ -76,8 +76,9 @@ def test_a_limit_selects_few_rows_but_acknowledges_every_row_of_their_claims(spa
     rows = [(1, 1, 5, None), (2, 1, 5, 50), (3, 1, 6, 60), (4, 1, 7, 50), (5, 2, 5, 50), (6, None, 5, 50)]
     worklist = frame(spark, "batch_worklist", [(*row, False, False, True) for row in rows])
     options = BatchOptions(batch_id=1, limit=2)
-    assert rows_of(select_rows(worklist, ADJUDICATE, options)) == [(1, 2, 50)]
-    after = acknowledge(worklist, ADJUDICATE, options, NOW).where("acknowledged")
+    sent = select_rows(worklist, ADJUDICATE, options)
+    assert rows_of(sent) == [(1, 2, 50)]
+    after = acknowledge(worklist, sent, ADJUDICATE, options, NOW).where("acknowledged")
     assert rows_of(after, "work_id", "to_adjudicate", "adjudicate_time") == [(2, False, NOW), (4, False, NOW)]
 
 
@@ -91,7 +92,8 @@ def test_a_limit_beyond_what_one_window_may_hold(spark):
 def test_which_rows_clearing_acknowledges(spark, own_flag, expected):
     flags = [(True, False), (True, True), (None, True)]
     worklist = frame(spark, "batch_worklist", [(n, 1, 5, 50, False, *pair) for n, pair in enumerate(flags, start=1)])
-    after = acknowledge(worklist, CLEAR, BatchOptions(guard_on_own_flag=own_flag), NOW)
+    options = BatchOptions(guard_on_own_flag=own_flag)
+    after = acknowledge(worklist, select_rows(worklist, CLEAR, options), CLEAR, options, NOW)
     assert rows_of(after.where("acknowledged"), "work_id") == expected
 
 
@@ -119,6 +121,32 @@ def test_a_resumed_run_sends_each_command_once(spark, small_tables, tmp_path):
         queries.process_claim_batches(spark, small_tables, output=output, run_time=NOW, limit=3)
 
 
+def test_a_run_of_one_batch_leaves_the_files_of_other_batches_in_place(spark, tmp_path):
+    for batch in (1, 2, 3):
+        add_file(tmp_path, WORKLIST, [(10 * batch + n, batch, n, n, True, True, True) for n in range(2)])
+    store = Store.open(spark, str(tmp_path), str(tmp_path / "output"))
+    before = store.parts(WORKLIST)
+    queries.process_claim_batches(spark, str(tmp_path), output=store.root, batch_id=2, limit=1)
+    assert store.parts(WORKLIST)[:2] == (before[0], before[2])
+    assert rows_of(store[WORKLIST].where("to_clear"), "work_id") == [(10,), (11,), (21,), (30,), (31,)]
+    assert store[WORKLIST].count() == 6
+
+
+def test_a_refresh_corrects_overrides_without_reading_codes(spark, tmp_path):
+    add_file(tmp_path, WORKLIST, [(1, 1, 5, 1, False, True, True)])
+    add_file(tmp_path, "claim", [(1, "N1", "A", 1)])
+    add_file(tmp_path, "claim_line", [(1, 1, 1, False)])
+    add_file(tmp_path, "result_key", [(1, 1, 8)])
+    add_file(tmp_path, "provider_network", [(8, "Eight", [("A", "Eight")]), (9, "Nine", [])])
+    for key in (1, 2):
+        add_file(tmp_path, "result_override", [(key, 9)])
+    store = Store.open(spark, str(tmp_path), str(tmp_path / "output"))
+    _, untouched = store.parts("result_override")
+    overrides = queries.refresh_vendor_overrides(spark, str(tmp_path), output=store.root)
+    assert rows_of(overrides, "result_key_id", "provider_network_id") == [(1, 8), (2, 9)]
+    assert store.parts("result_override")[0] == untouched
+
+
 def test_stages_run_in_their_own_order_and_are_timed(spark, tmp_path):
     data = write_tables(tmp_path / "data", batch_worklist=[(1, 4, 5, 50, True, True, True), (2, 9, 6, 60, True)])
     store = Store.open(spark, data, str(tmp_path / "output"))
