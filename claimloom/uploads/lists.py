@@ -41,11 +41,16 @@ def raw_lines(uploads: Uploads) -> DataFrame:
 
 
 def line_ending_profile(uploads: Uploads) -> DataFrame:
-    """Per file: its length, its CRLF pairs, all its LF and CR characters, and a preview of its start."""
+    """Per file: its length, its CRLF pairs, all its LF and CR characters, and a preview of its start.
+
+    A file that cannot be read is listed with nulls.
+    """
     content = F.col("content")
-    return uploads.files().select(
+    profile = uploads.files().select(
         "file_path",
         F.length(content).cast("bigint").alias("file_length"),
         *(occurrences(content, text).alias(f"{name.lower()}_count") for name, text in _TERMINATORS.items()),
         F.substring(content, 1, 500).alias("first_500"),
     )
+    unreadable = uploads.unreadable()
+    return profile if unreadable is None else profile.unionByName(unreadable, allowMissingColumns=True)

@@ -5,7 +5,7 @@ Beside a table lie `<table>_files`, the files that it has been offered, and for
 loaded or not at all.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.clock import timestamp
-from claimloom.operators.changes import absent_from, apply_defaults, assign_ids, highest
+from claimloom.operators.changes import absent_from, apply_defaults, assign_ids, highest, present_in
 from claimloom.operators.constraints import key_violations
 from claimloom.plans.lineage import materialize_measured
 from claimloom.plans.run import Run
@@ -22,6 +22,11 @@ from claimloom.sources.store import Step, Store, Written
 from claimloom.sources.uploads import Uploads
 from claimloom.uploads.layouts import Layout, check_lines, is_good
 
+# How a file fared: it is in the table, it had too many bad lines, or it could not be read.
+LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
+
+_OUTCOME = "file_path string, status string"
+
 
 @dataclass(frozen=True)
 class Target:
@@ -50,6 +55,15 @@ class Target:
         }
         return cls("result_amount", SCHEMAS["result_amount"], "adjudication_result_amount_id", defaults)
 
+    def append(self, step: Step, rows: DataFrame, identity: Sequence[str]) -> Written:
+        """Add rows under the next ids, and check that the key of the whole table is still unique."""
+        existing = step.read_exclusively(self.table, f"{self.key} bigint").select(self.key)
+        numbered = assign_ids(rows, self.key, *highest(existing, self.key), identity)
+        added = step.append(self.table, apply_defaults(numbered, StructType.fromDDL(self.columns), self.defaults))
+        if not key_violations(existing.unionByName(added.rows.select(self.key)), [self.key]).isEmpty():
+            raise ValueError(f"{self.key} is not unique")
+        return added
+
 
 @dataclass(frozen=True)
 class Load:
@@ -62,65 +76,71 @@ class Load:
 def load_delimited(
     store: Store, uploads: Uploads, layout: Layout, target: Target, max_errors: int | None = None
 ) -> Load:
-    """Append the good lines of new files to the target. A file with over `max_errors` bad lines adds none."""
+    """Append the good lines of new files to the target. A file with over `max_errors` bad lines adds none.
+
+    Such a file is tried again by every later load, but is recorded anew only if its lines have changed.
+    """
     with store.step(store.fresh_name(f"load/{target.table}")) as step:
-        new = _new_uploads(step, uploads, target.table)
+        known = step.read_exclusively(f"{target.table}_files", f"{_OUTCOME}, version bigint")
+        new = uploads.skipping(known.where(F.col("status") == LOADED))
         checked = check_lines(new, layout, store)
-        checked = checked.withColumn("line", F.when(~is_good(), F.col("line")))
-        checked, read = materialize_measured(checked, "checked-lines", lines=F.count("*"))
-        files = step.append(f"{target.table}_files", _file_outcomes(new, checked, max_errors))
-        rejected = step.append(f"{target.table}_rejected", checked.where(~is_good()).drop("values"))
-
-        good, withheld = checked.where(is_good()), 0
-        if max_errors is not None:
-            failed = files.rows.where(F.col("status") == "failed")
-            good = absent_from(good, failed, ["file_path"])
-            withheld = failed.agg(F.zeroifnull(F.sum("good_lines"))).first()[0]
-        loaded = _append_with_ids(step, good, target)
-        if loaded.count + rejected.count + withheld != read["lines"]:
+        files, read = materialize_measured(
+            _with_unreadable(_file_outcomes(new, checked, max_errors), new),
+            "files",
+            lines=F.zeroifnull(F.sum(F.col("good_lines") + F.col("bad_lines"))),
+            to_load=F.zeroifnull(F.sum("loaded_rows")),
+            not_loaded=F.count_if(F.col("status") != LOADED),
+        )
+        news = step.append(f"{target.table}_files", _unrecorded(files, known, "file_path", "status", "version"))
+
+        good, bad = checked.where(is_good()), checked.where(~is_good()).drop("values")
+        if read["not_loaded"]:
+            good = absent_from(good, files.where(F.col("status") != LOADED), ["file_path"])
+            bad = present_in(bad, news.rows, ["file_path"])
+        rejected = step.append(f"{target.table}_rejected", bad)
+        position = ["file_path", "line_no"]
+        loaded = target.append(step, good.select(*position, "values.*"), position)
+        (to_reject,) = news.rows.agg(F.zeroifnull(F.sum("bad_lines"))).first()
+        if (loaded.count, rejected.count) != (read["to_load"], to_reject):
             raise ValueError(f"not all of the {read['lines']} lines read are accounted for")
-        step.notes.update(files=files.count, lines=read["lines"], imported=loaded.count, rejected=rejected.count)
-    return Load(loaded.rows, files.rows)
+        step.notes.update(files=news.count, lines=read["lines"], imported=loaded.count, rejected=rejected.count)
+    return Load(loaded.rows, files.drop("version"))
 
 
 def load_lines(store: Store, uploads: Uploads, parse: Callable[[Uploads], DataFrame], table: str) -> DataFrame:
     """Append the rows that `parse` makes of the new files to `table`, and return them."""
     with store.step(store.fresh_name(f"load/{table}")) as step:
-        new = _new_uploads(step, uploads, table)
+        known = step.read_exclusively(f"{table}_files", _OUTCOME)
+        new = uploads.skipping(known.where(F.col("status") == LOADED))
         loaded = step.append(table, parse(new))
-        files = step.append(f"{table}_files", new.files().select("file_path"))
-        step.notes.update(files=files.count, imported=loaded.count)
+        files = _with_unreadable(new.paths().withColumn("status", F.lit(LOADED)), new)
+        news = step.append(f"{table}_files", _unrecorded(files, known, "file_path", "status"))
+        step.notes.update(files=news.count, imported=loaded.count)
     return loaded.rows
 
 
-def _append_with_ids(step: Step, lines: DataFrame, target: Target) -> Written:
-    existing = step.read_exclusively(target.table, f"{target.key} bigint").select(target.key)
-    (last_id,) = highest(existing, target.key)
-    position = ["file_path", "line_no"]
-    rows = assign_ids(lines.select(*position, "values.*"), target.key, last_id, position)
-    loaded = step.append(target.table, apply_defaults(rows, StructType.fromDDL(target.columns), target.defaults))
-
-    # Only ids beyond the last one can collide, which spares a shuffle of the whole table.
-    ids = existing.where(F.col(target.key) > last_id).unionByName(loaded.rows.select(target.key))
-    if not key_violations(ids, [target.key]).isEmpty():
-        raise ValueError(f"{target.key} would no longer be unique")
-    return loaded
-
-
-def _new_uploads(step: Step, uploads: Uploads, table: str) -> Uploads:
-    return uploads.skipping(step.read_exclusively(f"{table}_files", "file_path string"))
-
-
 def _file_outcomes(uploads: Uploads, checked: DataFrame, max_errors: int | None) -> DataFrame:
     counts = checked.groupBy("file_path").agg(
-        F.count_if(is_good()).alias("good_lines"), F.count_if(~is_good()).alias("bad_lines")
+        F.count_if(is_good()).alias("good_lines"),
+        F.count_if(~is_good()).alias("bad_lines"),
+        F.bit_xor(F.xxhash64("line_no", "line")).alias("version"),
     )
     is_loaded = F.lit(True) if max_errors is None else F.col("bad_lines") <= max_errors
     return (
-        uploads.files()
-        .select("file_path")
+        uploads.paths()
         .join(counts, "file_path", "left")
         .fillna(0)
-        .withColumn("status", F.when(is_loaded, "loaded").otherwise("failed"))
+        .withColumn("status", F.when(is_loaded, LOADED).otherwise(FAILED))
         .withColumn("loaded_rows", F.when(is_loaded, F.col("good_lines")).otherwise(0))
     )
+
+
+def _with_unreadable(outcomes: DataFrame, uploads: Uploads) -> DataFrame:
+    unreadable = uploads.unreadable()
+    if unreadable is None:
+        return outcomes
+    return outcomes.unionByName(unreadable.withColumn("status", F.lit(SKIPPED)), allowMissingColumns=True).fillna(0)
+
+
+def _unrecorded(outcomes: DataFrame, known: DataFrame, *keys: str) -> DataFrame:
+    return outcomes.join(known, list(keys), "left_anti").select(outcomes.columns)

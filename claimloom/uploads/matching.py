@@ -1,9 +1,10 @@
-"""Finding the contact records that describe one member, despite slips in the spelling of the name.
+"""Finding the contact records that describe one member, despite slips in their spelling.
 
-Two records match if they share an email address or a street address, and their names agree once at most one
-letter is left out of each. That covers a dropped, added, wrong or swapped letter, and keeps apart both
-relatives who share an address and strangers who share a name. A record without a name joins a member who
-is the only one with the same two contact details.
+Two records match if they agree in name and some contact details, with a slip in at most one of these, and what they
+share is enough evidence. Values are a slip apart if they agree once at most one letter is left out of each. That
+covers a dropped, added, wrong or swapped letter, but no other house number. So relatives who share an address and
+strangers who share a name stay apart. A record with no name, or with no detail but a phone, joins a member who is
+the only one with two of its values.
 
 Records are never compared in pairs. Each links to the first record of every signature that it has, and a
 member is a connected group of links, so the work stays linear even if a third of the records are alike.
@@ -19,8 +20,19 @@ from claimloom.operators.graphs import connected_components
 from claimloom.operators.joins import join_skewed
 from claimloom.plans.lineage import materialize
 
-# In a shorter name, one letter is more likely another person than a slip.
-MIN_LETTERS_FOR_A_SLIP = 6
+# The ways in which two records can agree: the value that may have a slip, and those that must be equal.
+AGREEMENTS = (
+    ("name", ("email",)),
+    ("name", ("address",)),
+    ("name", ("address", "phone")),
+    ("email", ("name",)),
+    ("address", ("name",)),
+    ("address", ("name", "phone")),
+)
+# The points of evidence in an equal value; a household shares its address and phone. Each character that is
+# shared beside a slip adds one.
+EVIDENCE = {"email": 8, "name": 4, "address": 4, "phone": 2}
+EVIDENCE_FOR_A_SLIP = 9
 
 _DETAILS = ("email", "phone", "address")
 _LATIN_LETTERS = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for code in range(0xC0, 0x250)}
@@ -42,12 +54,14 @@ def match_members(contacts: DataFrame) -> DataFrame:
     reachable = records.select("person_id", "person.*").dropna(how="all", subset=_DETAILS)
     people = materialize(reachable.distinct(), "people")
 
-    named = materialize(_members_by_name(people.where(F.col("name").isNotNull())), "members")
-    members = named.select("person_id", "member").unionByName(_adopted(people.where(F.col("name").isNull()), named))
+    can_agree = F.col("name").isNotNull() & F.coalesce("email", "address").isNotNull()
+    named = materialize(_members_by_name(people.where(can_agree)), "members")
+    members = named.select("person_id", "member").unionByName(_adopted(people.where(~can_agree), named))
 
-    record_id = F.concat_ws(":", "file_path", "line_no")
-    records = join_skewed(records.drop("person"), members, ["person_id"], "left")
-    records = materialize(records.withColumn("member", F.coalesce("member", record_id)), "matched")
+    same_name_and_phone = F.when(F.concat("person.name", "person.phone").isNotNull(), F.col("person_id"))
+    member = F.coalesce("member", same_name_and_phone, F.concat_ws(":", "file_path", "line_no"))
+    records = join_skewed(records, members, ["person_id"], "left")
+    records = materialize(records.withColumn("member", member).drop("person"), "matched")
     matched = join_skewed(records, _member_facts(records), ["member"])
     return matched.select(*contacts.columns, "member_id", "member_name", "member_records")
 
@@ -58,38 +72,48 @@ def _members_by_name(people: DataFrame) -> DataFrame:
     links = join_skewed(signatures, firsts.where(F.col("holders") > 1), ["signature"], spread_by="a")
     groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "person_id")
     grouped = people.join(groups, "person_id", "left")
-    return grouped.select("person_id", *_DETAILS, F.coalesce("component", "person_id").alias("member"))
+    return grouped.select("person_id", "name", *_DETAILS, F.coalesce("component", "person_id").alias("member"))
 
 
 def _signatures(people: DataFrame) -> DataFrame:
-    """Person `a` with each shared detail of theirs, joined to their name and, if need be, its near spellings."""
-    name = F.col("name")
-    details = people.select("person_id", name, F.explode(F.array("email", "address")).alias("detail")).dropna()
+    """Person `a` with a signature for each agreement that they may have with someone, and each slip within it."""
+    agreements = [
+        F.struct(
+            F.concat(F.lit(f"{number} "), *(F.concat(column, F.lit(" ")) for column in equal)).alias("equal"),
+            F.col(slipping).alias("value"),
+            F.lit(sum(map(EVIDENCE.get, equal))).alias("evidence"),
+        )
+        for number, (slipping, equal) in enumerate(AGREEMENTS)
+    ]
+    offers = people.select("person_id", F.inline(F.array(*agreements))).dropna()
+    value, gap = F.col("value"), F.col("gap")
     shared = (
-        details.groupBy("detail")
-        .agg(F.count("*").alias("holders"), (F.min(name) != F.max(name)).alias("names_vary"))
+        offers.groupBy("equal")
+        .agg(F.count("*").alias("holders"), (F.min(value) != F.max(value)).alias("values_vary"))
         .where(F.col("holders") > 1)
     )
-    may_slip = F.col("names_vary") & (F.length(name) >= MIN_LETTERS_FOR_A_SLIP)
-    spelling = F.when(F.col("gap") == 0, name).otherwise(F.overlay(name, F.lit(""), F.col("gap"), 1))
+    may_slip = F.col("values_vary") & (F.col("evidence") + F.length(value) - 1 >= EVIDENCE_FOR_A_SLIP)
+    spelling = F.when(gap == 0, value).otherwise(F.overlay(value, F.lit(""), gap, 1))
     return (
-        join_skewed(details, shared, ["detail"], spread_by="person_id")
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.when(may_slip, F.length(name)).otherwise(0))))
-        .select(F.concat_ws(" ", spelling, "detail").alias("signature"), F.col("person_id").alias("a"))
+        join_skewed(offers, shared, ["equal"], spread_by="person_id")
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.when(may_slip, F.length(value)).otherwise(0))))
+        .where((gap == 0) | ~F.substring(value, gap, 1).between("0", "9"))
+        .select(F.concat("equal", spelling).alias("signature"), F.col("person_id").alias("a"))
     )
 
 
-def _adopted(nameless: DataFrame, named: DataFrame) -> DataFrame:
-    """The `member` of each nameless person whose pairs of contact details all point to the same one."""
-    pairs = F.array(*(F.concat(F.lit(f"{a} {b} "), a, F.lit(" "), b) for a, b in combinations(_DETAILS, 2)))
+def _adopted(seekers: DataFrame, named: DataFrame) -> DataFrame:
+    """The `member` of each seeker whose pairs of values all point to the same one."""
+    columns = combinations(("name", *_DETAILS), 2)
+    pairs = F.array_compact(F.array(*(F.concat(F.lit(f"{a} {b} "), a, F.lit(" "), b) for a, b in columns)))
     owners = (
         named.select(F.explode(pairs).alias("pair"), "member")
         .groupBy("pair")
         .agg(F.min("member").alias("member"), F.max("member").alias("other"))
     )
-    seekers = nameless.select("person_id", F.explode(pairs).alias("pair"))
+    sought = seekers.select("person_id", F.explode(pairs).alias("pair"))
     return (
-        join_skewed(seekers, owners, ["pair"], spread_by="person_id")
+        join_skewed(sought, owners, ["pair"], spread_by="person_id")
         .groupBy("person_id")
         .agg(F.min("member").alias("member"), F.max("other").alias("other"))
         .where(F.col("member") == F.col("other"))

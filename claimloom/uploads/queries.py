@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.plans.lineage import materialize
 from claimloom.plans.run import PERIOD_END, SERVICE_USER, Run
 from claimloom.sources.store import Store, current_tables
 from claimloom.sources.uploads import open_uploads
@@ -18,6 +17,8 @@ from claimloom.uploads.layouts import AMOUNTS, CONTACTS, Layout, check_lines, is
 from claimloom.uploads.loading import Target, load_delimited, load_lines
 from claimloom.uploads.matching import match_members
 
+UNMATCHABLE = "malformed_contact"
+
 
 def import_delimited_files(
     spark: SparkSession,
@@ -28,6 +29,7 @@ def import_delimited_files(
     layout: str = "contact",
     target: str = "contact",
     schema: str = CONTACTS.columns,
+    max_errors: int | None = None,
     has_header: bool = True,
     delimiter: str = ",",
     quote: str = '"',
@@ -38,11 +40,12 @@ def import_delimited_files(
     """Load delimited files into `target` by position, set bad lines aside, and return the new rows.
 
     Each row gets a generated id, its file, the run time and the user. An empty `quote` turns quoting off.
+    With `max_errors`, a file with more bad lines than that adds no row.
     """
     uploads = open_uploads(spark, data_dir, layout, folder, has_header, delimiter, encoding)
     fields = Layout(schema, quote)
     table = Target.audited(target, fields, Run(run_time, user))
-    return load_delimited(Store.open(spark, data_dir, output), uploads, fields, table).rows
+    return load_delimited(Store.open(spark, data_dir, output), uploads, fields, table, max_errors).rows
 
 
 def import_with_error_limit(
@@ -51,17 +54,22 @@ def import_with_error_limit(
     *,
     output: str | None = None,
     folder: str | None = None,
+    layout: str = "contact",
+    target: str = "contact",
+    schema: str = CONTACTS.columns,
     max_errors: int = 10,
     has_header: bool = True,
     delimiter: str = ",",
+    quote: str = '"',
     encoding: str = "utf-8",
     run_time: datetime = PERIOD_END,
     user: str = SERVICE_USER,
 ) -> DataFrame:
-    """Load contact files, but none that has over `max_errors` bad lines, and return how each file fared."""
-    uploads = open_uploads(spark, data_dir, "contact", folder, has_header, delimiter, encoding)
-    table = Target.audited("contact", CONTACTS, Run(run_time, user))
-    return load_delimited(Store.open(spark, data_dir, output), uploads, CONTACTS, table, max_errors).files
+    """Load delimited files, but none that has over `max_errors` bad lines, and return how each file fared."""
+    uploads = open_uploads(spark, data_dir, layout, folder, has_header, delimiter, encoding)
+    fields = Layout(schema, quote)
+    table = Target.audited(target, fields, Run(run_time, user))
+    return load_delimited(Store.open(spark, data_dir, output), uploads, fields, table, max_errors).files
 
 
 def import_value_lists(
@@ -100,6 +108,7 @@ def load_result_amounts(
     *,
     output: str | None = None,
     folder: str | None = None,
+    max_errors: int | None = None,
     has_header: bool = True,
     delimiter: str = ",",
     encoding: str = "utf-8",
@@ -112,7 +121,7 @@ def load_result_amounts(
     """
     uploads = open_uploads(spark, data_dir, "amount", folder, has_header, delimiter, encoding)
     table = Target.result_amounts(Run(run_time, user))
-    rows = load_delimited(Store.open(spark, data_dir, output), uploads, AMOUNTS, table).rows
+    rows = load_delimited(Store.open(spark, data_dir, output), uploads, AMOUNTS, table, max_errors).rows
     filled = {table.key, *table.defaults, *AMOUNTS.schema.names}
     return rows.select([column for column in rows.columns if column in filled])
 
@@ -150,8 +159,13 @@ def fuzzy_member_match(
     delimiter: str = ",",
     encoding: str = "utf-8",
 ) -> DataFrame:
-    """Give every uploaded contact a member id that it shares with the other spellings of the same person."""
+    """Give every uploaded contact a member id that it shares with the other spellings of the same person.
+
+    Lines that are not contacts are counted, and become the table `malformed_contact`.
+    """
+    store = Store.open(spark, data_dir, output)
     uploads = open_uploads(spark, data_dir, "contact", folder, has_header, delimiter, encoding)
-    tables = current_tables(spark, data_dir, output)
-    checked = materialize(check_lines(uploads, CONTACTS, tables).drop("line"), "checked-lines")
+    checked = check_lines(uploads, CONTACTS, store)
+    with store.step(store.fresh_name("match-members")) as step:
+        step.notes["malformed"] = step.rewrite(UNMATCHABLE, checked.where(~is_good()).drop("values")).count
     return match_members(checked.where(is_good()).select("file_path", "line_no", "values.*"))

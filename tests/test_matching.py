@@ -4,10 +4,11 @@ import random
 import string
 from collections import defaultdict
 
+from claimloom.sources.store import Store
 from claimloom.uploads.matching import match_members
-from claimloom.uploads.queries import fuzzy_member_match
-from claimloom.uploads.sql import CONTACTS_WITHOUT_IDS
-from tests.support import assert_matches_sql, frame
+from claimloom.uploads.queries import UNMATCHABLE, fuzzy_member_match
+from claimloom.uploads.sql import CONTACT_FILE_OUTCOMES, CONTACTS_WITHOUT_IDS
+from tests.support import assert_matches_sql, duckdb_over, frame
 
 CONTACTS = "file_path string, line_no bigint, name string, email string, phone string, address string"
 
@@ -50,6 +51,26 @@ def test_slips_are_matched_but_relatives_and_namesakes_are_not(spark):
     assert match(spark, people)["0:0"] == "Mara Testwood"
 
 
+def test_shared_details_outweigh_a_short_name_and_may_have_slips_themselves(spark):
+    details = ("ann@mail.example", "555-0101", "3 Elm Road")
+    people = [
+        [("Ann Li", *details), ("Anm Li", *details), ("Ann Li", None, "555 0101", None)],
+        [("Bo Park", None, "555-0102", "12 Oak Street"), ("Bo Park", None, "555-0102", "12 Oak Stret")],
+        [("Bo Park", None, None, "13 Oak Street")],
+        [("Cy Vance", "cy.vance@mail.example", None, None), ("Cy Vance", "cy.vance@mial.example", None, None)],
+        [("Cy Vance", "cy.vance2@mail.example", None, None)],
+        [("Di Ray", None, "555-0103", None), ("DI RAY", None, "(555) 0103", None)],
+    ]
+    match(spark, people)
+
+
+def test_malformed_lines_are_counted_and_kept(spark, sample_tables, tmp_path):
+    fuzzy_member_match(spark, sample_tables, output=str(tmp_path))
+    store = Store.open(spark, sample_tables, str(tmp_path))
+    ((bad_lines,),) = duckdb_over(sample_tables).sql(f"SELECT sum(bad_lines) FROM ({CONTACT_FILE_OUTCOMES})").fetchall()
+    assert list(store.finished.values()) == [{"malformed": bad_lines}] and store[UNMATCHABLE].count() == bad_lines > 0
+
+
 def test_planted_slips_are_found_when_a_third_of_the_people_share_an_address(spark, as_if_large):
     chance = random.Random(6)
 
