@@ -1,23 +1,31 @@
-"""Dividing a group of any size into pages that are small enough to become one document each."""
+"""Dividing a group of any size, in its order, into pages that are small enough to become one document each."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import join_skewed
+from claimloom.functions.numbers import floor_div
+from claimloom.operators.changes import absent_from, present_in
+from claimloom.operators.running import in_even_slices, number_rows
+from claimloom.plans.lineage import materialize_measured
 
 
-def with_page(
-    rows: DataFrame, name: str, keys: Sequence[str], row_id: str, page_size: int, weight: str | None = None
-) -> DataFrame:
-    """Deal each key's rows onto pages 1, 2, ... of about `page_size` rows, or that much `weight`.
+def with_page(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], page_size: int) -> DataFrame:
+    """Put the first `page_size` rows of each key on page 1, the next on page 2, and so on.
 
-    Keys must not be null. `rows` is read more than once, so it should be a stored table.
+    Only the rows of keys with several pages are sorted. Keys must not be null. `rows` is read more than once, so it
+    should be a stored table.
     """
-    pages = rows.groupBy(*keys).agg(F.ceil((F.sum(weight) if weight else F.count("*")) / page_size).alias("_pages"))
-    page = F.pmod(F.xxhash64(F.lit(name), row_id), "_pages") + 1
-    return join_skewed(rows, pages, keys, spread_by=row_id).withColumn(name, page).drop("_pages")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    long_keys, measured = materialize_measured(sizes.where(F.col("_rows") > page_size), "long-keys", keys=F.count("*"))
+    on_first_page = rows.withColumn(name, F.lit(1).cast("bigint"))
+    if not measured["keys"]:
+        return on_first_page
+    sliced = in_even_slices(present_in(rows, long_keys, keys), [*keys, *order])
+    numbered = number_rows(sliced, name, keys, order, [F.col("slice")])
+    paged = numbered.select(*rows.columns, (floor_div(F.col(name) - 1, page_size) + 1).alias(name))
+    return absent_from(on_first_page, long_keys, keys).unionByName(paged)
 
 
 def page_text(text: Column | str, order: Sequence[str], separator: str = "") -> Column:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from claimloom.functions.csv_format import LINE_END, csv_header, csv_line
 from claimloom.operators.changes import present_in
 from claimloom.operators.joins import join_skewed
-from claimloom.operators.pages import page_text, with_page
+from claimloom.operators.pages import with_page
 from claimloom.plans.lineage import materialize
-from claimloom.plans.sizing import shuffle_partitions
 from claimloom.sources.exports import write_documents
 from claimloom.sources.store import Store
 from claimloom.sources.tables import Tables
@@ -16,16 +15,16 @@ from claimloom.sources.tables import Tables
 EXTRACTS = "benefit_extract"
 NUMBERS_WITHOUT_ROWS = "benefit_extract_missing"
 POSTING_ID = "adjudication_result_amount_id"
-ROWS_PER_FILE = 50_000
+ROWS_PER_PART = 500_000
 
 
 def benefit_rows(tables: Tables, numbers: DataFrame) -> DataFrame:
     """Every posting, active or not, on the claims whose `claim_ud` is in `numbers`.
 
-    The claims and their lines are stored so that Spark sees how few they are. For a short list of numbers,
-    the large tables are then only scanned.
+    The lines are stored so that Spark sees how few they are. For a short list of numbers, the amount table is
+    then only scanned.
     """
-    claims = materialize(present_in(tables["claim"].select("claim_id", "claim_ud"), numbers, ["claim_ud"]), "claims")
+    claims = present_in(tables["claim"].select("claim_id", "claim_ud"), numbers, ["claim_ud"])
     lines = join_skewed(tables["claim_line"], claims, ["claim_id"], spread_by="claim_procedure_id")
     lines = materialize(lines, "lines")
     return join_skewed(tables["result_amount"], lines, ["claim_procedure_id"], spread_by=POSTING_ID).select(
@@ -44,26 +43,25 @@ def benefit_rows(tables: Tables, numbers: DataFrame) -> DataFrame:
 
 
 def export_extracts(
-    store: Store, rows: DataFrame, numbers: DataFrame, row_id: str = POSTING_ID, rows_per_file: int = ROWS_PER_FILE
+    store: Store, rows: DataFrame, numbers: DataFrame, row_id: str = POSTING_ID, rows_per_part: int = ROWS_PER_PART
 ) -> DataFrame:
-    """Write a folder for each `claim_ud` in `rows`, in the place of earlier extracts, and return the lines.
+    """Write the CSV of each `claim_ud` in `rows` to its folder, in the place of earlier extracts, and return the lines.
 
-    `rows` may have any columns; all but `row_id`, which orders them, are exported. A folder holds one file,
-    unless its claim has so many rows that they must be shared among tasks. The `numbers` that have no rows
-    are listed in a table.
+    `rows` may have any columns; all but `row_id`, which orders them, are exported. A CSV is stored in numbered parts
+    of `rows_per_part` rows, so that many tasks share a huge claim. Only the first has the header: joined in the
+    order of their names, the parts are the same file however many they are. The `numbers` that have no rows are
+    listed in a table.
     """
     fields = [field for field in rows.schema if field.name != row_id]
     with store.step(store.fresh_name("extracts")) as step:
         lines = materialize(rows.select(row_id, "claim_ud", csv_line(fields).alias("csv_line")), "extract-lines")
-        text = F.concat(F.lit(csv_header(fields) + LINE_END), page_text("csv_line", [row_id], LINE_END))
-        files = (
-            with_page(lines, "page", ["claim_ud"], row_id, rows_per_file)
-            # The cost lies in the number of files, so tasks must not be merged for holding few bytes.
-            .repartition(shuffle_partitions(store.spark), "claim_ud", "page")
-            .groupBy("claim_ud", "page")
-            .agg(text.alias("text"))
-        )
-        write_documents(files, step.export_path(EXTRACTS), ["claim_ud"], LINE_END)
-        missing = numbers.join(lines.select("claim_ud").distinct(), "claim_ud", "left_anti")
+        found = lines.select("claim_ud").distinct()
+        headers = found.withColumns({"part": F.lit(1), "csv_line": F.lit(csv_header(fields))})
+        pieces = with_page(lines, "part", ["claim_ud"], [row_id], rows_per_part)
+        pieces = pieces.unionByName(headers, allowMissingColumns=True)
+        pieces = pieces.withColumn("text", F.concat("csv_line", F.lit(LINE_END)))
+        file_name = F.format_string("part-%08d.csv", "part")
+        write_documents(pieces, step.export_path(EXTRACTS), "claim_ud", file_name, row_id)
+        missing = numbers.join(found, "claim_ud", "left_anti")
         step.notes["numbers_without_rows"] = step.rewrite(NUMBERS_WITHOUT_ROWS, missing).count
     return lines

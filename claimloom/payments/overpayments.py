@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import money_total
 from claimloom.operators.joins import join_skewed
+from claimloom.payments.payees import with_payee
 from claimloom.payments.totals import line_payments
 from claimloom.plans.lineage import materialize
 from claimloom.plans.run import Run
@@ -66,7 +67,8 @@ def send_letters(store: Store, run: Run, minimum: Decimal) -> DataFrame:
         with store.step(name) as step:
             earlier = step.read_exclusively(REQUESTS, f"claim_id bigint, amount_due {CENTS}")
             requests = step.append(REQUESTS, _new_requests(overpaid_claims(store), earlier, today, minimum))
-            _letters(requests.rows).write.json(step.export_path(f"overpayment_letters_{today:%Y%m%d}"))
+            letters = _letters(with_payee(requests.rows, store).drop("partner"))
+            letters.write.json(step.export_path(f"overpayment_letters_{today:%Y%m%d}"))
             step.notes["letters"] = requests.count
     return store[REQUESTS].where(F.col("letter_date") == F.lit(today))
 
@@ -114,4 +116,5 @@ def _letters(requests: DataFrame) -> DataFrame:
         F.col("due_date").cast("string"),
         "letter_id",
     )
-    return requests.withColumns({"reasons": F.array_compact(F.array(*reasons)), "message": message}).drop(*REASONS)
+    content = {"reasons": F.array_compact(F.array(*reasons)), "message": message}
+    return requests.withColumns({"provider": F.col("provider").dropFields("tax_id"), **content}).drop(*REASONS)

@@ -4,13 +4,11 @@ from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimloom.functions.clock import timestamp
 from claimloom.functions.csv_format import csv_header, csv_line
-from claimloom.payments import extracts, overpayments, remittance, totals
+from claimloom.payments import corrections, extracts, overpayments, remittance, totals
 from claimloom.plans.lineage import materialize
-from claimloom.plans.run import PERIOD_END, Run
+from claimloom.plans.run import PERIOD_END, SERVICE_USER, Run
 from claimloom.sources.exports import write_csv_lines
 from claimloom.sources.store import Store, current_tables
 from claimloom.sources.uploads import open_uploads
@@ -38,6 +36,18 @@ def unbalanced_negated_lines(spark: SparkSession, data_dir: str, *, output: str
     return totals.unbalanced_reversals(tables["claim_line"], tables["result_amount"])
 
 
+def balance_negated_lines(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = PERIOD_END,
+    user: str = SERVICE_USER,
+) -> DataFrame:
+    """Post a correction for every voided line whose postings do not cancel out, and return the corrections."""
+    return corrections.post_corrections(Store.open(spark, data_dir, output), Run(run_time, user))
+
+
 def claim_family_payments(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Total the payments of claims that replace one another. Over one paid claim in a family is a warning."""
     tables = current_tables(spark, data_dir, output)
@@ -88,19 +98,11 @@ def export_remittance_files(
     *,
     output: str | None = None,
     run_time: datetime = PERIOD_END,
-    posted_since: datetime | None = None,
     payer: str = "CLAIMS OFFICE",
+    payments_per_file: int = remittance.PAYMENTS_PER_FILE,
 ) -> DataFrame:
-    """Write balanced remittance files for all paid claims by partner, and return each file's control totals.
-
-    A claim's partner is its repricing label. With `posted_since`, only later postings are remitted.
-    """
-    store, run = Store.open(spark, data_dir, output), Run(run_time)
-    amounts = store["result_amount"]
-    if posted_since is not None:
-        amounts = amounts.where(F.col("created_date") >= timestamp(posted_since))
-    services = remittance.paid_services(store["claim"], store["claim_line"], amounts)
-    return remittance.export_remittances(store, remittance.remittance_files(services, run, payer), run)
+    """Remit what was paid or reversed since the last run, in balanced files by partner, and return their totals."""
+    return remittance.remit(Store.open(spark, data_dir, output), Run(run_time), payer, payments_per_file)
 
 
 def overpayment_letters(
@@ -111,7 +113,7 @@ def overpayment_letters(
     run_time: datetime = PERIOD_END,
     minimum: Decimal = Decimal("0.01"),
 ) -> DataFrame:
-    """Write a JSON letter for each claim with an overpayment that was not asked back yet, and return the requests.
+    """Write a JSON letter to the provider of each claim with an overpayment not yet asked back; return the requests.
 
     A claim is overpaid if voided lines were not fully reversed, if its replacement was paid too, or if
     lines were paid above their billed amount.

@@ -1,100 +1,87 @@
-"""Remittance files: for each payment partner, what was paid on which claims and why not the billed amount.
+"""Remittance files: for each payment partner, what was paid to which providers and why not the billed amount.
 
-A file is one transaction set in the style of X12 835, without the interchange envelope, which the
-transport adds. Amounts go to cents on the service line, so lines, claims and files balance exactly.
+A file is an interchange in the style of X12 835, with one transaction set per provider. Amounts go to cents on the
+service line, so lines, claims and sets balance exactly. A ledger keeps what has been remitted for each line, and a
+run remits only the difference to it. So a posting is remitted once however late it comes, and so is a reversal.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import occurrences
 from claimloom.operators.joins import join_skewed
 from claimloom.operators.pages import page_text, with_page
+from claimloom.payments.payees import with_payee
 from claimloom.payments.totals import line_payments
 from claimloom.plans.lineage import materialize
 from claimloom.plans.run import Run
 from claimloom.sources.exports import write_documents
 from claimloom.sources.store import Store
+from claimloom.sources.tables import Tables
 
-# Claims without a repricing label are paid without a partner.
+# Claims without a known partner are paid without one.
 NO_PARTNER = "DIRECT"
+LEDGER = "remitted_service"
 REGISTER = "remittance_register"
-# Pages are filled by hash, so this leaves room below the 999 service lines that a claim payment may have.
-LINES_PER_CLAIM_PAYMENT = 800
-LINES_PER_FILE = 20_000
+# The format's limit for the service lines of a claim payment, and its advice for the claim payments of a file.
+LINES_PER_CLAIM_PAYMENT = 999
+PAYMENTS_PER_FILE = 10_000
 
+_CENTS = "decimal(28,2)"
 _POSTED = {
     "paid": "net_payment",
     "member": "total_member_responsibility",
     "deductible": "deductible_amount",
     "copay": "copay_amount",
 }
+_AMOUNTS = {"billed": "billed_amount", **_POSTED}
+_SERVICE = ("claim_id", "claim_procedure_id", "procedure_code")
+_FILE = ("recipient", "file_no")
 
 
-def paid_services(claims: DataFrame, lines: DataFrame, amounts: DataFrame) -> DataFrame:
-    """The posted lines, with their amounts in cents, of the claims on which more than 0 was paid in all."""
-    columns = {"billed": "billed_amount", **_POSTED}
-    cents = {name: F.zeroifnull(column).cast("decimal(28,2)") for name, column in columns.items()}
-    services = lines.join(line_payments(amounts, tuple(_POSTED.values())), "claim_procedure_id").withColumns(cents)
-    services = materialize(services.select("claim_id", "claim_procedure_id", "procedure_code", *cents), "services")
+def remit(store: Store, run: Run, payer: str, payments_per_file: int = PAYMENTS_PER_FILE) -> DataFrame:
+    """Write the files for all that is not remitted yet, and return the run's rows of the register.
 
-    partner = F.coalesce(F.nullif(F.upper(F.trim("repriced_network")), F.lit("")), F.lit(NO_PARTNER))
-    is_paid = services.groupBy("claim_id").agg(F.sum("paid").alias("paid")).where(F.col("paid") > 0)
-    paid = claims.join(is_paid, "claim_id", "left_semi").select("claim_id", "claim_ud", partner.alias("partner"))
-    return join_skewed(services, paid, ["claim_id"], spread_by="claim_procedure_id")
-
-
-def remittance_files(
-    services: DataFrame,
-    run: Run,
-    payer: str,
-    lines_per_claim: int = LINES_PER_CLAIM_PAYMENT,
-    lines_per_file: int = LINES_PER_FILE,
-) -> DataFrame:
-    """One row per file, with its control totals and `text`.
-
-    A very long claim is split into several claim payments, and a large partner gets several files, so no
-    document outgrows a task.
+    Files, ledger and register are published together. Running again with the same run time writes nothing more.
     """
-    payments = materialize(_claim_payments(services, lines_per_claim), "claim-payments")
-    files = (
-        with_page(payments, "file_no", ["partner"], "first_line", lines_per_file, weight="service_lines")
-        .groupBy("partner", "file_no")
-        .agg(
-            F.count("*").alias("claim_payments"),
-            F.sum("service_lines").alias("service_lines"),
-            F.sum("billed").alias("billed_amount"),
-            F.sum("paid").alias("paid_amount"),
-            page_text("text", ["claim_id", "first_line"]).alias("details"),
-        )
-        .withColumn("trace_number", F.concat_ws("-", F.lit(run.id), F.substring(F.md5("partner"), 1, 12), "file_no"))
-    )
-    control, day = F.format_string("%04d", "file_no"), f"{run.at:%Y%m%d}"
-    opened = F.concat(
-        _segment("ST", "835", control),
-        _segment("BPR", "I", F.col("paid_amount"), "C", "CHK", *[""] * 11, day),
-        _segment("TRN", "1", F.col("trace_number")),
-        _segment("DTM", "405", day),
-        _segment("N1", "PR", _plain(F.lit(payer))),
-        _segment("N1", "PE", _plain(F.col("partner"))),
-        _segment("LX", "1"),
-        "details",
+    name = f"remittances/{run.id}"
+    if name not in store.finished:
+        with store.step(name) as step:
+            posted = _posted_services(store)
+            due = step.append(LEDGER, _unremitted(posted, step.read_exclusively(LEDGER, posted.schema), store["claim"]))
+            payments = materialize(_claim_payments(due.rows, store), "claim-payments")
+            payments = with_page(payments, "file_no", ["recipient"], ["payee", "first_line"], payments_per_file)
+            pieces = materialize(_enveloped(payments, run, payer, len(store.finished) + 1), "remittances")
+            file_name = F.format_string("part-%05d.835", "file_no")
+            write_documents(pieces, step.export_path(f"remittance_{run.id}"), "recipient", file_name, "place")
+            step.notes.update(service_lines=due.count, files=step.append(REGISTER, _register(pieces, run)).count)
+    return store[REGISTER].where(F.col("run_id") == run.id)
+
+
+def _posted_services(tables: Tables) -> DataFrame:
+    payments = line_payments(tables["result_amount"], tuple(_POSTED.values()))
+    cents = [F.zeroifnull(column).cast(_CENTS).alias(name) for name, column in _AMOUNTS.items()]
+    return tables["claim_line"].join(payments, "claim_procedure_id").select(*_SERVICE, *cents)
+
+
+def _unremitted(posted: DataFrame, ledger: DataFrame, claims: DataFrame) -> DataFrame:
+    """The new and the changed lines of known claims that are paid or were remitted before, with their differences."""
+    taken_back = ledger.select(*_SERVICE, *((-F.col(name)).alias(name) for name in _AMOUNTS), F.lit(True).alias("old"))
+    differences = materialize(
+        posted.withColumn("old", F.lit(False))
+        .unionByName(taken_back)
+        .groupBy(*_SERVICE)
+        .agg(*(F.sum(name).cast(_CENTS).alias(name) for name in _AMOUNTS), F.bool_or("old").alias("old")),
+        "differences",
     )
-    closed = F.concat("text", F.concat_ws("*", F.lit("SE"), occurrences(F.col("text"), "~") + 1, control), F.lit("~"))
-    return files.withColumn("text", opened).withColumn("text", closed).drop("details")
-
+    remittable = differences.groupBy("claim_id").agg((F.bool_or("old") | (F.sum("paid") > 0)).alias("is_remittable"))
+    remittable = remittable.where("is_remittable").join(claims, "claim_id", "left_semi")
+    changed = differences.where(~F.col("old") | F.exists(F.array(*_AMOUNTS), lambda amount: amount != 0))
+    return join_skewed(changed, remittable, ["claim_id"], "left_semi", "claim_procedure_id").select(posted.columns)
 
-def export_remittances(store: Store, files: DataFrame, run: Run) -> DataFrame:
-    """Write the day's files, one folder per partner, and return the register of their control totals."""
-    with store.step(store.fresh_name("remittances")) as step:
-        files = materialize(files, "remittances")
-        write_documents(files, step.export_path(f"remittance_{run.at:%Y%m%d}"), ["partner"])
-        register = step.rewrite(f"{REGISTER}_{run.at:%Y%m%d}", files.drop("text"))
-        step.notes["files"] = register.count
-    return register.rows
 
-
-def _claim_payments(services: DataFrame, lines_per_claim: int) -> DataFrame:
+def _claim_payments(services: DataFrame, tables: Tables) -> DataFrame:
+    """One row per claim payment, with its totals, its `text`, and who gets it."""
     billed, paid, member = F.col("billed"), F.col("paid"), F.col("member")
     # Adjustment groups and reasons: above the contracted rate, deductible, coinsurance and copay.
     adjustments = {
@@ -109,17 +96,90 @@ def _claim_payments(services: DataFrame, lines_per_claim: int) -> DataFrame:
         *(F.when(amount != 0, _segment("CAS", *reason, amount)) for reason, amount in adjustments.items()),
         _segment("REF", "6R", F.col("claim_procedure_id")),
     )
-    heading = _segment("CLP", _plain(F.col("claim_ud")), "1", billed, paid, member, "12", F.col("claim_id"))
-    return (
-        with_page(services, "split_no", ["claim_id"], "claim_procedure_id", lines_per_claim)
-        .groupBy("claim_id", "split_no", "claim_ud", "partner")
+    payments = (
+        with_page(services, "split_no", ["claim_id"], ["claim_procedure_id"], LINES_PER_CLAIM_PAYMENT)
+        .groupBy("claim_id", "split_no")
         .agg(
-            F.min("claim_procedure_id").alias("first_line"),
+            F.min(F.struct("claim_id", "claim_procedure_id")).alias("first_line"),
             F.count("*").alias("service_lines"),
             *(F.sum(amount).alias(amount) for amount in ("billed", "paid", "member")),
             page_text(service, ["claim_procedure_id"]).alias("text"),
         )
-        .withColumn("text", F.concat(heading, "text"))
+    )
+    claims = tables["claim"].select("claim_id", "claim_ud").join(services.select("claim_id").distinct(), "claim_id")
+    # The claim statuses for a reversal and for a payment.
+    status = F.when(paid < 0, "22").otherwise("1")
+    heading = _segment("CLP", _plain(F.col("claim_ud")), status, billed, paid, member, "12", F.col("claim_id"))
+    payments = materialize(payments, "claim-payments")
+    return join_skewed(payments, with_payee(claims, tables), ["claim_id"], spread_by="split_no").withColumns(
+        {
+            "text": F.concat(heading, "text"),
+            "payee": F.col("provider.provider_id"),
+            "recipient": F.coalesce(F.col("partner.partner_id").cast("string"), F.lit(NO_PARTNER)),
+        }
+    )
+
+
+def _enveloped(payments: DataFrame, run: Run, payer: str, run_no: int) -> DataFrame:
+    """The payments by `place` in their file, the first and last of each set and file with its header and trailer.
+
+    The size of a file bounds these windows.
+    """
+    whole_file, whole_set = Window.partitionBy(*_FILE), Window.partitionBy(*_FILE, "payee")
+    place, set_no = F.col("place"), F.format_string("%04d", "set_no")
+    measured = payments.withColumns(
+        {
+            "place": F.row_number().over(whole_file.orderBy("payee", "first_line")),
+            "set_no": F.dense_rank().over(whole_file.orderBy("payee")),
+        }
+    )
+    total = F.sum("paid").over(whole_set)
+    day, time, sender = f"{run.at:%Y%m%d}", f"{run.at:%H%M}", _plain(F.lit(payer))
+    receiver = _plain(F.coalesce("partner.interchange_id", "recipient"))
+    control = F.format_string("%09d", F.pmod(F.col("file_no") * 10**5 + run_no, F.lit(10**9)))
+
+    def provider(*columns: str) -> list[Column]:
+        return [_plain(F.col("provider")[column]) for column in columns]
+
+    file_header = F.concat(
+        _segment(
+            *("ISA", "00", " " * 10, "00", " " * 10, "ZZ", F.rpad(sender, 15, " "), "ZZ", F.rpad(receiver, 15, " ")),
+            *(day[2:], time, "^", "00501", control, "0", "P", ":"),
+        ),
+        _segment("GS", "HP", sender, receiver, day, time, "1", "X", "005010X221A1"),
+    )
+    set_header = [
+        _segment("ST", "835", set_no),
+        _segment("BPR", "I", F.abs(total), F.when(total < 0, "D").otherwise("C"), "CHK", *[""] * 11, day),
+        _segment("TRN", "1", F.concat_ws("-", F.lit(run.id), *_FILE, "set_no")),
+        _segment("DTM", "405", day),
+        _segment("N1", "PR", sender),
+        _segment("N1", "PE", *provider("provider_name"), "XX", *provider("provider_number")),
+        _segment("N3", *provider("street")),
+        _segment("N4", *provider("city", "state", "postal_code")),
+        _segment("REF", "TJ", *provider("tax_id")),
+        _segment("LX", "1"),
+    ]
+    segments = F.sum(occurrences(F.col("text"), "~")).over(whole_set) + len(set_header) + 1
+    file_trailer = F.concat(_segment("GE", F.col("set_no"), "1"), _segment("IEA", "1", control))
+    text = F.concat_ws(
+        "",
+        F.when(place == 1, file_header),
+        F.when(place == F.min(place).over(whole_set), F.concat(*set_header)),
+        "text",
+        F.when(place == F.max(place).over(whole_set), _segment("SE", segments, set_no)),
+        F.when(place == F.max(place).over(whole_file), file_trailer),
+    )
+    return measured.select(*_FILE, "place", "set_no", "service_lines", "billed", "paid", text.alias("text"))
+
+
+def _register(pieces: DataFrame, run: Run) -> DataFrame:
+    return pieces.groupBy(F.lit(run.id).alias("run_id"), *_FILE).agg(
+        F.max("set_no").alias("payees"),
+        F.count("*").alias("claim_payments"),
+        F.sum("service_lines").alias("service_lines"),
+        F.sum("billed").alias("billed_amount"),
+        F.sum("paid").alias("paid_amount"),
     )
 
 

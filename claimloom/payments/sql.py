@@ -81,3 +81,15 @@ _POSTING_KEYS = ("adjudication_result_amount_id", "claim_procedure_id", "plan_it
 _AMOUNT_LINE = _csv_line(*_POSTING_KEYS, *map(_money, MEASURES), *_FLAGS, "created_user_name", "modified_user_name")
 
 FORMATTED_AMOUNT_LINES = f"SELECT adjudication_result_amount_id, {_AMOUNT_LINE} AS csv_line FROM result_amount"
+
+_BALANCED = "contract_amount copay_amount deductible_amount coinsurance_amount total_member_responsibility net_payment"
+
+CORRECTIONS_WITHOUT_IDS = f"""
+SELECT claim_procedure_id, plan_iteration_index,
+    {", ".join(f"(-coalesce(sum({name}), 0))::DECIMAL(19, 4) AS {name}" for name in _BALANCED.split())},
+    true AS active, 'svc' AS created_user_name, TIMESTAMP '2025-10-31 18:00:00' AS created_date,
+    'svc' AS modified_user_name, TIMESTAMP '2025-10-31 18:00:00' AS modified_date
+FROM result_amount a JOIN claim_line USING (claim_procedure_id)
+WHERE a.active AND is_negated
+GROUP BY 1, 2
+HAVING greatest({", ".join(f"abs(sum(a.{name}))" for name in _BALANCED.split())}) BETWEEN 0.0001 AND {"9" * 15}.9999"""

@@ -1,13 +1,18 @@
 """Writers of UTF-8 text files. Each writes a new folder of part files and refuses one that exists."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from itertools import groupby
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.csv_format import LINE_END
-from claimloom.functions.text import matches
+from claimloom.plans.shipping import supply_package
+from claimloom.plans.sizing import shuffle_partitions
+from claimloom.sources import task_files
 
 # RFC 4180 quoting. Spark's defaults would trim values and escape quotes with a backslash.
 _CSV_OPTIONS = {
@@ -17,12 +22,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_DOCUMENT_OPTIONS = {
-    "maxRecordsPerFile": 1,
-    # On a mounted file system, Hadoop would otherwise put a hidden checksum file beside every document.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
+# Well within the 255 bytes that file systems allow for a name.
+_NAME_CHARS = 200
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -46,13 +47,32 @@ def write_csv_lines(lines: DataFrame, header: str, path: str) -> None:
     lines.select(text.alias("text")).write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
 
 
-def write_documents(documents: DataFrame, path: str, folders: Sequence[str], line_end: str = "\n") -> None:
-    """Write each row's `text` as a file of its own, in a folder named after its `folders` columns."""
-    named = documents.select(*(_folder_name(F.col(column).cast("string")).alias(column) for column in folders), "text")
-    named.write.partitionBy(*folders).options(**_DOCUMENT_OPTIONS).text(path, lineSep=line_end)
+def write_documents(pieces: DataFrame, path: str, key: str, file_name: Column, order: str) -> None:
+    """String each `text` together in `order`, into one file per `key` and `file_name`, in the `folder_for` the key.
+
+    Tasks stream their files out and publish them themselves, so the driver does nothing per file. `path` should
+    belong to a step, which hides the folder until all of them are written.
+    """
+    spark = pieces.sparkSession
+    folder = task_files.new_folder(spark, path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (value, name), group in groupby(rows, lambda row: row[:2]):
+            with task_files.publishing(folder, f"{folder_for(key, value)}/{name}") as stream:
+                stream.writelines(text for _, _, text in group)
+        yield from ()
+
+    supply_package(spark)
+    # The cost lies in the number of files, so tasks must not be merged for holding few bytes.
+    gathered = pieces.select(key, file_name.alias("_name"), order, "text").repartition(
+        shuffle_partitions(spark), key, "_name"
+    )
+    in_order = gathered.sortWithinPartitions(key, "_name", order).select(key, "_name", F.col("text").cast("binary"))
+    in_order.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
 
 
-def _folder_name(value: Column) -> Column:
-    """The value itself if any file system can hold it; otherwise its safe characters and a digest."""
-    readable = F.substring(F.regexp_replace(value, "[^ -~]", "_"), 1, 40)
-    return F.when(matches(value, "[ -~]{1,64}"), value).otherwise(F.concat(readable, F.lit("~"), F.md5(value)))
+def folder_for(key: str, value: str) -> str:
+    """`key=value` with the value percent-encoded. A long one goes on in nested folders, so none of it is lost."""
+    encoded = quote(value, safe="")
+    return "/".join(f"{key}={encoded[at : at + _NAME_CHARS]}" for at in range(0, len(encoded) or 1, _NAME_CHARS))

@@ -208,9 +208,7 @@ def test_components_equal_a_flood_fill(spark):
     assert sorted(found.values()) == sorted(map(sorted, groups))
 
 
-def test_pages_keep_every_row_and_stay_near_their_size(spark):
-    rows = spark.range(3010).withColumn("key", F.col("id") < 3000)
-    sizes = Counter(rows_of(pages.with_page(rows, "page", ["key"], "id", 1000), "key", "page"))
-    assert sizes.pop((False, 1)) == 10
-    assert sorted(sizes) == [(True, 1), (True, 2), (True, 3)]
-    assert sum(sizes.values()) == 3000 and max(sizes.values()) < 1150
+def test_pages_are_filled_in_order(spark, as_if_large):
+    rows = spark.range(3500).withColumn("key", F.col("id") < 2500)
+    paged = pages.with_page(rows, "page", ["key"], ["id"], 1000)
+    assert rows_of(paged, "id", "page") == [(n, n // 1000 + 1 if n < 2500 else 1) for n in range(3500)]

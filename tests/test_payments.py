@@ -1,27 +1,36 @@
 """The files that the payment jobs write: extracts, the amount export, remittances and letters."""
 
-import csv
 import json
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.payments import extracts, overpayments, queries, remittance
-from claimloom.payments.sql import BENEFIT_EXTRACT_LINES
+from claimloom.payments import corrections, extracts, overpayments, queries, remittance
+from claimloom.payments.sql import BENEFIT_EXTRACT_LINES, CORRECTIONS_WITHOUT_IDS
 from claimloom.plans.run import Run
 from claimloom.sources.exports import write_csv_lines
-from claimloom.sources.store import Store
-from claimloom.sources.tables import TableFolder
-from tests.support import add_file, assert_matches_sql, duckdb_over, frame, part_files, rows_of, write_tables
+from claimloom.sources.store import StepFailed, Store
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    duckdb_over,
+    failing_step,
+    frame,
+    joined_parts,
+    part_files,
+    rows_of,
+    write_tables,
+)
 
 RUN = Run()
 
 
 def test_extracts_byte_for_byte_and_replaced_by_a_rerun(spark, tmp_path):
-    odd_numbers = ["../x y", "é" * 300]
+    odd_numbers = ["../x y", "É1", "é" * 300]
     postings = [(2, "A", Decimal("1234.565"), 'a"\nb'), (1, "A", None, None)]
     postings += [(3 + n, number, Decimal(1), "") for n, number in enumerate(odd_numbers)]
     rows = frame(spark, "id bigint, claim_ud string, paid decimal(19,4), note string", postings)
@@ -29,9 +38,12 @@ def test_extracts_byte_for_byte_and_replaced_by_a_rerun(spark, tmp_path):
     store = Store(spark, str(tmp_path), {})
     extracts.export_extracts(store, rows, numbers, "id")
 
-    files = {file.parent.name: file.read_bytes() for file in part_files(store.export_path(extracts.EXTRACTS))}
-    assert len(files) == 3
-    assert files["claim_ud=A"] == b'"claim_ud","paid","note"\r\n"A","",""\r\n"A","1,234.57","a""\nb"\r\n'
+    def number_in(path):
+        return unquote("".join(name.removeprefix("claim_ud=") for name in path.parts if name.startswith("claim_ud=")))
+
+    files = {number_in(file): file.read_bytes() for file in part_files(store.export_path(extracts.EXTRACTS))}
+    assert files.keys() == {"A", *odd_numbers}
+    assert files["A"] == b'"claim_ud","paid","note"\r\n"A","",""\r\n"A","1,234.57","a""\nb"\r\n'
     assert rows_of(store[extracts.NUMBERS_WITHOUT_ROWS]) == [("none",)]
 
     extracts.export_extracts(store, rows.where("id = 3"), numbers, "id")
@@ -48,13 +60,14 @@ def test_extracts_for_named_claims(spark, small_tables, tmp_path):
     assert file.read_bytes().decode().split("\r\n")[1:-1] == [line for *_, line in rows_of(lines)]
 
 
-def test_a_huge_claim_is_extracted_whole_in_several_files(spark, tmp_path):
-    rows = spark.range(100).withColumns({"claim_ud": F.lit("A"), "units": F.col("id")})
+@pytest.mark.parametrize("rows_per_part, n_parts", [(30, 4), (100, 1)])
+def test_the_parts_of_an_extract_join_into_the_same_csv_at_every_size(spark, tmp_path, rows_per_part, n_parts):
+    rows = spark.range(100).withColumns({"claim_ud": F.lit("A"), "units": F.col("id")}).repartition(5)
     store = Store(spark, str(tmp_path), {})
-    extracts.export_extracts(store, rows, rows.select("claim_ud").distinct(), "id", rows_per_file=30)
-    files = part_files(store.export_path(extracts.EXTRACTS))
-    assert [file.parent.name for file in files] == ["claim_ud=A"] * 4
-    assert sorted(int(record["units"]) for file in files for record in csv.DictReader(file.open())) == list(range(100))
+    extracts.export_extracts(store, rows, rows.select("claim_ud").distinct(), "id", rows_per_part)
+    folder = store.export_path(extracts.EXTRACTS)
+    assert [file.parent.name for file in part_files(folder)] == ["claim_ud=A"] * n_parts
+    assert joined_parts(folder).decode() == '"claim_ud","units"\r\n' + "".join(f'"A","{n}"\r\n' for n in range(100))
 
 
 def test_every_file_of_a_formatted_export_has_one_header(spark, tmp_path):
@@ -75,55 +88,115 @@ def test_the_amount_export_holds_the_returned_lines(spark, small_tables, tmp_pat
 
 
 PAID_LINES = """
-SELECT coalesce(nullif(upper(trim(repriced_network, ' ')), ''), 'DIRECT'), claim_id, claim_procedure_id,
+SELECT coalesce(r.partner_id::VARCHAR, 'DIRECT'), coalesce(provider_number, ''), claim_id, claim_procedure_id,
     round(coalesce(sum(net_payment), 0), 2) AS paid
 FROM claim JOIN claim_line USING (claim_id) JOIN result_amount USING (claim_procedure_id)
-WHERE active GROUP BY 1, 2, 3
+LEFT JOIN claim_payee y USING (claim_id) LEFT JOIN provider USING (provider_id)
+LEFT JOIN payment_partner r ON r.partner_id = y.partner_id
+WHERE active GROUP BY 1, 2, 3, 4
 QUALIFY sum(paid) OVER (PARTITION BY claim_id) > 0"""
 
 
-def read_remittance(text):
-    """The partner, claim, line and payment of each service in a file, after checking that the file balances."""
-    segments = [segment.strip("\n").split("*") for segment in text.split("~")[:-1]]
-    assert segments[0][:2] == ["ST", "835"] and segments[-1] == ["SE", str(len(segments)), segments[0][2]]
-    partner = next(segment[2] for segment in segments if segment[:2] == ["N1", "PE"])
-    services, unexplained, unassigned = [], 0, 0
-    for tag, *elements in segments:
-        if tag == "CLP":
+def read_remittance(file):
+    """The partner, payee, claim, line and payment of each service in a file, after checking that it balances."""
+    opening, group, *segments, group_end, closing = (line.split("*") for line in file.read_text().split("~\n")[:-1])
+    assert (opening[0], len("*".join(opening)), group[0], closing) == ("ISA", 105, "GS", ["IEA", "1", opening[13]])
+    assert group_end == ["GE", str(sum(tag == "ST" for tag, *_ in segments)), group[6]]
+    partner, services, unexplained, unassigned = file.parent.name.removeprefix("recipient="), [], 0, 0
+    for place, (tag, *elements) in enumerate(segments):
+        if tag == "ST":
+            began, control = place, elements[1]
+        elif tag == "BPR":
+            outstanding = Decimal(elements[1]) * {"C": 1, "D": -1}[elements[2]]
+        elif (tag, elements[0]) == ("N1", "PE"):
+            payee = elements[3]
+        elif tag == "CLP":
             assert unassigned == 0
             claim, unassigned = int(elements[6]), Decimal(elements[3])
+            outstanding -= unassigned
         elif tag == "SVC":
             paid = Decimal(elements[2])
             unexplained, unassigned = Decimal(elements[1]) - paid, unassigned - paid
         elif tag == "CAS":
             unexplained -= Decimal(elements[2])
-        elif tag == "REF":
+        elif (tag, elements[0]) == ("REF", "6R"):
             assert unexplained == 0
-            services.append((partner, claim, int(elements[1]), paid))
-    assert unassigned == 0 and Decimal(segments[1][2]) == sum(service[3] for service in services)
+            services.append((partner, payee, claim, int(elements[1]), paid))
+        elif tag == "SE":
+            assert (outstanding, unassigned, elements) == (0, 0, [str(place - began + 1), control])
     return services
 
 
+def remitted(spark, data_dir, output, run=RUN, **options):
+    """The register of a run, and the services in each of its files."""
+    register = queries.export_remittance_files(spark, data_dir, output=str(output), run_time=run.at, **options)
+    files = part_files(Store.open(spark, data_dir, str(output)).export_path(f"remittance_{run.id}"))
+    return register, [read_remittance(file) for file in files]
+
+
+def posting(line, paid, active=True):
+    return {"claim_procedure_id": line, "net_payment": Decimal(paid), "active": active}
+
+
 def test_remittance_files_balance_and_hold_every_paid_line_once(spark, sample_tables, tmp_path):
-    register = queries.export_remittance_files(spark, sample_tables, output=str(tmp_path))
-    files = part_files(Store.open(spark, sample_tables, str(tmp_path)).export_path("remittance_20251031"))
-    contents = [read_remittance(file.read_text(encoding="utf-8")) for file in files]
+    register, contents = remitted(spark, sample_tables, tmp_path)
     assert sorted(sum(contents, [])) == sorted(duckdb_over(sample_tables).sql(PAID_LINES).fetchall())
-    totals = [(services[0][0], len(services), sum(service[3] for service in services)) for services in contents]
-    assert rows_of(register, "partner", "service_lines", "paid_amount") == sorted(totals)
+    totals = [(services[0][0], len(services), sum(service[4] for service in services)) for services in contents]
+    assert rows_of(register, "recipient", "service_lines", "paid_amount") == sorted(totals)
 
 
-def test_long_claims_and_large_partners_are_split_without_loss(spark, rough_tables, as_if_large):
-    tables = TableFolder(spark, rough_tables)
-    services = remittance.paid_services(tables["claim"], tables["claim_line"], tables["result_amount"])
-    files = remittance.remittance_files(services, RUN, "A*B~", lines_per_claim=20, lines_per_file=100).collect()
-    assert max(Counter(file.partner for file in files).values()) > 3
-    found = [service for file in files for service in read_remittance(file.text)]
-    assert sorted(found) == sorted(duckdb_over(rough_tables).sql(PAID_LINES).fetchall())
+def test_large_partners_get_several_full_files_without_loss(spark, rough_tables, as_if_large, tmp_path):
+    register, contents = remitted(spark, rough_tables, tmp_path, payer="A*B~", payments_per_file=20)
+    assert sorted(sum(contents, [])) == sorted(duckdb_over(rough_tables).sql(PAID_LINES).fetchall())
+    files = rows_of(register, "recipient", "file_no", "claim_payments")
+    n_files = Counter(partner for partner, *_ in files)
+    assert max(n_files.values()) > 3 and {size for partner, number, size in files if number < n_files[partner]} == {20}
 
 
-def posting(line, paid, active=True):
-    return {"claim_procedure_id": line, "net_payment": Decimal(paid), "active": active}
+def test_a_claim_is_split_only_beyond_the_limit_of_the_format(spark, tmp_path):
+    lines = [(line, 1 if line < 999 else 2) for line in range(1999)]
+    postings = [posting(line, 1) for line, _ in lines]
+    data = write_tables(tmp_path / "data", claim=[(1, "A"), (2, "B")], claim_line=lines, result_amount=postings)
+    remitted(spark, data, tmp_path / "out")
+    text = joined_parts(str(tmp_path / "out" / f"remittance_{RUN.id}")).decode()
+    payments = [(payment[0], payment.count("SVC*")) for payment in text.split("CLP*")[1:]]
+    assert payments == [("A", 999), ("B", 999), ("B", 1)]
+
+
+def test_each_posting_and_reversal_is_remitted_once(spark, tmp_path):
+    add_file(tmp_path, "claim", [(1, "A"), (2, "B")])
+    add_file(tmp_path, "claim_line", [(1, 1, 1, False, "X", Decimal(100)), (2, 2)])
+
+    def remitted_on(day, *postings):
+        add_file(tmp_path, "result_amount", [posting(*entry) for entry in postings])
+        _, contents = remitted(spark, str(tmp_path), tmp_path / "out", Run(RUN.at + timedelta(days=day)))
+        return [(partner, line, paid) for services in contents for partner, _, _, line, paid in services]
+
+    assert remitted_on(0, (1, 80), (2, 0)) == remitted_on(0) == [(remittance.NO_PARTNER, 1, 80)]
+    assert remitted_on(1) == []
+    assert remitted_on(2, (1, -80), (2, 5)) == [(remittance.NO_PARTNER, 1, -80), (remittance.NO_PARTNER, 2, 5)]
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "rough_tables", "edge_case_tables"])
+def test_corrections_balance_the_negated_lines_once(spark, request, tmp_path, tables):
+    folder, key = request.getfixturevalue(tables), extracts.POSTING_ID
+    with failing_step(""), pytest.raises(StepFailed):
+        queries.balance_negated_lines(spark, folder, output=str(tmp_path))
+    first, second = (queries.balance_negated_lines(spark, folder, output=str(tmp_path)) for _ in range(2))
+    assert_matches_sql(first.drop(key), folder, CORRECTIONS_WITHOUT_IDS)
+    ((last_id,),) = duckdb_over(folder).sql(f"SELECT max({key}) FROM result_amount").fetchall()
+    assert rows_of(first, key) == [(last_id + 1 + n,) for n in range(first.count())] != [] and second.isEmpty()
+
+
+def test_a_correction_that_does_not_fit_is_set_aside(spark, tmp_path):
+    payments = [(1, "9" * 15), (1, 1), (2, "0.0001"), (3, 7)]
+    postings = [posting(*paid) | {extracts.POSTING_ID: n, "plan_iteration_index": 1} for n, paid in enumerate(payments)]
+    lines = [(1, None, 1, True), (2, None, 1, True), (3, None, 1, None)]
+    data, output = write_tables(tmp_path / "data", claim_line=lines, result_amount=postings), str(tmp_path / "out")
+    posted = queries.balance_negated_lines(spark, data, output=output)
+    assert rows_of(posted, "claim_procedure_id", "net_payment", "copay_amount") == [(2, Decimal("-0.0001"), 0)]
+    assert rows_of(Store.open(spark, data, output)[corrections.SET_ASIDE], "net_payment") == [(-(10**15),)]
+    assert rows_of(queries.unbalanced_negated_lines(spark, data, output=output), "claim_procedure_id") == [(1,)]
 
 
 @pytest.fixture
@@ -139,6 +212,9 @@ def overpaid_tables(spark, tmp_path):
         claim_line=[(n, n, 1, negated, "X", billed and Decimal(billed)) for n, (negated, billed) in lines.items()],
         result_amount=[posting(*payment) for payment in payments],
         batch_worklist=[(1, 1, 2, 77), (2, 1, 77, 3), (3, 1, 6, 7), (4, 1, 8, 9), (5, 1, 9, 8)],
+        # A provider made up for the test.
+        provider=[(7, "Test Clinic", "0000000007", "000000007", "1 Test Way")],
+        claim_payee=[(2, 7, None)],
     )
 
 
@@ -153,6 +229,7 @@ def test_overpayments_are_asked_back_once(spark, overpaid_tables, tmp_path):
     folder = Store.open(spark, overpaid_tables, str(tmp_path / "out")).export_path("overpayment_letters_20251031")
     written = {letter["claim_id"]: letter for file in part_files(folder) for letter in map(json.loads, file.open())}
     assert written.keys() == {1, 2, 4} and written[2]["replaced_by"] == 3
+    assert written[2]["provider"]["street"] == "1 Test Way" and "provider" not in written[1]
     assert [reason["amount"] for reason in written[2]["reasons"]] == [60]
     assert "claim N2. Please return 60.00 by 2025-11-30" in written[2]["message"]
 
