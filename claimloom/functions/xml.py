@@ -1,11 +1,16 @@
 """Writing and reading the XML bodies of the commands that the adjudication service takes."""
 
+from xml.etree.ElementTree import TreeBuilder
+from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import look_up
+from claimloom.plans.lineage import materialize_measured
+from claimloom.plans.shipping import supply_package
 
 # The root element of each action's command.
 ROOT_ELEMENTS = {
@@ -19,13 +24,19 @@ ADJUDICATION_QUEUE_ID = 2
 
 _LINE_BREAKS = {"\n": "&#10;", "\r": "&#13;"}
 
-# A narrow form of well-formed XML that nearly all commands have: one level of elements with plain text.
-_SPACE = r"[ \t\r\n]*+"
+# A narrow form of well-formed XML that nearly all commands have: a root with any attributes, and one level of
+# elements whose text is plain but for the named entities. No attribute may be followed by another of its name.
+_SPACE = r"[ \t\r\n]"
 _NAME = r"[A-Za-z][A-Za-z0-9]*+"
-_UNSAFE = r"<>&\x00-\x1F\x{FFFD}-\x{FFFF}"
+_UNSAFE = r"<>&\x00-\x08\x0B-\x1F\x{FFFD}-\x{FFFF}"
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
+_DECLARATION = r'<\?xml version="1\.0"(?: encoding="(?:utf|UTF)-(?:8|16)")?\?>'
+_ATTRIBUTE = rf'{_SPACE}++(?<key>{_NAME}(?::{_NAME})?)="[^"{_UNSAFE}]*+"(?![^>]*?{_SPACE}\k<key>=)'
+_CHILD = rf"<(?<child>{_NAME})(?:{_SPACE}*+/>|>(?:[^{_UNSAFE}]++|{'|'.join(_ENTITIES)})*+</\k<child>>)"
+# A root that is named like a wanted child would be mistaken for it.
 _FLAT_DOCUMENT = (
-    rf'\A(?:<\?xml version="1\.0"\?>)?<({_NAME})(?: xmlns="[^"{_UNSAFE}]*+")?>'
-    rf"(?:{_SPACE}<({_NAME})>[^{_UNSAFE}]*+</\2>)*+{_SPACE}</\1>{_SPACE}\z"
+    rf"\A(?:{_DECLARATION}{_SPACE}*+)?<(?!InternalId\b|Username\b)({_NAME})(?:{_ATTRIBUTE})*+{_SPACE}*+>"
+    rf"(?:{_SPACE}*+{_CHILD})*+{_SPACE}*+</\1>{_SPACE}*+\z"
 )
 
 
@@ -54,52 +65,59 @@ def mentioned_claim(body: Column) -> Column:
     return F.regexp_extract(body, "<InternalId>([0-9]{1,18})</InternalId>", 1).try_cast("bigint")
 
 
+def mentioned_user(body: Column) -> Column:
+    """The first user name in a body, found without parsing; empty if there is none."""
+    return F.replace(F.regexp_extract(body, "(?s)<Username>(.*?)</Username>", 1), F.lit("&amp;"), F.lit("&"))
+
+
 def with_parsed_body(rows: DataFrame, body: str) -> DataFrame:
-    """Add a body's `root`, `internal_id` and `user_name`. `root` is null unless it is well-formed XML.
+    """Add a body's `root`, `internal_id` and `user_name`, and keep the body only if `root` is null: it is not XML.
 
-    Flat documents are read inside the JVM. The rest go to a strict parser: `from_xml` would accept text
-    after the root element, ignore the case of names and hide the root's name.
+    Flat documents are read inside the JVM. Only the rest, if any, go to a strict parser in Python: `from_xml` would
+    accept text after the root element, ignore the case of names and hide the root's name.
     """
-    text, flat_root = F.col(body), F.col("_flat_root")
-    is_flat = flat_root != ""
-
-    def child(element: str) -> Column:
-        found = F.regexp_extract(text, f"<{element}>([^<]*+)</{element}>", 1)
-        return F.btrim(F.when(is_flat, found).otherwise(F.col(f"_parsed.{element}")), F.lit(" \t\r\n"))
-
-    # A root that is named like a wanted child would be mistaken for it.
-    root = F.regexp_extract(text, f"(?!(?:<\\?[^>]*+>)?<(?:InternalId|Username)>){_FLAT_DOCUMENT}", 1)
-    return (
-        rows.withColumn("_flat_root", root)
-        .withColumn("_parsed", _strict_parser()(F.when(~is_flat, text)))
-        .select(
-            *rows.columns,
-            F.when(is_flat, flat_root).otherwise(F.col("_parsed.root")).alias("root"),
-            F.regexp_extract(child("InternalId"), r"\A[0-9]{1,18}\z", 0).try_cast("bigint").alias("internal_id"),
-            F.nullif(child("Username"), F.lit("")).alias("user_name"),
-        )
+    text, root = F.col(body), F.col("_root")
+
+    def flat_child(element: str) -> Column:
+        found = F.regexp_extract(text, f"<{element}(?:{_SPACE}*+/>|>([^<]*+))", 1)
+        for entity, character in _ENTITIES.items():
+            found = F.replace(found, F.lit(entity), F.lit(character))
+        return found.alias(element)
+
+    def trimmed(element: str) -> Column:
+        return F.btrim(F.col("_parsed")[element], F.lit(" \t\r\n"))
+
+    flat = F.struct(root.alias("root"), flat_child("InternalId"), flat_child("Username"))
+    screened = rows.withColumn("_root", F.regexp_extract(text, _FLAT_DOCUMENT, 1))
+    screened = screened.withColumns({"_parsed": F.when(root != "", flat), body: F.when(root == "", text)})
+    parsed, measured = materialize_measured(screened.drop("_root"), "bodies", unread=F.count(body))
+    if measured["unread"]:
+        supply_package(rows.sparkSession)
+        strict = F.arrow_udf(_parse_strictly, parsed.schema["_parsed"].dataType.toNullable())
+        unread = parsed.where(text.isNotNull()).withColumn("_parsed", strict(text))
+        parsed = parsed.where(text.isNull()).unionByName(unread)
+    return parsed.withColumn(body, F.when(F.col("_parsed.root").isNull(), text)).select(
+        *rows.columns,
+        "_parsed.root",
+        F.regexp_extract(trimmed("InternalId"), r"\A[0-9]{1,18}\z", 0).try_cast("bigint").alias("internal_id"),
+        F.nullif(trimmed("Username"), F.lit("")).alias("user_name"),
     )
 
 
-def _strict_parser():
-    """An Arrow UDF that is self-contained, so executors need no copy of this package."""
-
-    def parse(body: str | None) -> tuple[str | None, str | None, str | None]:
-        from xml.etree.ElementTree import TreeBuilder
-        from xml.parsers import expat
-
-        if body is None:
-            return None, None, None
-        builder, parser = TreeBuilder(), expat.ParserCreate()
-        parser.StartElementHandler = lambda name, _: builder.start(name.rpartition(":")[2], {})
-        parser.EndElementHandler = lambda name: builder.end(name.rpartition(":")[2])
-        parser.CharacterDataHandler = builder.data
-        try:
-            parser.Parse(body, True)
-        except expat.ExpatError:
-            return None, None, None
-        root = builder.close()
-        first_texts = {child.tag: "".join(child.itertext()) for child in reversed(root)}
-        return root.tag, first_texts.get("InternalId"), first_texts.get("Username")
-
-    return F.udf(parse, "root string, InternalId string, Username string", useArrow=True)
+def _parse_strictly(bodies: pa.Array) -> pa.Array:
+    fields = pa.struct({name: pa.string() for name in ("root", "InternalId", "Username")})
+    return pa.array(map(_parse, bodies.to_pylist()), fields)
+
+
+def _parse(body: str) -> tuple[str, str | None, str | None] | None:
+    builder, parser = TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler = lambda name, _: builder.start(name.rpartition(":")[2], {})
+    parser.EndElementHandler = lambda name: builder.end(name.rpartition(":")[2])
+    parser.CharacterDataHandler = builder.data
+    try:
+        parser.Parse(body, True)
+    except expat.ExpatError:
+        return None
+    root = builder.close()
+    first_texts = {child.tag: "".join(child.itertext()) for child in reversed(root)}
+    return root.tag, first_texts.get("InternalId"), first_texts.get("Username")

@@ -13,14 +13,14 @@ from claimloom.worklists.stages import row_actions
 def parsed_bodies(events: DataFrame) -> DataFrame:
     """Per queued command: the `status` of its body, what a sound one says, and any `malformed_body`."""
     parsed = with_parsed_body(events.where(F.col("delta") == QUEUED).select("command_id", "body"), "body")
-    is_unreadable = F.col("root").isNull()
+    status = F.when(F.col("root").isNotNull(), "ok").when(F.col("body").isNull(), "missing").otherwise("malformed")
     return parsed.select(
         "command_id",
-        F.when(F.col("body").isNull(), "missing").when(is_unreadable, "malformed").otherwise("ok").alias("status"),
+        status.alias("status"),
         "root",
         "internal_id",
         "user_name",
-        F.when(is_unreadable, F.col("body")).alias("malformed_body"),
+        F.col("body").alias("malformed_body"),
     ).distinct()
 
 

@@ -3,14 +3,16 @@
 A journal row that was delivered twice counts once everywhere.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.journal import audits, latency
+from claimloom.journal import audits, gate, latency, sessions
 from claimloom.plans.lineage import materialize
+from claimloom.plans.run import PERIOD_END
 from claimloom.sources.store import Store, current_tables
+from claimloom.worklists.stages import TIMEOUT_MINUTES, BatchOptions
 
 QUARANTINE = "malformed_command"
 LAST_UPGRADE = datetime(2025, 9, 15)
@@ -43,6 +45,29 @@ def stage_order_violations(spark: SparkSession, data_dir: str, *, output: str |
     return audits.premature_adjudications(_events(spark, data_dir, output))
 
 
+def stage_gate(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = PERIOD_END,
+    timeout_minutes: int = TIMEOUT_MINUTES,
+    batch_id: int | None = None,
+    original_ids: bool = False,
+) -> DataFrame:
+    """Tell of each stage that a batch has yet to send whether it is ready, waits for an earlier one, or timed out."""
+    tables = current_tables(spark, data_dir, output)
+    options, timeout = BatchOptions(batch_id=batch_id, original_ids=original_ids), timedelta(minutes=timeout_minutes)
+    return gate.due_stages(tables["batch_worklist"], tables["command_event"], options, run_time, timeout)
+
+
+def peak_concurrent_users(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, active_minutes: int = 30
+) -> DataFrame:
+    """Show hour by hour how many users worked at once, each counting as active for a while after a command."""
+    return sessions.hourly_concurrency(sessions.user_sessions(_events(spark, data_dir, output), active_minutes))
+
+
 def latency_by_hour(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Give the mean, median, 95th percentile and worst latency by hour of the day, for batch and single commands."""
     return latency.by_hour_of_day(_events(spark, data_dir, output))

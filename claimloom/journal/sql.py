@@ -73,3 +73,48 @@ SELECT started_at, max(clock_hour) + INTERVAL 1 HOUR AS ended_at, count(*) AS co
     count(*) FILTER (hangs) AS hung, count(DISTINCT server_id) FILTER (hangs) AS servers
 FROM singles JOIN bad USING (clock_hour) ASOF JOIN beginnings ON started_at <= clock_hour
 GROUP BY started_at"""
+
+DUE_STAGES = f"""
+WITH commands AS (
+    SELECT *, list_position(['negate', 'clear', 'adjudicate'], action) AS stage FROM {COMMANDS}
+),
+due AS (
+    SELECT batch_id, stage, action, count(*) AS due
+    FROM {WORKLIST_ACTIONS} ANTI JOIN commands USING (batch_id, action, claim_id)
+    WHERE flag AND claim_id IS NOT NULL AND batch_id IS NOT NULL GROUP BY ALL
+),
+facts AS (
+    SELECT *,
+        (SELECT count(*) FROM commands c WHERE c.batch_id = d.batch_id AND c.stage < d.stage AND finished_at IS NULL)
+            AS open_commands,
+        (SELECT min(queued_at) FROM commands c WHERE c.batch_id = d.batch_id) AS started_at
+    FROM due d
+)
+SELECT *, CASE WHEN open_commands > 0 AND started_at < TIMESTAMP '2025-10-31 16:00:00' THEN 'timed_out'
+    WHEN open_commands > 0 OR stage > min(stage) OVER (PARTITION BY batch_id) THEN 'waiting' ELSE 'ready' END AS status
+FROM facts"""
+
+HOURLY_CONCURRENCY = """
+WITH periods AS (
+    SELECT DISTINCT replace(regexp_extract(body, '(?s)<Username>(.*?)</Username>', 1), '&amp;', '&') AS name,
+        ts, ts + INTERVAL 30 MINUTE AS until
+    FROM command_event WHERE delta = 1 AND batch_id IS NULL AND name <> ''
+),
+pieces AS (
+    SELECT DISTINCT name, ts, until, opens,
+        unnest([date_trunc('hour', ts), date_trunc('hour', until - INTERVAL 1 MICROSECOND)]) AS hour_start
+    FROM (SELECT *, coalesce(ts > lag(until) OVER (PARTITION BY name ORDER BY ts), true) AS opens FROM periods)
+),
+levels AS (
+    SELECT hour_start, moment, count(DISTINCT name) AS users
+    FROM (SELECT DISTINCT hour_start, greatest(ts, hour_start) AS moment FROM pieces) JOIN pieces USING (hour_start)
+    WHERE ts <= moment AND moment < until GROUP BY ALL
+)
+SELECT * FROM (
+    SELECT hour_start, count(DISTINCT name) AS active_users,
+        count(*) FILTER (opens AND ts >= hour_start) AS sessions_started
+    FROM pieces GROUP BY ALL
+) JOIN (
+    SELECT hour_start, max(users) AS peak_users, first(moment ORDER BY users DESC, moment) AS peak_at
+    FROM levels GROUP BY ALL
+) USING (hour_start)"""
