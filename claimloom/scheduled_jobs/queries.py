@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.ordering import sort_rows
 from claimloom.plans.run import PERIOD_END, Run
 from claimloom.scheduled_jobs import runs
+from claimloom.scheduled_jobs.assembly import assemble_jobs
 from claimloom.scheduled_jobs.catalog import catalog, plain_list, step_list
 from claimloom.scheduled_jobs.starts import planned_starts
 from claimloom.sources.exports import read_csv, write_csv
@@ -16,6 +17,25 @@ from claimloom.sources.store import Store, current_tables
 TARGET_DATABASES = ("claims", "intake", "tools")
 
 
+def assemble_job_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    job: str = "job",
+    category: str = "job_category",
+    step: str = "job_step",
+    link: str = "job_schedule",
+    schedule: str = "schedule",
+) -> DataFrame:
+    """Nest a server's five flat job tables into `agent_job`, for the reports with the same `output` to run on.
+
+    The tables may be inputs, or copies that `snapshot_database_table` has made.
+    """
+    store = Store.open(spark, data_dir, output)
+    return assemble_jobs(store, *(store[table] for table in (job, category, step, link, schedule)))
+
+
 def export_job_list(
     spark: SparkSession, data_dir: str, *, output: str | None = None, run_time: datetime = PERIOD_END
 ) -> DataFrame:
@@ -42,7 +62,8 @@ def job_catalog(
     format_dates: bool = True,
 ) -> DataFrame:
     """List the jobs that may touch `databases`, with their schedules in words, most recently changed first."""
-    rows = catalog(_jobs(spark, data_dir, output), None if show_all else databases, detailed=False, format_dates=format_dates)
+    jobs = _jobs(spark, data_dir, output)
+    rows = catalog(jobs, None if show_all else databases, detailed=False, format_dates=format_dates)
     return sort_rows(rows, F.desc("date_modified"), "job_name")
 
 
@@ -56,7 +77,8 @@ def job_catalog_detailed(
     format_dates: bool = False,
 ) -> DataFrame:
     """List the jobs by name with all their settings, including owner, notifications and schedule intervals."""
-    rows = catalog(_jobs(spark, data_dir, output), None if show_all else databases, detailed=True, format_dates=format_dates)
+    jobs = _jobs(spark, data_dir, output)
+    rows = catalog(jobs, None if show_all else databases, detailed=True, format_dates=format_dates)
     return sort_rows(rows, "job_name")
 
 
