@@ -21,6 +21,7 @@ from claimloom.session import build_session
 log = logging.getLogger(__name__)
 
 PACKAGES = (
+    "closing",
     "reconciliation",
     "worklists",
     "uploads",
@@ -49,9 +50,9 @@ _SHARED_OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
-    modules = [import_module(f"claimloom.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"claimloom.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules
@@ -60,11 +61,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = PACKAGES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="claimloom", description=import_module("claimloom").__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(packages).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"))
         command.description = description
@@ -76,9 +77,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
     """Run one job, and save its result or show how it begins."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(packages).parse_args(argv))
     name, data_dir, save = options.pop("job"), options.pop("data_dir"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)
@@ -87,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.get("output", "") is None:
         log.warning("Without --output, the changes of earlier jobs are not seen, and nothing written is kept.")
 
-    result = jobs()[name](build_session(f"claimloom {name}"), data_dir, **options)
+    result = jobs(packages)[name](build_session(f"claimloom {name}"), data_dir, **options)
     if save:
         result.write.parquet(save)
     else:
