@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.arrays import SPREAD, bounds_of, owners_of, ranges, run_starts, slices
+from claimloom.llm.arrays import SPREAD, bounds_of, owners_of, ranges, run_starts
 from claimloom.llm.tasks import Batches, map_records, per_text, text_of
 from claimloom.plans.lineage import materialize, materialize_measured
 

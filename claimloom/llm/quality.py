@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.arrays import as_binary, chain, flat_bytes, hash_strings, owners_of
@@ -79,8 +79,8 @@ def fit_importance_model(
     """Count the raw model on all `rows`, and the target model on those whose id is in `targets`, in one pass.
 
     Of more than `max_targets` ids, about that many are taken by hash, which bounds their broadcast. The target
-    model leans on the raw one as if each feature had been seen `prior_count` more times at its raw rate, so rare features
-    say little. Null and repeated target ids are ignored. Without any target text, all weights are equal.
+    model leans on the raw one as if each feature had been seen `prior_count` more times at its raw rate, so rare
+    features say little. Null and repeated target ids are ignored. Without any target text, all weights are equal.
     """
     n_features = 1 << feature_bits
     ids = targets.select(F.col(id_column).alias("id"), F.lit(True).alias("is_target")).dropna().distinct()

@@ -53,9 +53,10 @@ def archived_pages(
     warc.write_warc(TableFolder(spark, data_dir)["pages"], path, run_time)
     is_metadata = F.col("record_type") == "metadata"
     payload = F.struct(F.length("payload").cast("bigint").alias("bytes"), F.sha1("payload").alias("digest"))
+    kind_if_intact = F.when(F.col("error").isNull(), F.col("record_type")).otherwise(F.raise_error(F.col("error")))
     records = warc.read_warc(spark, path).select(
         "record_id",
-        F.when(F.col("error").isNull(), F.col("record_type")).otherwise(F.raise_error(F.col("error"))).alias("record_type"),
+        kind_if_intact.alias("record_type"),
         "concurrent_to",
         "refers_to",
         F.when(F.col("record_type") == "response", payload).alias("payload"),

@@ -76,7 +76,7 @@ def shuffle_into_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write shuffled rows to the new folder `path` as Parquet, under `shard=N` and in slot order, and read them back."""
+    """Write shuffled rows to the new folder `path` as Parquet, under `shard=N` in slot order, and read them back."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 

@@ -17,14 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.llm import files, rans
+from claimloom.llm import rans
 from claimloom.llm.arrays import as_binary, bounds_of, slices
 from claimloom.llm.tasks import Batches, map_batches, map_records, text_of
 from claimloom.llm.tokens import Encoder, broadcast_encoder
 from claimloom.operators.running import running_total
 from claimloom.plans.lineage import materialize
 from claimloom.plans.sizing import shuffle_partitions
-from claimloom.sources import folders
+from claimloom.sources import folders, task_files
 
 SEGMENT_TOKENS = 2**21
 
@@ -49,11 +49,11 @@ def write_token_files(
     gives an empty index.
     """
     spark = rows.sparkSession
-    folder, encoder = files.new_folder(spark, path), broadcast_encoder(spark, tokenizer_file, end_id)
+    folder, encoder = task_files.new_folder(spark, path), broadcast_encoder(spark, tokenizer_file, end_id)
 
     def write(batches: Batches) -> Iterator[tuple]:
-        name = files.part_name("rans")
-        with files.publishing(folder, name) as stream:
+        name = task_files.part_name("rans")
+        with task_files.publishing(folder, name) as stream:
             for doc_ids, lengths, ids in _segments(encoder.value, batches, segment_tokens):
                 data, offset = _pack_segment(doc_ids, lengths, ids), stream.tell()
                 stream.write(data)
@@ -80,7 +80,7 @@ def read_token_files(spark: SparkSession, path: str, id_range: tuple[int, int] |
     def read(batches: Batches) -> Batches:
         for batch in batches:
             for segment in batch.to_pylist():
-                with files.open_file(f"{folder}/{segment['file']}") as stream:
+                with task_files.open_file(f"{folder}/{segment['file']}") as stream:
                     data = stream.read_at(segment["size"], segment["offset"])
                 if zlib.crc32(data) != segment["checksum"]:
                     raise rans.CorruptData(f"{segment['file']} is damaged after byte {segment['offset']}.")

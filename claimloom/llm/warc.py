@@ -13,11 +13,10 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.llm import files
 from claimloom.llm.tasks import Batches, map_records, text_of, text_slices
 from claimloom.operators.joins import join_lookup
 from claimloom.plans.lineage import materialize
-from claimloom.sources import folders
+from claimloom.sources import folders, task_files
 
 MIN_REVISIT_BYTES = 1000
 
@@ -52,7 +51,7 @@ def write_warc(
     are ignored, and an empty table gives a folder without archives. `captured_at` is in UTC.
     """
     spark = pages.sparkSession
-    folder, date = files.new_folder(spark, path), f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
+    folder, date = task_files.new_folder(spark, path), f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
     rows = pages.select(
         F.struct(F.col(id_column).cast("bigint").alias("id"), text_of(url_column).alias("url")).alias("page"),
         text_of(html_column).alias("text"),
@@ -65,8 +64,8 @@ def write_warc(
     )
 
     def write(batches: Batches) -> Iterator[tuple]:
-        name, n_pages = files.part_name("warc.gz"), 0
-        with files.publishing(folder, name) as stream:
+        name, n_pages = task_files.part_name("warc.gz"), 0
+        with task_files.publishing(folder, name) as stream:
             for batch in text_slices(batches):
                 n_pages += batch.num_rows
                 for row in batch.to_pylist():
@@ -74,8 +73,8 @@ def write_warc(
                         stream.write(gzip.compress(record, compresslevel=3, mtime=0))
         yield name, n_pages
 
-    marked = join_lookup(rows, materialize(originals, "originals"), "content", "left").select("page", "original", "text")
-    written = materialize(map_records(marked, write, "file string, pages bigint"), "archives")
+    marked = join_lookup(rows, materialize(originals, "originals"), "content", "left")
+    written = materialize(map_records(marked.drop("content"), write, "file string, pages bigint"), "archives")
     folders.publish(spark, f"{path}/_SUCCESS", b"")
     return written
 
@@ -90,7 +89,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             for uri in batch["file"].to_pylist():
-                with files.open_file(uri) as source:
+                with task_files.open_file(uri) as source:
                     stream = io.BufferedReader(source, _READ_BYTES)
                     if stream.peek(2).startswith(_GZIP_MAGIC):
                         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), _READ_BYTES)
@@ -126,7 +125,8 @@ def _transaction(page: dict, original: dict | None, payload: bytes, date: str) -
     if original in (None, page):
         answer += payload
     else:
-        kind, fields = "revisit", {**fields, "Profile": _IDENTICAL_PAYLOAD, "Refers-To": record_id("response", original)}
+        kind = "revisit"
+        fields |= {"Profile": _IDENTICAL_PAYLOAD, "Refers-To": record_id("response", original)}
     host, _, target = uri.partition("#")[0].partition("://")[2].partition("/")
     request = f"GET /{target} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
     metadata = b"" if page["id"] is None else b"page-id: %d\r\n" % page["id"]
