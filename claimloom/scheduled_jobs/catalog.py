@@ -79,7 +79,10 @@ def catalog(jobs: DataFrame, databases: Sequence[str] | None, detailed: bool, fo
     names = F.transform(steps["database_name"], lambda name: F.coalesce(name, F.lit(NOT_APPLICABLE)))
     targets = F.when(has_steps, F.array_join(F.array_sort(F.array_distinct(names)), ", "))
     schedules = F.when(F.size("schedules") > 0, F.col("schedules")).otherwise(F.array(F.lit(None)))
-    descriptions = F.array_distinct(F.transform(schedules, lambda schedule: describe_schedule(schedule, detailed)))
+    described = F.transform(schedules, lambda schedule: describe_schedule(schedule, detailed))
+    jobs = jobs.withColumn("described", F.sort_array(described))
+    # On structs, `array_distinct` would compare every element with every other.
+    descriptions = F.filter("described", lambda words, place: ~words.eqNullSafe(F.get("described", place - 1)))
     settings = _DETAIL_COLUMNS if detailed else ("category_name",)
     rows = plain_list(jobs, *settings, targets.alias("target_databases"), F.inline(descriptions))
     if format_dates:

@@ -50,7 +50,7 @@ def write_csv_lines(lines: DataFrame, header: str, path: str) -> None:
 def write_documents(pieces: DataFrame, path: str, key: str, file_name: Column, order: str) -> None:
     """String each `text` together in `order`, into one file per `key` and `file_name`, in the `folder_for` the key.
 
-    Tasks stream their files out and publish them themselves, so the driver does nothing per file. `path` should
+    Tasks stream their files out and publish them themselves, so no commit runs file after file. `path` should
     belong to a step, which hides the folder until all of them are written.
     """
     spark = pieces.sparkSession

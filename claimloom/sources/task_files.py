@@ -30,7 +30,7 @@ def part_name(extension: str) -> str:
 
 @contextmanager
 def publishing(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file below the URI `folder` that appears whole or not at all, with no work for the driver.
+    """Write a file below the URI `folder` that appears whole or not at all.
 
     A task that is lost leaves a draft that readers ignore, and its repetition publishes under the same name.
     """

@@ -1,5 +1,7 @@
 """The Spark session and the folders of tables that the tests share."""
 
+import threading
+
 import pytest
 
 from claimloom.session import build_session
@@ -32,6 +34,23 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def vanishing_shuffles(spark):
+    """All shuffle output vanishes ten times in the next seconds, as it does when an executor is lost."""
+    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose_outputs():
+        for _ in range(10):
+            if not done.wait(0.4):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose_outputs)
+    thread.start()
+    yield
+    done.set()
+    thread.join()
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return sample_dir("sf0.001")
