@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 # What the markup says of the region that a block lies in.
 UNMARKED, MAIN, ARTICLE, ARTICLE_HEADER, FURNITURE = "unmarked", "main", "article", "article header", "furniture"
+# A plain division that opens with the page's title.
+TITLED = "titled"
 
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -51,6 +53,7 @@ class _Element(NamedTuple):
     block_tag: str
     region: str
     is_read: bool
+    blocks_before: int
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -66,7 +69,7 @@ class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._n_open = [_Element("", "body", UNMARKED, True)], Counter()
+        self._open, self._n_open = [_Element("", "body", UNMARKED, True, 0)], Counter()
         self._parts: list[str] = []
         self._link_chars, self._after_break = 0, False
 
@@ -81,8 +84,11 @@ class _Splitter(HTMLParser):
             self.handle_endtag("p")
         if tag in _SELF_ENDING_TAGS and tag in (self._open[-1].tag, self._open[-1].block_tag):
             self.handle_endtag(tag)
+        if tag == "h1":
+            self._open[-1] = _holding_title(self._open[-1], len(self.blocks))
         if tag not in _VOID_TAGS:
-            self._open.append(_child(self._open[-1], tag, {name: value or "" for name, value in attrs}))
+            attributes = {name: value or "" for name, value in attrs}
+            self._open.append(_child(self._open[-1], tag, attributes, len(self.blocks)))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -114,13 +120,23 @@ class _Splitter(HTMLParser):
             self._parts, self._link_chars, self._after_break = [], 0, False
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+def _holding_title(element: _Element, n_blocks: int) -> _Element:
+    """The title shows what an element is, whatever the names of the wrappers around it suggest."""
+    if element.tag == "article":
+        return element._replace(region=ARTICLE)
+    if element.tag in ("div", "section") and element.region == UNMARKED and element.blocks_before == n_blocks:
+        return element._replace(region=TITLED)
+    return element
+
+
+def _child(parent: _Element, tag: str, attributes: dict[str, str], n_blocks: int) -> _Element:
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
     is_read = parent.is_read and tag not in _UNREAD_TAGS and not is_hidden
     region = _region(parent.region, tag, attributes)
     if tag in _BLOCK_TAGS:
-        return _Element(tag, tag, region, is_read)
-    return _Element(tag, parent.block_tag, parent.region, is_read and region in (parent.region, ARTICLE, MAIN))
+        return _Element(tag, tag, region, is_read, n_blocks)
+    is_read &= region in (parent.region, ARTICLE, MAIN)
+    return _Element(tag, parent.block_tag, parent.region, is_read, n_blocks)
 
 
 def _region(around: str, tag: str, attributes: dict[str, str]) -> str:

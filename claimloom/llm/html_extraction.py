@@ -12,7 +12,7 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimloom.llm.html_blocks import ARTICLE, ARTICLE_HEADER, FURNITURE, MAIN, Block, split_blocks
+from claimloom.llm.html_blocks import ARTICLE, ARTICLE_HEADER, FURNITURE, MAIN, TITLED, Block, split_blocks
 from claimloom.llm.tasks import per_text, text_of
 
 # The commonest function words of English, German, French and Spanish.
@@ -50,18 +50,19 @@ class BlockRules:
         if block.link_chars > length * (self.max_link_density_in_article if in_article else self.max_link_density):
             return BAD
         stop_density = sum(map(self.stop_words.__contains__, words)) / len(words)
-        is_prose = stop_density >= self.low_stop_density
+        is_prose, is_sentence = stop_density >= self.low_stop_density, block.text.endswith(_SENTENCE_ENDS)
         if in_article:
             if block.tag == "h1" or (length >= self.short_chars and is_prose) or length >= self.long_chars:
                 return GOOD
-            return NEAR_GOOD if length >= self.short_chars or block.text.endswith(_SENTENCE_ENDS) else SHORT
+            return NEAR_GOOD if length >= self.short_chars or is_sentence else SHORT
         if "©" in block.text:
             return BAD
         if length < self.short_chars:
             return BAD if block.link_chars else SHORT
         if length >= self.long_chars and stop_density >= self.high_stop_density:
             return GOOD
-        return NEAR_GOOD if is_prose else BAD
+        # A sentence or two may lack stop words by chance.
+        return NEAR_GOOD if is_prose else SHORT if is_sentence and length < self.long_chars else BAD
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), html_column: str = "html") -> DataFrame:
@@ -130,12 +131,18 @@ def _without_furniture(blocks: Sequence[Block]) -> list[Block]:
 
 
 def _article_regions(blocks: Sequence[Block]) -> tuple[str, ...]:
-    """The regions that hold the article, if the marks are credible: they have the title or a third of the prose."""
-    prose = sum(len(block.text) - block.link_chars for block in blocks)
+    """The regions that hold the article, if any are credible.
+
+    Marked ones are if they have the title or a third of the prose. A merely titled one needs half of the prose.
+    """
+
+    def prose(some: Sequence[Block]) -> int:
+        return sum(len(block.text) - block.link_chars for block in some)
+
     for regions in ((ARTICLE, ARTICLE_HEADER), (MAIN, ARTICLE, ARTICLE_HEADER)):
         inside = [block for block in blocks if block.region in regions]
-        has_prose = 3 * sum(len(block.text) - block.link_chars for block in inside) >= prose
         has_body = any(block.region != ARTICLE_HEADER for block in inside)
-        if has_body and (has_prose or any(block.tag == "h1" for block in inside)):
+        if has_body and (3 * prose(inside) >= prose(blocks) or any(block.tag == "h1" for block in inside)):
             return regions
-    return ()
+    titled = [block for block in blocks if block.region == TITLED]
+    return (TITLED,) if titled and 2 * prose(titled) >= prose(blocks) else ()

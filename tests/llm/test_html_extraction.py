@@ -63,6 +63,12 @@ def test_a_marked_article_keeps_its_short_and_unusual_blocks_but_not_its_link_li
     assert extracted(page) == ["Title", KEYWORDS, "One", "Two", "The end."]
 
 
+@pytest.mark.parametrize("opening", ["<div class=x1><div>", "<div class=content-sidebar-wrap><article>"])
+def test_the_title_shows_which_element_is_the_article(opening):
+    page = f"<div>{MEDIUM}</div>{opening}<h1>Title</h1><p>{FIRST}<p>{SECOND}<p>The end.</div></div><div>{LONG}</div>"
+    assert extracted(page) == ["Title", FIRST, SECOND, "The end."]
+
+
 def test_a_teaser_is_not_taken_for_the_article_nor_a_wrapping_form_for_a_form():
     page = f"<form><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>{LINKS}<article>Read this too.</article></form>"
     assert extracted(page) == ["Title", FIRST, SECOND]
