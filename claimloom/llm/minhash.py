@@ -8,7 +8,7 @@ within the radius is certain to share a key.
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
@@ -29,16 +29,14 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     Words lie between ASCII white space, and A-Z count as a-z. Fewer words than a shingle has make one shingle.
     """
     words, bounds = split_words(pc.ascii_lower(texts))
-    hashes = hash_strings(words)
-    runs = [hashes]
+    hashes = runs = hash_strings(words)
     for offset in range(1, shingle_words):
-        runs.append(chain(runs[-1][:-1], hashes[offset:]))
+        runs = chain(runs[:-1], hashes[offset:])
 
     def shingles(start: int, stop: int) -> np.ndarray:
-        width = min(shingle_words, stop - start)
-        if not width:
-            return hashes[:0]
-        ordered = np.sort(runs[width - 1][start : stop - width + 1])
+        if stop - start < shingle_words:
+            return reduce(chain, hashes[start:stop, None]) if stop > start else hashes[:0]
+        ordered = np.sort(runs[start : stop - shingle_words + 1])
         return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
     return [shingles(start, stop) for start, stop in pairwise(bounds.tolist())]

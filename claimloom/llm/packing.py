@@ -57,7 +57,7 @@ def cut_pieces(
 
 
 def pack_best_fit(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 1024, lane_pieces: int = 20_000
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 1024, lane_pieces: int = 8192
 ) -> DataFrame:
     """Add to each piece, known by `doc_id`, `piece` and `length`, its `sequence_id` and its `offset` there.
 
@@ -82,8 +82,9 @@ def pack_best_fit(
     n_lanes = max(1, math.ceil(measured["pieces"] / lane_pieces))
 
     def pack_lane(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by("arrival")
-        lane = lane.take(np.lexsort((-lane["length"].to_numpy(), np.arange(lane.num_rows) // open_bins)))
+        arriving = np.argsort(lane["arrival"].to_numpy())
+        waves = np.arange(lane.num_rows) // open_bins
+        lane = lane.take(arriving[np.lexsort((-lane["length"].to_numpy()[arriving], waves))])
         packer = BestFit(capacity, open_bins)
         bins, offsets = np.array([packer.place(length) for length in lane["length"].to_pylist()]).T
         sequence_ids = bins * n_lanes + lane["lane"][0].as_py()

@@ -5,14 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.llm import captures, secret_scan, sharding, stages, token_files, warc
+from claimloom.llm import captures, packing, secret_scan, sharding, stages, token_files, warc
 from claimloom.llm.decontamination import MatchRule, find_benchmark_passages
 from claimloom.llm.exact_dedup import mark_exact_duplicates
 from claimloom.llm.html_extraction import extract_main_text
 from claimloom.llm.near_dedup import near_duplicate_groups
-from claimloom.llm.packing import SEQUENCE_TOKENS
 from claimloom.llm.tokens import default_tokenizer_file
-from claimloom.plans.lineage import scratch_folder
+from claimloom.plans.lineage import materialize, scratch_folder
 from claimloom.plans.run import PERIOD_END
 from claimloom.sources.tables import TableFolder
 
@@ -38,11 +37,20 @@ def packed_pieces(
     output: str | None = None,
     tokenizer_file: str | None = None,
     end_id: int = stages.PACKING_END_ID,
-    sequence_tokens: int = SEQUENCE_TOKENS,
+    sequence_tokens: int = packing.SEQUENCE_TOKENS,
 ) -> DataFrame:
-    """Pack all documents into training sequences, and tell where each piece lies."""
+    """Pack all documents into training sequences, and tell where each piece lies.
+
+    With `output`, the sequences themselves are written to its new folder `sequences`.
+    """
     documents = _texts(spark, data_dir)
-    return stages.pack_sequences(spark, documents, data_dir, output, tokenizer_file, end_id, sequence_tokens)
+    pieces = packing.cut_pieces(documents, tokenizer_file or default_tokenizer_file(), end_id, sequence_tokens)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    placed = packing.pack_best_fit(pieces if output else pieces.drop("ids"), sequence_tokens)
+    if output:
+        placed = materialize(placed, "placed")
+        packing.assemble_sequences(placed).write.parquet(f"{output}/sequences")
+    return placed.drop("ids")
 
 
 def archived_pages(
@@ -81,10 +89,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of those that the fixed patterns find."""
+def document_secrets(spark: SparkSession, data_dir: str, *, samples: str | None = None) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those that the fixed patterns find.
+
+    `samples` names a table of `sample` and `is_random` to train on. Without it, samples are drawn from the corpus.
+    """
     documents = _texts(spark, data_dir)
-    model = secret_scan.fit_randomness_model(secret_scan.labelled_samples(documents))
+    labelled = TableFolder(spark, data_dir)[samples] if samples else secret_scan.labelled_samples(documents)
+    model = secret_scan.fit_randomness_model(labelled)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -67,25 +67,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return _restored(found.where(F.size("matches") == 0))
 
 
-def pack_sequences(
-    spark: SparkSession,
-    docs: DataFrame,
-    data_dir: str,
-    output: str | None = None,
-    tokenizer_file: str | None = None,
-    end_id: int = PACKING_END_ID,
-    sequence_tokens: int = packing.SEQUENCE_TOKENS,
-) -> DataFrame:
-    """Pack every row into training sequences, and return the place and the checksum of each piece.
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pack every row into training sequences, and return each piece with its token `ids` and its place.
 
-    With `output`, the sequences themselves are written to its new folder `sequences`.
+    An empty text is one piece of just the end id, and rows that are repeated or lack an id are packed like any other.
     """
-    pieces = packing.cut_pieces(docs, tokenizer_file or default_tokenizer_file(), end_id, sequence_tokens)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    placed = packing.pack_best_fit(pieces if output else pieces.drop("ids"), sequence_tokens)
-    if output:
-        packing.assemble_sequences(placed).write.parquet(f"{output}/sequences")
-    return placed.drop("ids")
+    return packing.pack_best_fit(packing.cut_pieces(docs, default_tokenizer_file(), PACKING_END_ID))
 
 
 def draw_by_quality(docs: DataFrame, labels: DataFrame, size: int | None = None, seed: int = 0) -> DataFrame:

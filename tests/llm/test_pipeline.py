@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from claimloom.llm import queries, sql, stages
 from claimloom.llm.__main__ import main
+from claimloom.plans.lineage import materialize
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, PAGES, documents, prose, token_ids
 from tests.support import add_file, assert_matches_sql, rows_of
 
@@ -66,6 +67,17 @@ def test_a_query_returns_every_row_and_survives_empty_tables(spark, planted_corp
     assert rows_of(empty) == [] and empty.dtypes == full.dtypes
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.exact_duplicates, queries.near_duplicates, queries.stored_tokens, queries.shuffled_shards],
+    ids=lambda query: query.__name__,
+)
+def test_recomputed_stages_change_nothing(spark, request, small_tables, query):
+    undisturbed = rows_of(query(spark, small_tables))
+    request.getfixturevalue("vanishing_shuffles")
+    assert rows_of(query(spark, small_tables)) == undisturbed
+
+
 def test_each_stage_drops_what_is_planted_for_it_and_a_stopped_run_resumes(spark, planted_corpus, tmp_path):
     def stop(*_):
         raise OSError("stopped by the test")
@@ -94,6 +106,8 @@ def test_each_stage_drops_what_is_planted_for_it_and_a_stopped_run_resumes(spark
 def test_a_filtering_stage_returns_odd_rows_unchanged(spark, empty_corpus, stage, expected):
     results = ("kept", "keep_id", "group_size", "component_id", "matches", "log_weight", "rank")
     docs = documents(spark, ODD_ROWS).withColumns({name: F.lit(name) for name in results})
+    docs = docs.withColumn("nested", F.expr("map('a', array(named_struct('at', now(), 'paid', 1.50)))"))
+    docs = materialize(docs, "documents")
     kept, given = stage(spark, docs, empty_corpus), {row[0]: row for row in rows_of(docs)}
     assert kept.dtypes == docs.dtypes and rows_of(kept) == [given[doc_id] for doc_id in expected]
 
