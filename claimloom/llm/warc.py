@@ -92,7 +92,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 with task_files.open_file(uri) as source:
                     stream = io.BufferedReader(source, _READ_BYTES)
                     if stream.peek(2).startswith(_GZIP_MAGIC):
-                        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), _READ_BYTES)
+                        stream = gzip.GzipFile(fileobj=stream)
                     try:
                         yield from ((*record, uri, None) for record in _parse(stream))
                     except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as error:

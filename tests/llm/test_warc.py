@@ -72,6 +72,12 @@ def test_archives_of_other_writers_are_read_up_to_any_damage(spark, tmp_path, na
     ]
 
 
+def test_a_compressed_archive_that_is_cut_short_gives_its_whole_records(spark, tmp_path):
+    record = gzip.compress(b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 2\r\n\r\nok\r\n\r\n")
+    (tmp_path / "a.warc.gz").write_bytes(record * 2 + record[:30])
+    assert rows_of(read_warc(spark, str(tmp_path)), "payload") == [(b"ok",), (b"ok",), (None,)]
+
+
 def test_links_are_followed_in_either_direction_and_through_other_records(spark):
     records = [
         *[("a", "response", []), ("a1", "request", ["a"]), ("a2", "metadata", ["a1"]), ("a2", "metadata", ["a1"])],
