@@ -24,8 +24,9 @@ BUCKET_BYTES = 32 * 2**20
 _RECORD_BYTES = 256
 # Buckets are not made smaller than this just to give every task some.
 _SMALL_BUCKET_BYTES = 2**18
-# The average bucket fills one in this many parts of the capacity, so that few overflow by chance.
-_HEADROOM = 4
+# The average bucket fills one in this many parts of the capacity, so that few overflow by chance
+# and every task gets many.
+_HEADROOM = 32
 # A bucket takes this many records however long they are, so that every level makes progress.
 _MIN_RECORDS = 16
 
