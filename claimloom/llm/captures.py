@@ -22,7 +22,7 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     `records` needs `record_id`, `record_type` and `concurrent_to`. The nested records have all its columns, so drop
     the payloads first if they are not wanted. A capture is named after its response, revisit or resource. Any other
     record joins the nearest one that concurrent-to links lead to, and on a tie the one with the least id. Without
-    any, it is a capture by itself with a null response. Repeated records count once, and a record without an id is
+    any, it is a capture by itself with a null response. Records with one id count once, and one without an id is
     known by its content. A capture of more than `records_per_row` records goes on in further rows, numbered by
     `part`, of which part 0 has the response. No records give no rows.
     """
@@ -38,22 +38,28 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     crowded = attached.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
     attached = join_lookup(attached, materialize(crowded.where(F.col("parts") > 1), "crowded"), "capture_id", "left")
 
-    answers = stored.where("is_answer").select(F.col("id").alias("capture_id"), F.lit(0).alias("part"), "record")
+    entry = F.struct("id", "record").alias("entry")
+    answers = stored.where("is_answer").select(F.col("id").alias("capture_id"), F.lit(0).alias("part"), entry)
     rest = stored.where(~F.col("is_answer")).join(attached, "id", "left")
-    rest = rest.select(F.coalesce("capture_id", "id"), F.zeroifnull(F.pmod(F.xxhash64("id"), "parts")), "record")
-    gathered = answers.union(rest).groupBy("capture_id", "part").agg(F.sort_array(F.collect_set("record")).alias("all"))
+    rest = rest.select(F.coalesce("capture_id", "id"), F.zeroifnull(F.pmod(F.xxhash64("id"), "parts")), entry)
+    first_of_each_id = F.filter("all", lambda each, place: ~each["id"].eqNullSafe(F.get("all", place - 1)["id"]))
+    gathered = (
+        answers.union(rest)
+        .groupBy("capture_id", "part")
+        .agg(F.sort_array(F.collect_list("entry")).alias("all"))
+        .withColumn("all", first_of_each_id["record"])
+    )
 
-    def of_type(*types: str) -> Column:
-        return F.filter(F.array_distinct("all"), lambda record: record["record_type"].isin(*types))
+    def of_type(*types: str, wanted: bool = True) -> Column:
+        return F.filter("all", lambda record: record["record_type"].isin(*types).eqNullSafe(True) == wanted)
 
-    named = F.concat(F.slice(of_type(*_ANSWERS), 1, 1), of_type("request", "metadata"))
     return gathered.select(
         "capture_id",
         "part",
         F.get(of_type(*_ANSWERS), 0).alias("response"),
         of_type("request").alias("requests"),
         of_type("metadata").alias("metadata"),
-        F.array_except("all", named).alias("others"),
+        of_type(*_ANSWERS, "request", "metadata", wanted=False).alias("others"),
     )
 
 

@@ -69,7 +69,10 @@ def map_groups(
     """Pass each group, which the caller has bounded in size, through a function that appends the columns `added`."""
     supply_package(rows.sparkSession)
     schema = StructType([*rows.schema, *StructType.fromDDL(added)])
-    return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
+    is_large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    # Spark hands timestamps over in the session's zone, but takes them back only in UTC.
+    expected = to_arrow_schema(schema, prefers_large_types=is_large)
+    return rows.groupBy(*keys).applyInArrow(lambda group: function(group).cast(expected), schema)
 
 
 def per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind: str, text: Column) -> Column:

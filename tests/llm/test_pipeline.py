@@ -103,7 +103,7 @@ def test_each_stage_drops_what_is_planted_for_it_and_a_stopped_run_resumes(spark
         (stages.drop_contaminated, [-7, 1, 2, 3, 4, 5, 6, 6, None]),
     ],
 )
-def test_a_filtering_stage_returns_odd_rows_unchanged(spark, empty_corpus, stage, expected):
+def test_a_filtering_stage_returns_odd_rows_unchanged(spark, as_if_large, empty_corpus, stage, expected):
     results = ("kept", "keep_id", "group_size", "component_id", "matches", "log_weight", "rank")
     docs = documents(spark, ODD_ROWS).withColumns({name: F.lit(name) for name in results})
     docs = docs.withColumn("nested", F.expr("map('a', array(named_struct('at', now(), 'paid', 1.50)))"))
