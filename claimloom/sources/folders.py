@@ -25,12 +25,10 @@ def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
     """The relative paths of the files and folders that Spark's readers pass over: those named `_*` or `.*`."""
     root = absolute(spark, folder).rstrip("/")
     pattern, found = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.rstrip("/")), []
-    while True:
-        file_system, hidden = _resolve(spark, f"{pattern}/[_.]*")
-        found += [status.getPath().toUri().getPath()[len(root) + 1 :] for status in file_system.globStatus(hidden)]
+    while _matching(spark, f"{pattern}/*"):
+        found += [entry.getPath().toUri().getPath()[len(root) + 1 :] for entry in _matching(spark, f"{pattern}/[_.]*")]
         pattern += "/*"
-        if not len(file_system.globStatus(_resolve(spark, f"{pattern}/*")[1])):
-            return found
+    return found
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -92,6 +90,11 @@ class TemporaryFolder:
         self._file_system.delete(self._location, True)
 
 
+def _matching(spark: SparkSession, pattern: str):
+    file_system, location = _resolve(spark, pattern)
+    return file_system.globStatus(location) or ()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
