@@ -21,15 +21,18 @@ TOKEN_ID = np.dtype("<u4")
 _SLICE_BYTES = 8 * 2**20
 _CALL_BYTES = 2**16
 _REMEMBERED_BYTES = 64 * 2**20
+_LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(0xC0, 0x100)]) if letter.isalpha())
+_MARKS = ".,;:!?#$%&*"
 # Words of several kinds between all kinds of ASCII white space.
-_PROBE = " One two  three\nfour,\tfive\r\n\n6 78 isn't\x0b(é)\x0c… the end. "
+_PROBE = f" One two  THREE\nfour,\tfive\r\n\n6 78 isn't\x0b(é)\x0c… Mr. Été!! etc. {_LATIN_LETTERS}{_MARKS} "
 
 
 class Encoder:
     """Encodes texts, and ends each with `end_id`.
 
-    A tokenizer that drops white space encodes every word by itself. For such a one, each distinct word is encoded
-    once and remembered, within a fixed amount of memory, which is several times faster and gives the same ids.
+    A word-level tokenizer ignores case and white space, and encodes a word apart from the marks after it. For such a
+    one, each distinct word is encoded once and remembered, within a fixed amount of memory. That is several times
+    faster and gives the same ids. A probe text tells whether a tokenizer is of this kind; any other gets whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -38,14 +41,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids."""
-        if self._drops_white_space:
-            words, word_bounds = split_words(texts.cast(pa.string()))
-            encoded = pc.dictionary_encode(words)
-            lists = self._recall(encoded.dictionary).take(encoded.indices)
-            bounds = bounds_of(lists.value_lengths().to_numpy())[word_bounds]
-        else:
-            lists = self._encode_each(texts)
-            bounds = bounds_of(lists.value_lengths().to_numpy())
+        lists = self._encode_by_word(texts) if self._is_word_level else self._encode_each(texts)
+        bounds = bounds_of(lists.value_lengths().to_numpy())
         ids = np.insert(lists.flatten().to_numpy(), bounds[1:], self._end_id)
         return ids.astype(TOKEN_ID, copy=False), bounds + np.arange(len(bounds))
 
@@ -64,9 +61,10 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        whole, by_word = (self._encode_each(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
-        return whole.equals(by_word)
+    def _is_word_level(self) -> bool:
+        added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = pa.array([_PROBE, added, added.swapcase()])
+        return self._encode_by_word(probes).equals(self._encode_each(probes))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._word_ids[:0]]
@@ -75,20 +73,46 @@ class Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], self._word_ids.type))
         return pa.concat_arrays(parts)
 
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words, word_bounds = split_words(texts.cast(pa.string()))
+        words = pc.dictionary_encode(words)
+        halves = pc.dictionary_encode(pa.concat_arrays(_stems_and_marks(words.dictionary)))
+        in_turn = halves.indices.to_numpy().reshape(2, -1).T.ravel()
+        word_ids = _joined(self._recall(halves.dictionary).take(in_turn), slice(None, None, 2))
+        return _joined(word_ids.take(words.indices), word_bounds)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of some distinct words."""
         hits = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
         places[hits.drop_null().to_numpy()] = pc.indices_nonzero(hits.is_valid()).to_numpy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new_words)])
+
+        # A word of a-z alone needs no normalising or splitting, which take most of the tokenizer's time.
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        plain, others = (np.flatnonzero((places < 0) & (is_plain == kind)) for kind in (True, False))
+        tokenized = map(self._tokenizer.model.tokenize, words.take(plain).to_numpy(zero_copy_only=False))
+        plain_ids = pa.array([[token.id for token in tokens] for tokens in tokenized], self._word_ids.type)
+        word_ids = pa.concat_arrays([self._word_ids, plain_ids, self._encode_each(words.take(others))])
+
+        new = np.concatenate([plain, others])
+        places[new] = len(self._words) + np.arange(len(new))
         if self._words.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
+            self._words, self._word_ids = pa.concat_arrays([self._words, words.take(new)]), word_ids
         return word_ids.take(places)
 
 
+def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
+    """Words of Latin letters in lower case, and the marks that follow them. Any other word stays whole."""
+    stems, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LATIN_LETTERS)
+    is_simple = byte_lengths(stems) + byte_lengths(marks) == byte_lengths(words)
+    return [pc.if_else(is_simple, pc.utf8_lower(stems), words), pc.if_else(is_simple, marks, "")]
+
+
+def _joined(lists: pa.ListArray, bounds: np.ndarray | slice) -> pa.ListArray:
+    """The lists from each bound up to the next as one."""
+    return pa.ListArray.from_arrays(lists.offsets.to_numpy()[bounds], lists.values)
+
+
 def broadcast_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Broadcast:
     """An `Encoder` for the executors, the size of one tokenizer file. A worker keeps it from task to task."""
     return spark.sparkContext.broadcast(Encoder(folders.read_text(spark, tokenizer_file), end_id))
