@@ -1,19 +1,18 @@
 """Writing and reading web archives in the WARC 1.1 format (ISO 28500)."""
 
-import gzip
-import hashlib
 import io
-import uuid
+import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
+from itertools import takewhile
 from typing import BinaryIO
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.llm.tasks import Batches, map_records, text_of, text_slices
+from claimloom.llm.tasks import Batches, map_records, text_of
 from claimloom.operators.joins import join_lookup
 from claimloom.plans.lineage import materialize
 from claimloom.sources import folders, task_files
@@ -26,10 +25,16 @@ _RECORDS = (
 )
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# What a URI may hold besides letters and digits. Anything else, such as a line break, is percent-encoded.
-_URI_MARKS = "!#$%&'()*+,-./:;=?@[]_~"
-_BLANK_LINE = b"\r\n\r\n"
+# What must be percent-encoded in a URI besides the space, such as a line break.
+_NOT_IN_URI = '[^ -~]|["<>]'
+_HTTP_OK = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
+_FIELD = re.compile(r"^([^:\n]+):[ \t]*(.*)", re.MULTILINE)
+# A field goes on in the next line if that begins with white space.
+_FOLD = re.compile(r"\r\n[ \t]+")
+_BLANK_LINE = "\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_INFLATE_BYTES = 2**13
 _READ_BYTES = 2**20
 
 
@@ -66,15 +71,14 @@ def write_warc(
     def write(batches: Batches) -> Iterator[tuple]:
         name, n_pages = task_files.part_name("warc.gz"), 0
         with task_files.publishing(folder, name) as stream:
-            for batch in text_slices(batches):
+            for batch in batches:
                 n_pages += batch.num_rows
-                for row in batch.to_pylist():
-                    for record in _transaction(row["page"], row["original"], row["text"].encode(), date):
-                        stream.write(gzip.compress(record, compresslevel=3, mtime=0))
+                for transaction in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
+                    stream.writelines(zlib.compress(record, level=1, wbits=_GZIP_WINDOW) for record in transaction)
         yield name, n_pages
 
     marked = join_lookup(rows, materialize(originals, "originals"), "content", "left")
-    written = materialize(map_records(marked.drop("content"), write, "file string, pages bigint"), "archives")
+    written = materialize(map_records(_transactions(marked, date), write, "file string, pages bigint"), "archives")
     folders.publish(spark, f"{path}/_SUCCESS", b"")
     return written
 
@@ -92,10 +96,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 with task_files.open_file(uri) as source:
                     stream = io.BufferedReader(source, _READ_BYTES)
                     if stream.peek(2).startswith(_GZIP_MAGIC):
-                        stream = gzip.GzipFile(fileobj=stream)
+                        stream = io.BufferedReader(_Inflated(stream), _READ_BYTES)
                     try:
                         yield from ((*record, uri, None) for record in _parse(stream))
-                    except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as error:
+                    except (ValueError, EOFError, zlib.error) as error:
                         yield *[None] * 9, uri, str(error)
 
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
@@ -107,33 +111,80 @@ def named_field(block: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(block.cast("string"), rf"(?im)^\Q{name}\E:[ \t]*(.*)$", 1), F.lit(""))
 
 
-def _transaction(page: dict, original: dict | None, payload: bytes, date: str) -> Iterator[bytes]:
-    digest = hashlib.sha1(payload, usedforsecurity=False).hexdigest()
-    uri = quote(page["url"], safe=_URI_MARKS)
-
-    def record_id(kind: str, of: dict) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {of['id']} {digest} {of['url']}').urn}>"
-
-    def record(kind: str, content_type: str, block: bytes, fields: dict[str, str]) -> bytes:
-        fields = {"Type": kind, "Record-ID": record_id(kind, page), "Date": date, "Target-URI": uri, **fields}
-        head = "".join(f"WARC-{name}: {value}\r\n" for name, value in fields.items() if value)
-        head = f"WARC/1.1\r\n{head}Content-Type: {content_type}\r\nContent-Length: {len(block)}"
-        return b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
-
-    kind, fields = "response", {"Payload-Digest": f"sha1:{digest}"}
-    answer = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    if original in (None, page):
-        answer += payload
-    else:
-        kind = "revisit"
-        fields |= {"Profile": _IDENTICAL_PAYLOAD, "Refers-To": record_id("response", original)}
-    host, _, target = uri.partition("#")[0].partition("://")[2].partition("/")
-    request = f"GET /{target} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
-    metadata = b"" if page["id"] is None else b"page-id: %d\r\n" % page["id"]
-    concurrent = {"Concurrent-To": record_id(kind, page)}
-    yield record("request", "application/http; msgtype=request", request, concurrent)
-    yield record(kind, "application/http; msgtype=response", answer, fields)
-    yield record("metadata", "application/warc-fields", metadata, concurrent)
+def _transactions(pages: DataFrame, date: str) -> DataFrame:
+    """The bytes of the request, the response or revisit, and the metadata record of each page."""
+    page, original, uri, is_revisit = map(F.col, ("page", "original", "uri", "is_revisit"))
+
+    def joined(*parts: Column | str) -> Column:
+        return F.concat(*map(F.lit, parts))
+
+    def id_stem(of: Column) -> Column:
+        """All but the last digit of a UUID of version 8 that follows from a page and its payload."""
+        bits = F.md5(F.concat(F.to_json(of).cast("binary"), "content"))
+        return F.regexp_replace(bits, "(.{8})(.{4})(.{3})(.{3})(.{11}).*", "<urn:uuid:$1-$2-8$3-8$4-$5")
+
+    def record(kind: Column | str, number: int, content_type: str, block: str, **fields: Column) -> Column:
+        fields = {"Record_ID": joined(F.col("stem"), f"{number}>"), "Target_URI": F.nullif(uri, F.lit("")), **fields}
+        lines = [joined(f"WARC-{name.replace('_', '-')}: ", value) for name, value in fields.items()]
+        opening = joined("WARC/1.1\r\nWARC-Type: ", kind, f"\r\nWARC-Date: {date}")
+        closing = joined(f"Content-Type: {content_type}\r\nContent-Length: ", F.octet_length(block), _BLANK_LINE)
+        return joined(F.concat_ws("\r\n", opening, *lines, closing), F.col(block), _BLANK_LINE).cast("binary")
+
+    characters = F.split(page["url"], "")
+    escaped = F.transform(characters, lambda each: F.when(each.rlike(_NOT_IN_URI), F.url_encode(each)).otherwise(each))
+    escaped = F.replace(F.array_join(escaped, ""), F.lit(" "), F.lit("%20"))
+    host, target = (F.regexp_extract(uri, "://([^/?#]*)/?([^#]*)", group) for group in (1, 2))
+    named = pages.withColumns(
+        {
+            "uri": F.when(page["url"].rlike(f" |{_NOT_IN_URI}"), escaped).otherwise(page["url"]),
+            "is_revisit": original.isNotNull() & (original != page),
+            "stem": id_stem(page),
+        }
+    )
+    payload = F.when(is_revisit, "").otherwise(F.col("text"))
+    blocks = named.withColumns(
+        {
+            "request": joined("GET /", target, " HTTP/1.1\r\nHost: ", host, _BLANK_LINE),
+            "answer": joined(_HTTP_OK, F.octet_length("text"), _BLANK_LINE, payload),
+            "metadata": F.coalesce(joined("page-id: ", page["id"], "\r\n"), F.lit("")),
+        }
+    )
+    answer_id = joined(F.col("stem"), "1>")
+    return blocks.select(
+        record("request", 0, "application/http; msgtype=request", "request", Concurrent_To=answer_id),
+        record(
+            *(F.when(is_revisit, "revisit").otherwise("response"), 1, "application/http; msgtype=response", "answer"),
+            Payload_Digest=joined("sha1:", F.sha1("text")),
+            Profile=F.when(is_revisit, _IDENTICAL_PAYLOAD),
+            Refers_To=F.when(is_revisit, joined(id_stem(original), "1>")),
+        ),
+        record("metadata", 2, "application/warc-fields", "metadata", Concurrent_To=answer_id),
+    ).toDF("request", "answer", "metadata")
+
+
+class _Inflated(io.RawIOBase):
+    """A series of gzip members as one stream. The `gzip` module spends several times as long on each small member."""
+
+    def __init__(self, source: BinaryIO):
+        self._source, self._inflater, self._input = source, zlib.decompressobj(_GZIP_WINDOW), b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            compressed = self._input or self._source.read(_INFLATE_BYTES)
+            if self._inflater.eof:
+                if not compressed:
+                    return 0
+                self._inflater = zlib.decompressobj(_GZIP_WINDOW)
+            data = self._inflater.decompress(compressed, len(buffer))
+            self._input = self._inflater.unused_data or self._inflater.unconsumed_tail
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+            if not compressed and not self._inflater.eof:
+                raise EOFError("A gzip member is cut short.")
 
 
 def _parse(stream: BinaryIO) -> Iterator[tuple]:
@@ -148,7 +199,7 @@ def _parse(stream: BinaryIO) -> Iterator[tuple]:
             raise ValueError("A record has no valid Content-Length.")
         head, payload = None, _read_block(stream, int(first["content-length"]))
         if first.get("content-type", "").lower().startswith("application/http"):
-            head, _, payload = payload.partition(_BLANK_LINE)
+            head, _, payload = payload.partition(_BLANK_LINE.encode())
             head = head.decode("latin-1")
         yield (
             *map(first.get, ("warc-record-id", "warc-type", "warc-target-uri", "warc-date")),
@@ -160,14 +211,9 @@ def _parse(stream: BinaryIO) -> Iterator[tuple]:
 
 
 def _read_fields(stream: BinaryIO) -> list[tuple[str, str]]:
-    fields = []
-    while line := stream.readline(_READ_BYTES).decode(errors="replace").rstrip():
-        if line[0] in " \t" and fields:
-            fields[-1] = fields[-1][0], f"{fields[-1][1]} {line.strip()}".strip()
-        else:
-            name, _, value = line.partition(":")
-            fields.append((name.lower(), value.strip()))
-    return fields
+    lines = takewhile(bytes.strip, iter(partial(stream.readline, _READ_BYTES), b""))
+    head = _FOLD.sub(" ", b"".join(lines).decode(errors="replace"))
+    return [(name.lower(), value.rstrip()) for name, value in _FIELD.findall(head)]
 
 
 def _read_block(stream: BinaryIO, length: int) -> bytes:
