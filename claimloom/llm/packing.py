@@ -16,6 +16,7 @@ from claimloom.llm.arrays import as_binary, ranges
 from claimloom.llm.tasks import Batches, map_batches, map_groups, text_of, unpacked
 from claimloom.llm.tokens import broadcast_encoder
 from claimloom.plans.lineage import materialize_measured
+from claimloom.plans.sizing import shuffle_partitions
 
 SEQUENCE_TOKENS = 4096
 
@@ -90,7 +91,8 @@ def pack_best_fit(
         sequence_ids = bins * n_lanes + lane["lane"][0].as_py()
         return lane.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
 
-    lanes = stored.withColumn("lane", F.pmod("arrival", F.lit(n_lanes)))
+    lanes = stored.withColumn("lane", F.pmod("arrival", F.lit(n_lanes)).cast("int"))
+    lanes = lanes.repartitionById(min(n_lanes, shuffle_partitions(pieces.sparkSession)), "lane")
     placed = map_groups(lanes, ["lane"], pack_lane, "sequence_id bigint, offset bigint")
     return unpacked(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 

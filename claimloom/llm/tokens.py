@@ -50,6 +50,8 @@ class Encoder:
         """The `doc_id` column, token ids and bounds of one slice of the batches after the other."""
         for batch in text_slices(batches, _SLICE_BYTES):
             yield batch["doc_id"], *self.encode(batch["text"])
+        # The worker lives on, and would otherwise keep its largest footprint through all later stages.
+        pa.default_memory_pool().release_unused()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
