@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # What the markup says of the region that a block lies in.
@@ -10,6 +11,8 @@ UNMARKED, MAIN, ARTICLE, ARTICLE_HEADER, FURNITURE = "unmarked", "main", "articl
 # A plain division that opens with the page's title.
 TITLED = "titled"
 
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
@@ -36,42 +39,76 @@ _ARTICLE_NAMES = frozenset("article entry post story".split())
 _BODY_NAMES = frozenset("body content text".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Seeming furniture with a title wraps the page if it has this much prose, and this many times the prose left elsewhere.
+_WRAPPER_CHARS = 300
+_WRAPPER_FACTOR = 4
 
 
 class Block(NamedTuple):
-    """A block's text with single spaces, how many of its characters are in links, its element, and where it lies."""
+    """A block's text with single spaces, how many of its characters are in links, its element, and where it lies.
+
+    `article` tells the page's outermost article elements apart, and is 0 outside them.
+    """
 
     text: str
     link_chars: int
     tag: str
     region: str
     in_form: bool
+    article: int
+
+    @property
+    def prose(self) -> int:
+        """The number of characters outside links."""
+        return len(self.text) - self.link_chars
 
 
 class _Element(NamedTuple):
-    tag: str
-    block_tag: str
-    region: str
-    is_read: bool
-    blocks_before: int
+    number: int = 0
+    tag: str = ""
+    block_tag: str = "body"
+    region: str = UNMARKED
+    is_read: bool = True
+    in_link: bool = False
+    article: int = 0
+    blocks_before: int = 0
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The blocks that have text, in page order. Unclosed and stray tags are tolerated, as in a browser."""
-    splitter = _Splitter()
-    splitter.feed(html)
-    splitter.close()
-    splitter.end_block()
-    return splitter.blocks
+    """The blocks that have text, in page order. Unclosed and stray tags are tolerated, as in a browser.
+
+    Where elements that seemed to be furniture turn out to wrap the whole article, the page is read once more
+    without regard to their names.
+    """
+    page = _Splitter(html, frozenset())
+    wrappers = page.misnamed_wrappers()
+    return _Splitter(html, wrappers).blocks if wrappers else page.blocks
 
 
 class _Splitter(HTMLParser):
-    def __init__(self):
+    def __init__(self, html: str, wrappers: frozenset[int]):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._n_open = [_Element("", "body", UNMARKED, True, 0)], Counter()
+        self._wrappers = wrappers
+        self._open, self._n_open, self._n_elements = [_Element()], Counter(), 0
         self._parts: list[str] = []
-        self._link_chars, self._after_break = 0, False
+        self._link_chars, self._after_break, self._last_title = 0, False, -1
+        self._titled_furniture: dict[int, range] = {}
+        self.feed(html)
+        self.close()
+        self.end_block()
+        while self._open:
+            self._close_element()
+
+    def misnamed_wrappers(self) -> frozenset[int]:
+        """The numbers of the furniture elements that hold all the page's titles and nearly all that it has to say."""
+        outside = [block for block in self.blocks if block.region != FURNITURE]
+        if not self._titled_furniture or any(block.tag == "h1" or block.region != UNMARKED for block in outside):
+            return frozenset()
+        least = max(_WRAPPER_CHARS, _WRAPPER_FACTOR * sum(block.prose for block in outside))
+        before = list(accumulate((block.prose for block in self.blocks), initial=0))
+        spans = self._titled_furniture.items()
+        return frozenset(number for number, span in spans if before[span.stop] - before[span.start] >= least)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" and self._after_break:
@@ -87,24 +124,20 @@ class _Splitter(HTMLParser):
         if tag == "h1":
             self._open[-1] = _holding_title(self._open[-1], len(self.blocks))
         if tag not in _VOID_TAGS:
-            attributes = {name: value or "" for name, value in attrs}
-            self._open.append(_child(self._open[-1], tag, attributes, len(self.blocks)))
-            self._n_open[tag] += 1
+            self._open_element(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
         still_open = self._n_open[tag] - 1
         while 0 <= still_open < self._n_open[tag]:
-            if self._open[-1].tag in _BLOCK_TAGS:
-                self.end_block()
-            self._n_open[self._open.pop().tag] -= 1
+            self._close_element()
 
     def handle_data(self, data: str) -> None:
         if self._open[-1].is_read:
             self._parts.append(data)
             self._after_break &= data.isspace()
-            if self._n_open["a"]:
+            if self._open[-1].in_link:
                 self._link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -114,11 +147,41 @@ class _Splitter(HTMLParser):
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                element = self._open[-1]
-                in_form = self._n_open["form"] > 0
-                self.blocks.append(Block(text, self._link_chars, element.block_tag, element.region, in_form))
+                element, in_form = self._open[-1], self._n_open["form"] > 0
+                if element.block_tag == "h1":
+                    self._last_title = len(self.blocks)
+                block = Block(text, self._link_chars, element.block_tag, element.region, in_form, element.article)
+                self.blocks.append(block)
             self._parts, self._link_chars, self._after_break = [], 0, False
 
+    def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
+        self._n_elements += 1
+        parent, number = self._open[-1], self._n_elements
+        if number in self._wrappers:
+            region = ARTICLE if tag == "article" else parent.region
+        elif self._n_open["pre"] and tag not in _BLOCK_TAGS:
+            # Within code, a name such as "comment" is for highlighting.
+            region = parent.region
+        else:
+            region = _region(parent.region, tag, attributes)
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        block_tag, is_read = tag, parent.is_read and tag not in _UNREAD_TAGS and not is_hidden
+        if tag not in _BLOCK_TAGS:
+            is_read &= region in (parent.region, ARTICLE, MAIN)
+            block_tag, region = parent.block_tag, parent.region
+        in_link = parent.in_link or (tag == "a" and _is_link(attributes.get("href"), block_tag))
+        article = parent.article or (number if tag == "article" else 0)
+        self._open.append(_Element(number, tag, block_tag, region, is_read, in_link, article, len(self.blocks)))
+        self._n_open[tag] += 1
+
+    def _close_element(self) -> None:
+        if self._open[-1].tag in _BLOCK_TAGS:
+            self.end_block()
+        element = self._open.pop()
+        self._n_open[element.tag] -= 1
+        if element.region == FURNITURE and element.blocks_before <= self._last_title:
+            self._titled_furniture[element.number] = range(element.blocks_before, len(self.blocks))
+
 
 def _holding_title(element: _Element, n_blocks: int) -> _Element:
     """The title shows what an element is, whatever the names of the wrappers around it suggest."""
@@ -129,14 +192,9 @@ def _holding_title(element: _Element, n_blocks: int) -> _Element:
     return element
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str], n_blocks: int) -> _Element:
-    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-    is_read = parent.is_read and tag not in _UNREAD_TAGS and not is_hidden
-    region = _region(parent.region, tag, attributes)
-    if tag in _BLOCK_TAGS:
-        return _Element(tag, tag, region, is_read, n_blocks)
-    is_read &= region in (parent.region, ARTICLE, MAIN)
-    return _Element(tag, parent.block_tag, parent.region, is_read, n_blocks)
+def _is_link(target: str | None, block_tag: str) -> bool:
+    """An anchor without a target leads nowhere, and neither does a heading's link to its own place."""
+    return target is not None and not (block_tag in HEADINGS and target.startswith("#"))
 
 
 def _region(around: str, tag: str, attributes: dict[str, str]) -> str:
@@ -144,7 +202,9 @@ def _region(around: str, tag: str, attributes: dict[str, str]) -> str:
         return ARTICLE if around == ARTICLE else MAIN
     if around == FURNITURE or tag in ("html", "body"):
         return around
-    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
+    # A heading's id is usually made from its words.
+    naming = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "id", "role", "itemprop")
+    labels = " ".join(attributes.get(name, "") for name in naming).split()
     names = [{word.lower() for word in _NAME_WORD.findall(label)} for label in labels]
     marks = {tag} & _FURNITURE_TAGS
     marks.update(*(words & _FURNITURE_NAMES for words in names if words.isdisjoint(_NEUTRAL_NAMES)))

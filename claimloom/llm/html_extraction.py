@@ -5,6 +5,7 @@ doubtful ones undecided. In the second, these take their label from the nearest
 What the markup says is evidence for both passes: a block is judged more mildly inside a marked article.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -12,7 +13,7 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimloom.llm.html_blocks import ARTICLE, ARTICLE_HEADER, FURNITURE, MAIN, TITLED, Block, split_blocks
+from claimloom.llm.html_blocks import ARTICLE, ARTICLE_HEADER, FURNITURE, HEADINGS, MAIN, TITLED, Block, split_blocks
 from claimloom.llm.tasks import per_text, text_of
 
 # The commonest function words of English, German, French and Spanish.
@@ -28,8 +29,14 @@ STOP_WORDS = frozenset(
 
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near good", "short", "bad"
 
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _SENTENCE_ENDS = tuple(".!?…。\"”")
+# The usual headings of readers' comments, in the languages of the stop words.
+_DISCUSSION_HEADING = re.compile(
+    r"((readers?'?|user|all) )?(comments|(leser)?kommentare|commentaires|comentarios)( ?\(\d+\))?:?"
+    r"|\d+ (comments?|responses?|repl(y|ies)|kommentare?|commentaires?|comentarios?)( (to|on|zu|sur|en) [“„«\"].*)?:?"
+    r"|(leave|add|post) a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
@@ -46,13 +53,15 @@ class BlockRules:
 
     def judge(self, block: Block, in_article: bool) -> str:
         """The label of a block by itself."""
+        if in_article and block.tag == "h1":
+            return GOOD
         length, words = len(block.text), block.text.lower().split()
         if block.link_chars > length * (self.max_link_density_in_article if in_article else self.max_link_density):
             return BAD
         stop_density = sum(map(self.stop_words.__contains__, words)) / len(words)
         is_prose, is_sentence = stop_density >= self.low_stop_density, block.text.endswith(_SENTENCE_ENDS)
         if in_article:
-            if block.tag == "h1" or (length >= self.short_chars and is_prose) or length >= self.long_chars:
+            if (length >= self.short_chars and is_prose) or length >= self.long_chars:
                 return GOOD
             return NEAR_GOOD if length >= self.short_chars or is_sentence else SHORT
         if "©" in block.text:
@@ -82,7 +91,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), html_c
 
 def main_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     """The texts of the blocks that the two passes find good."""
-    blocks = _without_furniture(blocks)
+    blocks = _without_teasers(_without_discussion(_without_furniture(blocks), rules), rules)
     regions = _article_regions(blocks)
     if regions:
         # The text around a marked article says nothing about the blocks at its edges.
@@ -91,7 +100,7 @@ def main_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     if GOOD not in labels and NEAR_GOOD in labels:
         # An article of short paragraphs has no block that is good by itself, so its longest stands in.
         labels[max(range(len(blocks)), key=lambda i: (labels[i] == NEAR_GOOD, len(blocks[i].text)))] = GOOD
-    settled = inherit_labels(labels, [block.tag in _HEADINGS for block in blocks], GOOD if regions else BAD)
+    settled = inherit_labels(labels, [block.tag in HEADINGS for block in blocks], GOOD if regions else BAD)
     return [block.text for block, label in zip(blocks, settled) if label == GOOD]
 
 
@@ -125,11 +134,34 @@ def _without_furniture(blocks: Sequence[Block]) -> list[Block]:
         block
         for block in blocks
         if block.region != FURNITURE
-        and (block.region != ARTICLE_HEADER or block.tag in _HEADINGS)
+        and (block.region != ARTICLE_HEADER or block.tag in HEADINGS)
         and (is_wrapped or not block.in_form)
     ]
 
 
+def _without_discussion(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
+    """Below some text, a heading of readers' comments opens a stretch that runs to the next heading of its rank."""
+    kept, opener, is_below_text = [], None, False
+    for block in blocks:
+        if block.tag == "h1":
+            opener, is_below_text = None, False
+        elif block.tag not in HEADINGS:
+            is_below_text |= block.prose >= rules.short_chars
+        elif opener is None or block.tag <= opener:
+            opener = block.tag if is_below_text and _DISCUSSION_HEADING.fullmatch(block.text) else None
+        if opener is None:
+            kept.append(block)
+    return kept
+
+
+def _without_teasers(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
+    """Where an article element has both a title and text, those that lack either are teasers or comments."""
+    with_title = {block.article for block in blocks if block.article and block.tag == "h1"}
+    with_text = {block.article for block in blocks if block.tag not in HEADINGS and block.prose >= rules.short_chars}
+    whole = with_title & with_text
+    return [block for block in blocks if not whole or not block.article or block.article in whole]
+
+
 def _article_regions(blocks: Sequence[Block]) -> tuple[str, ...]:
     """The regions that hold the article, if any are credible.
 
@@ -137,7 +169,7 @@ def _article_regions(blocks: Sequence[Block]) -> tuple[str, ...]:
     """
 
     def prose(some: Sequence[Block]) -> int:
-        return sum(len(block.text) - block.link_chars for block in some)
+        return sum(block.prose for block in some)
 
     for regions in ((ARTICLE, ARTICLE_HEADER), (MAIN, ARTICLE, ARTICLE_HEADER)):
         inside = [block for block in blocks if block.region in regions]

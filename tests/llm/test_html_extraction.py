@@ -74,6 +74,52 @@ def test_a_teaser_is_not_taken_for_the_article_nor_a_wrapping_form_for_a_form():
     assert extracted(page) == ["Title", FIRST, SECOND]
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<div class="layout sidebar-left"><div><h1>Title</h1>',
+        "<div class=menu-push><div id=content-sidebar-wrap><div class=post><h1>Title</h1>",
+        '<article class="post comments-open"><header><h1>Title</h1></header>',
+        f"<nav>{LINKS}<div><h1>Title</h1>",
+    ],
+)
+def test_a_wrapper_that_is_named_like_furniture_does_not_hide_the_article(opening):
+    page = f"<div class=notice>{LONG}</div>{opening}<p>{FIRST}<div class=ad>{LONG}</div><p>{SECOND}"
+    assert extracted(page) == ["Title", FIRST, SECOND]
+
+
+def test_a_site_header_with_a_title_is_no_wrapper():
+    assert extracted(f"<div class=header><h1>Site</h1><p>{MEDIUM}</p>{LINKS}</div>") == []
+    assert extracted(f"<div class=header><h1>Site</h1><p>{LONG * 2}</p></div><div>{FIRST}</div>") == [FIRST]
+    page = f"<header><h1>Site</h1><p>{LONG * 2}</p></header><article><h1>Title</h1><p>Brief.</p></article>"
+    assert extracted(page) == ["Title", "Brief."]
+
+
+@pytest.mark.parametrize("heading", ["Comments", "Reader comments (2)", "2 Responses to “Title”", "Kommentare:"])
+@pytest.mark.parametrize("wrapper", ["div", "article"])
+def test_unmarked_reader_comments_are_known_by_their_heading(wrapper, heading):
+    comments = f"<h2>{heading}</h2>" + f"<div><h4>A reader</h4><p>{LONG}</p></div>" * 2
+    page = f"<{wrapper}><h1>Title</h1><p>{FIRST}</p>{comments}<h2>Response</h2><p>{SECOND}</p></{wrapper}>"
+    assert extracted(page) == ["Title", FIRST, "Response", SECOND]
+
+
+def test_a_count_of_comments_above_the_text_does_not_end_the_article():
+    assert extracted(f"<p>{LONG}</p><article><h1>Title</h1><h5>3 comments</h5><p>{FIRST}</p></article>")[-1] == FIRST
+
+
+def test_articles_beside_the_one_with_the_title_are_teasers():
+    teaser = f"<article><h3>Another story</h3><p>{LONG}</p></article>"
+    assert extracted(f"{teaser}<article><h1>Title</h1><p>{FIRST}</p></article>{teaser}") == ["Title", FIRST]
+    assert extracted(f"<article><h1>Title</h1></article><article><p>{FIRST}</p></article>") == ["Title", FIRST]
+
+
+def test_linked_titles_anchors_and_highlighted_code_belong_to_the_article():
+    page = f"""<article><h1><a href=/here>Title</a></h1><p>{FIRST}</p><h2 id=related-work>Related work</h2>
+        <h3><a href=#one>One</a></h3><p><a name=two>{SECOND}</a></p>
+        <pre><code>x = 1 <span class=code-comment># why</span></code></pre></article>"""
+    assert extracted(page) == ["Title", FIRST, "Related work", "One", SECOND, "x = 1 # why"]
+
+
 def test_references_white_space_and_breaks():
     page = "<article><h1> a&amp;lt;\n\tb&nbsp;&#233;&#x1F600; </h1>"
     page += "<p>in<b>line <i>x</b><br>y.<br> <br>z &unknown; <![x]>."
