@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from claimloom.llm.arrays import as_binary, ranges
 from claimloom.llm.tasks import Batches, map_batches, map_groups, text_of, unpacked
 from claimloom.llm.tokens import broadcast_encoder
-from claimloom.plans.lineage import materialize_measured
+from claimloom.plans.lineage import materialize, materialize_measured
 from claimloom.plans.sizing import shuffle_partitions
 
 SEQUENCE_TOKENS = 4096
 
+# A lane may exceed its planned number of pieces by this factor.
+_TOLERANCE = 4
+
 
 def cut_pieces(
     rows: DataFrame,
@@ -64,8 +67,9 @@ def pack_best_fit(
 
     A lane of about `lane_pieces` pieces goes through one `BestFit` packer. The pieces arrive in waves of as many
     as there are open bins, each wave longest first, so that short pieces fill the gaps while these are still open.
-    Ties go by the hash of id and piece number. Repeated rows are each placed, and a null length counts as 0. Other
-    columns travel with their piece, so drop `ids` first if only the placement is wanted. No pieces give no rows.
+    Ties go by the hash of id and piece number. Repeated rows are each placed, in several lanes if they would crowd
+    one, and a null length counts as 0. Other columns travel with their piece, so drop `ids` first if only the
+    placement is wanted. No pieces give no rows.
     """
     length = F.zeroifnull(F.col("length").cast("bigint"))
     stored, measured = materialize_measured(
@@ -91,7 +95,7 @@ def pack_best_fit(
         sequence_ids = bins * n_lanes + lane["lane"][0].as_py()
         return lane.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
 
-    lanes = stored.withColumn("lane", F.pmod("arrival", F.lit(n_lanes)).cast("int"))
+    lanes = _dealt_into_lanes(stored, n_lanes, lane_pieces)
     lanes = lanes.repartitionById(min(n_lanes, shuffle_partitions(pieces.sparkSession)), "lane")
     placed = map_groups(lanes, ["lane"], pack_lane, "sequence_id bigint, offset bigint")
     return unpacked(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
@@ -113,6 +117,16 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_into_lanes(stored: DataFrame, n_lanes: int, lane_pieces: int) -> DataFrame:
+    lane = F.pmod("arrival", F.lit(n_lanes)).cast("int")
+    crowded = stored.groupBy(lane).count().where(F.col("count") > _TOLERANCE * lane_pieces)
+    if n_lanes > _TOLERANCE and not crowded.isEmpty():
+        # Only pieces with equal keys crowd a lane. Stored serial numbers tell them apart.
+        renumbered = stored.withColumn("arrival", F.xxhash64("arrival", F.monotonically_increasing_id()))
+        stored = materialize(renumbered, "numbered")
+    return stored.withColumn("lane", lane)
+
+
 class BestFit:
     """Puts each item, as it comes, into the open bin that it fills best, with at most `open_bins` bins open.
 
