@@ -28,6 +28,8 @@ from claimloom.sources import folders, task_files
 
 SEGMENT_TOKENS = 2**21
 
+# Rows that share an id, or have none, are divided among tasks by this many opening characters, which keeps their order.
+_DIVIDING_CHARS = 32
 _COUNTS = struct.Struct("<II")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4")])
 _SEGMENTS = "file string, offset bigint, size bigint, checksum bigint, first_id bigint, last_id bigint, n_tokens bigint"
@@ -60,7 +62,8 @@ def write_token_files(
                 yield name, offset, len(data), zlib.crc32(data), *pc.min_max(doc_ids).as_py().values(), len(ids)
 
     texts = rows.select(F.col(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    divided = texts.repartitionByRange("doc_id", F.substring("text", 1, _DIVIDING_CHARS))
+    in_order = divided.sortWithinPartitions("doc_id", "text")
     segments = materialize(map_records(in_order, write, _SEGMENTS), "segments")
     index = running_total(segments, "stop", F.col("n_tokens"), [], ["file", "offset"], [F.col("file")])
     index.select(*segments.columns, (F.col("stop") - F.col("n_tokens")).alias("start")).write.parquet(f"{path}/index")

@@ -12,7 +12,7 @@ from claimloom.llm import rans
 from claimloom.llm.token_files import read_token_files, write_token_files
 from claimloom.llm.tokens import TOKEN_ID, default_tokenizer_file
 from tests import support
-from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, token_ids
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, in_order, prose, token_ids
 
 ROWS = [*ODD_ROWS, (6, "a second text for one id"), *((1000 - 3 * n, prose(n, n % 70)) for n in range(300))]
 
@@ -66,6 +66,15 @@ def test_documents_come_back_in_the_order_of_their_ids(spark, folder, id_range):
     assert stored(read_token_files(spark, folder, id_range)) == in_order(expected)
 
 
+def test_rows_without_an_id_are_written_by_several_tasks_in_the_order_of_their_texts(spark, tmp_path):
+    texts = sorted(prose(n, 1 + n % 20) for n in range(200))
+    rows = support.frame(spark, DOCUMENTS, [(None, text) for text in reversed(texts)])
+    with support.settings(spark, support.NO_COALESCING):
+        write_token_files(rows, f"{tmp_path}/out", default_tokenizer_file(), 2)
+    assert len([*tmp_path.glob("out/*.rans")]) > 4
+    assert [ids for *_, ids in stored(read_token_files(spark, f"{tmp_path}/out"))] == [token_ids(t, 2) for t in texts]
+
+
 def test_a_folder_is_never_overwritten(spark, folder):
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, []), folder, default_tokenizer_file(), 2)
