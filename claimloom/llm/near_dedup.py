@@ -20,7 +20,7 @@ from claimloom.llm.linkage import PairTest, connect_within_groups
 from claimloom.llm.minhash import SYMBOL, MultiIndex, shingle_sets
 from claimloom.llm.tasks import Batches, map_batches, text_of, text_slices
 from claimloom.operators.joins import join_lookup, with_shard_counts
-from claimloom.plans.lineage import materialize
+from claimloom.plans.lineage import materialize, materialize_measured
 
 TILE_BYTES = 2**21
 
@@ -113,9 +113,16 @@ def _with_texts(clusters: DataFrame, distinct: DataFrame, texts: DataFrame, tile
     members = join_lookup(distinct, clusters, "id", "inner").select(
         F.col("component").alias("group"), "id", "signature", (F.col("size") + F.length("signature")).alias("size")
     )
-    tiles = materialize(members.groupBy("group").agg(F.ceil(F.sum("size") / tile_bytes).alias("tiles")), "tiles")
+    groups, planned = materialize_measured(
+        members.groupBy("group").agg(F.ceil(F.sum("size") / tile_bytes).alias("tiles"), F.count("*").alias("rows")),
+        "tiles",
+        rows=F.zeroifnull(F.sum("rows")),
+    )
     clustered_texts = join_lookup(texts, clusters, "id", "left_semi")
-    return materialize(join_lookup(members, tiles, "group", "inner").join(clustered_texts, "id"), "clusters")
+    joined = join_lookup(members, groups.drop("rows"), "group", "inner").join(clustered_texts, "id")
+    stored, measured = materialize_measured(joined, "clusters", rows=F.count("*"))
+    # The repetitions of a row would all be dealt into one tile, however many they are.
+    return stored if measured["rows"] == planned["rows"] else materialize(stored.distinct(), "clusters")
 
 
 def _close_signatures(index: MultiIndex, members: pa.Table) -> PairTest:

@@ -9,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from claimloom.llm import linkage
+from claimloom.llm import linkage, near_dedup
 from claimloom.llm.minhash import SYMBOL, MultiIndex, shingle_sets
 from claimloom.llm.near_dedup import hamming_clusters, near_duplicate_groups
 from claimloom.plans.lineage import materialize
-from tests.llm.corpus import ODD_ROWS, documents, words
+from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.support import frame, rows_of
 
 
@@ -85,6 +85,17 @@ def test_odd_rows(spark):
     assert rows_of(near_duplicate_groups(documents(spark, rows))) == [*sorted(expected), (None, 1, None, True)]
 
 
+def test_a_much_repeated_row_enters_its_tile_once(spark, monkeypatch):
+    def counting(members, *rest):
+        counts.append(members.count())
+        return linkage.connect_within_groups(members, *rest)
+
+    counts, rows = [], [(2, prose(1, 100))] * 500 + [(1, prose(1, 99))]
+    monkeypatch.setattr(near_dedup, "connect_within_groups", counting)
+    assert rows_of(near_duplicate_groups(documents(spark, rows))) == [(1, 95, 1, True)] + [(2, 96, 1, False)] * 500
+    assert counts[-1] == 2
+
+
 def test_an_empty_table(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
 
