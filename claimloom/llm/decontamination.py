@@ -100,7 +100,10 @@ def find_benchmark_passages(
 
 
 def _matches(block: DataFrame, rule: MatchRule, text_column: str) -> Column:
-    index = block.sparkSession.sparkContext.broadcast(PassageIndex(block.toArrow(), rule))
+    passages = block.toArrow()
+    if not passages.num_rows:
+        return F.array().cast(_MATCHES)
+    index = block.sparkSession.sparkContext.broadcast(PassageIndex(passages, rule))
     return per_text(block.sparkSession, lambda texts: index.value.search(texts), _MATCHES, text_of(text_column))
 
 

@@ -90,6 +90,12 @@ def test_odd_rows_partial_leaks_and_blocks(spark, passages_per_block):
     assert_passes_through(found)
 
 
+def test_a_block_that_gets_no_passage_finds_nothing(spark):
+    rows = [(n, prose(n, 8)) for n in range(5)]
+    found = find_benchmark_passages(documents(spark, rows), frame(spark, BENCHMARK, rows), passages_per_block=1)
+    assert rows_of(found, "doc_id", "matches.item_id") == [(n, [n]) for n in range(5)]
+
+
 def test_either_table_may_be_empty(spark):
     rows = [(1, prose(1, 20))]
     assert rows_of(find_benchmark_passages(documents(spark, rows), frame(spark, BENCHMARK, [])), "matches") == [([],)]
