@@ -46,7 +46,7 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     gathered = (
         answers.union(rest)
         .groupBy("capture_id", "part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("all"))
+        .agg(F.sort_array(F.collect_set("entry")).alias("all"))
         .withColumn("all", first_of_each_id["record"])
     )
 

@@ -31,6 +31,8 @@ _HTTP_OK = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent
 _FIELD = re.compile(r"^([^:\n]+):[ \t]*(.*)", re.MULTILINE)
 # A field goes on in the next line if that begins with white space.
 _FOLD = re.compile(r"\r\n[ \t]+")
+_CHUNKED = re.compile(r"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(;[^\r\n]*)?\r\n")
 _BLANK_LINE = "\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
@@ -86,8 +88,9 @@ def write_warc(
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the `.warc` and `.warc.gz` files in and below `path`, each streamed by one task.
 
-    An HTTP message is split into its `http_head` and `payload`; any other block is all payload. Where a file is
-    damaged or cut short, its records up to there are followed by one row with only `file` and `error`.
+    An HTTP message is split into its `http_head` and `payload`, whose chunks are joined if it was sent in chunks;
+    any other block is all payload. Where a file is damaged or cut short, its records up to there are followed by
+    one row with only `file` and `error`.
     """
 
     def read(batches: Batches) -> Iterator[tuple]:
@@ -201,6 +204,8 @@ def _parse(stream: BinaryIO) -> Iterator[tuple]:
         if first.get("content-type", "").lower().startswith("application/http"):
             head, _, payload = payload.partition(_BLANK_LINE.encode())
             head = head.decode("latin-1")
+            if _CHUNKED.search(head):
+                payload = _joined_chunks(payload)
         yield (
             *map(first.get, ("warc-record-id", "warc-type", "warc-target-uri", "warc-date")),
             [value for name, value in fields if name == "warc-concurrent-to"],
@@ -210,6 +215,20 @@ def _parse(stream: BinaryIO) -> Iterator[tuple]:
         )
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """Some crawlers join the chunks but keep the header, so a body that is not in whole chunks stays as it is."""
+    chunks, place = [], 0
+    while opening := _CHUNK_SIZE.match(body, place):
+        stop = opening.end() + int(opening[1], 16)
+        if stop == opening.end():
+            return b"".join(chunks)
+        if body[stop : stop + 2] != b"\r\n":
+            break
+        chunks.append(body[opening.end() : stop])
+        place = stop + 2
+    return body
+
+
 def _read_fields(stream: BinaryIO) -> list[tuple[str, str]]:
     lines = takewhile(bytes.strip, iter(partial(stream.readline, _READ_BYTES), b""))
     head = _FOLD.sub(" ", b"".join(lines).decode(errors="replace"))

@@ -78,6 +78,17 @@ def test_a_compressed_archive_that_is_cut_short_gives_its_whole_records(spark, t
     assert rows_of(read_warc(spark, str(tmp_path)), "payload") == [(b"ok",), (b"ok",), (None,)]
 
 
+def test_a_body_that_was_sent_in_chunks_is_joined_and_any_other_kept(spark, tmp_path):
+    chunked = b"3\r\n<p>\r\nA;note=1\r\none\r\ntwo..\r\n0\r\nTrailer: x\r\n\r\n"
+    others = [b"<p>joined already", b"3\r\ncut\r\n9\r\nshort", b"f" * 40 + b"\r\nx", b""]
+    blocks = [b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + body for body in (chunked, *others)]
+    blocks.append(b"HTTP/1.1 200 OK\r\n\r\n" + chunked)
+    record = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(b"".join(record % (len(block), block) for block in blocks))
+    expected = sorted([b"<p>one\r\ntwo..", *others, chunked])
+    assert rows_of(read_warc(spark, str(tmp_path)), "payload") == [(payload,) for payload in expected]
+
+
 def test_links_are_followed_in_either_direction_and_through_other_records(spark):
     records = [
         *[("a", "response", []), ("a1", "request", ["a"]), ("a2", "metadata", ["a1"]), ("a2", "metadata", ["a1"])],
