@@ -26,6 +26,7 @@ _UNREAD_TAGS = frozenset(
 # Elements whose end tag may be left out, and which then end at the next of their kind.
 _SELF_ENDING_TAGS = frozenset("a dd dt li p td th tr".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+_TELLING_TAGS = _FURNITURE_TAGS | {"article"}
 # Words by which class names, ids and roles commonly mark what is not the article.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
@@ -47,7 +48,8 @@ _WRAPPER_FACTOR = 4
 class Block(NamedTuple):
     """A block's text with single spaces, how many of its characters are in links, its element, and where it lies.
 
-    `article` tells the page's outermost article elements apart, and is 0 outside them.
+    `article` numbers the outermost article element around it, and `container` the element that holds its own. Each is
+    0 where there is none but the page.
     """
 
     text: str
@@ -56,6 +58,7 @@ class Block(NamedTuple):
     region: str
     in_form: bool
     article: int
+    container: int
 
     @property
     def prose(self) -> int:
@@ -71,6 +74,7 @@ class _Element(NamedTuple):
     is_read: bool = True
     in_link: bool = False
     article: int = 0
+    container: int = 0
     blocks_before: int = 0
 
 
@@ -150,8 +154,8 @@ class _Splitter(HTMLParser):
                 element, in_form = self._open[-1], self._n_open["form"] > 0
                 if element.block_tag == "h1":
                     self._last_title = len(self.blocks)
-                block = Block(text, self._link_chars, element.block_tag, element.region, in_form, element.article)
-                self.blocks.append(block)
+                place = element.region, in_form, element.article, element.container
+                self.blocks.append(Block(text, self._link_chars, element.block_tag, *place))
             self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
@@ -165,13 +169,16 @@ class _Splitter(HTMLParser):
         else:
             region = _region(parent.region, tag, attributes)
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        block_tag, is_read = tag, parent.is_read and tag not in _UNREAD_TAGS and not is_hidden
-        if tag not in _BLOCK_TAGS:
+        is_read = parent.is_read and tag not in _UNREAD_TAGS and not is_hidden
+        if tag in _BLOCK_TAGS:
+            block_tag, container = tag, 0 if parent.tag in ("html", "body") else parent.number
+        else:
             is_read &= region in (parent.region, ARTICLE, MAIN)
-            block_tag, region = parent.block_tag, parent.region
+            block_tag, container, region = parent.block_tag, parent.container, parent.region
         in_link = parent.in_link or (tag == "a" and _is_link(attributes.get("href"), block_tag))
         article = parent.article or (number if tag == "article" else 0)
-        self._open.append(_Element(number, tag, block_tag, region, is_read, in_link, article, len(self.blocks)))
+        element = _Element(number, tag, block_tag, region, is_read, in_link, article, container, len(self.blocks))
+        self._open.append(element)
         self._n_open[tag] += 1
 
     def _close_element(self) -> None:
@@ -200,7 +207,7 @@ def _is_link(target: str | None, block_tag: str) -> bool:
 def _region(around: str, tag: str, attributes: dict[str, str]) -> str:
     if tag == "main" or attributes.get("role") == "main":
         return ARTICLE if around == ARTICLE else MAIN
-    if around == FURNITURE or tag in ("html", "body"):
+    if around == FURNITURE or tag in ("html", "body") or not (attributes or tag in _TELLING_TAGS):
         return around
     # A heading's id is usually made from its words.
     naming = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "id", "role", "itemprop")

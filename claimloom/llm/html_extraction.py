@@ -2,10 +2,12 @@
 
 The first pass judges each block by itself, from its link density, length and stop-word density, and leaves the
 doubtful ones undecided. In the second, these take their label from the nearest decided blocks on either side.
-What the markup says is evidence for both passes: a block is judged more mildly inside a marked article.
+What the markup says is evidence for both passes: a block is judged more mildly inside a marked article, or among the
+sibling paragraphs that make up most of an unmarked page.
 """
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -96,7 +98,8 @@ def main_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     if regions:
         # The text around a marked article says nothing about the blocks at its edges.
         blocks = [block for block in blocks if block.region in regions]
-    labels = [rules.judge(block, bool(regions)) for block in blocks]
+    article = range(len(blocks)) if regions else _main_paragraphs(blocks)
+    labels = [rules.judge(block, place in article) for place, block in enumerate(blocks)]
     if GOOD not in labels and NEAR_GOOD in labels:
         # An article of short paragraphs has no block that is good by itself, so its longest stands in.
         labels[max(range(len(blocks)), key=lambda i: (labels[i] == NEAR_GOOD, len(blocks[i].text)))] = GOOD
@@ -162,6 +165,19 @@ def _without_teasers(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
     return [block for block in blocks if not whole or not block.article or block.article in whole]
 
 
+def _main_paragraphs(blocks: Sequence[Block]) -> range:
+    """The places from the first to the last paragraph of one element, if these paragraphs have most of the prose."""
+    paragraphs = {place: block for place, block in enumerate(blocks) if block.tag == "p" and "©" not in block.text}
+    prose = Counter()
+    for block in paragraphs.values():
+        prose[block.container] += block.prose
+    container = max(prose, key=prose.get, default=0)
+    if not container or 2 * prose[container] <= sum(block.prose for block in blocks):
+        return range(0)
+    places = [place for place, block in paragraphs.items() if block.container == container]
+    return range(places[0], places[-1] + 1)
+
+
 def _article_regions(blocks: Sequence[Block]) -> tuple[str, ...]:
     """The regions that hold the article, if any are credible.
 

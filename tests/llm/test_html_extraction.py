@@ -88,6 +88,14 @@ def test_a_wrapper_that_is_named_like_furniture_does_not_hide_the_article(openin
     assert extracted(page) == ["Title", FIRST, SECOND]
 
 
+@pytest.mark.parametrize("cell", ["<div>{}</div>", "<table><tr><td>{}</td></tr></table>"])
+def test_a_paragraph_without_stop_words_stays_among_its_siblings_but_not_elsewhere(cell):
+    listing = " ".join([KEYWORDS] * 3)
+    body = f"<p>{listing}<p>{FIRST}<p>Yes<p>{SECOND}<p>The end.<p>© A publisher."
+    page = "".join(map(cell.format, [LINKS, "<h2>Title</h2>", body, f"<p>{listing}</p>"]))
+    assert extracted(page) == ["Title", listing, FIRST, "Yes", SECOND, "The end."]
+
+
 def test_a_site_header_with_a_title_is_no_wrapper():
     assert extracted(f"<div class=header><h1>Site</h1><p>{MEDIUM}</p>{LINKS}</div>") == []
     assert extracted(f"<div class=header><h1>Site</h1><p>{LONG * 2}</p></div><div>{FIRST}</div>") == [FIRST]
