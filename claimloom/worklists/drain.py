@@ -20,10 +20,11 @@ def drain_worklist(store: Store, table: str, run: Run, route: Route, adjudicate:
     Any table with `claim_id` and `to_process` will do. A drain first notes which parts of the table it
     covers: not those that earlier drains left without pending rows, and none that arrive later. A drain
     that stopped half-way is completed before a new one begins, which would otherwise send its rows again.
+    Only the files that hold a pending row are rewritten.
     """
     prefix = f"drain/{table}/"
     earlier = [name for name, notes in store.finished.items() if name.startswith(prefix) and "covers" in notes]
-    settled = {_complete(store, name, table, route) for name in earlier}
+    settled = {part for name in earlier for part in _complete(store, name, table, route)}
 
     name = prefix + run.id
     covered = [part for part in store.snapshot(table).parts if part not in settled]
@@ -33,16 +34,16 @@ def drain_worklist(store: Store, table: str, run: Run, route: Route, adjudicate:
         _complete(store, name, table, route)
 
 
-def _complete(store: Store, name: str, table: str, route: Route) -> str:
-    """Do what is left of a drain, and return the part that holds its rows afterwards."""
-    reset = f"{name}/reset"
+def _complete(store: Store, name: str, table: str, route: Route) -> list[str]:
+    """Do what is left of a drain, and return the parts that hold its rows afterwards."""
+    reset, covered = f"{name}/reset", store.finished[name]["covers"]
     if reset not in store.finished:
-        covered = store.snapshot(table, store.finished[name]["covers"])
-        pending = covered.rows.where("to_process").select("claim_id")
+        touched = store.files_holding(store.snapshot(table, covered), lambda rows: rows.where("to_process"))
+        pending = touched.rows.where("to_process").select("claim_id")
         for stage, action in enumerate(store.finished[name]["actions"], start=1):
             if f"{name}/{action}" not in store.finished:
                 with store.step(f"{name}/{action}") as step:
                     outbox.send(step, pending.withColumns({"stage": F.lit(stage), "action": F.lit(action)}), route)
         with store.step(reset) as step:
-            step.notes["part"] = step.replace(covered, reset_flags(covered.rows)).part
-    return store.finished[reset]["part"]
+            step.notes["part"] = step.replace(touched, reset_flags(touched.rows)).part
+    return store.remains_of(table, [*covered, store.finished[reset]["part"]])

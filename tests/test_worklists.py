@@ -72,6 +72,21 @@ def test_an_input_file_that_arrives_during_or_after_a_drain_is_left_for_the_next
     assert cleared_by(LATER) == [(1,), (2,), (3,)]
 
 
+def test_a_drain_leaves_files_without_pending_rows_in_place_and_never_returns_to_them(spark, tmp_path):
+    add_file(tmp_path, "flags", [(1, False, "a"), (2, None, "b")], FLAGS)
+    add_file(tmp_path, "flags", [(3, True, "c"), (4, False, "d")], FLAGS)
+    store = Store.open(spark, str(tmp_path), str(tmp_path / "output"))
+    settled, pending = store.parts("flags")
+    drain_worklist(store, "flags", Run(NOW), Route())
+    assert settled in store.parts("flags") and pending not in store.parts("flags")
+
+    add_file(tmp_path, "flags", [(5, False, "e")], FLAGS)
+    drain_worklist(store, "flags", Run(LATER), Route())
+    assert [Path(part).name for part in store.finished[f"drain/flags/{Run(LATER).id}"]["covers"]] == ["0002.parquet"]
+    assert rows_of(store["flags"]) == [*zip(range(1, 6), [False, None, False, False, False], "abcde")]
+    assert rows_of(store[OUTBOX], "claim_id") == [(3,)]
+
+
 def test_a_limit_selects_few_rows_but_acknowledges_every_row_of_their_claims(spark):
     rows = [(1, 1, 5, None), (2, 1, 5, 50), (3, 1, 6, 60), (4, 1, 7, 50), (5, 2, 5, 50), (6, None, 5, 50)]
     worklist = frame(spark, "batch_worklist", [(*row, False, False, True) for row in rows])
