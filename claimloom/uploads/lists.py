@@ -1,6 +1,6 @@
 """Files that are read as whole lines: lists of values, irregular files, and their line endings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import look_up, occurrences, without_byte_order_mark
@@ -26,14 +26,18 @@ def raw_lines(uploads: Uploads) -> DataFrame:
 
     Any other line break stays inside its line, and only line 1 can be a header.
     """
-    content = F.col("content")
-    terminator = F.when(content.contains("\r\n"), "CRLF").when(content.contains("\n"), "LF").otherwise("CR")
-    pieces = F.split(without_byte_order_mark(content), look_up(F.col("terminator"), _TERMINATORS))
-    line_no = F.col("index").cast("bigint") + 1
+    content, line_break = F.col("content"), look_up(F.col("terminator"), _TERMINATORS)
+    has_crlf, has_lf, pieces = content.contains("\r\n"), content.contains("\n"), F.split("text", line_break)
+    texts = uploads.files().withColumn("terminator", _terminator(has_crlf, has_lf))
+    texts = texts.withColumns({"text": without_byte_order_mark(content), "lines_before": F.lit(0)})
+    if long_files := uploads.long_files():
+        terminator = _terminator(F.bool_or(has_crlf), F.bool_or(has_lf)).alias("terminator")
+        detected = long_files.read().groupBy("file_path").agg(terminator).withColumn("line_break", line_break)
+        texts = texts.unionByName(long_files.ending_at(detected).numbered(pieces).read(), allowMissingColumns=True)
+    line_no = F.col("lines_before").cast("bigint") + F.col("index") + 1
+    each_piece = F.posexplode(pieces).alias("index", "piece")
     return (
-        uploads.files()
-        .withColumn("terminator", terminator)
-        .select("file_path", "has_header", "terminator", F.posexplode(pieces).alias("index", "piece"))
+        texts.select("file_path", "has_header", "terminator", "lines_before", each_piece)
         .where(~F.col("has_header") | (line_no > 1))
         .select("file_path", line_no.alias("line_no"), "terminator", F.trim("piece").alias("value"))
         .where(F.col("value") != "")
@@ -46,11 +50,16 @@ def line_ending_profile(uploads: Uploads) -> DataFrame:
     A file that cannot be read is listed with nulls.
     """
     content = F.col("content")
-    profile = uploads.files().select(
-        "file_path",
-        F.length(content).cast("bigint").alias("file_length"),
-        *(occurrences(content, text).alias(f"{name.lower()}_count") for name, text in _TERMINATORS.items()),
-        F.substring(content, 1, 500).alias("first_500"),
-    )
+    counts = {"file_length": F.length(content).cast("bigint")}
+    counts |= {f"{name.lower()}_count": occurrences(content, text) for name, text in _TERMINATORS.items()}
+    measures = {**counts, "first_500": F.substring(content, 1, 500)}
+    profile = uploads.files().withColumns(measures).select("file_path", *measures)
+    if long_files := uploads.long_files():
+        totals = [*(F.sum(name).alias(name) for name in counts), F.min_by("first_500", "block").alias("first_500")]
+        profile = profile.unionByName(long_files.read().withColumns(measures).groupBy("file_path").agg(*totals))
     unreadable = uploads.unreadable()
     return profile if unreadable is None else profile.unionByName(unreadable, allowMissingColumns=True)
+
+
+def _terminator(has_crlf: Column, has_lf: Column) -> Column:
+    return F.when(has_crlf, "CRLF").when(has_lf, "LF").otherwise("CR")
