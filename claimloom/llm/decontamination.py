@@ -2,16 +2,18 @@
 
 The q-gram lemma: where a passage of `m` characters occurs with at most `k` edits, at least `m + 1 - q * (k + 1)` of
 its q-grams are intact, and they lie on at most `k + 1` neighbouring diagonals. So shared q-grams are counted in
-overlapping bands of diagonals, and only the bands that reach this bound are aligned. No occurrence is lost.
+overlapping bands of diagonals. Each item is indexed once, the bound is applied to the passage at every offset of it,
+and a passage is aligned only in the bands where it reaches the bound. No occurrence is lost.
 
 Texts are compared in lower case, with each run of anything but letters and digits as one space.
 """
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +21,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.arrays import SPREAD, bounds_of, owners_of, ranges, run_starts
+from claimloom.llm.arrays import SPREAD, bounds_of, owners_of, ranges, run_starts, slices
 from claimloom.llm.tasks import Batches, map_records, per_text, text_of
 from claimloom.plans.lineage import materialize, materialize_measured
 
 PASSAGES_PER_BLOCK = 50_000
 
 _MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
+_NOTHING = np.empty((4, 0), np.int64)
 _SPACE = ord(" ")
 # A task searches this many characters at a time, or fewer if they have more than this many shared q-grams.
 _SEARCH_CHARS = 2**18
 _SEARCH_HITS = 2**21
-_BANDS_PER_ALIGNMENT = 2**13
+_PASSAGES_PER_ALIGNMENT = 2**13
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as a leak: any passage of a benchmark item, with edits in at most `error_rate` of its characters.
 
-    An item is one passage, or if it is longer than `passage_chars`, is covered by passages of that length that
-    overlap by half. An item under `min_chars` would occur by chance, so it is not looked for.
+    Every stretch of `passage_chars` characters of an item is a passage, wherever it starts, and a shorter item is one
+    passage. An item under `min_chars` would occur by chance, so it is not looked for.
     """
 
     passage_chars: int = 100
@@ -54,12 +57,6 @@ class MatchRule:
         """The edits allowed in passages of these lengths. They never suffice to break all of a passage's q-grams."""
         return np.minimum((length * self.error_rate + 1e-9).astype(np.int64), length // self.q - 1)
 
-    def passages(self, item: str) -> list[str]:
-        """The distinct passages of an item."""
-        text, size = normalized(item), self.passage_chars
-        starts = [*range(0, len(text) - size, size // 2), max(0, len(text) - size)]
-        return sorted({text[start : start + size] for start in starts}) if len(text) >= self.min_chars else []
-
 
 def find_benchmark_passages(
     rows: DataFrame,
@@ -70,23 +67,27 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """Add to every row its `matches` with the items of `benchmark` (`item_id`, `text`), sorted and without repeats.
 
-    A match is an `item_id`, the `start` and exclusive `end` of one of its passages in the text, in code points, and
-    the `edits` needed there. Documents are never shuffled: the passages are broadcast in blocks of about
-    `passages_per_block`, with one pass over the corpus per block.
+    A match is an `item_id`, the `start` and exclusive `end`, in code points, of a stretch of text that overlapping
+    passages of the item cover, and the fewest `edits` that one of them needs there. Documents are never shuffled: whole
+    items are broadcast in blocks about as long as `passages_per_block` passages, with one pass over the corpus each.
 
     Texts are searched whole, and null or empty ones match nothing. Neither does an item without text, while one
     without an id matches under a null id. Items with the same text are all reported. Repeated rows are each
     searched, and other columns pass through, except one named `matches`. Either table may be empty.
     """
 
-    def cut(batches: Batches) -> Iterator[tuple]:
+    def normalize(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            for item in batch.to_pylist():
-                yield from ((item["item_id"], passage) for passage in rule.passages(item["text"]))
+            yield from ((item["item_id"], normalized(item["text"])) for item in batch.to_pylist())
 
+    length = F.length("passage")
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of("text").alias("text"))
-    passages = map_records(items, cut, "item_id bigint, passage string").distinct()
-    passages, measured = materialize_measured(passages, "passages", passages=F.count("*"))
+    passages = map_records(items, normalize, "item_id bigint, passage string").distinct()
+    passages, measured = materialize_measured(
+        passages.where(length >= rule.min_chars),
+        "passages",
+        passages=F.zeroifnull(F.sum(F.ceil(length / rule.passage_chars))),
+    )
     n_blocks = math.ceil(measured["passages"] / passages_per_block)
 
     found = rows.withColumn("matches", F.array().cast(_MATCHES))
@@ -113,24 +114,26 @@ def normalized(text: str) -> str:
 
 
 class PassageIndex:
-    """The q-grams of a table of `item_id` and `passage`, listed by hash slot."""
+    """The q-grams of a table of `item_id` and `passage`, which is the item's whole normalised text, by hash slot."""
 
     def __init__(self, passages: pa.Table, rule: MatchRule):
         self._q, self._item_ids = rule.q, passages["item_id"].combine_chunks()
         self._codes = _code_points("".join(passages["passage"].to_pylist()))
         self._lengths = pc.utf8_length(passages["passage"]).to_numpy().astype(np.int64)
         self._starts = bounds_of(self._lengths)[:-1]
-        self._budgets = rule.edit_budget(self._lengths)
-        self._needed = self._lengths + 1 - rule.q * (self._budgets + 1)
+        self._passage_chars = np.minimum(self._lengths, rule.passage_chars)
+        self._budgets = rule.edit_budget(self._passage_chars)
+        self._needed = self._passage_chars + 1 - rule.q * (self._budgets + 1)
         # A band is two neighbouring bins of diagonals, so it holds any stretch of one more diagonal than a bin has.
         self._bin_width = max(1, int(self._budgets.max()))
-        self._reach = int(self._lengths.max()) + self._bin_width
+        self._reach = int(self._passage_chars.max()) + self._bin_width
+        self._longest = int(self._lengths.max())
 
         n_grams = self._lengths - rule.q + 1
         self._slot_bits = min(24, int(n_grams.sum()).bit_length() + 4)
         slots = self._slots(self._codes)[ranges(self._starts, n_grams)]
         order = np.argsort(slots)
-        self._passage_of = owners_of(bounds_of(n_grams)).astype(np.int32)[order]
+        self._item_of = owners_of(bounds_of(n_grams)).astype(np.int32)[order]
         self._offset_of = ranges(np.zeros_like(n_grams), n_grams).astype(np.int32)[order]
         self._is_used = np.zeros(1 << self._slot_bits, bool)
         self._is_used[slots] = True
@@ -146,22 +149,39 @@ class PassageIndex:
         folded = _folding().take(_code_points("".join(text + " " * gap for text in texts.to_pylist())))
         folded[bounds[1:, None] - np.arange(1, gap + 1)] = 0
         codes, is_kept = _normalize(folded)
-
-        stretches = range(0, len(codes), _SEARCH_CHARS)
-        bands = np.hstack([self._dense_bands(codes, start, start + _SEARCH_CHARS) for start in stretches])
-        parts = np.array_split(bands, 1 + bands.shape[1] // _BANDS_PER_ALIGNMENT, axis=1)
-        passage, start, end, edits = np.concatenate([self._align(codes, *part) for part in parts], axis=1)
-
         places = np.flatnonzero(is_kept)
-        text = np.searchsorted(bounds, places[(start + end) // 2], "right") - 1
-        start = np.maximum(places.take(start, mode="clip"), bounds[text]) - bounds[text]
-        end = np.minimum(places.take(end - 1, mode="clip") + 1, bounds[text + 1] - gap) - bounds[text]
-        best = _best_of_overlapping(text * len(self._lengths) + passage, start, end, edits)
+
+        def within_texts(found: np.ndarray) -> np.ndarray:
+            # Spans of neighbouring texts could overlap in the gap, so they are clipped before they are compared.
+            kind, start, end, edits = found
+            text = np.searchsorted(bounds, places[(start + end) // 2], "right") - 1
+            start = np.maximum(places.take(start, mode="clip"), bounds[text])
+            end = np.minimum(places.take(end - 1, mode="clip") + 1, bounds[text + 1] - gap)
+            return np.stack([kind, start, end, edits])
+
+        found = map(_joined, self._occurrences(codes, within_texts))
+        item, start, end, edits = _joined(np.hstack([_NOTHING, *found]))
+        text = np.searchsorted(bounds, start, "right") - 1
         matches = pa.StructArray.from_arrays(
-            [self._item_ids.take(passage[best]), start[best], end[best], edits[best]],
+            [self._item_ids.take(item), start - bounds[text], end - bounds[text], edits],
             ["item_id", "start", "end", "edits"],
         )
-        return pa.ListArray.from_arrays(np.searchsorted(text[best], np.arange(len(texts) + 1)), matches)
+        order = np.argsort(text, kind="stable")
+        return pa.ListArray.from_arrays(np.searchsorted(text[order], np.arange(len(texts) + 1)), matches.take(order))
+
+    def _occurrences(self, codes: np.ndarray, located: Callable[[np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+        """Rows of item, start, end and edits for each occurrence of a passage, a few items at a time."""
+        stretches = range(0, len(codes), _SEARCH_CHARS)
+        runs = np.hstack([self._dense_runs(codes, start, start + _SEARCH_CHARS) for start in stretches])
+        runs = runs[:, np.argsort(runs[0], kind="stable")]
+        bounds = np.append(run_starts(runs[0]), runs.shape[1])
+        for items in slices(np.add.reduceat(runs[3], bounds[:-1]), _PASSAGES_PER_ALIGNMENT):
+            own = runs[:, bounds[items.start] : bounds[items.stop]]
+            parts = slices(own[3], _PASSAGES_PER_ALIGNMENT)
+            aligned = [_best_of_overlapping(located(self._align(codes, own[:, part]))) for part in parts]
+            found = _best_of_overlapping(np.hstack(aligned))
+            found[0] = np.searchsorted(self._starts, found[0], "right") - 1
+            yield found
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The slot of the q-gram at each place. Unequal q-grams that share a slot only make the filter keep more."""
@@ -171,62 +191,109 @@ class PassageIndex:
         grams >>= 64 - self._slot_bits
         return grams.view(np.int64)
 
-    def _dense_bands(self, codes: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """The passage and first diagonal to align for each band that meets the bound within a stretch of text."""
+    def _dense_runs(self, codes: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """The runs of consecutive passages that meet the bound in one band, within a stretch of text.
+
+        The rows are the item, the first diagonal to align, the offset of the first passage and the number of passages.
+        """
         slots = self._slots(codes[start : stop + self._reach])
         places = np.flatnonzero(self._is_used.take(slots))
         first = self._slot_bounds.take(slots[places])
         n_hits = self._slot_bounds.take(slots[places] + 1) - first
         if n_hits.sum() > _SEARCH_HITS and stop - start > self._reach:
             middle = (start + stop) // 2
-            return np.hstack([self._dense_bands(codes, start, middle), self._dense_bands(codes, middle, stop)])
+            return np.hstack([self._dense_runs(codes, start, middle), self._dense_runs(codes, middle, stop)])
 
         hits = ranges(first, n_hits)
-        n_bins = (len(slots) + self._reach) // self._bin_width + 2
-        bins = (np.repeat(places + self._reach, n_hits) - self._offset_of.take(hits)) // self._bin_width
-        bins += self._passage_of.take(hits) * np.int64(n_bins)
-        bins.sort()
+        offsets = self._offset_of.take(hits)
+        n_bins = (len(slots) + self._longest) // self._bin_width + 2
+        bins = (np.repeat(places + self._longest, n_hits) - offsets) // self._bin_width
+        bins += self._item_of.take(hits) * np.int64(n_bins)
+        order = np.argsort(bins)
+        bins = bins.take(order)
         starts = run_starts(bins)
         counts, bins = np.diff(starts, append=len(bins)), bins[starts]
         counts[:-1] += counts[1:] * (np.diff(bins) == 1)
         is_dense = counts >= self._needed.take(bins // n_bins)
-        passage, first_bin = np.divmod(bins[is_dense], n_bins)
+        item, first_bin = np.divmod(bins[is_dense], n_bins)
+        shared = offsets[order[ranges(starts[is_dense], counts[is_dense])]]
+        band, offset, n_passages = self._dense_passages(item, shared, counts[is_dense])
         # The alignment may stray into the bin before the first that holds an intact q-gram.
-        return np.stack([passage, start + (first_bin - 1) * self._bin_width - self._reach])
-
-    def _align(self, codes: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """Rows of passage, start, end and edits for the bands whose best alignment is within the budget.
-
-        All bands advance together, a character of their passage at a time, and drop out once over budget. A cell
-        holds its edits times the band's width, plus the diagonal on which its alignment began.
+        diagonal = start + (first_bin[band] - 1) * self._bin_width - self._longest
+        return np.stack([item[band], diagonal, offset, n_passages])
+
+    def _dense_passages(self, item: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The band, first offset and length of each run, from each band's item and its shared q-grams' offsets."""
+        # The bands are laid on one line, so far apart that no passage reaches from one into the next.
+        stride = self._longest + self._reach
+        grams = np.sort(owners_of(bounds_of(counts)) * stride + offsets)
+        grams = grams[run_starts(grams)]
+        item, origin = item[grams // stride], grams - grams % stride
+        # A passage meets the bound if, counted from its first shared q-gram, it also holds the last one needed.
+        last_needed = np.append(grams, len(counts) * stride).take(
+            np.arange(len(grams)) + self._needed[item] - 1, mode="clip"
+        )
+        first = np.maximum(np.append(0, grams + 1)[:-1], origin)
+        first = np.maximum(first, last_needed + self._q - self._passage_chars[item])
+        sizes = np.minimum(grams, origin + self._lengths[item] - self._passage_chars[item]) + 1 - first
+        first, sizes = first[sizes > 0], sizes[sizes > 0]
+        runs = run_starts(first - bounds_of(sizes)[:-1])
+        return *np.divmod(first[runs], stride), np.add.reduceat(sizes, runs)
+
+    def _align(self, codes: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Rows of place in the index, start, end and edits for the runs' passages that align within the budget.
+
+        All passages advance together, a character at a time, and drop out once over budget. A cell holds its edits
+        times the band's width, plus the diagonal on which its alignment began.
         """
+        item, diagonal = np.repeat(runs[:2], runs[3], axis=1)
+        offset = ranges(runs[2], runs[3])
+        passage, diagonal = self._starts[item] + offset, diagonal + offset
         width = 3 * self._bin_width
         across = np.arange(width, dtype=np.int32)[:, None]
-        cells, found = np.tile(across, len(passage)), [np.empty((4, 0), np.int64)]
-        for row in range(self._lengths[passage].max(initial=0)):
-            differs = codes.take(diagonal + row + across, mode="wrap") != self._codes[self._starts[passage] + row]
+        cells, letters, found = np.tile(across, len(item)), codes.take(diagonal + across, mode="wrap"), [_NOTHING]
+        for row in range(self._passage_chars[item].max()):
             skipping_passage = cells[1:] + width
-            cells += differs * np.int32(width)
+            cells += (letters != self._codes.take(passage + row, mode="clip")) * np.int32(width)
             np.minimum(cells[:-1], skipping_passage, out=cells[:-1])
-            cells = np.minimum.accumulate(cells - across * width) + across * width
+            for earlier, later in pairwise(cells):
+                np.minimum(later, earlier + width, out=later)
 
             edits, began = np.divmod(cells.min(axis=0), width)
-            is_within, is_whole = edits <= self._budgets[passage], self._lengths[passage] == row + 1
-            if is_whole.any():
-                ended = diagonal + row + 1 + cells.argmin(axis=0)
-                found.append(np.stack([passage, diagonal + began, ended, edits])[:, is_within & is_whole])
-            goes_on = is_within & ~is_whole
-            if not goes_on.all():
-                cells, passage, diagonal = cells.compress(goes_on, axis=1), passage[goes_on], diagonal[goes_on]
+            is_within, chars_left = edits <= self._budgets[item], self._passage_chars[item] - row - 1
+            if (is_found := is_within & (chars_left == 0)).any():
+                ended = diagonal[is_found] + row + 1 + cells[:, is_found].argmin(axis=0)
+                found.append(np.stack([passage[is_found], (diagonal + began)[is_found], ended, edits[is_found]]))
+            goes_on = is_within & (chars_left > 0)
+            if not goes_on.any():
+                break
+            # Dropping passages copies all the others, so it waits until there are enough to drop.
+            if goes_on.mean() < 0.75:
+                state = (cells, letters, item, passage, diagonal)
+                cells, letters, item, passage, diagonal = (each.compress(goes_on, axis=-1) for each in state)
+            letters = np.vstack([letters[1:], codes.take(diagonal + row + width, mode="wrap")])
         return np.hstack(found)
 
 
-def _best_of_overlapping(kind: np.ndarray, start: np.ndarray, end: np.ndarray, edits: np.ndarray) -> np.ndarray:
-    """Neighbouring bands find the same occurrence. This picks the one with the fewest edits, in the order of `kind`."""
-    order = np.lexsort((start, kind))
-    is_apart = (np.diff(kind[order]) != 0) | (start[order][1:] >= end[order][:-1])
-    occurrence = bounds_of(is_apart)[: len(order)]
-    return order[np.lexsort((edits[order], occurrence))[run_starts(occurrence)]]
+def _overlapping(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort rows of kind, start, end and edits, and number the groups of overlapping spans of one kind."""
+    kind, start, end, _ = found = found[:, np.lexsort(found[2::-1])]
+    shift = kind * (end.max(initial=0) - start.min(initial=0))
+    is_apart = (start + shift)[1:] >= np.maximum.accumulate(end + shift)[:-1]
+    return found, bounds_of(is_apart)[: len(kind)]
+
+
+def _best_of_overlapping(found: np.ndarray) -> np.ndarray:
+    """Neighbouring bands find the same occurrence of a passage. This picks the one with the fewest edits."""
+    found, occurrence = _overlapping(found)
+    return found[:, np.lexsort((found[3], occurrence))[run_starts(occurrence)]]
+
+
+def _joined(found: np.ndarray) -> np.ndarray:
+    """Overlapping passages of an item as one match that spans them all, with the edits of the best."""
+    (item, start, end, edits), match = _overlapping(found)
+    firsts = run_starts(match)
+    return np.stack([item[firsts], start[firsts], np.maximum.reduceat(end, firsts), np.minimum.reduceat(edits, firsts)])
 
 
 def _code_points(text: str) -> np.ndarray:

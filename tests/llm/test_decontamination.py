@@ -60,6 +60,47 @@ def test_the_filter_loses_no_occurrence_and_admits_none_over_budget(monkeypatch,
             assert least_edits(passages[match["item_id"]], text[match["start"] : match["end"]]) == match["edits"]
 
 
+@pytest.mark.parametrize("n_edits", [0, 5, 10])
+def test_an_excerpt_is_found_at_every_offset_of_an_item(spark, n_edits):
+    chance = random.Random(2)
+    item = "".join(chance.choices("abcdefghijklmnop", k=330))
+    excerpts = [damaged(chance, item[at : at + 100], n_edits, "xyz") for at in range(231)]
+    rows = [(at, f"{prose(at, 5)} {excerpt} {prose(at + 500, 5)}") for at, excerpt in enumerate(excerpts)]
+    found = find_benchmark_passages(documents(spark, rows), frame(spark, BENCHMARK, [(1, item)]))
+    assert rows_of(found, "doc_id", "matches.item_id") == [(at, [1]) for at in range(231)]
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefghijklmnop", "aš乡ѡbc"])
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(60, 0.2, q=4), MatchRule(40, 0, q=8)], ids=str)
+def test_excerpts_match_as_if_every_passage_were_aligned_in_full(monkeypatch, rule, alphabet):
+    monkeypatch.setattr(decontamination, "_SEARCH_CHARS", 700)
+    monkeypatch.setattr(decontamination, "_SEARCH_HITS", 500)
+    monkeypatch.setattr(decontamination, "_PASSAGES_PER_ALIGNMENT", 300)
+    chance, size = random.Random(3), rule.passage_chars
+
+    def noise(n):
+        return "".join(chance.choices(alphabet, k=n))
+
+    item, budget = noise(size + 25), rule.edit_budget(np.array(size))
+    passages = [item[at : at + size] for at in range(26)]
+    texts = [
+        noise(at % 3 * 9) + damaged(chance, passage, max(0, budget + chance.randint(-1, 2)), alphabet) + noise(at % 2)
+        for at, passage in enumerate(passages)
+    ]
+    index = PassageIndex(pa.table({"item_id": [1], "passage": [item]}), rule)
+    for text, matches in zip(texts, index.search(pa.array(texts)).to_pylist()):
+        least = min(least_edits(passage, text) for passage in passages)
+        assert [match["edits"] for match in matches] == ([least] if least <= budget else [])
+
+
+def test_a_match_spans_the_whole_leak_and_stays_within_its_text():
+    item = prose(5, 60).replace(" ", "")[:300]
+    index = PassageIndex(pa.table({"item_id": [1], "passage": [item]}), MatchRule())
+    texts = [f"0 {item} 0 {item}", item[25:125], item[35:135], item[25:114]]
+    spans = [[(match["start"], match["end"]) for match in each] for each in index.search(pa.array(texts)).to_pylist()]
+    assert spans == [[(2, 302), (305, 605)], [(0, 100)], [(0, 100)], []]
+
+
 def test_a_passage_is_not_pieced_together_from_neighbouring_texts():
     passage = prose(1, 12)
     index = PassageIndex(pa.table({"item_id": [1], "passage": [passage]}), MatchRule())
