@@ -8,6 +8,7 @@ and a passage is aligned only in the bands where it reaches the bound. No occurr
 Texts are compared in lower case, with each run of anything but letters and digits as one space.
 """
 
+import logging
 import math
 import sys
 from collections.abc import Callable, Iterator
@@ -25,11 +26,28 @@ from claimloom.llm.arrays import SPREAD, bounds_of, owners_of, ranges, run_start
 from claimloom.llm.tasks import Batches, map_records, per_text, text_of
 from claimloom.plans.lineage import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 PASSAGES_PER_BLOCK = 50_000
 
 _MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
 _NOTHING = np.empty((4, 0), np.int64)
 _SPACE = ord(" ")
+_CODE_BITS = sys.maxunicode.bit_length()
+# The starts and ends of the scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x0F00),
+        (0x1000, 0x10A0),
+        (0x1780, 0x1800),
+        (0x3000, 0x3130),
+        (0x31F0, 0x3200),
+        (0x3400, 0xA000),
+        (0xF900, 0xFB00),
+        (0xFF66, 0xFFA0),
+        (0x20000, 0x40000),
+    ]
+)
 # A task searches this many characters at a time, or fewer if they have more than this many shared q-grams.
 _SEARCH_CHARS = 2**18
 _SEARCH_HITS = 2**21
@@ -41,7 +59,7 @@ class MatchRule:
     """What counts as a leak: any passage of a benchmark item, with edits in at most `error_rate` of its characters.
 
     Every stretch of `passage_chars` characters of an item is a passage, wherever it starts, and a shorter item is one
-    passage. An item under `min_chars` would occur by chance, so it is not looked for.
+    passage. An item under `min_chars` would be resembled by chance, so it must occur exactly, as whole words.
     """
 
     passage_chars: int = 100
@@ -71,9 +89,9 @@ def find_benchmark_passages(
     passages of the item cover, and the fewest `edits` that one of them needs there. Documents are never shuffled: whole
     items are broadcast in blocks about as long as `passages_per_block` passages, with one pass over the corpus each.
 
-    Texts are searched whole, and null or empty ones match nothing. Neither does an item without text, while one
-    without an id matches under a null id. Items with the same text are all reported. Repeated rows are each
-    searched, and other columns pass through, except one named `matches`. Either table may be empty.
+    Texts are searched whole, and null or empty ones match nothing. Neither does an item without letters or digits; a
+    warning counts those. One without an id matches under a null id. Items with the same text are all reported. Repeated
+    rows are each searched, and other columns pass through, except one named `matches`. Either table may be empty.
     """
 
     def normalize(batches: Batches) -> Iterator[tuple]:
@@ -84,10 +102,17 @@ def find_benchmark_passages(
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of("text").alias("text"))
     passages = map_records(items, normalize, "item_id bigint, passage string").distinct()
     passages, measured = materialize_measured(
-        passages.where(length >= rule.min_chars),
+        passages,
         "passages",
         passages=F.zeroifnull(F.sum(F.ceil(length / rule.passage_chars))),
+        blank=F.count_if(length == 0),
+        short=F.count_if(length.between(1, rule.min_chars - 1)),
     )
+    if measured["blank"]:
+        log.warning("%d benchmark items have no letters or digits to search for.", measured["blank"])
+    if measured["short"]:
+        log.warning("%d benchmark items are short: they match only exactly, perhaps by chance.", measured["short"])
+    passages = passages.where(length > 0)
     n_blocks = math.ceil(measured["passages"] / passages_per_block)
 
     found = rows.withColumn("matches", F.array().cast(_MATCHES))
@@ -122,14 +147,16 @@ class PassageIndex:
         self._lengths = pc.utf8_length(passages["passage"]).to_numpy().astype(np.int64)
         self._starts = bounds_of(self._lengths)[:-1]
         self._passage_chars = np.minimum(self._lengths, rule.passage_chars)
-        self._budgets = rule.edit_budget(self._passage_chars)
+        is_short = self._lengths < rule.min_chars
+        self._short_items = _PhraseTrie(self._codes, self._starts, self._lengths, np.flatnonzero(is_short))
+        self._budgets = np.where(is_short, 0, rule.edit_budget(self._passage_chars))
         self._needed = self._passage_chars + 1 - rule.q * (self._budgets + 1)
         # A band is two neighbouring bins of diagonals, so it holds any stretch of one more diagonal than a bin has.
         self._bin_width = max(1, int(self._budgets.max()))
         self._reach = int(self._passage_chars.max()) + self._bin_width
         self._longest = int(self._lengths.max())
 
-        n_grams = self._lengths - rule.q + 1
+        n_grams = np.where(is_short, 0, self._lengths - rule.q + 1)
         self._slot_bits = min(24, int(n_grams.sum()).bit_length() + 4)
         slots = self._slots(self._codes)[ranges(self._starts, n_grams)]
         order = np.argsort(slots)
@@ -160,7 +187,7 @@ class PassageIndex:
             return np.stack([kind, start, end, edits])
 
         found = map(_joined, self._occurrences(codes, within_texts))
-        item, start, end, edits = _joined(np.hstack([_NOTHING, *found]))
+        item, start, end, edits = _joined(np.hstack([within_texts(self._short_items.search(codes)), *found]))
         text = np.searchsorted(bounds, start, "right") - 1
         matches = pa.StructArray.from_arrays(
             [self._item_ids.take(item), start - bounds[text], end - bounds[text], edits],
@@ -275,6 +302,40 @@ class PassageIndex:
         return np.hstack(found)
 
 
+class _PhraseTrie:
+    """Some items of an index, letter by letter, to be found exactly and as whole words."""
+
+    def __init__(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, items: np.ndarray):
+        # For each depth: its nodes, as sorted pairs of parent and letter, and the items that end at each, with bounds.
+        self._levels = []
+        node = np.zeros(len(items), np.int64)
+        for depth in range(lengths[items].max(initial=0)):
+            nodes, node = np.unique(node << _CODE_BITS | codes[starts[items] + depth], return_inverse=True)
+            is_whole = lengths[items] == depth + 1
+            bounds = bounds_of(np.bincount(node[is_whole], minlength=len(nodes)))
+            self._levels.append((nodes, items[is_whole][np.argsort(node[is_whole])], bounds))
+            items, node = items[~is_whole], node[~is_whole]
+
+    def search(self, codes: np.ndarray) -> np.ndarray:
+        """Rows of item, start, end and edits for each occurrence in texts that end with a gap."""
+        if not self._levels:
+            return _NOTHING
+        # In a script without spaces, a word may begin or end at any character.
+        divides = (codes <= _SPACE) | (np.searchsorted(_UNSPACED, codes, "right") % 2 == 1)
+        is_boundary = np.append(True, divides) | np.append(divides, True)
+        start = np.flatnonzero(is_boundary[:-1] & (codes > _SPACE))
+        node, found = np.zeros_like(start), []
+        for depth, (nodes, items, bounds) in enumerate(self._levels):
+            wanted = node << _CODE_BITS | codes[start + depth]
+            node = np.searchsorted(nodes, wanted)
+            exists = nodes.take(node, mode="clip") == wanted
+            start, node = start[exists], node[exists]
+            n_items = (bounds[node + 1] - bounds[node]) * is_boundary[start + depth + 1]
+            at = np.repeat(start, n_items)
+            found.append(np.stack([items[ranges(bounds[node], n_items)], at, at + depth + 1, np.zeros_like(at)]))
+        return np.hstack(found)
+
+
 def _overlapping(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort rows of kind, start, end and edits, and number the groups of overlapping spans of one kind."""
     kind, start, end, _ = found = found[:, np.lexsort(found[2::-1])]

@@ -1,6 +1,7 @@
 """The q-gram filter and banded alignment, against aligning everything in full."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -125,12 +126,38 @@ def test_odd_rows_partial_leaks_and_blocks(spark, passages_per_block):
     benchmark = frame(spark, BENCHMARK, items)
     found = find_benchmark_passages(documents(spark, rows), benchmark, passages_per_block=passages_per_block)
     matches = rows_of(found.selectExpr("doc_id", "inline(matches)"))
+    in_endless = [(n, 6, *word.span(), 0) for n in (5, 11) for word in re.finditer(r"\bone\b", endless)]
+    assert [match for match in matches if match[1] == 6] == [(-7, 6, 0, 3, 0), *in_endless]
+    matches = [match for match in matches if match[1] != 6]
     assert matches[:2] == [(10, item, 2, 2 + len(short) + 7, 0) for item in (1, 2)]
     assert {match[:2] for match in matches} == {(10, 1), (10, 2), (11, 3), (12, None)}
     assert matches[2][2] > len(endless) - 20 and found.count() == len(rows)
     assert_passes_through(found)
 
 
+def test_short_items_match_exactly_as_whole_words_and_blank_ones_are_counted(spark, caplog):
+    # The questions are made up for the test.
+    items = [(1, "Who rang the bell?"), (2, "谁敲了钟？"), (3, "?!"), (4, None)]
+    texts = ["who rang the bell", "So: WHO rang, the bell!", "who rang the bells", "who sang the bell", "请问谁敲了钟呢"]
+    found = find_benchmark_passages(documents(spark, [*enumerate(texts)]), frame(spark, BENCHMARK, items))
+    matches = rows_of(found.selectExpr("doc_id", "inline(matches)"))
+    assert matches == [(0, 1, 0, 17, 0), (1, 1, 4, 22, 0), (4, 2, 2, 6, 0)]
+    assert "2 benchmark items have no letters" in caplog.text and "2 benchmark items are short" in caplog.text
+
+
+def test_short_items_match_as_a_plain_search_for_their_words_does():
+    chance = random.Random(4)
+
+    def phrase(n):
+        return " ".join(chance.choices(["a", "ab", "b", "ba", "šb"], k=n))
+
+    items, texts = [phrase(1 + n % 5) for n in range(60)], [phrase(n % 30) for n in range(200)]
+    index = PassageIndex(pa.table({"item_id": range(60), "passage": items}), MatchRule())
+    for text, matches in zip(texts, index.search(pa.array(texts)).to_pylist()):
+        expected = {n for n, item in enumerate(items) if f" {item} " in f" {text} "}
+        assert {match["item_id"] for match in matches} == expected
+
+
 def test_a_block_that_gets_no_passage_finds_nothing(spark):
     rows = [(n, prose(n, 8)) for n in range(5)]
     found = find_benchmark_passages(documents(spark, rows), frame(spark, BENCHMARK, rows), passages_per_block=1)
