@@ -7,6 +7,7 @@ compared, block by block, with the rest. So no pair that could join two componen
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Makes the test for the members of some whole tiles.
 Relation = Callable[[pa.Table], PairTest]
 
-# Up to this many links, which take 16 bytes each, one task finds the components. More are contracted by joins.
+# A task contracts about this many of its links at a time. They take 16 bytes each.
 LINKS_PER_TASK = 1_000_000
 
 _LINKS = "a bigint, b bigint"
@@ -58,10 +59,9 @@ def connect_within_groups(members: DataFrame, relation: Relation, tile_bytes: in
 
 def lowest_ids(links: DataFrame) -> DataFrame:
     """A stored table of each `id` in the links (`a`, `b`), with the lowest id that it reaches as its `component`."""
-    links, measured = materialize_measured(links.where(F.col("a") != F.col("b")), "links", links=F.count("*"))
-    if measured["links"] <= LINKS_PER_TASK:
-        return materialize(map_batches(links.coalesce(1), _label_in_memory, "id bigint, component bigint"), "labels")
-    labels = materialize(connected_components(links), "labels")
+    links = materialize(links.where(F.col("a") != F.col("b")), "links")
+    stars = map_batches(links, partial(_contract, limit=LINKS_PER_TASK), _LINKS)
+    labels = materialize(connected_components(stars), "labels")
     lowest = materialize(labels.groupBy("component").agg(F.min("node").alias("lowest")), "lowest")
     relabelled = join_lookup(labels, lowest, "component", "inner")
     return materialize(relabelled.select(F.col("node").alias("id"), F.col("lowest").alias("component")), "labels")
@@ -164,8 +164,19 @@ def _roots(n_nodes: int, ends: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _label_in_memory(batches: Batches) -> Batches:
-    links = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if links:
+def _contract(batches: Batches, limit: int) -> Batches:
+    """Links with the same components, in which each id points straight at the lowest that it is seen to reach."""
+
+    def stars(links: list[np.ndarray]) -> pa.RecordBatch:
         ids, ends = np.unique(np.concatenate(links), return_inverse=True)
-        yield pa.record_batch({"id": ids, "component": ids[_roots(len(ids), ends.reshape(-1, 2))]})
+        lowest = ids[_roots(len(ids), ends.reshape(-1, 2))]
+        return pa.record_batch({"a": ids[ids != lowest], "b": lowest[ids != lowest]})
+
+    held = []
+    for batch in batches:
+        held.append(np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+        if sum(map(len, held)) >= limit:
+            yield stars(held)
+            held = []
+    if held:
+        yield stars(held)

@@ -132,9 +132,22 @@ def test_an_index_that_would_pair_everything_is_refused():
 
 
 @pytest.mark.parametrize("links_per_task", [0, 10**6])
-def test_components_in_one_task_and_by_joins(spark, monkeypatch, links_per_task):
+def test_components_do_not_depend_on_how_many_links_a_task_holds(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(linkage, "LINKS_PER_TASK", links_per_task)
     chance = random.Random(5)
     links = [tuple(chance.sample(range(-50, 250), 2)) for _ in range(170)]
     expected = lowest_reachable({id_ for link in links for id_ in link}, links)
     assert rows_of(linkage.lowest_ids(frame(spark, "a bigint, b bigint", links))) == sorted(expected.items())
+
+
+def test_few_links_are_contracted_where_they_lie_and_then_joined(spark, monkeypatch):
+    connect, seen = linkage.connected_components, []
+
+    def watched(edges):
+        seen.append(edges.rdd.glom().map(len).collect())
+        return connect(edges)
+
+    monkeypatch.setattr(linkage, "connected_components", watched)
+    links = spark.range(0, 40, 1, 2).selectExpr("id AS a", "explode(array(id + 1, id + 2)) AS b")
+    assert rows_of(linkage.lowest_ids(links)) == [(id_, 0) for id_ in range(42)]
+    assert seen == [[21, 21]]
