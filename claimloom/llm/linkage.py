@@ -19,6 +19,7 @@ from claimloom.llm.tasks import Batches, map_batches
 from claimloom.operators.graphs import connected_components
 from claimloom.operators.joins import join_lookup
 from claimloom.plans.lineage import materialize, materialize_measured
+from claimloom.plans.sizing import without_idle_tasks
 
 # Tells which pairs of left and right row numbers are linked. In one call, all pairs of a tile have the same left.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -62,8 +63,8 @@ def lowest_ids(links: DataFrame) -> DataFrame:
     links = materialize(links.where(F.col("a") != F.col("b")), "links")
     stars = map_batches(links, partial(_contract, limit=LINKS_PER_TASK), _LINKS)
     labels = materialize(connected_components(stars), "labels")
-    lowest = materialize(labels.groupBy("component").agg(F.min("node").alias("lowest")), "lowest")
-    relabelled = join_lookup(labels, lowest, "component", "inner")
+    lowest = without_idle_tasks(labels.groupBy("component").agg(F.min("node").alias("lowest")))
+    relabelled = join_lookup(labels, materialize(lowest, "lowest"), "component", "inner")
     return materialize(relabelled.select(F.col("node").alias("id"), F.col("lowest").alias("component")), "labels")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.changes import union_all
 from claimloom.operators.joins import join_skewed
 from claimloom.plans.lineage import materialize, materialize_measured
+from claimloom.plans.sizing import without_idle_tasks
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020): each node merges into the neighbour with the lowest hash. The graph shrinks by a constant factor
-    in every pass, so all passes together cost about as much as a few over the input.
+    in every pass, so all passes together cost about as much as a few over the input. Their tasks dwindle with it.
     """
     merges = []
     for seed in count():
@@ -79,13 +80,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(_lowest_neighbours(edges, seed))
         for end in ("a", "b"):
             renamed = merges[-1].withColumnRenamed("node", end)
-            edges = join_skewed(edges, renamed, [end]).drop(end).withColumnRenamed("component", end)
+            edges = without_idle_tasks(join_skewed(edges, renamed, [end])).drop(end).withColumnRenamed("component", end)
 
     # A group keeps the label that it had in the pass in which its last edge vanished.
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
-        labels = join_skewed(merge, later, ["component"], "left", spread_by="node").select(
+        labels = without_idle_tasks(join_skewed(merge, later, ["component"], "left", spread_by="node")).select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
     return labels
@@ -93,7 +94,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return without_idle_tasks(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -102,4 +103,4 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
     lower_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
+    return without_idle_tasks(offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component")))

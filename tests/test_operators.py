@@ -208,6 +208,22 @@ def test_components_equal_a_flood_fill(spark):
     assert sorted(found.values()) == sorted(map(sorted, groups))
 
 
+def test_passes_over_a_small_graph_do_not_write_a_file_per_shuffle_partition(spark, monkeypatch):
+    store, files, cores = graphs.materialize_measured, [], spark.sparkContext.defaultParallelism
+
+    def watched(*arguments, **measures):
+        stored, measured = store(*arguments, **measures)
+        files.append(len(stored.inputFiles()))
+        return stored, measured
+
+    monkeypatch.setattr(graphs, "materialize_measured", watched)
+    edges = spark.range(2000).where("id % 4 < 3").selectExpr("id AS a", "id + 1 AS b")
+    with support.settings(spark, {**UNMERGED_TASKS, "spark.sql.shuffle.partitions": str(8 * cores)}):
+        groups = graphs.connected_components(edges).groupBy("component").agg(F.sort_array(F.collect_list("node")))
+        assert rows_of(groups.drop("component")) == [(list(range(n, n + 4)),) for n in range(0, 2000, 4)]
+    assert max(files) == cores
+
+
 def test_pages_are_filled_in_order(spark, as_if_large):
     rows = spark.range(3500).withColumn("key", F.col("id") < 2500)
     paged = pages.with_page(rows, "page", ["key"], ["id"], 1000)
