@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import occurrences
+from claimloom.operators.grouping import aggregate_by, dealt_by
 from claimloom.operators.joins import join_skewed
 from claimloom.operators.pages import page_text, with_page
 from claimloom.payments.payees import with_payee
 from claimloom.payments.totals import line_payments
 from claimloom.plans.lineage import materialize
 from claimloom.plans.run import Run
+from claimloom.plans.sizing import tasks_for
 from claimloom.sources.exports import write_documents
 from claimloom.sources.store import Store
 from claimloom.sources.tables import Tables
@@ -48,7 +50,7 @@ def remit(store: Store, run: Run, payer: str, payments_per_file: int = PAYMENTS_
     if name not in store.finished:
         with store.step(name) as step:
             posted = _posted_services(store)
-            due = step.append(LEDGER, _unremitted(posted, step.read_exclusively(LEDGER, posted.schema), store["claim"]))
+            due = step.append(LEDGER, _unremitted(posted, step.read_exclusively(LEDGER, posted.schema), store))
             payments = materialize(_claim_payments(due.rows, store), "claim-payments")
             payments = with_page(payments, "file_no", ["recipient"], ["payee", "first_line"], payments_per_file)
             pieces = materialize(_enveloped(payments, run, payer, len(store.finished) + 1), "remittances")
@@ -64,18 +66,19 @@ def _posted_services(tables: Tables) -> DataFrame:
     return tables["claim_line"].join(payments, "claim_procedure_id").select(*_SERVICE, *cents)
 
 
-def _unremitted(posted: DataFrame, ledger: DataFrame, claims: DataFrame) -> DataFrame:
+def _unremitted(posted: DataFrame, ledger: DataFrame, tables: Tables) -> DataFrame:
     """The new and the changed lines of known claims that are paid or were remitted before, with their differences."""
     taken_back = ledger.select(*_SERVICE, *((-F.col(name)).alias(name) for name in _AMOUNTS), F.lit(True).alias("old"))
+    # While the ledger is empty, these are the tasks in which the posted lines lie already, so nothing is shuffled.
+    tasks = tasks_for(tables["result_amount"].where("active"), ledger)
     differences = materialize(
-        posted.withColumn("old", F.lit(False))
-        .unionByName(taken_back)
+        dealt_by(posted.withColumn("old", F.lit(False)).unionByName(taken_back), "claim_procedure_id", tasks)
         .groupBy(*_SERVICE)
         .agg(*(F.sum(name).cast(_CENTS).alias(name) for name in _AMOUNTS), F.bool_or("old").alias("old")),
         "differences",
     )
-    remittable = differences.groupBy("claim_id").agg((F.bool_or("old") | (F.sum("paid") > 0)).alias("is_remittable"))
-    remittable = remittable.where("is_remittable").join(claims, "claim_id", "left_semi")
+    remittable = aggregate_by(differences, "claim_id", (F.bool_or("old") | (F.sum("paid") > 0)).alias("is_remittable"))
+    remittable = remittable.where("is_remittable").join(tables["claim"], "claim_id", "left_semi")
     changed = differences.where(~F.col("old") | F.exists(F.array(*_AMOUNTS), lambda amount: amount != 0))
     return join_skewed(changed, remittable, ["claim_id"], "left_semi", "claim_procedure_id").select(posted.columns)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import money_total, money_totals
+from claimloom.operators.grouping import aggregate_by
 from claimloom.operators.joins import narrowed_to
 from claimloom.plans.lineage import materialize
 
@@ -20,7 +21,7 @@ def per_line(postings: DataFrame, *aggregates: Column, also_by: tuple[str, ...]
     Spark takes a few of the amount table's columns for a sliver of its size, though the others are nearly
     all null, and without the hint would broadcast millions of rows.
     """
-    return postings.groupBy("claim_procedure_id", *also_by).agg(*aggregates).hint("merge")
+    return aggregate_by(postings, "claim_procedure_id", *aggregates, also_by=also_by).hint("merge")
 
 
 def postings_on(amounts: DataFrame, lines: DataFrame) -> DataFrame:

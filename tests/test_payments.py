@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.payments import corrections, extracts, overpayments, queries, remittance
 from claimloom.payments.sql import BENEFIT_EXTRACT_LINES, CORRECTIONS_WITHOUT_IDS
+from claimloom.plans import sizing
 from claimloom.plans.run import Run
 from claimloom.sources.exports import write_csv_lines
 from claimloom.sources.store import StepFailed, Store
@@ -177,6 +178,29 @@ def test_each_posting_and_reversal_is_remitted_once(spark, tmp_path):
     assert remitted_on(2, (1, -80), (2, 5)) == [(remittance.NO_PARTNER, 1, -80), (remittance.NO_PARTNER, 2, 5)]
 
 
+def test_no_task_sums_more_than_its_share_of_lines_with_or_without_a_ledger(spark, as_if_large, monkeypatch, tmp_path):
+    store, fullest = remittance.materialize, []
+
+    def watched(rows, label):
+        if label == "differences":
+            fullest.append(max(rows.rdd.glom().map(len).collect()))
+        return store(rows, label)
+
+    def remitted_on(day, postings):
+        add_file(tmp_path, "result_amount", postings)
+        _, contents = remitted(spark, str(tmp_path), tmp_path / "out", Run(RUN.at + timedelta(days=day)))
+        return sorted((line, paid) for services in contents for *_, line, paid in services)
+
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(remittance, "materialize", watched)
+    add_file(tmp_path, "claim", [(claim, "A") for claim in range(1000)])
+    add_file(tmp_path, "claim_line", [(line, line // 2) for line in range(2000)])
+    postings = [posting(line, 1) for line in range(2000)] + [posting(0, 1)] * 1000
+    assert remitted_on(0, postings) == [(0, 1001)] + [(line, 1) for line in range(1, 2000)]
+    assert remitted_on(1, [posting(0, -1), posting(7, 5)]) == [(0, -1), (7, 5)]
+    assert len(fullest) == 2 and max(fullest) <= 200
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "rough_tables", "edge_case_tables"])
 def test_corrections_balance_the_negated_lines_once(spark, request, tmp_path, tables):
     folder, key = request.getfixturevalue(tables), extracts.POSTING_ID
