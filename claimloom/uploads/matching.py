@@ -13,12 +13,14 @@ member is a connected group of links, so the work stays linear even if a third o
 import unicodedata
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.graphs import connected_components
-from claimloom.operators.joins import join_skewed
+from claimloom.operators.grouping import dealt_by
+from claimloom.operators.joins import join_skewed, split_hot
 from claimloom.plans.lineage import materialize
+from claimloom.plans.sizing import tasks_for
 
 # The ways in which two records can agree: the value that may have a slip, and those that must be equal.
 AGREEMENTS = (
@@ -35,6 +37,8 @@ EVIDENCE = {"email": 8, "name": 4, "address": 4, "phone": 2}
 EVIDENCE_FOR_A_SLIP = 9
 
 _DETAILS = ("email", "phone", "address")
+# About how many signatures a person has. It decides only how many tasks share the work.
+_SIGNATURES_PER_PERSON = 20
 _LATIN_LETTERS = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for code in range(0xC0, 0x250)}
 
 
@@ -67,16 +71,17 @@ def match_members(contacts: DataFrame) -> DataFrame:
 
 
 def _members_by_name(people: DataFrame) -> DataFrame:
-    signatures = materialize(_signatures(people), "signatures")
-    firsts = signatures.groupBy("signature").agg(F.min("a").alias("b"), F.count("*").alias("holders"))
-    links = join_skewed(signatures, firsts.where(F.col("holders") > 1), ["signature"], spread_by="a")
-    groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "person_id")
+    ordinary, crowded = split_hot(_offers(people), ["equal"])
+    links = _links_within_tasks(dealt_by(ordinary, "equal", tasks_for(people, fan_out=_SIGNATURES_PER_PERSON)))
+    if crowded is not None:
+        links = links.unionByName(_links_across_tasks(materialize(crowded, "offers")))
+    groups = connected_components(links).withColumnRenamed("node", "person_id")
     grouped = people.join(groups, "person_id", "left")
     return grouped.select("person_id", "name", *_DETAILS, F.coalesce("component", "person_id").alias("member"))
 
 
-def _signatures(people: DataFrame) -> DataFrame:
-    """Person `a` with a signature for each agreement that they may have with someone, and each slip within it."""
+def _offers(people: DataFrame) -> DataFrame:
+    """Person `a` with each agreement that they may have: what is `equal`, its `evidence`, and the slipping `value`."""
     agreements = [
         F.struct(
             F.concat(F.lit(f"{number} "), *(F.concat(column, F.lit(" ")) for column in equal)).alias("equal"),
@@ -85,20 +90,37 @@ def _signatures(people: DataFrame) -> DataFrame:
         )
         for number, (slipping, equal) in enumerate(AGREEMENTS)
     ]
-    offers = people.select("person_id", F.inline(F.array(*agreements))).dropna()
-    value, gap = F.col("value"), F.col("gap")
-    shared = (
-        offers.groupBy("equal")
-        .agg(F.count("*").alias("holders"), (F.min(value) != F.max(value)).alias("values_vary"))
-        .where(F.col("holders") > 1)
+    return people.select(F.col("person_id").alias("a"), F.inline(F.array(*agreements))).dropna()
+
+
+def _links_within_tasks(offers: DataFrame) -> DataFrame:
+    """Link `a` to the first holder `b` of each signature. Offers meet by `equal`, so no signature is shuffled."""
+    alike = Window.partitionBy("equal")
+    shared = offers.withColumns(
+        {"holders": F.count("*").over(alike), "values_vary": F.min("value").over(alike) != F.max("value").over(alike)}
     )
+    first = F.min("a").over(Window.partitionBy("equal", "spelling"))
+    return _signatures(shared.where(F.col("holders") > 1)).select("a", first.alias("b"))
+
+
+def _links_across_tasks(offers: DataFrame) -> DataFrame:
+    """The same links for stored offers of which too many are `equal` to meet in one task."""
+    shared = offers.groupBy("equal").agg((F.min("value") != F.max("value")).alias("values_vary"))
+    signatures = materialize(_signatures(join_skewed(offers, shared, ["equal"], spread_by="a")), "signatures")
+    firsts = signatures.groupBy("equal", "spelling").agg(F.min("a").alias("b"), F.count("*").alias("holders"))
+    links = join_skewed(signatures, firsts.where(F.col("holders") > 1), ["equal", "spelling"], spread_by="a")
+    return links.select("a", "b")
+
+
+def _signatures(offers: DataFrame) -> DataFrame:
+    """Person `a` with a signature, `equal` and `spelling`, for each offer and each slip within its value."""
+    value, gap = F.col("value"), F.col("gap")
     may_slip = F.col("values_vary") & (F.col("evidence") + F.length(value) - 1 >= EVIDENCE_FOR_A_SLIP)
     spelling = F.when(gap == 0, value).otherwise(F.overlay(value, F.lit(""), gap, 1))
     return (
-        join_skewed(offers, shared, ["equal"], spread_by="person_id")
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.when(may_slip, F.length(value)).otherwise(0))))
+        offers.withColumn("gap", F.explode(F.sequence(F.lit(0), F.when(may_slip, F.length(value)).otherwise(0))))
         .where((gap == 0) | ~F.substring(value, gap, 1).between("0", "9"))
-        .select(F.concat("equal", spelling).alias("signature"), F.col("person_id").alias("a"))
+        .select("equal", spelling.alias("spelling"), "a")
     )
 
 

@@ -5,6 +5,7 @@ import string
 from collections import defaultdict
 
 from claimloom.sources.store import Store
+from claimloom.uploads import matching
 from claimloom.uploads.matching import match_members
 from claimloom.uploads.queries import UNMATCHABLE, fuzzy_member_match
 from claimloom.uploads.sql import CONTACT_FILE_OUTCOMES, CONTACTS_WITHOUT_IDS
@@ -87,6 +88,25 @@ def test_planted_slips_are_found_when_a_third_of_the_people_share_an_address(spa
     match(spark, people)
 
 
+def test_the_spellings_within_households_are_neither_stored_nor_shuffled(spark, as_if_large, monkeypatch):
+    connect, sources, plans = matching.connected_components, [], []
+
+    def watched(links):
+        sources.extend(links.inputFiles())
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connect(links)
+
+    monkeypatch.setattr(matching, "connected_components", watched)
+    people = [
+        [(f"{spelling} Testwood{household}", None, None, f"{household} Test Way") for spelling in spellings]
+        for household in range(100)
+        for spellings in (("Mara", "Mraa"), ("Jonathan",))
+    ]
+    match(spark, people)
+    assert sources and all("claimloom-people" in file for file in sources)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
 def test_uploaded_contacts_are_all_kept_and_grouped_much_as_their_emails_are(spark, sample_tables):
     matched = fuzzy_member_match(spark, sample_tables)
     columns = ["file_path", "name", "email", "phone", "address"]
