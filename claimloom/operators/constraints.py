@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.changes import union_all
+from claimloom.operators.grouping import aggregate_by
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -35,5 +36,6 @@ def orphans(children: Mapping[str, DataFrame], parent_ids: DataFrame) -> DataFra
         child.toDF("missing_id").dropna().select(F.lit(name).alias("child_column"), "missing_id")
         for name, child in children.items()
     )
-    counted = ids.groupBy("child_column", "missing_id").agg(F.count("*").alias("row_count"))
-    return counted.join(parent_ids.toDF("missing_id"), "missing_id", "left_anti").select(counted.columns)
+    counted = aggregate_by(ids, "missing_id", F.count("*").alias("row_count"), also_by=["child_column"])
+    missing = counted.join(parent_ids.toDF("missing_id"), "missing_id", "left_anti")
+    return missing.select("child_column", "missing_id", "row_count")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from claimloom.operators import changes, constraints, graphs, intervals, ordering, pages, running
 from claimloom.operators.joins import join_lookup, join_skewed, narrowed_to
 from claimloom.operators.percentiles import distribution
+from claimloom.plans import sizing
 from tests import support
 from tests.support import frame, rows_of
 
@@ -224,6 +225,16 @@ def test_passes_over_a_small_graph_do_not_write_a_file_per_shuffle_partition(spa
     assert max(files) == cores
 
 
+@pytest.mark.parametrize("n_ids", [4000, 16_000])
+def test_orphans_are_found_in_tasks_that_do_not_grow_with_the_tables(spark, as_if_large, monkeypatch, n_ids):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    ids = spark.range(n_ids)
+    children = {"spread": ids, "crowded": ids.selectExpr("nullif(id % 3, 2)")}
+    found = constraints.orphans(children, ids.where("id % 10 = 0"))
+    assert rows_of(found) == [("crowded", 1, n_ids // 3)] + [("spread", n, 1) for n in range(n_ids) if n % 10]
+    assert max(found.rdd.glom().map(len).collect()) <= 1000
+
+
 def test_pages_are_filled_in_order(spark, as_if_large):
     rows = spark.range(3500).withColumn("key", F.col("id") < 2500)
     paged = pages.with_page(rows, "page", ["key"], ["id"], 1000)
